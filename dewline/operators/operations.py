@@ -1,0 +1,143 @@
+"""Questions about the runs themselves: which files are due, what a run did and how long it took."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from dewline.functions.paths import CONFIG_FOLDER, hour_of_path, hourly_file_path
+from dewline.functions.times import hour_from_number, hour_number, seconds, time_literal
+from dewline.operators.groups import last_per_key
+from dewline.operators.order_statistics import at_percent, with_ranks
+from dewline.operators.sequences import Sequences
+from dewline.schemas import INGEST, KEY, RUN_HISTORY, STAGES
+
+
+def latest_config_file(listing: DataFrame) -> DataFrame:
+    """The entry of a recursive listing that is the last ``.csv`` file under the config folder, if any."""
+    path = F.col("file_path")
+    configs = listing.where(F.col("is_file") & path.startswith(f"{CONFIG_FOLDER}/") & path.endswith(".csv"))
+    return configs.orderBy(path.desc()).limit(1)
+
+
+def with_file_path(hours: DataFrame) -> DataFrame:
+    """Add the ``file_path`` of each ``batch_hour``, as the ledger spells it."""
+    return hours.withColumn("file_path", hourly_file_path("batch_hour"))
+
+
+def unprocessed(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of ``files`` whose ``file_path`` has no exact match in the ledger."""
+    return files.join(ledger, "file_path", "left_anti")
+
+
+def hour_file_status(listing: DataFrame, ledger: DataFrame, stage_times: DataFrame) -> DataFrame:
+    """For every hour from the first listed file to the last: ``missing``, ``pending``, ``rewritten`` or ``processed``."""
+    files = (
+        listing.where("is_file")
+        .select(hour_of_path("file_path").alias("batch_hour"), "modified_at", "is_file")
+        .where(F.col("batch_hour").isNotNull())
+    )
+    entries = ledger.groupBy("file_path").agg(F.count("*").alias("ledger_entries"))
+    ingests = (
+        stage_times.where(F.col("stage") == INGEST).groupBy("batch_hour").agg(F.max("start_ts").alias("ingested_at"))
+    )
+    status = (
+        F.when(F.col("is_file").isNull(), "missing")
+        .when(F.col("ledger_entries") == 0, "pending")
+        .when(F.col("modified_at") > F.col("ingested_at"), "rewritten")
+        .otherwise("processed")
+    )
+    return (
+        with_file_path(_every_hour_spanned(files))
+        .join(files, "batch_hour", "left")
+        .join(entries, "file_path", "left")
+        .join(ingests, "batch_hour", "left")
+        .fillna({"ledger_entries": 0})
+        .select("batch_hour", "file_path", "modified_at", "ledger_entries", "ingested_at", status.alias("status"))
+    )
+
+
+def preview_batches(batches: DataFrame, row_order: str, rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of each batch by device and time. Each task sends only its own first rows on."""
+    in_order = Window.partitionBy("batch_hour").orderBy(*map(F.asc_nulls_last, [*KEY, row_order]))
+    return batches.withColumn("sort_position", F.row_number().over(in_order)).where(F.col("sort_position") <= rows)
+
+
+def summarize_batches(batches: DataFrame) -> DataFrame:
+    """Per batch, its rows and its flagged rows. Flags are counted as they are, never recomputed."""
+    return batches.groupBy("batch_hour").agg(
+        F.count("*").alias("records_processed"), F.count_if("anomaly_flag").alias("anomalies_detected")
+    )
+
+
+def count_issues(hours: DataFrame, issues: DataFrame) -> DataFrame:
+    """Add to ``hours`` the number of failed checks of each, which is not the sum of their counts."""
+    counts = issues.groupBy("batch_hour").agg(F.count("*").alias("validation_issues"))
+    return hours.join(counts, "batch_hour", "left").fillna({"validation_issues": 0})
+
+
+def run_counts(hours: DataFrame, batches: DataFrame, issues: DataFrame) -> DataFrame:
+    """The record, anomaly and issue counts of each of ``hours``; zeros for an hour without rows."""
+    summaries = hours.join(summarize_batches(batches), "batch_hour", "left")
+    return count_issues(summaries.fillna({"records_processed": 0, "anomalies_detected": 0}), issues)
+
+
+def stage_durations(stage_times: DataFrame) -> DataFrame:
+    """Per hour, the seconds that the last attempt of each stage took; null if it has none or was killed."""
+    last_tries = last_per_key(stage_times, ["batch_hour", "stage"], ["attempt"])
+    duration = seconds(F.col("end_ts") - F.col("start_ts"))
+    return last_tries.groupBy("batch_hour").agg(
+        *[F.max(F.when(F.col("stage") == stage, duration)).alias(f"{stage}_duration_sec") for stage in STAGES]
+    )
+
+
+def history_rows(counts: DataFrame, stage_times: DataFrame, now: datetime) -> DataFrame:
+    """The run history rows for the hours in ``counts``."""
+    timed = counts.join(stage_durations(stage_times), "batch_hour", "left")
+    return timed.withColumn("run_ts", time_literal(now)).select(*RUN_HISTORY.names)
+
+
+def stage_duration_trends(stage_times: DataFrame) -> DataFrame:
+    """Per day and stage: tries, retries, killed tries and the exact distribution of the valid durations."""
+    duration = seconds(F.col("end_ts") - F.col("start_ts"))
+    group = ["run_date", "stage"]
+    tries = stage_times.withColumns(
+        {"run_date": F.to_date("batch_hour"), "duration": F.when(duration >= 0, duration)}
+    )
+    totals = tries.groupBy(*group).agg(
+        F.count("*").alias("tries"),
+        F.count_if(F.col("attempt") > 1).alias("retries"),
+        F.count_if(F.col("end_ts").isNull()).alias("unfinished"),
+        F.avg("duration").alias("avg_sec"),
+    )
+    spread = (
+        with_ranks(tries, group, "duration")
+        .groupBy(*group)
+        .agg(
+            at_percent("duration", 50).alias("median_sec"),
+            at_percent("duration", 95).alias("p95_sec"),
+            F.max("duration").alias("max_sec"),
+        )
+    )
+    return totals.join(spread, group, "left")
+
+
+def latest_load(load_log: DataFrame) -> DataFrame:
+    """The newest commit of a load log. Of commits that share a time, that with the greatest id."""
+    return load_log.orderBy(F.desc("committed_at"), F.desc("load_id")).limit(1)
+
+
+def mark_expired(load_log: DataFrame, cutoff: datetime, retain: int) -> DataFrame:
+    """Add each commit's ``recency``, 1 being newest, and whether it is before ``cutoff`` and not retained."""
+    numbered = Sequences(load_log, [], ["committed_at", "load_id"]).with_sums(from_here={"recency": F.lit(1)})
+    expired = (F.col("committed_at") < time_literal(cutoff)) & (F.col("recency") > retain)
+    return numbered.withColumn("expired", expired)
+
+
+def _every_hour_spanned(files: DataFrame) -> DataFrame:
+    """Expanded by days and then by hours, so that a stray ancient folder does not make one huge array."""
+    span = files.agg(F.min("batch_hour").alias("first"), F.max("batch_hour").alias("last"))
+    days = span.withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff(F.to_date("last"), F.to_date("first")))))
+    start = hour_number("first") + F.col("day") * 24
+    numbers = days.select("last", F.explode(F.sequence(start, start + 23)).alias("number"))
+    return numbers.where(F.col("number") <= hour_number("last")).select(hour_from_number("number").alias("batch_hour"))

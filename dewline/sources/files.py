@@ -1,0 +1,83 @@
+"""File names and small control files, on any file system that Spark can reach."""
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder at a Hadoop URI such as ``s3a://…``, ``hdfs://…`` or a plain path. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = str(root).rstrip("/")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._new_path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def path(self, name: str) -> str:
+        """The full path of ``name``, for a Spark reader or writer."""
+        return f"{self.root}/{name}" if name else self.root
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._locate(name))
+
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._locate(name)).isFile()
+
+    def size(self, name: str = "") -> int:
+        """The bytes in all files at or under ``name``."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match ``pattern``."""
+        found = self._fs.globStatus(self._new_path(f"{literal_glob(self.root)}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in found or [])
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Fails if ``name`` exists."""
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._locate(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new name. Fails if ``target`` exists."""
+        destination = self._locate(target)
+        if self._fs.exists(destination):
+            raise FileExistsError(self.path(target))
+        parent = destination.getParent()
+        if not self._fs.exists(parent):
+            self._fs.mkdirs(parent)
+        if not self._fs.rename(self._locate(source), destination):
+            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        self._fs.setTimes(self._locate(name), epoch_millis, -1)
+
+    def make_temporary(self, label: str) -> str:
+        """Create a subfolder under a new random name, and have that subfolder removed when the JVM exits."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._locate(name))
+        self._fs.deleteOnExit(self._locate(name))
+        return self.path(name)
+
+    def _locate(self, name: str):
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} leads out of {self.root}")
+        return self._new_path(self.path(name))
+
+
+def literal_glob(path: str) -> str:
+    """``path`` with its wildcard characters escaped. Spark's readers treat every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the folder that the cluster shares so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dewline.sources.files import Folder
+
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Folder(spark, _shared_root(spark)).make_temporary(f"dewline-{label}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them back, which cuts their lineage."""
+    return _write_table(rows)[0]
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the small side of a join. It is broadcast if its measured size allows, and shuffled if not."""
+    table, folder = _write_table(rows)
+    return F.broadcast(table) if folder.size() <= BROADCAST_LIMIT_BYTES else table
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a few actions. Their lineage stays, so lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _write_table(rows: DataFrame) -> tuple[DataFrame, Folder]:
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="dewline-"))
+    return context.getCheckpointDir()
