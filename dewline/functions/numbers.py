@@ -8,12 +8,18 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from dewline.functions.columns import ColumnOrName, column
 
 _UNSIGNED = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def is_floating(kind: DataType) -> bool:
+    """Whether values of this type can be NaN."""
+    return isinstance(kind, DoubleType | FloatType)
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """``value``, or null if it is NaN."""
     return F.nanvl(column(value), F.lit(None).cast("double"))

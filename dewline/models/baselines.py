@@ -1,4 +1,8 @@
-"""Each device's normal level and spread, by sigma clipping."""
+"""Each device's normal level and spread, by sigma clipping.
+
+Clipping only ever trims the two tails, so what is left of a series is described by a small *state*: the least and
+greatest value left, their number, mean and summed squared deviation, and the passes that discarded something.
+"""
 
 import math
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import is_true
+from dewline.functions.numbers import nan_to_null
 from dewline.operators.fleet import measure_values
 from dewline.operators.groups import join_summary
 from dewline.operators.order_statistics import COPIES, value_counts
@@ -16,105 +21,94 @@ _SERIES = ["device_id", "measure"]
 _TOLERANCE = 1e-9
 
 
-def clipped_baselines(stored: DataFrame, sigmas: float = 3.0, max_array_values: int = 20_000) -> DataFrame:
+def clipped_baselines(stored: DataFrame, sigmas: float = 3.0, max_array_values: int = 50_000) -> DataFrame:
     """Per device and measure, discard values over ``sigmas`` deviations from the mean until none is left.
 
-    Works on the counts of distinct values. A series with at most ``max_array_values`` of them is clipped to the end
-    inside one row. Longer ones stay spread over the cluster and take a Spark job per pass; the result is the same.
+    A series with at most ``max_array_values`` distinct values is clipped to the end inside one row. Longer ones stay
+    spread over the cluster and take a Spark job per pass; the result is the same.
     """
     values = measure_values(stored.where(F.col("device_id").isNotNull()), ["device_id"])
     counts = materialize(value_counts(values, _SERIES, "value"))
     long_series = lookup_table(counts.groupBy(*_SERIES).count().where(F.col("count") > max_array_values))
     clipped = _clip_in_arrays(join_summary(counts, long_series, _SERIES, "left_anti"), sigmas)
     if not long_series.isEmpty():
-        long_counts = materialize(join_summary(counts, long_series, _SERIES, "left_semi"))
-        clipped = clipped.unionByName(_clip_across_tasks(long_counts, sigmas))
+        long_values = materialize(join_summary(values, long_series, _SERIES, "left_semi"))
+        clipped = clipped.unionByName(_clip_across_tasks(long_values, sigmas))
+    state = F.col("state")
     return clipped.select(
         *_SERIES,
-        F.col("kept").alias("values_kept"),
-        (F.col("total") - F.col("kept")).alias("values_dropped"),
-        F.col("passes").alias("rounds"),
-        F.col("mean").alias("baseline_mean"),
-        F.col("stddev").alias("baseline_stddev"),
+        state["kept"].alias("values_kept"),
+        (F.col("total") - state["kept"]).alias("values_dropped"),
+        state["passes"].alias("rounds"),
+        state["mean"].alias("baseline_mean"),
+        _stddev(state).alias("baseline_stddev"),
     )
 
 
-def _is_outlier(value: Column, mean: Column, stddev: Column, sigmas: float) -> Column:
-    return is_true(F.abs(value - mean) > sigmas * stddev + _TOLERANCE)
-
-
-def _sample_stddev(squared_deviations: Column, kept: Column) -> Column:
-    return F.sqrt(F.try_divide(squared_deviations, kept - 1))
-
-
 def _clip_in_arrays(counts: DataFrame, sigmas: float) -> DataFrame:
-    def total(values: Column, term) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, entry: so_far + entry[COPIES] * term(entry["value"]))
+    def one_pass(before: Column) -> Column:
+        def add(state: Column, entry: Column) -> Column:
+            return F.when(_stays(entry["value"], before, sigmas), _including(state, entry)).otherwise(state)
 
-    def given(value: Column, use) -> Column:
-        """``use(value)`` with ``value`` evaluated once, and not again for each array element."""
-        return F.transform(F.array(value), lambda once: use(once))[0]
+        return F.aggregate("values", _state(low=math.inf, high=-math.inf, passes=before["passes"] + 1), add)
 
-    def describe(values: Column, passes: Column) -> Column:
-        def with_mean(kept: Column, mean: Column) -> Column:
-            stddev = _sample_stddev(total(values, lambda value: (value - mean) * (value - mean)), kept)
-            fields = {"values": values, "passes": passes, "kept": kept, "mean": mean, "stddev": stddev}
-            return F.struct(*[field.alias(name) for name, field in fields.items()], F.lit(False).alias("done"))
-
-        return given(
-            total(values, lambda _: 1),
-            lambda kept: given(F.try_divide(total(values, lambda value: value), kept), lambda mean: with_mean(kept, mean)),
-        )
+    # Every pass but the last discards a value, so one step per value is always enough.
+    final = F.aggregate(
+        "values", _state(), lambda state, _: F.when(_unfinished(state, sigmas), one_pass(state)).otherwise(state)
+    )
+    series = counts.groupBy(*_SERIES).agg(
+        F.sum(COPIES).alias("total"), F.collect_list(F.struct("value", COPIES)).alias("values")
+    )
+    return series.select(*_SERIES, "total", final.alias("state"))
+
+
+def _clip_across_tasks(values: DataFrame, sigmas: float) -> DataFrame:
+    value, state = F.col("value"), F.col("state")
+    unfinished = _unfinished(state, sigmas)
+    after_pass = _state(
+        low=F.min(value),
+        high=F.max(value),
+        kept=F.count(value),
+        mean=F.avg(value),
+        squares=F.var_pop(value) * F.count(value),
+        passes=F.max(state["passes"]) + 1,
+    )
+    series = materialize(values.groupBy(*_SERIES).agg(F.count("*").alias("total"), _state().alias("state")))
+    while not series.where(unfinished).isEmpty():
+        left = join_summary(values, series.where(unfinished), _SERIES, "inner", _stays(value, state, sigmas))
+        advanced = left.groupBy(*_SERIES, "total").agg(after_pass.alias("state"))
+        series = materialize(series.where(~unfinished).unionByName(advanced))
+    return series
+
+
+def _state(low=-math.inf, high=math.inf, kept=0, mean=0.0, squares=0.0, passes=-1) -> Column:
+    """By default, the state before the first pass, which only measures."""
+    fields = {"low": low, "high": high, "kept": F.lit(kept).cast("long"), "mean": mean, "squares": squares}
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()], F.lit(passes).alias("passes"))
+
+
+def _including(state: Column, entry: Column) -> Column:
+    """``state`` with the copies of one more value, by Welford's update."""
+    value, copies = entry["value"], entry[COPIES]
+    kept, deviation = state["kept"] + copies, value - state["mean"]
+    return _state(
+        low=F.least(state["low"], value),
+        high=F.greatest(state["high"], value),
+        kept=kept,
+        mean=state["mean"] + deviation * (copies / kept),
+        squares=state["squares"] + (copies / kept) * state["kept"] * deviation * deviation,
+        passes=state["passes"],
+    )
 
-    def clip(state: Column, _: Column) -> Column:
-        inliers = F.filter(state["values"], lambda e: ~_is_outlier(e["value"], state["mean"], state["stddev"], sigmas))
 
-        def proceed(left: Column) -> Column:
-            finished = state.withField("done", F.lit(True))
-            return F.when(F.size(left) == F.size(state["values"]), finished).otherwise(describe(left, state["passes"] + 1))
+def _stddev(state: Column) -> Column:
+    return F.when(state["kept"] > 1, F.sqrt(state["squares"] / (state["kept"] - 1)))
 
-        return F.when(state["done"], state).otherwise(given(inliers, proceed))
 
-    series = counts.groupBy(*_SERIES).agg(
-        F.collect_list(F.struct("value", COPIES)).alias("values"), F.sum(COPIES).alias("total")
-    )
-    # Every pass but the last discards a value, so one step per value is always enough.
-    final = F.aggregate("values", describe(F.col("values"), F.lit(0)), clip)
-    return series.select(*_SERIES, "total", F.inline_outer(F.array(final))).select(
-        *_SERIES, "total", F.col("kept").cast("long"), "passes", "mean", "stddev"
-    )
+def _stays(value: Column, state: Column, sigmas: float) -> Column:
+    too_far = nan_to_null(F.abs(value - state["mean"])) > sigmas * _stddev(state) + _TOLERANCE
+    return value.between(state["low"], state["high"]) & ~is_true(too_far)
 
 
-def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
-    """Clipping only trims the two tails, so the values left of a series are those between ``low`` and ``high``."""
-    value, copies = F.col("value"), F.col(COPIES)
-    state = counts.groupBy(*_SERIES).agg(F.sum(COPIES).alias("total")).withColumns(
-        {
-            "low": F.lit(-math.inf),
-            "high": F.lit(math.inf),
-            "kept": F.col("total"),
-            "passes": F.lit(-1),
-            "mean": F.lit(None).cast("double"),
-            "stddev": F.lit(None).cast("double"),
-        }
-    )
-    mean, stddev = F.col("mean"), F.col("stddev")
-    has_outlier = _is_outlier(F.col("low"), mean, stddev, sigmas) | _is_outlier(F.col("high"), mean, stddev, sigmas)
-    unfinished = has_outlier | (F.col("passes") < 0)
-    stays = value.between(F.col("low"), F.col("high")) & ~_is_outlier(value, mean, stddev, sigmas)
-    while not state.where(unfinished).isEmpty():
-        left = join_summary(counts, state.where(unfinished), _SERIES, "inner", stays)
-        centred = left.groupBy(*_SERIES, "total", (F.col("passes") + 1).alias("passes")).agg(
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.sum(copies).alias("kept"),
-            (F.sum(copies * value) / F.sum(copies)).alias("mean"),
-        )
-        squared_deviations = F.sum(copies * (value - mean) * (value - mean))
-        advanced = (
-            join_summary(counts, lookup_table(centred), _SERIES, "inner", value.between(F.col("low"), F.col("high")))
-            .groupBy(*centred.columns)
-            .agg(_sample_stddev(squared_deviations, F.col("kept")).alias("stddev"))
-        )
-        state = materialize(state.where(~unfinished).unionByName(advanced))
-    return state.drop("low", "high")
+def _unfinished(state: Column, sigmas: float) -> Column:
+    return (state["passes"] < 0) | ~_stays(state["low"], state, sigmas) | ~_stays(state["high"], state, sigmas)

@@ -111,7 +111,8 @@ def _device_hours(readings: DataFrame, config: DataFrame) -> DataFrame:
     raw_temp, raw_humid = nan_to_null("temperature"), nan_to_null("humidity")
     temp = F.when(clock_ok & plausible_temperature(raw_temp), F.coalesce("calibrated_temperature", raw_temp))
     humid = F.when(clock_ok & plausible_humidity(raw_humid), F.coalesce("calibrated_humidity", raw_humid))
-    return rows.groupBy("device_id", "device_type", F.to_date(time).alias("event_date"), F.hour(time).alias("hour")).agg(
+    clock_hour = [F.to_date(time).alias("event_date"), F.hour(time).alias("hour")]
+    return rows.groupBy("device_id", "device_type", *clock_hour).agg(
         F.count("*").alias("readings"),
         F.count_if(~clock_ok).alias("bad_clock"),
         F.count_if(raw_temp.isNull() | raw_humid.isNull()).alias("missing_values"),

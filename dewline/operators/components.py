@@ -36,7 +36,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("neighbour").alias("least"))
     moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
-    return join_summary(links, least, ["node"]).select(moved.alias("node"), F.col("least").alias("neighbour")).distinct()
+    return join_summary(links, least, ["node"]).select(moved, "least").toDF("node", "neighbour").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -94,7 +94,8 @@ def _class_links(members: DataFrame, linked_classes: DataFrame) -> DataFrame:
     linked = linked_classes.select(F.col("device_id").alias("class_id"), "partner")
     sizes = members.select(F.col("class_id").alias("partner"), "size").distinct()
     itself = (F.col("class_id") == F.col("partner")).cast("long")
-    reach = join_summary(linked, sizes, ["partner"]).groupBy("class_id").agg(F.sum(F.col("size") - itself).alias("links"))
+    partners = F.sum(F.col("size") - itself).alias("links")
+    reach = join_summary(linked, sizes, ["partner"]).groupBy("class_id").agg(partners)
     within = join_summary(members, reach, ["class_id"], "inner").where(F.col("links") > 0)
     between = linked.where(F.col("class_id") != F.col("partner"))
     return within.select("device_id", F.col("class_id").alias("partner"), "links").unionByName(

@@ -31,7 +31,7 @@ def unprocessed(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def hour_file_status(listing: DataFrame, ledger: DataFrame, stage_times: DataFrame) -> DataFrame:
-    """For every hour from the first listed file to the last: ``missing``, ``pending``, ``rewritten`` or ``processed``."""
+    """Whether each hour from the first listed file to the last is missing, pending, rewritten or processed."""
     files = (
         listing.where("is_file")
         .select(hour_of_path("file_path").alias("batch_hour"), "modified_at", "is_file")

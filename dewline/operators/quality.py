@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from dewline.functions.columns import column
-from dewline.functions.numbers import nan_to_null, parse_measure
+from dewline.functions.numbers import is_floating, nan_to_null, parse_measure
 from dewline.functions.readings import has_key, is_cold, is_dry, is_hot
 from dewline.operators.groups import join_summary
 from dewline.rules import DEFAULT_RULES, Rules
@@ -175,7 +175,7 @@ def _if_any(count: Column) -> Column:
 
 def _is_missing(field: StructField) -> Column:
     value = column(field.name)
-    return value.isNull() | F.isnan(value) if isinstance(field.dataType, DoubleType | FloatType) else value.isNull()
+    return value.isNull() | F.isnan(value) if is_floating(field.dataType) else value.isNull()
 
 
 def _as_number(field: StructField) -> Column:

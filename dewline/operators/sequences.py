@@ -70,7 +70,7 @@ class Sequences:
 
     def cut_rows(self) -> DataFrame:
         """The rows of the groups that are cut."""
-        return join_summary(self.rows, self._cuts, self.keys, "left_semi")
+        return join_summary(self.rows, self._cuts, self.keys, "left_semi") if self.keys else self.rows
 
     def look_back(
         self,
@@ -221,7 +221,8 @@ class Sequences:
         if not self.is_cut:
             return rows
         position, number = self._position(), F.col(_SLICE)
-        rows = join_summary(rows, self._cuts, self.keys).withColumn(_SLICE, F.lit(0))
+        rows = join_summary(rows, self._cuts, self.keys) if self.keys else rows.withColumn(_CUTS, self._cuts.scalar())
+        rows = rows.withColumn(_SLICE, F.lit(0))
         for step in (2**power for power in reversed(range(self._search_steps))):
             reached = F.get(_CUTS, number + (step - 1))["start"] <= position
             rows = rows.withColumn(_SLICE, F.when(reached, number + step).otherwise(number))

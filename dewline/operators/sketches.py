@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from dewline.functions.columns import column
-from dewline.functions.numbers import finite, nan_to_null
+from dewline.functions.numbers import finite, is_floating, nan_to_null
 from dewline.schemas import CALIBRATED, MEASURES, READING
 
 # Sketches of 2**14 entries count distinct values with a standard error of about 0.8%.
@@ -100,7 +99,7 @@ def column_profile(readings: DataFrame, columns: Sequence[str] = tuple(READING.n
     """Per date of ``batch_hour`` and column, the exact number of missing values and about how many others differ."""
     profiles = []
     for name in columns:
-        value = nan_to_null(name) if isinstance(readings.schema[name].dataType, DoubleType | FloatType) else column(name)
+        value = nan_to_null(name) if is_floating(readings.schema[name].dataType) else column(name)
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType
 
 from dewline.functions.columns import column
-from dewline.functions.numbers import nan_to_null
+from dewline.functions.numbers import is_floating, nan_to_null
 from dewline.functions.times import time_literal
 from dewline.operators.calibration import calibrate, flag_anomalies, join_config
 from dewline.operators.event_times import add_date_and_hour, without_invalid_times
@@ -25,7 +24,7 @@ def enrich(readings: DataFrame, config: DataFrame) -> DataFrame:
     Rows with invalid times are left out, and NaN becomes null in every column.
     """
     joined = join_config(without_invalid_times(readings), config)
-    floating = [field for field in joined.schema if isinstance(field.dataType, DoubleType | FloatType)]
+    floating = [field for field in joined.schema if is_floating(field.dataType)]
     cleaned = joined.withColumns({field.name: nan_to_null(field.name).cast(field.dataType) for field in floating})
     return add_date_and_hour(calibrate(cleaned))
 

@@ -1,9 +1,8 @@
 """Replacing stored rows by key. A key with a null part matches nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import column
 from dewline.functions.numbers import nan_to_null
 from dewline.functions.readings import has_key
 from dewline.operators.groups import join_summary, last_per_key
@@ -20,52 +19,79 @@ def delete_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return join_summary(stored, full_keys(batch), KEY, "left_anti")
 
 
-def matching_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose key is in ``batch``."""
-    return join_summary(stored.where(has_key()), full_keys(batch), KEY, "left_semi")
+def contested_keys(
+    incoming: DataFrame, rank: Column, stored: DataFrame | None = None, stored_rank: Column | None = None
+) -> DataFrame:
+    """The keys of ``incoming`` for which some row has to give way, found with one shuffle of the keys alone.
+
+    Of a key's incoming rows only those of the greatest ``rank`` survive. They replace its ``stored`` rows, unless
+    ``stored_rank`` is given and is greater still. Most keys are new and come once, so the result is small.
+    """
+    claims = incoming.where(has_key()).select(*KEY, rank.alias("rank"), F.lit(False).alias("is_stored"))
+    if stored is not None:
+        held = stored.where(has_key()).select(*KEY, F.lit(stored_rank).alias("rank"), F.lit(True).alias("is_stored"))
+        claims = claims.unionByName(held)
+    incoming_rank = F.when(~F.col("is_stored"), F.col("rank"))
+    return (
+        claims.groupBy(*KEY)
+        .agg(
+            F.max("rank").alias("_winning_rank"),
+            (F.min(incoming_rank) < F.max("rank")).alias("_outranks_incoming"),
+            (F.bool_or("is_stored") & (F.max(incoming_rank) == F.max("rank"))).alias("_replaces_stored"),
+        )
+        .where(F.col("_outranks_incoming") | F.col("_replaces_stored"))
+    )
+
+
+def winning_rows(incoming: DataFrame, rank: Column, contested: DataFrame) -> DataFrame:
+    """The incoming rows that survive the :func:`contested_keys`."""
+    outranked = rank < F.col("_winning_rank")
+    return join_summary(incoming, contested.where("_outranks_incoming"), KEY, "left_anti", outranked)
+
+
+def replaced_rows(stored: DataFrame, contested: DataFrame) -> DataFrame:
+    """The stored rows that lose one of the :func:`contested_keys`."""
+    return join_summary(stored, contested.where("_replaces_stored"), KEY, "left_semi")
+
+
+def remaining_rows(stored: DataFrame, contested: DataFrame) -> DataFrame:
+    """The stored rows other than the :func:`replaced_rows`."""
+    return join_summary(stored, contested.where("_replaces_stored"), KEY, "left_anti")
 
 
 def latest_batch_rows(batches: DataFrame) -> DataFrame:
     """What loading ``batches`` in hour order would leave of them: per key, all rows of its last ``batch_hour``."""
-    resent = (
-        batches.where(has_key())
-        .groupBy(*KEY)
-        .agg(F.min("batch_hour").alias("_earliest"), F.max("batch_hour").alias("_latest"))
-        .where(F.col("_earliest") < F.col("_latest"))
-    )
-    return _not_before(batches, resent)
+    return winning_rows(batches, F.col("batch_hour"), contested_keys(batches, F.col("batch_hour")))
 
 
-def not_superseded(batches: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``batches`` whose key is not already stored from a later ``batch_hour``."""
-    return _not_before(batches, stored.where(has_key()).groupBy(*KEY).agg(F.max("batch_hour").alias("_latest")))
+def merge_matches(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The keys that both sides have, each with the number of source rows that are on offer for it."""
+    claims = [
+        side.where(has_key()).select(*KEY, F.lit(offers).alias("offers")) for side, offers in ((stored, 0), (source, 1))
+    ]
+    per_key = claims[0].unionByName(claims[1]).groupBy(*KEY)
+    counted = per_key.agg(F.sum("offers").alias("_offers"), (F.min("offers") == 0).alias("is_stored"))
+    return counted.where(F.col("is_stored") & (F.col("_offers") > 0)).drop("is_stored")
 
 
-def strict_merge(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge ``source`` into ``stored``, which has the same columns, labelling each row with its ``merge_action``.
+def strict_merge(stored: DataFrame, source: DataFrame, matches: DataFrame) -> DataFrame:
+    """Merge ``source`` into ``stored``, given their :func:`merge_matches`, and label each row's ``merge_action``.
 
     A stored row is ``kept`` if no source row has its key and ``updated`` if one does. If several do, it stays as it
     is with ``conflict``, and they are :func:`rejected_rows`. Source rows without a stored match are ``inserted``.
     """
-    values = [name for name in stored.columns if name not in KEY]
-    offers = source.where(has_key()).groupBy(*KEY).agg(
-        F.count("*").alias("_offers"), F.any_value(F.struct(*map(column, values))).alias("_offer")
-    )
-    offered_once = F.col("_offers") == 1
-    action = F.when(offered_once, "updated").when(F.col("_offers") > 1, "conflict").otherwise("kept")
-    revised = join_summary(stored, offers, KEY).select(
-        *KEY,
-        *[F.when(offered_once, F.col("_offer")[name]).otherwise(column(name)).alias(name) for name in values],
-        action.alias("merge_action"),
-    )
-    inserted = delete_by_key(source, stored).withColumn("merge_action", F.lit("inserted"))
-    return inserted.unionByName(revised)
+    offers = F.col("_offers")
+    action = F.when(offers.isNull(), "kept").when(offers > 1, "conflict")
+    unchanged = join_summary(stored, matches, KEY).withColumn("merge_action", action).dropna(subset="merge_action")
+    updates = join_summary(source, matches.where(offers == 1), KEY, "left_semi")
+    updated = join_summary(stored.select(*KEY), updates, KEY, "inner").withColumn("merge_action", F.lit("updated"))
+    inserted = join_summary(source, matches, KEY, "left_anti").withColumn("merge_action", F.lit("inserted"))
+    return unchanged.drop("_offers").unionByName(updated).unionByName(inserted)
 
 
-def rejected_rows(stored: DataFrame, source: DataFrame) -> DataFrame:
+def rejected_rows(source: DataFrame, matches: DataFrame) -> DataFrame:
     """The source rows that :func:`strict_merge` refuses, because they compete for a stored key."""
-    repeated = source.where(has_key()).groupBy(*KEY).count().where(F.col("count") > 1)
-    return matching_rows(source, matching_rows(stored, repeated))
+    return join_summary(source, matches.where(F.col("_offers") > 1), KEY, "left_semi")
 
 
 def preview_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
@@ -76,8 +102,9 @@ def preview_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """
     incoming = latest_batch_rows(batches.where(has_key()))
     content = ["device_type", *[nan_to_null(name).alias(name) for name in CALIBRATED], "anomaly_flag"]
+    affected = join_summary(stored.where(has_key()), full_keys(batches), KEY, "left_semi")
     both = incoming.select(*KEY, *content, "batch_hour").unionByName(
-        matching_rows(stored, batches).select(*KEY, *content), allowMissingColumns=True
+        affected.select(*KEY, *content), allowMissingColumns=True
     )
     arriving, present = F.col("incoming_rows"), F.col("stored_rows")
     totals = [
@@ -111,7 +138,3 @@ def one_row_per_key(stored: DataFrame) -> DataFrame:
     # The columns after the first only make the choice repeatable among rows of one load.
     preference = ["ingestion_ts", *map(nan_to_null, CALIBRATED), "device_type", "anomaly_flag"]
     return last_per_key(stored.where(has_key()), KEY, preference, (F.count("*") - 1).alias("rows_removed"))
-
-
-def _not_before(batches: DataFrame, latest: DataFrame) -> DataFrame:
-    return join_summary(batches, latest, KEY, "left_anti", F.col("batch_hour") < F.col("_latest"))

@@ -8,21 +8,24 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.readings import has_key
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
+from dewline.operators.groups import join_summary
 from dewline.operators.upserts import (
-    delete_by_key,
-    matching_rows,
-    not_superseded,
+    contested_keys,
+    merge_matches,
     rejected_rows,
+    remaining_rows,
+    replaced_rows,
     strict_merge,
+    winning_rows,
 )
-from dewline.schemas import TELEMETRY_TABLE, TEXT, schema_of
+from dewline.schemas import KEY, TELEMETRY_TABLE, TEXT, schema_of
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
 from dewline.sources.frames import distinct_dates
+from dewline.sources.scratch import lookup_table, materialize
 from dewline.sources.table import WRITTEN_BY, Commit, Segment, Table
 
 
@@ -37,27 +40,29 @@ def import_rows(
     return table.commit(with_origin(parquet_rows), now=now, target_file_bytes=target_file_bytes)
 
 
-def upsert(
+def upsert(table: Table, batch: DataFrame, now: datetime | None = None) -> Commit:
+    """Delete the stored rows whose key is in ``batch``, and insert all of its rows, repeats included.
+
+    The table is created if need be and gains the columns that it lacks.
+    """
+    return _upsert_ranked(table, batch, F.lit(0), None, now, None)
+
+
+def upsert_batches(
     table: Table,
-    batch: DataFrame,
+    batches: DataFrame,
     now: datetime | None = None,
     progress: Mapping[str, Any] | None = None,
     keep_later_batches: bool = False,
 ) -> Commit:
-    """Delete the stored rows whose key is in ``batch``, and insert all of its rows, repeats included.
+    """Leave the table as an :func:`upsert` of each ``batch_hour`` in turn would, in a single commit.
 
-    The table is created if need be and gains the columns that it lacks. With ``keep_later_batches``, a key that is
-    already stored from a later ``batch_hour`` stays, so the order in which files are loaded does not matter.
+    With ``keep_later_batches``, a key that is already stored from a later hour stays, so the order in which files
+    reach the table does not matter.
     """
-    table.create(TELEMETRY_TABLE, now)
-    stored_schema = table.head().schema
-    batch = conform(batch, widen(stored_schema, batch.schema))
-    candidates = _segments_on_days_of(table, batch)
-    if candidates and keep_later_batches and "batch_hour" in stored_schema.names:
-        batch = not_superseded(batch, table.read(candidates))
-    matched = _segments_with_keys_of(table, candidates, batch)
-    rows = insert_by_name(delete_by_key(table.read(matched), batch), batch) if matched else batch
-    return table.commit(rows, matched, now=now, progress=progress)
+    hour = F.col("batch_hour")
+    stored_hour = hour if keep_later_batches and "batch_hour" in table.head().schema.names else None
+    return _upsert_ranked(table, batches, hour, stored_hour, now, progress)
 
 
 def upsert_foreign(table: Table, batch: DataFrame, now: datetime | None = None) -> Commit:
@@ -70,25 +75,38 @@ def merge(table: Table, source: DataFrame, rejects_path: str, now: datetime | No
 
     Returns the whole table afterwards, each row with its ``merge_action``.
     """
-    table.create(TELEMETRY_TABLE, now)
-    schema = table.head().schema
-    source = conform(source, widen(schema, source.schema))
-    matched = _segments_with_keys_of(table, _segments_on_days_of(table, source), source)
+    source, candidates = _prepare(table, materialize(source), now)
+    matches = lookup_table(merge_matches(table.read(candidates), source))
+    matched = table.segments_holding(join_summary(table.read(candidates, origin=True), matches, KEY, "left_semi"))
     stored = table.read(matched)
-    rejected_rows(stored, source).write.mode("overwrite").parquet(rejects_path)
-    commit = table.commit(strict_merge(stored, conform(source, schema)), matched, now=now, notes=["merge_action"])
+    rejected_rows(source, matches).write.mode("overwrite").parquet(rejects_path)
+    outcome = strict_merge(stored, conform(source, stored.schema), matches)
+    commit = table.commit(outcome, matched, now=now, notes=["merge_action"])
     action = F.when(F.col(WRITTEN_BY) == commit.load_id, F.col("merge_action")).otherwise("kept")
     merged = table.read(notes=schema_of(merge_action=TEXT), origin=True)
     return merged.withColumn("merge_action", action).drop(WRITTEN_BY, ORIGIN)
 
 
-def _segments_on_days_of(table: Table, batch: DataFrame) -> list[Segment]:
-    if not table.head().segments:
-        return []
-    return table.segments_with_times_on(distinct_dates(batch.where(has_key()), F.col("event_ts")))
+def _upsert_ranked(
+    table: Table,
+    incoming: DataFrame,
+    rank: Column,
+    stored_rank: Column | None,
+    now: datetime | None,
+    progress: Mapping[str, Any] | None,
+) -> Commit:
+    incoming, candidates = _prepare(table, incoming, now)
+    # With the contested keys at hand, whole rows are shuffled only once, on their way to the files.
+    contested = lookup_table(contested_keys(incoming, rank, table.read(candidates), stored_rank))
+    matched = table.segments_holding(replaced_rows(table.read(candidates, origin=True), contested))
+    rows = insert_by_name(remaining_rows(table.read(matched), contested), winning_rows(incoming, rank, contested))
+    return table.commit(rows, matched, now=now, progress=progress)
 
 
-def _segments_with_keys_of(table: Table, candidates: list[Segment], batch: DataFrame) -> list[Segment]:
-    if not candidates:
-        return []
-    return table.segments_holding(matching_rows(table.read(candidates, origin=True), batch))
+def _prepare(table: Table, incoming: DataFrame, now: datetime | None) -> tuple[DataFrame, list[Segment]]:
+    """``incoming`` in the table's types, and the segments that could hold one of its keys."""
+    table.create(TELEMETRY_TABLE, now)
+    head = table.head()
+    incoming = conform(incoming, widen(head.schema, incoming.schema))
+    days = distinct_dates(incoming, F.col("event_ts")) if head.segments else set()
+    return incoming, table.segments_with_times_on(days)

@@ -18,9 +18,7 @@ from dewline.operators.upserts import one_row_per_key
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, CALIBRATED, LOAD_LOG, schema_of
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN
-from dewline.sources.table import WRITTEN_BY, Commit, Layout, Table
-
-DAILY_SUMMARY_LAYOUT = Layout("event_date", sort_by=("device_id",))
+from dewline.sources.table import WRITTEN_BY, Commit, Table
 
 
 def as_filed(rows: DataFrame) -> DataFrame:

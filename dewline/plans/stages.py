@@ -13,8 +13,7 @@ from dewline.operators.evolution import insert_by_name
 from dewline.operators.operations import history_rows, run_counts, unprocessed, with_file_path
 from dewline.operators.quality import find_issues
 from dewline.operators.transform import transform_readings
-from dewline.operators.upserts import latest_batch_rows
-from dewline.plans.loading import upsert
+from dewline.plans.loading import upsert_batches
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import LOAD_LOG
 from dewline.sources.frames import batch_hours, hours_frame, local_frame
@@ -106,13 +105,13 @@ def load(
 ) -> Commit | None:
     """Upsert ``batches``, by default the transformed output, as if one by one in hour order, and log the commit.
 
-    Without any input nothing changes. The other arguments are those of :func:`~dewline.plans.loading.upsert`.
+    Without any input nothing changes. The other arguments are those of ``upsert_batches``.
     """
     if batches is None:
         if not warehouse.has_transformed():
             return None
         batches = warehouse.read_transformed()
-    commit = upsert(warehouse.telemetry, latest_batch_rows(batches), now, progress, keep_later_batches)
+    commit = upsert_batches(warehouse.telemetry, batches, now, progress, keep_later_batches)
     update_load_log(warehouse)
     return commit
 

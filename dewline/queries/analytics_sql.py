@@ -79,7 +79,8 @@ WINDOW past_week AS (PARTITION BY device_id ORDER BY event_ts RANGE BETWEEN INTE
 
 RESAMPLE_HOURLY = f"""
 WITH observed AS (
-    SELECT device_id, measure, date_trunc('hour', event_ts) AS hour_start, avg(value) AS hour_value, count(*) AS readings
+    SELECT device_id, measure, date_trunc('hour', event_ts) AS hour_start,
+           avg(value) AS hour_value, count(*) AS readings
     FROM {by_measure("stored_telemetry")}
     WHERE event_ts IS NOT NULL
     GROUP BY ALL

@@ -52,7 +52,8 @@ CONFIG_CHANGE_HISTORY = f"""
 WITH {_LINES},
 islands AS (
     SELECT *, snapshot_no - row_number() OVER (
-               PARTITION BY device_id, device_type, cal_scale, cal_offset, calibration_date ORDER BY snapshot_no) AS island
+               PARTITION BY device_id, device_type, cal_scale, cal_offset, calibration_date
+               ORDER BY snapshot_no) AS island
     FROM lines
     WHERE is_last
 ),
@@ -84,7 +85,9 @@ listed AS (
     GROUP BY ALL
 ),
 added AS (SELECT snapshot_no, device_id FROM listed EXCEPT SELECT snapshot_no + 1, device_id FROM listed),
-dropped AS (SELECT snapshot_no + 1 AS snapshot_no, device_id FROM listed EXCEPT SELECT snapshot_no, device_id FROM listed)
+dropped AS (
+    SELECT snapshot_no + 1 AS snapshot_no, device_id FROM listed EXCEPT SELECT snapshot_no, device_id FROM listed
+)
 SELECT * EXCLUDE (n),
        (SELECT count(*) FROM listed WHERE snapshot_no = n) AS devices,
        (SELECT count(*) FROM listed WHERE snapshot_no = n AND copies > 1) AS repeated_devices,

@@ -63,7 +63,8 @@ def validate_uncalibrated_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 def coerce_text_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loggers' printed measures as numbers, marking the texts that are not numeric."""
-    return quality.coerce_measures(read_table(spark, data_dir, "logger_readings").select("row_id", "device_id", *MEASURES))
+    loggers = read_table(spark, data_dir, "logger_readings")
+    return quality.coerce_measures(loggers.select("row_id", "device_id", *MEASURES))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dewline.operators.operations import latest_config_file
 from dewline.plans import runs, stages
 from dewline.queries import REPLAY_CLOCK, workspace
-from dewline.schemas import CONFIG_HEADER, TELEMETRY_TABLE, TRANSFORMED
+from dewline.schemas import TELEMETRY_TABLE, TRANSFORMED
 from dewline.sources.archive import read_table
 from dewline.sources.frames import batch_hours
 from dewline.sources.warehouse import Warehouse
@@ -50,8 +50,7 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
         raise FileNotFoundError("the bucket listing shows no config file")
     landing = workspace.landing_with_config(spark, data_dir)
     if not landing.folder.exists(latest.file_path):
-        # The archive keeps config lines, so a listed file without any was only a header.
-        landing.folder.create_text(latest.file_path, ",".join(CONFIG_HEADER) + "\n")
+        workspace.land_config_without_lines(landing, latest.file_path)
     hours = workspace.land_readings(landing, read_table(spark, data_dir, "telemetry_raw"))
     return stages.ingest(landing, workspace.restored_warehouse(spark, data_dir, table=False), hours, latest.file_path)
 

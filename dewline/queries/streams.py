@@ -1,15 +1,19 @@
 """What the streams have written once all archived files have passed through them, with a restart halfway."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import time_literal
 from dewline.queries import REPLAY_CLOCK, workspace
 from dewline.schemas import KEY, MEASURES, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
+from dewline.sources.landing import LandingZone
 from dewline.streaming import ingest, readings, summaries
+from dewline.streaming.runner import StreamOptions
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +64,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's latest reading, and whether it has gone quiet."""
     landing, table = workspace.empty_landing(spark), workspace.empty_table(spark)
     _stream_raw(landing, data_dir, partial(summaries.track_device_state, landing, table))
-    latest = ["last_reading_id", "last_event_ts", "last_temperature", "last_humidity"]
-    return table.read().select("device_id", *latest, "readings", "last_batch", "is_quiet")
+    return table.read().drop("last_reading_batch")
 
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +95,5 @@ def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*window, "readings", "anomalies", "avg_temp", "avg_humid")
 
 
-def _stream_raw(landing, data_dir: str, start) -> None:
+def _stream_raw(landing: LandingZone, data_dir: str, start: Callable[[StreamOptions], StreamingQuery]) -> None:
     workspace.stream_with_restart(landing, read_table(landing.spark, data_dir, "telemetry_raw"), start)

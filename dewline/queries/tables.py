@@ -42,7 +42,8 @@ def upsert_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after a strict merge of the staged batches, with what the merge did to each row."""
     table = workspace.restored_table(spark, data_dir)
-    return loading.merge(table, _latest_staged(spark, data_dir), workspace.output_path(spark, "rejected"), REPLAY_CLOCK)
+    source = upserts.latest_batch_rows(read_table(spark, data_dir, "staged_batches"))
+    return loading.merge(table, source, workspace.output_path(spark, "rejected"), REPLAY_CLOCK)
 
 
 def evolve_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def deduplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_means_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and rolling means over each device's whole history, once the staged batches are loaded."""
     table = workspace.restored_table(spark, data_dir)
-    loading.upsert(table, _latest_staged(spark, data_dir), REPLAY_CLOCK)
+    loading.upsert_batches(table, read_table(spark, data_dir, "staged_batches"), REPLAY_CLOCK)
     maintenance.refresh_means(table, now=REPLAY_CLOCK)
     means = ["day_avg_temp", "day_avg_humid", "rolling_7d_temp", "rolling_7d_humid"]
     return table.read().where(has_key()).select(*KEY, *CALIBRATED, *means)
@@ -101,10 +102,10 @@ def reflag_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-device daily summary, built from the stored rows and then updated for the staged batches."""
-    table = workspace.restored_table(spark, data_dir)
-    summary = workspace.empty_table(spark, maintenance.DAILY_SUMMARY_LAYOUT)
+    warehouse = workspace.restored_warehouse(spark, data_dir, ledger=False)
+    table, summary = warehouse.telemetry, warehouse.daily_summary
     maintenance.update_daily_summary(table, summary, REPLAY_CLOCK)
-    loading.upsert(table, _latest_staged(spark, data_dir), REPLAY_CLOCK)
+    loading.upsert_batches(table, read_table(spark, data_dir, "staged_batches"), REPLAY_CLOCK)
     maintenance.update_daily_summary(table, summary, REPLAY_CLOCK)
     return summary.read()
 
@@ -120,7 +121,3 @@ def expire_old_loads(
 
 def _stored_and_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "stored_telemetry"), read_table(spark, data_dir, "staged_batches")
-
-
-def _latest_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upserts.latest_batch_rows(read_table(spark, data_dir, "staged_batches"))

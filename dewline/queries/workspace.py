@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.functions.paths import CONFIG_FILE, CONFIG_FOLDER
 from dewline.operators.calibration import newest_snapshot
 from dewline.operators.operations import unprocessed, with_file_path
-from dewline.schemas import TELEMETRY_TABLE
+from dewline.schemas import CONFIG_HEADER, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
 from dewline.sources.landing import LandingZone
 from dewline.sources.replay import replay_config, replay_readings
@@ -35,10 +36,18 @@ def empty_landing(spark: SparkSession) -> LandingZone:
 def landing_with_config(spark: SparkSession, data_dir: str) -> LandingZone:
     """A landing zone that holds every archived config snapshot."""
     landing = empty_landing(spark)
-    replay_config(read_table(spark, data_dir, "device_config"), landing).land()
+    snapshots = replay_config(read_table(spark, data_dir, "device_config"), landing)
+    if not snapshots.waiting:
+        land_config_without_lines(landing, f"{CONFIG_FOLDER}/{CONFIG_FILE}")
+    snapshots.land()
     return landing
 
 
+def land_config_without_lines(landing: LandingZone, path: str) -> None:
+    """The archive keeps the lines of config files, so it has no trace of a file that was only a header."""
+    landing.folder.create_text(path, ",".join(CONFIG_HEADER) + "\n")
+
+
 def land_readings(landing: LandingZone, readings: DataFrame) -> list[datetime]:
     """Land ``readings`` as hourly files, and return their hours."""
     replay = replay_readings(readings, landing)

@@ -120,4 +120,6 @@ def _with_reading_id(rows: DataFrame) -> DataFrame:
     """Where files do not number their rows, number them by part and by position in it."""
     part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]{1,6})", 1).try_cast("long")
     position = F.shiftleft(F.coalesce(part, F.lit(0)), 40) + F.col("_metadata.row_index")
-    return rows.withColumn("reading_id", F.coalesce("reading_id", position) if "reading_id" in rows.columns else position)
+    if "reading_id" in rows.columns:
+        position = F.coalesce("reading_id", position)
+    return rows.withColumn("reading_id", position)

@@ -8,7 +8,6 @@ from datetime import date, datetime
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from dewline.functions.paths import config_file, hourly_file
 from dewline.functions.times import hour_key

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dewline.sources.files import Folder
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# Measured in compressed Parquet, which can be a twentieth of what the rows take in memory.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

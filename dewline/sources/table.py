@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from dewline.sources.frames import local_frame
 WRITTEN_BY = "written_by"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Escaping can triple a value, and most file systems allow 255 bytes per name.
-_MAX_FOLDER_VALUE_BYTES = 64
+_MAX_FOLDER_VALUE_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -236,10 +236,7 @@ class Table:
     def _write(self, rows: DataFrame, load_id: str, target_file_bytes: int | None) -> None:
         folders, group = self.layout.folders, self.layout.group_column
         if group:
-            # A folder name cannot carry every text, so the files keep the exact value as well.
-            fits = F.octet_length(group) <= _MAX_FOLDER_VALUE_BYTES
-            name = F.when(fits, F.nullif(F.col(group), F.lit(""))).otherwise(F.sha2(group, 256))
-            rows = rows.withColumns({_exact(group): F.col(group), group: name})
+            rows = rows.withColumns({_exact(group): F.col(group), group: _folder_value(F.col(group))})
         if target_file_bytes:
             rows = one_task_per_file(rows, folders, target_file_bytes)
         else:
@@ -287,5 +284,13 @@ def _load_folder(load_id: str) -> str:
     return f"data/{WRITTEN_BY}={load_id}"
 
 
+def _folder_value(text: Column) -> Column:
+    """``text`` as any file system and any executor's locale can spell it: in ASCII, and hashed if it is long."""
+    in_ascii = F.when(F.octet_length(text) == F.length(text), text).otherwise(F.url_encode(text))
+    fits = (F.length(in_ascii) <= _MAX_FOLDER_VALUE_LENGTH) & (text != _NULL_FOLDER)
+    return F.when(text != "", F.when(fits, in_ascii).otherwise(F.sha2(text, 256)))
+
+
 def _exact(name: str) -> str:
+    """The column in which files keep the exact value, since a folder name cannot carry every text."""
     return f"{name}_exact"

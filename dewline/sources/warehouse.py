@@ -23,6 +23,7 @@ class Warehouse:
 
         self.telemetry = Table(spark, path("tables/telemetry"), TELEMETRY_LAYOUT)
         self.quarantine = Table(spark, path("tables/invalid_times"), Layout("batch_date"))
+        self.daily_summary = Table(spark, path("tables/daily_summary"), Layout("event_date", sort_by=("device_id",)))
         self.load_log = Table(spark, path("tables/load_log"))
 
         self.issues = IssueReports(spark, path("quality"))

@@ -2,35 +2,60 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.columns import is_true
 from dewline.functions.readings import is_anomalous, is_cold, is_dry, is_hot
 from dewline.operators.arrivals import first_arrivals
-from dewline.operators.calibration import calibrate, calibrate_once, flag_anomalies, last_lines
+from dewline.operators.calibration import calibrate, calibrate_once, flag_anomalies, join_config, last_lines
 from dewline.operators.event_times import keyed_readings, with_parsed_time
 from dewline.operators.groups import join_summary
 from dewline.operators.means import rolling_means
 from dewline.operators.sequences import Sequences
 from dewline.operators.upserts import delete_by_key
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import CALIBRATED, CONFIG_SNAPSHOTS, DATE, KEY, TIME, schema_of
+from dewline.schemas import (
+    BIGINT,
+    BOOLEAN,
+    CALIBRATED,
+    CONFIG_SNAPSHOTS,
+    DATE,
+    DOUBLE,
+    INT,
+    KEY,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from dewline.sources.frames import batch_hours, distinct_dates, local_frame
 from dewline.sources.landing import LandingZone
-from dewline.sources.scratch import cached
+from dewline.sources.scratch import cached, lookup_table
 from dewline.sources.table import Layout, Table
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
 
 FIRST_ARRIVALS_LAYOUT = Layout("event_date", sort_by=KEY)
 
+_CALIBRATED = schema_of(calibrated_temperature=DOUBLE, calibrated_humidity=DOUBLE)
+_READING = schema_of(reading_id=BIGINT, device_id=TEXT, event_ts=TIME)
+_FIRST_ARRIVALS = schema_of(
+    _READING, batch_hour=TIME, temperature=DOUBLE, humidity=DOUBLE, sensor_type=TEXT, event_date=DATE
+)
+_ROLLING_MEANS = schema_of(_READING, window_rows=INT, rolling_7d_temp=DOUBLE, rolling_7d_humid=DOUBLE)
+_RECENT_VALUES = schema_of(_READING, _CALIBRATED, batch_hour=TIME, delivery=INT)
+_LINE_USED = schema_of(
+    reading_id=BIGINT, batch_hour=TIME, device_id=TEXT, snapshot_date=DATE, line_id=BIGINT, device_type=TEXT
+)
+_CALIBRATED_READINGS = schema_of(_LINE_USED, _CALIBRATED, anomaly_flag=BOOLEAN)
+
 
 def raise_alerts(
     landing: LandingZone, alerts_path: str, options: StreamOptions, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append an alert for every hot, cold or dry reading, by the config that is the latest when the stream starts."""
-    readings = calibrate_once(landing.stream_readings(options.max_files), landing.read_config())
+    config = lookup_table(last_lines(landing.read_config()))
+    readings = calibrate(join_config(landing.stream_readings(options.max_files), config))
     tests = {"is_hot": is_hot, "is_cold": is_cold, "is_dry": is_dry}
     alerts = with_parsed_time(readings.where(is_anomalous(rules))).select(
         *("reading_id", "batch_hour", *KEY, "device_type", *CALIBRATED),
@@ -44,11 +69,12 @@ def deduplicate(landing: LandingZone, output: Table, options: StreamOptions) ->
 
     The output is also the memory of the keys seen, so a resend is dropped however late it comes.
     """
+    output.create(_FIRST_ARRIVALS)
 
     def apply(batch: MicroBatch) -> None:
         with cached(first_arrivals(batch.rows).withColumn("event_date", F.to_date("event_ts"))) as arrivals:
             seen = output.segments_of_dates(distinct_dates(arrivals, F.col("event_date")))
-            batch.commit(output, delete_by_key(arrivals, output.read(seen)) if seen else arrivals)
+            batch.commit(output, delete_by_key(arrivals, output.read(seen)))
 
     return start(landing.stream_readings(options.max_files), options, output, apply)
 
@@ -61,21 +87,23 @@ def carry_rolling_means(
     ``recent`` holds the last few values of each device. It is committed after ``output``, so a stop between the
     two repeats the micro-batch from the same values and only brings ``recent`` up to date.
     """
+    output.create(_ROLLING_MEANS)
+    recent.create(_RECENT_VALUES)
     order = ["delivery", "batch_hour", "event_ts", "reading_id"]
     earlier_rows = rules.rolling_rows - 1
 
-    def add_means(rows: DataFrame, _: list[str], in_order) -> DataFrame:
+    def add_means(rows: DataFrame, _: list[str], in_order: WindowSpec) -> DataFrame:
         places = F.count("*").over(in_order.rowsBetween(-earlier_rows, 0)).cast("int")
         return rows.withColumns({"window_rows": places, **rolling_means(in_order, rules.rolling_rows)})
 
     def apply(batch: MicroBatch) -> None:
         carried = recent.head()
         arrived = calibrate_once(keyed_readings(batch.rows), landing.read_config())
-        rows = arrived.withColumn("delivery", F.lit(carried.version)).select("device_id", *order, *CALIBRATED)
-        with cached(rows.unionByName(recent.read()) if carried.version else rows) as rows:
+        rows = arrived.withColumn("delivery", F.lit(carried.version)).select(*_RECENT_VALUES.names)
+        with cached(rows.unionByName(recent.read())) as rows:
             devices = Sequences(rows, ["device_id"], order, ["batch_hour", "reading_id"], reach=earlier_rows)
             means = devices.look_back(add_means).where(F.col("delivery") == carried.version)
-            batch.commit(output, means.select("reading_id", *KEY, "window_rows", "rolling_7d_temp", "rolling_7d_humid"))
+            batch.commit(output, means.select(*_ROLLING_MEANS.names))
 
             age = F.row_number().over(Window.partitionBy("device_id").orderBy(*map(F.desc, order)))
             newest = rows.withColumn("age", age).where(F.col("age") <= earlier_rows).drop("age")
@@ -92,6 +120,7 @@ def calibrate_with_current_config(
     Each micro-batch lists the snapshots anew and reads only those that its files need.
     """
     spark = landing.spark
+    output.create(_CALIBRATED_READINGS)
 
     def apply(batch: MicroBatch) -> None:
         paths = landing.config_snapshots()
@@ -105,7 +134,6 @@ def calibrate_with_current_config(
         lines = last_lines(reduce(DataFrame.unionByName, snapshots, local_frame(spark, [], CONFIG_SNAPSHOTS)))
         choice = local_frame(spark, in_force.items(), schema_of(batch_hour=TIME, snapshot_date=DATE))
         joined = join_summary(batch.rows.join(choice, "batch_hour"), lines, ["device_id", "snapshot_date"])
-        kept = ["reading_id", "batch_hour", "device_id", "snapshot_date", "line_id", "device_type", *CALIBRATED]
-        batch.commit(output, flag_anomalies(calibrate(joined).select(*kept), rules))
+        batch.commit(output, flag_anomalies(calibrate(joined), rules).select(*_CALIBRATED_READINGS.names))
 
     return start(landing.stream_readings(options.max_files), options, output, apply)

@@ -16,7 +16,17 @@ from dewline.operators.calibration import calibrate_once, flag_anomalies
 from dewline.operators.event_times import keyed_readings
 from dewline.operators.groups import join_summary
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import MEASURE_BY_SUFFIX, TELEMETRY_TABLE
+from dewline.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    MEASURE_BY_SUFFIX,
+    TELEMETRY_TABLE,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from dewline.sources.frames import distinct_dates
 from dewline.sources.landing import LandingZone, file_stream_reader
 from dewline.sources.scratch import cached
@@ -27,11 +37,39 @@ HOURLY_MEANS_LAYOUT = Layout("event_date", sort_by=("device_id", "hour_start"))
 SLIDING_WEEK_LAYOUT = Layout("window_start", sort_by=("device_id",))
 SESSIONS_LAYOUT = Layout("end_date", sort_by=("device_id", "session_start"))
 
+_TOTALS = schema_of(
+    readings=BIGINT,
+    anomalies=BIGINT,
+    avg_temp=DOUBLE,
+    avg_humid=DOUBLE,
+    sum_temp=DOUBLE,
+    count_temp=BIGINT,
+    sum_humid=DOUBLE,
+    count_humid=BIGINT,
+)
+_DEVICE_HOUR = schema_of(device_id=TEXT, hour_start=TIME, event_date=DATE)
+_DEVICE_WEEK = schema_of(device_id=TEXT, window_start=DATE, window_end=DATE)
+_DEVICE_STATE = schema_of(
+    device_id=TEXT,
+    last_reading_id=BIGINT,
+    last_reading_batch=TIME,
+    last_event_ts=TIME,
+    last_temperature=DOUBLE,
+    last_humidity=DOUBLE,
+    readings=BIGINT,
+    last_batch=TIME,
+    is_quiet=BOOLEAN,
+)
+_SESSIONS = schema_of(
+    device_id=TEXT, session_start=TIME, session_end=TIME, readings=BIGINT, duration_sec=DOUBLE, end_date=DATE
+)
+
 
 def track_hourly_means(
     landing: LandingZone, table: Table, options: StreamOptions, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep counts and calibrated means per device and clock hour, in a table with the ``HOURLY_MEANS_LAYOUT``."""
+    table.create(schema_of(_DEVICE_HOUR, _TOTALS))
 
     def apply(batch: MicroBatch) -> None:
         readings = flag_anomalies(calibrate_once(keyed_readings(batch.rows), landing.read_config()), rules)
@@ -41,7 +79,7 @@ def track_hourly_means(
             .withColumn("hour_start", hour_from_number("hour"))
             .withColumn("event_date", F.to_date("hour_start"))
         )
-        _add_totals(batch, table, totals.drop("hour"), ["device_id", "hour_start", "event_date"])
+        _add_totals(batch, table, totals.drop("hour"), _DEVICE_HOUR.names)
 
     return start(landing.stream_readings(options.max_files), options, table, apply)
 
@@ -53,6 +91,7 @@ def track_sliding_weeks(
 
     Rows are totalled per day before they are copied to their windows. ``table`` has the ``SLIDING_WEEK_LAYOUT``.
     """
+    table.create(schema_of(_DEVICE_WEEK, _TOTALS))
 
     def apply(batch: MicroBatch) -> None:
         totals = (
@@ -63,7 +102,7 @@ def track_sliding_weeks(
             .withColumn("window_start", F.date_sub("day", "days_back"))
             .withColumn("window_end", F.date_add("window_start", days))
         )
-        _add_totals(batch, table, totals.drop("day", "days_back"), ["device_id", "window_start", "window_end"])
+        _add_totals(batch, table, totals.drop("day", "days_back"), _DEVICE_WEEK.names)
 
     loads = file_stream_reader(spark, TELEMETRY_TABLE, options.max_files).parquet(loads_path)
     return start(loads, options, table, apply)
@@ -76,6 +115,7 @@ def track_device_state(
 
     Silence is measured against the newest file seen, not the wall clock, so a stalled feed marks nobody.
     """
+    table.create(_DEVICE_STATE)
 
     def apply(batch: MicroBatch) -> None:
         head = table.head()
@@ -95,11 +135,10 @@ def track_device_state(
             F.lit(1).cast("long").alias("readings"),
             F.col("batch_hour").alias("last_batch"),
         )
-        if head.version:
-            states = states.unionByName(table.read().drop("is_quiet"))
         silence = time_literal(datetime.fromisoformat(newest_file)) - F.col("last_batch")
         merged = (
-            states.groupBy("device_id")
+            states.unionByName(table.read().drop("is_quiet"))
+            .groupBy("device_id")
             .agg(
                 F.max(F.struct(*latest)).alias("latest"),
                 F.sum("readings").alias("readings"),
@@ -119,6 +158,7 @@ def track_sessions(
 
     A late reading may bridge two stored sessions, which are then replaced by one.
     """
+    table.create(_SESSIONS)
     gap = hours(max_gap_hours)
 
     def apply(batch: MicroBatch) -> None:
@@ -129,9 +169,6 @@ def track_sessions(
             F.count("*").alias("readings"),
         )
         with cached(_merge_spans(spans, gap)) as fresh:
-            if not table.exists():
-                batch.commit(table, fresh)
-                return
             reach = fresh.select(
                 "device_id", (F.col("session_start") - gap).alias("from"), (F.col("session_end") + gap).alias("to")
             )
@@ -145,6 +182,7 @@ def track_sessions(
 
 def track_quality(landing: LandingZone, history: Table, options: StreamOptions) -> StreamingQuery:
     """Append the raw-data quality counters of each hourly file to ``history``."""
+    history.create(quality_counters(landing.read_hours([]), landing.read_config()).schema)
 
     def apply(batch: MicroBatch) -> None:
         batch.commit(history, quality_counters(batch.rows, landing.read_config()))
@@ -164,7 +202,7 @@ def _add_totals(batch: MicroBatch, table: Table, totals: DataFrame, keys: Sequen
     """Add a micro-batch's :func:`_totals` to those that ``table`` has for the same dates, and derive the means."""
     with cached(totals) as totals:
         touched = table.segments_of_dates(distinct_dates(totals, F.col(table.layout.date_column)))
-        both = totals.unionByName(table.read(touched).select(*totals.columns)) if touched else totals
+        both = totals.unionByName(table.read(touched).select(*totals.columns))
         added = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in totals.columns if name not in keys])
         means = {f"avg_{suffix}": F.try_divide(f"sum_{suffix}", f"count_{suffix}") for suffix in MEASURE_BY_SUFFIX}
         batch.commit(table, added.withColumns(means), touched)
