@@ -1,5 +1,7 @@
 """What a single reading means: its calibrated value, its key and the thresholds it crosses."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def has_key() -> Column:
 
 
 def is_hot(rules: Rules, temperature: ColumnOrName = _TEMPERATURE) -> Column:
-    """Above the hot threshold. Like the two tests below, it is a plain comparison that a scan can push down."""
+    """Above the hot threshold. The upper bound shuts out NaN and, unlike ``isnan``, can be pushed down to a scan."""
     temperature = column(temperature)
-    return (temperature > rules.hot) & ~F.isnan(temperature)
+    return (temperature > rules.hot) & (temperature <= math.inf)
 
 
 def is_cold(rules: Rules, temperature: ColumnOrName = _TEMPERATURE) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.readings import plausible_humidity, plausible_temperature
+from dewline.sources.scratch import cached
 
 FEATURES = ["avg_temp", "stddev_temp", "avg_humid"]
 _DEVICES_PER_TASK = 250_000
@@ -45,12 +46,8 @@ def fit_climates(features: DataFrame, clusters: int = 5, restarts: int = 3) -> P
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         ]
     ).fit(arranged)
-    scaled = scaling.transform(arranged).select("features").persist()
-    try:
-        fits = [
-            KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(scaled)
-            for seed in range(restarts)
-        ]
-    finally:
-        scaled.unpersist()
+    with cached(scaling.transform(arranged).select("features")) as scaled:
+        # The block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, solver="row", maxIter=100, tol=1e-3, predictionCol="cluster_id")
+        fits = [k_means.fit(scaled, {k_means.seed: seed}) for seed in range(restarts)]
     return PipelineModel([*scaling.stages, min(fits, key=lambda fit: round(fit.summary.trainingCost, 6))])

@@ -164,8 +164,8 @@ def test_estimates_ignore_the_humidity_that_they_stand_in_for(spark, small_dir):
     lines = imputation.fit_humidity_lines(read_table(spark, small_dir, "stored_telemetry"))
     staged = read_table(spark, small_dir, "staged_batches")
     blind = staged.select("row_id", "device_id", "calibrated_temperature", F.lit(math.nan).alias("calibrated_humidity"))
-    estimates = [bag(imputation.impute_humidity(rows, lines), "row_id", "estimated_humidity") for rows in (staged, blind)]
-    assert estimates[0] == estimates[1]
+    filled = [imputation.impute_humidity(rows, lines) for rows in (staged, blind)]
+    assert bag(filled[0], "row_id", "estimated_humidity") == bag(filled[1], "row_id", "estimated_humidity")
 
 
 @pytest.mark.parametrize("devices", [[], ["a"], ["a", "b"]])

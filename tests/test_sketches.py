@@ -81,7 +81,8 @@ def test_measure_quantiles(spark, data_dir):
 
 
 def test_chatty_devices(spark, data_dir):
-    results = {(row.batch_date, row.device_id): row for row in estimates.approx_chatty_devices(spark, data_dir).collect()}
+    found = estimates.approx_chatty_devices(spark, data_dir).collect()
+    results = {(row.batch_date, row.device_id): row for row in found}
     for day, rows in days(spark, data_dir).items():
         counts = Counter(row.device_id for row in rows if row.device_id is not None)
         for device, count in counts.items():

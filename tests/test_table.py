@@ -130,7 +130,10 @@ def test_a_stop_before_the_commit_changes_nothing(spark, table, monkeypatch, job
     before = bag(table.read())
     monkeypatch.setattr(Folder, "move", stop)
     with pytest.raises(Stopped):
-        loading.upsert(table, batch(spark, ("a", at(1), "soil", 2.0))) if job == "upsert" else maintenance.compact(table)
+        if job == "upsert":
+            loading.upsert(table, batch(spark, ("a", at(1), "soil", 2.0)))
+        else:
+            maintenance.compact(table)
     assert bag(table.read()) == before
     assert len(table.unreferenced_folders()) == 1
 
