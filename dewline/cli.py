@@ -8,18 +8,33 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.times import utc_now
-from dewline.operators.operations import latest_load
-from dewline.plans import maintenance, runs, stages
+from dewline.operators.operations import hour_file_status, latest_load
+from dewline.plans import maintenance, runs, stages, tasks
 from dewline.queries.catalog import all_queries
 from dewline.rules import DEFAULT_RULES, Rules
+from dewline.schemas import STAGES
 from dewline.session import build_session
 from dewline.sources.landing import LandingZone
 from dewline.sources.warehouse import Warehouse
+from dewline.streaming import readings, summaries
 from dewline.streaming.ingest import process_files
 from dewline.streaming.runner import StreamOptions
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
+_STAGES = dict(zip(("ingest", "transform", "validate", "load", "report"), STAGES, strict=True))
+_STREAMS = (
+    "ingest",
+    "alerts",
+    "first_arrivals",
+    "rolling_means",
+    "calibrated",
+    "hourly_means",
+    "device_state",
+    "sessions",
+    "quality_counters",
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -41,16 +56,45 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_outcome(runs.catch_up(landing, warehouse, args.first, args.last, now, _rules(args), args.hours_per_commit))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Process each hourly file as it lands."""
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one stage of one hour, as a task of its own."""
     landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
-    options = StreamOptions(args.checkpoint, args.every, args.max_files)
-    process_files(landing, warehouse, options, _rules(args), lambda: args.now or utc_now()).awaitTermination()
+    has_run = tasks.run_stage(_STAGES[args.stage], landing, warehouse, args.hour, args.now or utc_now(), _rules(args))
+    print("done" if has_run else "nothing to do")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the hourly files as they land. Most jobs write the warehouse table of their name."""
+    landing, warehouse, rules = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse), _rules(args)
+    checkpoint = args.checkpoint or warehouse.folder.path(f"checkpoints/{args.job}")
+    options, table = StreamOptions(checkpoint, args.every, args.max_files), warehouse.table(args.job)
+    match args.job:
+        case "ingest":
+            stream = process_files(landing, warehouse, options, rules, lambda: args.now or utc_now())
+        case "alerts":
+            stream = readings.raise_alerts(landing, warehouse.folder.path("alerts"), options, rules)
+        case "first_arrivals":
+            stream = readings.deduplicate(landing, table, options)
+        case "rolling_means":
+            stream = readings.carry_rolling_means(landing, table, warehouse.table("recent_values"), options, rules)
+        case "calibrated":
+            stream = readings.calibrate_with_current_config(landing, table, options, rules)
+        case "hourly_means":
+            stream = summaries.track_hourly_means(landing, table, options, rules)
+        case "device_state":
+            stream = summaries.track_device_state(landing, table, options)
+        case "sessions":
+            stream = summaries.track_sessions(landing, table, options)
+        case "quality_counters":
+            stream = summaries.track_quality(landing, table, options)
+    stream.awaitTermination()
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the latest runs and the table's newest commit."""
-    warehouse = Warehouse(spark, args.warehouse)
+    """Show the hours that need attention, the latest runs and the table's newest commit."""
+    landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
+    hours = hour_file_status(landing.listing(), warehouse.ledger.read(), warehouse.stage_times.read())
+    _show(hours.where("status <> 'processed'").select("batch_hour", "status").orderBy("batch_hour", ascending=False))
     _show(warehouse.run_history.read().orderBy("batch_hour", ascending=False))
     if warehouse.load_log.exists():
         _show(latest_load(warehouse.load_log.read()))
@@ -66,7 +110,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one row per key, and set rows without a key aside."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.deduplicate(warehouse.telemetry, warehouse.folder.path("keyless"), args.now)
+    maintenance.deduplicate(warehouse.telemetry, warehouse.table("keyless"), args.now)
     stages.update_load_log(warehouse)
 
 
@@ -88,7 +132,7 @@ def _refresh_means(spark: SparkSession, args: argparse.Namespace) -> None:
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the daily summary per device up to date."""
     warehouse = Warehouse(spark, args.warehouse)
-    dates = maintenance.update_daily_summary(warehouse.telemetry, warehouse.daily_summary, args.now)
+    dates = maintenance.update_daily_summary(warehouse.telemetry, warehouse.table("daily_summary"), args.now)
     print(f"{len(dates)} dates recomputed")
 
 
@@ -98,7 +142,7 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     stages.update_load_log(warehouse)
     maintenance.expire_loads(warehouse.load_log, args.before, args.retain, args.now)
     retained = {row.load_id for row in warehouse.load_log.read().select("load_id").collect()}
-    for folder in warehouse.telemetry.unreferenced_folders(retained):
+    for folder in warehouse.telemetry.unused_folders(retained):
         print(folder)
 
 
@@ -136,12 +180,17 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("last", type=time, help="the last hour")
     catch_up.add_argument("--hours-per-commit", type=int, help="load in steps of this many hours")
 
+    stage = command("stage", _stage, landing, warehouse, rules)
+    stage.add_argument("stage", choices=_STAGES)
+    stage.add_argument("hour", type=time, help="as 2025-03-03T06")
+
     stream = command("stream", _stream, landing, warehouse, rules)
-    stream.add_argument("--checkpoint", required=True, help="folder of the stream's checkpoint")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--checkpoint", help="folder of the stream's checkpoint (default: in the warehouse)")
     stream.add_argument("--every", help="keep running with this trigger interval, as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per micro-batch")
 
-    command("status", _status, warehouse)
+    command("status", _status, landing, warehouse)
 
     compact = command("compact", _compact, warehouse)
     compact.add_argument("--dates", type=date.fromisoformat, nargs="+", help="default: all that several loads wrote")

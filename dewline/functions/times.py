@@ -26,11 +26,20 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def start_of_hour(moment: datetime) -> datetime:
+    return as_utc(moment).replace(minute=0, second=0, microsecond=0)
+
+
 def time_literal(moment: datetime) -> Column:
     """``moment`` as a constant, so that every row and every retry sees one value."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def utc_time(instant: ColumnOrName) -> Column:
+    """What a UTC clock showed at ``instant``, a timestamp with a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
+
+
 def parse_time(text: ColumnOrName) -> Column:
     """The time in ``yyyy-MM-dd HH:mm:ss`` text, or null if the text is anything else.
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import is_true
-from dewline.functions.numbers import nan_to_null
+from dewline.functions.numbers import finite, nan_to_null
 from dewline.functions.readings import plausible_humidity, plausible_temperature
 from dewline.functions.times import hour_number
 from dewline.operators.calibration import calibrate_once
 from dewline.operators.event_times import with_parsed_time
 from dewline.operators.sequences import Sequences
+from dewline.schemas import CALIBRATED
 from dewline.sources.scratch import lookup_table, materialize
 
 # Each symptom with the least spread that is assumed for it. Most days show no symptom at all, so the spread that
@@ -33,6 +34,8 @@ SUSPECT_SCORE = 5.0
 
 # A reading may be this many hours behind, or ahead of, its file before its clock is doubted.
 _MAX_LAG_HOURS, _MAX_LEAD_HOURS = 30 * 24, 1
+# A scale outside this range is a fault of the config, and would make a sound sensor's swings look like spikes.
+_SOUND_SCALE = (0.5, 2.0)
 # Shares are taken of this many extra readings, so that one bad reading of four is not a fault.
 _SHARE_PRIOR = 12
 # The 90th percentile of a normal distribution, in standard deviations.
@@ -102,8 +105,10 @@ def rank_faults(symptoms: DataFrame, normal: DataFrame, suspect_score: float = S
 
 
 def _device_hours(readings: DataFrame, config: DataFrame) -> DataFrame:
-    """Devices without a config are judged by their raw values. A reading with a bad clock counts at its file's hour."""
+    """A device without a sound config is judged by raw values. A reading with a bad clock counts at its file's hour."""
     rows = calibrate_once(with_parsed_time(readings.where(F.col("device_id").isNotNull())), config)
+    sound = F.col("cal_scale").between(*_SOUND_SCALE)
+    rows = rows.withColumns({name: F.when(sound, finite(name)) for name in CALIBRATED})
     lag = hour_number("batch_hour") - hour_number("event_ts")
     rows = rows.withColumn("clock_ok", is_true(lag.between(-_MAX_LEAD_HOURS, _MAX_LAG_HOURS)))
     clock_ok = F.col("clock_ok")

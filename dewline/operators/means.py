@@ -29,16 +29,16 @@ def add_means(
     """Add means of both calibrated measures per device, within each value of the ``scope`` columns.
 
     There is one pair of means per entry of ``periods``, and ``rolling_7d_*`` over the last ``rolling_rows`` rows
-    in ``order``. Nulls are skipped, in rolling means also infinities, though such a row still takes a place. Rows
-    without a device, or without a period, get null. All means share one shuffle; ``identity`` and ``keep_sorted``
-    are those of :class:`~dewline.operators.sequences.Sequences`.
+    in ``order``. Null and NaN are skipped, in rolling means also infinities, though such a row still takes a place.
+    Rows without a device, or without a period, get null. All means share one shuffle; ``identity`` and
+    ``keep_sorted`` are those of :class:`~dewline.operators.sequences.Sequences`.
     """
     devices = Sequences(readings, [*scope, "device_id"], order, identity, reach=(rolling_rows or 1) - 1)
 
     def compute(rows: DataFrame, partition: list[str], in_order: WindowSpec) -> DataFrame:
         means = {
             f"{prefix}_{suffix}": F.when(
-                F.col(period).isNotNull(), F.avg(measure).over(Window.partitionBy(*partition, period))
+                F.col(period).isNotNull(), F.avg(nan_to_null(measure)).over(Window.partitionBy(*partition, period))
             )
             for prefix, period in periods.items()
             for suffix, measure in MEASURE_BY_SUFFIX.items()
@@ -67,8 +67,8 @@ def _with_means_across_slices(rows: DataFrame, devices: Sequences, periods: Mapp
     """Correct the period means of oversized devices, whose windows each saw one slice only."""
     cell = [*devices.keys, *periods.values()]
     totals = devices.cut_rows().groupBy(*cell).agg(
-        *[F.sum(measure).alias(f"sum_{suffix}") for suffix, measure in MEASURE_BY_SUFFIX.items()],
-        *[F.count(measure).alias(f"count_{suffix}") for suffix, measure in MEASURE_BY_SUFFIX.items()],
+        *[F.sum(nan_to_null(measure)).alias(f"sum_{suffix}") for suffix, measure in MEASURE_BY_SUFFIX.items()],
+        *[F.count(nan_to_null(measure)).alias(f"count_{suffix}") for suffix, measure in MEASURE_BY_SUFFIX.items()],
     )
     whole = {}
     for prefix, period in periods.items():

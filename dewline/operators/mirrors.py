@@ -11,7 +11,7 @@ of every payload would be quadratic in a flood of clones, so payloads are treate
 Both kinds are added up for each pair, so the result is exact wherever the line between them is drawn.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.readings import plausible_humidity, plausible_temperature
@@ -21,27 +21,28 @@ from dewline.operators.groups import join_summary
 from dewline.sources.scratch import materialize
 
 _PAYLOAD = ["event_ts", "temperature", "humidity"]
+_CLASS_PAIR = ["class_id", "partner_class"]
 
 
 def mirrored_groups(readings: DataFrame, min_shared: int = 3, max_rare_senders: int = 16) -> DataFrame:
     """Per linked device: the least id and the size of its connected group, and its number of direct links."""
     shared = _shared_payloads(readings)
     is_rare = F.col("senders") <= max_rare_senders
-    pairs = _overlaps(shared.where(is_rare).select("device_id", *_PAYLOAD, F.lit(1).alias("weight")), _PAYLOAD)
-    common = shared.where(~is_rare)
+    pairs, common = _rare_pairs(shared.where(is_rare)), shared.where(~is_rare)
     if common.isEmpty():
-        return _groups(_pair_links(pairs.where(F.col("overlap") >= min_shared)))
+        return _groups(_pair_links(pairs.where(F.col("rare") >= min_shared)))
 
-    members, class_overlaps = _classes(common)
+    members = _class_members(common)
     classes = members.select("device_id", "class_id")
-    in_common = class_overlaps.toDF("class_id", "partner_class", "in_common")
     pairs = join_summary(pairs, classes, ["device_id"])
-    pairs = join_summary(pairs, classes.toDF("partner", "partner_class"), ["partner"])
-    pairs = join_summary(pairs, in_common, ["class_id", "partner_class"]).fillna({"in_common": 0})
+    pairs = materialize(join_summary(pairs, classes.toDF("partner", "partner_class"), ["partner"]))
+    overlaps = _class_overlaps(_class_payloads(common, members), pairs.select(*_CLASS_PAIR).dropna(), min_shared)
+
     # Pairs that their common payloads link anyway are counted with their classes.
-    needs_rare = (F.col("in_common") < min_shared) & (F.col("overlap") + F.col("in_common") >= min_shared)
-    class_links = _class_links(members, class_overlaps.where(F.col("overlap") >= min_shared))
-    return _groups(_pair_links(pairs.where(needs_rare)).unionByName(class_links))
+    in_common = F.coalesce("common", F.lit(0))
+    needs_rare = (in_common < min_shared) & (F.col("rare") + in_common >= min_shared)
+    pair_links = _pair_links(join_summary(pairs, overlaps, _CLASS_PAIR).where(needs_rare))
+    return _groups(pair_links.unionByName(_class_links(members, overlaps.where(in_common >= min_shared))))
 
 
 def _shared_payloads(readings: DataFrame) -> DataFrame:
@@ -52,29 +53,59 @@ def _shared_payloads(readings: DataFrame) -> DataFrame:
     return materialize(join_summary(sent, senders, _PAYLOAD, "inner"))
 
 
-def _overlaps(holdings: DataFrame, item: list[str]) -> DataFrame:
-    """The summed ``weight`` of the items that two holders both have. A holder is also paired with itself."""
-    others = holdings.select(*item, F.col("device_id").alias("partner"))
-    return holdings.join(others, item).groupBy("device_id", "partner").agg(F.sum("weight").alias("overlap"))
+def _rare_pairs(rare: DataFrame) -> DataFrame:
+    """How many ``rare`` payloads each device shares with each partner."""
+    partners = rare.select(*_PAYLOAD, F.col("device_id").alias("partner"))
+    matches = rare.join(partners, _PAYLOAD).where(F.col("device_id") != F.col("partner"))
+    return matches.groupBy("device_id", "partner").agg(F.count("*").alias("rare"))
 
 
-def _classes(common: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each device's class, named for its least member, and how many payloads two classes have in common."""
+def _class_members(common: DataFrame) -> DataFrame:
+    """Each device's class, which is named for its least member, and the ``size`` of that class."""
     signatures = common.groupBy("device_id").agg(_set_fingerprint(*_PAYLOAD).alias("signature"))
     classes = signatures.groupBy("signature").agg(F.min("device_id").alias("class_id"), F.count("*").alias("size"))
-    members = materialize(join_summary(signatures, classes, ["signature"]).drop("signature"))
+    return materialize(join_summary(signatures, classes, ["signature"]).drop("signature"))
+
 
-    # Payloads that exactly the same classes sent are interchangeable, so one stands for them all.
-    held = join_summary(common, members.where(F.col("device_id") == F.col("class_id")), ["device_id"], "left_semi")
+def _class_payloads(common: DataFrame, members: DataFrame) -> DataFrame:
+    """The payloads of each class. Of those that exactly the same classes sent, one has the ``weight`` of all."""
+    namesakes = members.where(F.col("device_id") == F.col("class_id")).select("device_id", "class_id")
+    held = join_summary(common, namesakes, ["device_id"], "inner").select("class_id", *_PAYLOAD)
     bundles = (
         held.groupBy(*_PAYLOAD)
-        .agg(_set_fingerprint("device_id").alias("bundle"))
-        .groupBy("bundle")
+        .agg(_set_fingerprint("class_id").alias("bundle"), F.count("*").alias("classes"))
+        .groupBy("bundle", "classes")
         .agg(F.min(F.struct(*_PAYLOAD)).alias("payload"), F.count("*").alias("weight"))
-        .select("payload.*", "weight")
+        .select("payload.*", "classes", "weight")
+    )
+    return materialize(join_summary(held, bundles, _PAYLOAD, "inner"))
+
+
+def _class_overlaps(held: DataFrame, wanted: DataFrame, min_shared: int) -> DataFrame:
+    """The payloads in ``common`` of all pairs of classes that may be linked, and of the ``wanted`` pairs.
+
+    A link cannot rest on fewer than ``min_shared`` payloads, so each class keeps that many, less one, out of the
+    search for partners and only looks them up afterwards. It picks its most widespread ones, so a factory default
+    that the whole fleet has sent pairs nobody.
+    """
+    widest_first = Window.partitionBy("class_id").orderBy(F.desc("classes"), *_PAYLOAD)
+    kept_back = (
+        held.withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") < min_shared)
+        .withColumn("so_far", F.sum("weight").over(widest_first))
+        .where(F.col("so_far") < min_shared)
     )
-    bundled = materialize(join_summary(held, bundles, _PAYLOAD, "inner"))
-    return members, materialize(_overlaps(bundled, _PAYLOAD))
+    partners = held.select(*_PAYLOAD, F.col("class_id").alias("partner_class"))
+    searched = join_summary(held, kept_back, ["class_id", *_PAYLOAD], "left_anti").join(partners, _PAYLOAD)
+
+    def summed(*parts: DataFrame) -> DataFrame:
+        one, other = (part.select(*_CLASS_PAIR, "weight") for part in parts)
+        return materialize(one.union(other).groupBy(*_CLASS_PAIR).agg(F.sum("weight").alias("weight")))
+
+    found = summed(searched, wanted.withColumn("weight", F.lit(0)))
+    looked_up = join_summary(found.drop("weight"), kept_back, ["class_id"], "inner")
+    looked_up = looked_up.join(partners, ["partner_class", *_PAYLOAD], "left_semi")
+    return summed(found, looked_up).withColumnRenamed("weight", "common")
 
 
 def _set_fingerprint(*names: str) -> Column:
@@ -85,22 +116,18 @@ def _set_fingerprint(*names: str) -> Column:
 
 def _pair_links(pairs: DataFrame) -> DataFrame:
     """Links as ``(device_id, partner, links)``: the two are connected, and the device has ``links`` more partners."""
-    others = pairs.where(F.col("device_id") != F.col("partner"))
-    return others.select("device_id", "partner", F.lit(1).cast("long").alias("links"))
+    return pairs.select("device_id", "partner", F.lit(1).cast("long").alias("links"))
 
 
-def _class_links(members: DataFrame, linked_classes: DataFrame) -> DataFrame:
-    """Connect members through their class's least id, and credit each with all devices of the linked classes."""
-    linked = linked_classes.select(F.col("device_id").alias("class_id"), "partner")
-    sizes = members.select(F.col("class_id").alias("partner"), "size").distinct()
-    itself = (F.col("class_id") == F.col("partner")).cast("long")
-    partners = F.sum(F.col("size") - itself).alias("links")
-    reach = join_summary(linked, sizes, ["partner"]).groupBy("class_id").agg(partners)
+def _class_links(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Connect members through their class's least id, and credit each with all devices of the ``linked`` classes."""
+    sizes = members.select(F.col("class_id").alias("partner_class"), "size").distinct()
+    is_own = F.col("class_id") == F.col("partner_class")
+    partners = F.sum(F.col("size") - is_own.cast("long")).alias("links")
+    reach = join_summary(linked, sizes, ["partner_class"]).groupBy("class_id").agg(partners)
     within = join_summary(members, reach, ["class_id"], "inner").where(F.col("links") > 0)
-    between = linked.where(F.col("class_id") != F.col("partner"))
-    return within.select("device_id", F.col("class_id").alias("partner"), "links").unionByName(
-        between.select(F.col("class_id").alias("device_id"), "partner", F.lit(0).cast("long").alias("links"))
-    )
+    between = linked.where(~is_own).select(*_CLASS_PAIR, F.lit(0).cast("long"))
+    return within.select("device_id", F.col("class_id").alias("partner"), "links").union(between)
 
 
 def _groups(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that hand readings to other teams."""
+"""Jobs that hand readings to other teams. Each writes a new folder, and fails if its path exists."""
 
 from itertools import accumulate
 
@@ -27,7 +27,7 @@ def export_sorted(readings: DataFrame, path: str) -> DataFrame:
     rows = with_parsed_time(readings.withColumn("event_ts_text", F.col("event_ts")))
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_SORTED_FILES:
         rows = rows.repartitionByRange(_MAX_SORTED_FILES, *order)
-    rows.orderBy(*order).write.mode("overwrite").parquet(path)
+    rows.orderBy(*order).write.parquet(path)
 
     written = spark.read.schema(rows.schema).parquet(literal_glob(path)).withColumns(
         {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
@@ -44,5 +44,5 @@ def split_by_quality(batches: DataFrame, path: str, row_order: str, rules: Rules
     Both folders under ``path`` come from one pass, so every row lands in exactly one. Returns the written rows.
     """
     judged = judge_rows(batches, row_order, rules)
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("destination").parquet(path)
+    judged.write.partitionBy("destination").parquet(path)
     return batches.sparkSession.read.schema(judged.schema).parquet(literal_glob(path))

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
 from dewline.operators.groups import join_summary
@@ -26,7 +27,14 @@ from dewline.schemas import KEY, TELEMETRY_TABLE, TEXT, schema_of
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
 from dewline.sources.frames import distinct_dates
 from dewline.sources.scratch import lookup_table, materialize
-from dewline.sources.table import WRITTEN_BY, Commit, Segment, Table
+from dewline.sources.table import WRITTEN_BY, Commit, Layout, Segment, Table
+
+TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
+
+
+def create_telemetry_table(table: Table, now: datetime | None = None, **extra_columns: DataType) -> None:
+    """Create the table with its declared columns, in folders by date and device type, unless it exists."""
+    table.create(schema_of(TELEMETRY_TABLE, **extra_columns), TELEMETRY_LAYOUT, now)
 
 
 def import_rows(
@@ -36,7 +44,7 @@ def import_rows(
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
 ) -> Commit:
     """Append rows read from Parquet files to the telemetry table, in files of about the target size."""
-    table.create(TELEMETRY_TABLE, now)
+    create_telemetry_table(table, now)
     return table.commit(with_origin(parquet_rows), now=now, target_file_bytes=target_file_bytes)
 
 
@@ -70,8 +78,8 @@ def upsert_foreign(table: Table, batch: DataFrame, now: datetime | None = None)
     return upsert(table, to_storage_types(batch), now)
 
 
-def merge(table: Table, source: DataFrame, rejects_path: str, now: datetime | None = None) -> DataFrame:
-    """Merge ``source`` strictly into the table's existing columns, and write the rows refused to ``rejects_path``.
+def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None = None) -> DataFrame:
+    """Merge ``source`` strictly into the table's existing columns, and add the rows refused to ``rejects``.
 
     Returns the whole table afterwards, each row with its ``merge_action``.
     """
@@ -79,7 +87,7 @@ def merge(table: Table, source: DataFrame, rejects_path: str, now: datetime | No
     matches = lookup_table(merge_matches(table.read(candidates), source))
     matched = table.segments_holding(join_summary(table.read(candidates, origin=True), matches, KEY, "left_semi"))
     stored = table.read(matched)
-    rejected_rows(source, matches).write.mode("overwrite").parquet(rejects_path)
+    set_aside(rejected_rows(source, matches), table, rejects, now)
     outcome = strict_merge(stored, conform(source, stored.schema), matches)
     commit = table.commit(outcome, matched, now=now, notes=["merge_action"])
     action = F.when(F.col(WRITTEN_BY) == commit.load_id, F.col("merge_action")).otherwise("kept")
@@ -87,6 +95,17 @@ def merge(table: Table, source: DataFrame, rejects_path: str, now: datetime | No
     return merged.withColumn("merge_action", action).drop(WRITTEN_BY, ORIGIN)
 
 
+def set_aside(rows: DataFrame, table: Table, side_table: Table, now: datetime | None = None) -> None:
+    """Keep in ``side_table`` the rows that the next commit of ``table`` will leave out.
+
+    If that commit never came, this is a retry, and its rows take the place of those of the failed try.
+    """
+    version, last = table.head().version, side_table.head()
+    is_retry = last.progress.get("source_version") == version
+    failed_try = [segment for segment in last.segments if is_retry and segment.load_id == last.load_id]
+    side_table.commit(rows, failed_try, now=now, progress={"source_version": version})
+
+
 def _upsert_ranked(
     table: Table,
     incoming: DataFrame,
@@ -105,7 +124,7 @@ def _upsert_ranked(
 
 def _prepare(table: Table, incoming: DataFrame, now: datetime | None) -> tuple[DataFrame, list[Segment]]:
     """``incoming`` in the table's types, and the segments that could hold one of its keys."""
-    table.create(TELEMETRY_TABLE, now)
+    create_telemetry_table(table, now)
     head = table.head()
     incoming = conform(incoming, widen(head.schema, incoming.schema))
     days = distinct_dates(incoming, F.col("event_ts")) if head.segments else set()

@@ -15,10 +15,11 @@ from dewline.operators.groups import join_summary
 from dewline.operators.means import add_means
 from dewline.operators.operations import mark_expired
 from dewline.operators.upserts import one_row_per_key
+from dewline.plans.loading import set_aside
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, CALIBRATED, LOAD_LOG, schema_of
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN
-from dewline.sources.table import WRITTEN_BY, Commit, Table
+from dewline.sources.table import WRITTEN_BY, Commit, Layout, Table
 
 
 def as_filed(rows: DataFrame) -> DataFrame:
@@ -61,14 +62,13 @@ def compact(
     return table.commit(rows, segments, operation="replace", now=now, target_file_bytes=target_file_bytes)
 
 
-def deduplicate(table: Table, keyless_path: str, now: datetime | None = None) -> DataFrame:
-    """Keep the most recently loaded row of each key, and move rows without a full key under ``keyless_path``.
+def deduplicate(table: Table, keyless: Table, now: datetime | None = None) -> DataFrame:
+    """Keep the most recently loaded row of each key, and move the rows without a full key to ``keyless``.
 
-    Those rows go to a subfolder named for the table version that held them, so a retry replaces them and a later
-    run adds to them. Returns the rewritten table with the ``rows_removed`` of each key.
+    Returns the rewritten table with the ``rows_removed`` of each key.
     """
     stored = table.read()
-    stored.where(~has_key()).write.mode("overwrite").parquet(f"{keyless_path}/table_version={table.head().version}")
+    set_aside(stored.where(~has_key()), table, keyless, now)
     table.overwrite(one_row_per_key(stored), operation="delete", now=now, notes=["rows_removed"])
     return table.read(notes=schema_of(rows_removed=BIGINT))
 
@@ -90,21 +90,16 @@ def refresh_means(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | No
 
     Readings at one time are ordered by their values. Rows without a full key stay as they are.
     """
-    stored = table.read(origin=True)
-    keyed = (
-        stored.where(has_key())
-        .withColumns({name: nan_to_null(name) for name in CALIBRATED})
-        .withColumns({"_day": F.to_date("event_ts"), "_row": F.xxhash64(ORIGIN)})
-        .drop(WRITTEN_BY, ORIGIN)
-    )
+    tie_breakers = {f"_{name}": nan_to_null(name) for name in CALIBRATED} | {"_row": F.xxhash64(ORIGIN)}
+    keyed = table.read(origin=True).where(has_key()).withColumns({**tie_breakers, "_day": F.to_date("event_ts")})
     refreshed = add_means(
-        keyed,
-        order=["event_ts", *CALIBRATED, "_row"],
+        keyed.drop(WRITTEN_BY, ORIGIN),
+        order=["event_ts", *tie_breakers],
         identity=["_row"],
         periods={"day_avg": "_day"},
         rolling_rows=rules.rolling_rows,
     )
-    return table.overwrite(refreshed.drop("_day", "_row").unionByName(table.read().where(~has_key())), now=now)
+    return table.overwrite(refreshed.drop("_day", *tie_breakers).unionByName(table.read().where(~has_key())), now=now)
 
 
 def update_daily_summary(table: Table, summary: Table, now: datetime | None = None) -> list[str]:
@@ -116,9 +111,10 @@ def update_daily_summary(table: Table, summary: Table, now: datetime | None = No
     head = table.head()
     summarized = table.commit_at(summary.head().progress.get("source_version", 0))
     days = {day for segment in set(head.segments) ^ set(summarized.segments) for day in segment.days}
-    if days or not summary.exists():
-        rows = table.read(table.segments_with_times_on(days))
-        fresh = daily_summary(rows).where(F.col("event_date").cast("string").isin(*days))
+    rows = table.read(table.segments_with_times_on(days))
+    fresh = daily_summary(rows).where(F.col("event_date").cast("string").isin(*days))
+    summary.create(fresh.schema, Layout("event_date", sort_by=("device_id",)), now)
+    if days:
         summary.commit(fresh, summary.segments_of_dates(days), now=now, progress={"source_version": head.version})
     return sorted(days)
 

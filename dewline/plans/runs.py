@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.times import as_utc, utc_now
+from dewline.functions.times import as_utc, start_of_hour, utc_now
 from dewline.operators.operations import history_rows, with_file_path
 from dewline.plans import stages
 from dewline.rules import DEFAULT_RULES, Rules
@@ -77,7 +77,7 @@ def run_hour(
     landing: LandingZone, warehouse: Warehouse, hour: datetime, now: datetime, rules: Rules = DEFAULT_RULES
 ) -> Outcome:
     """The scheduled run for the hour that ``hour`` falls in. Fails if its file or the config is missing."""
-    hours = [_start_of_hour(hour)]
+    hours = [start_of_hour(hour)]
     recover(warehouse)
     if not stages.pending_hours(warehouse, hours):
         return Outcome(loaded=[], skipped=hours, missing=[])
@@ -99,7 +99,7 @@ def catch_up(
     The table ends up as hour-by-hour runs would leave it, but the hours share one pass and one commit.
     ``hours_per_commit`` limits how much work a stop can undo.
     """
-    first, last = _start_of_hour(first_hour), _start_of_hour(last_hour)
+    first, last = start_of_hour(first_hour), start_of_hour(last_hour)
     hours = [first + step * _HOUR for step in range((last - first) // _HOUR + 1)]
     recover(warehouse)
     pending = stages.pending_hours(warehouse, hours)
@@ -130,16 +130,27 @@ def load_hours(
         config = landing.read_config()
     with run.timing(TRANSFORM):
         stages.transform_hours(warehouse, readings, config, run.hours, run.now, rules)
-    batches = warehouse.read_transformed()
     with run.timing(VALIDATE):
-        stages.validate(warehouse, batches, run.hours, run.now, rules)
+        stages.validate(warehouse, warehouse.read_transformed(), run.hours, run.now, rules)
     with run.timing(LOAD):
-        stages.load(warehouse, run.now, batches, {_LAST_RUN: run.to_record()}, keep_later_batches)
+        commit(warehouse, run, keep_later_batches)
     return run
 
 
+def commit(warehouse: Warehouse, run: Run, keep_later_batches: bool = False) -> None:
+    """Load the transformed output, and record in the same commit that ``run`` has done so."""
+    stages.load(warehouse, run.now, warehouse.read_transformed(), {_LAST_RUN: run.to_record()}, keep_later_batches)
+
+
+def last_run(warehouse: Warehouse) -> Run | None:
+    """The run that loaded the table last, finished or not."""
+    record = warehouse.telemetry.head().progress.get(_LAST_RUN)
+    return Run.from_record(record) if record else None
+
+
 def finish(warehouse: Warehouse, run: Run, resumed: bool = False) -> None:
     """Report a loaded run and add its files to the ledger. If ``resumed``, part of that may be done already."""
+    stages.update_load_log(warehouse)
     with run.timing(REPORT):
         counts = materialize(stages.count_results(warehouse, warehouse.read_transformed(), run.hours))
     times = run.stage_times(warehouse.spark)
@@ -151,13 +162,9 @@ def finish(warehouse: Warehouse, run: Run, resumed: bool = False) -> None:
 
 def recover(warehouse: Warehouse) -> None:
     """Finish the last run if it stopped between its load and its ledger entry, from what is on disk alone."""
-    record = warehouse.telemetry.head().progress.get(_LAST_RUN)
-    if record is None:
-        return
-    run = Run.from_record(record)
-    if stages.pending_hours(warehouse, run.hours):
+    run = last_run(warehouse)
+    if run and stages.pending_hours(warehouse, run.hours):
         log.warning("finishing the run of %s, which stopped after its load", run.now)
-        stages.update_load_log(warehouse)
         finish(warehouse, run, resumed=True)
 
 
@@ -187,7 +194,3 @@ def audit(warehouse: Warehouse, hours: Collection[datetime]) -> DataFrame:
 def _rows_per_hour(table: Table, name: str) -> DataFrame:
     rows = table.read() if "batch_hour" in table.head().schema.names else hours_frame(table.spark, [])
     return rows.groupBy("batch_hour").agg(F.count("*").alias(name))
-
-
-def _start_of_hour(moment: datetime) -> datetime:
-    return as_utc(moment).replace(minute=0, second=0, microsecond=0)

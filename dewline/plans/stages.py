@@ -1,4 +1,7 @@
-"""The five stages of a run. They hand over through the warehouse, so a scheduler can run them as separate tasks."""
+"""The five stages: ingest, transform, validate, load and report. They hand over through the warehouse.
+
+:mod:`dewline.plans.runs` chains them into one job, and :mod:`dewline.plans.tasks` into a scheduler's five tasks.
+"""
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
@@ -19,7 +22,7 @@ from dewline.schemas import LOAD_LOG
 from dewline.sources.frames import batch_hours, hours_frame, local_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.scratch import materialize
-from dewline.sources.table import Commit
+from dewline.sources.table import Commit, Layout
 from dewline.sources.warehouse import Warehouse
 
 
@@ -141,6 +144,7 @@ def report(
 def _quarantine(warehouse: Warehouse, rows: DataFrame, hours: Collection[datetime], now: datetime) -> None:
     quarantine = warehouse.quarantine
     rows = rows.withColumn("batch_date", F.to_date("batch_hour"))
+    quarantine.create(rows.schema, Layout("batch_date"), now)
     these_hours = hours_frame(warehouse.spark, hours)
     retried = quarantine.segments_of_dates({hour.date().isoformat() for hour in hours})
     if retried:

@@ -2,10 +2,6 @@
 
 Queries never write to ``data_dir``. Those that run a job lay its input out in the cluster's shared scratch
 folder, run the job there and return what it wrote. A ``*_sql`` module beside each query module states the same
-results in plain DuckDB SQL, which the tests compare them with.
+results in plain DuckDB SQL, which the tests compare them with. Queries that stamp their rows also take ``now``,
+which defaults to the current UTC time.
 """
-
-from datetime import datetime
-
-# The clock given to jobs that are replayed from archived tables, so that their results are reproducible.
-REPLAY_CLOCK = datetime(2025, 3, 17, 0, 5)

@@ -1,9 +1,12 @@
 """DuckDB SQL that several ``*_sql`` modules share. It aims to be plainly right, not fast."""
 
-from dewline.queries import REPLAY_CLOCK
+from datetime import datetime
+
 from dewline.schemas import CALIBRATED, MEASURES, TELEMETRY_TABLE
 
-CLOCK = f"TIMESTAMP '{REPLAY_CLOCK}'"
+# A query that stamps its rows matches its SQL when it is given this time as ``now``.
+SQL_NOW = datetime(2025, 3, 17, 0, 5)
+CLOCK = f"TIMESTAMP '{SQL_NOW}'"
 TABLE_COLUMNS = ", ".join(TELEMETRY_TABLE.names)
 HAS_KEY = "device_id IS NOT NULL AND event_ts IS NOT NULL"
 FILE_PATH = "'raw/telemetry/' || strftime(batch_hour, '%Y-%m-%d/%H') || '/telemetry.parquet'"

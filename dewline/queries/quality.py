@@ -1,15 +1,16 @@
 """Data quality: the checks one by one, outliers, and the state in which readings arrive."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dewline.functions.times import time_literal
+from dewline.functions.times import time_literal, utc_now
 from dewline.operators import arrivals, quality
 from dewline.plans import stages
 from dewline.plans.exports import split_by_quality
-from dewline.queries import REPLAY_CLOCK, workspace
+from dewline.queries import workspace
 from dewline.schemas import KEY, MEASURES
 from dewline.sources.archive import read_table
 from dewline.sources.frames import batch_hours
@@ -17,10 +18,10 @@ from dewline.sources.frames import batch_hours
 _STAGED_ROW = ("row_id", "batch_hour", *KEY, "device_type")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """All checks, applied to the stored table as a single batch."""
     issues = quality.find_issues(read_table(spark, data_dir, "stored_telemetry"), scope=())
-    return issues.withColumn("validation_ts", time_literal(REPLAY_CLOCK))
+    return issues.withColumn("validation_ts", time_literal(now or utc_now()))
 
 
 def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def validate_uncalibrated_files(spark: SparkSession, data_dir: str) -> DataFrame
     """The issue reports of the logger files, which have integer ids, measures as text and no calibration."""
     files = read_table(spark, data_dir, "logger_readings")
     warehouse = workspace.empty_warehouse(spark)
-    stages.validate(warehouse, files, batch_hours(files), REPLAY_CLOCK)
+    stages.validate(warehouse, files, batch_hours(files), utc_now())
     return warehouse.issues.read().drop("validation_ts")
 
 

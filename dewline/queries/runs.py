@@ -1,33 +1,36 @@
 """Whole runs and their five stages."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.times import utc_now
 from dewline.operators.operations import latest_config_file
 from dewline.plans import runs, stages
-from dewline.queries import REPLAY_CLOCK, workspace
+from dewline.queries import workspace
 from dewline.schemas import TELEMETRY_TABLE, TRANSFORMED
 from dewline.sources.archive import read_table
 from dewline.sources.frames import batch_hours
 from dewline.sources.warehouse import Warehouse
 
 
-def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_run(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The telemetry table after the scheduled run of the earliest hour that is not in the ledger."""
     due = workspace.unprocessed_files(spark, data_dir).orderBy("batch_hour").limit(1)
     landing = workspace.landing_with_config(spark, data_dir)
     warehouse = workspace.restored_warehouse(spark, data_dir)
     readings = read_table(spark, data_dir, "telemetry_raw").join(due, "batch_hour", "left_semi")
     for hour in workspace.land_readings(landing, readings):
-        runs.run_hour(landing, warehouse, hour, REPLAY_CLOCK)
+        runs.run_hour(landing, warehouse, hour, now or utc_now())
     return warehouse.telemetry.read().select(*TELEMETRY_TABLE.names)
 
 
-def catchup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def catchup_backfill(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The telemetry table after one job has caught up on every hour that is not in the ledger."""
     landing = workspace.landing_with_config(spark, data_dir)
     warehouse = workspace.restored_warehouse(spark, data_dir)
     if hours := workspace.land_readings(landing, read_table(spark, data_dir, "telemetry_raw")):
-        runs.catch_up(landing, warehouse, hours[0], hours[-1], REPLAY_CLOCK)
+        runs.catch_up(landing, warehouse, hours[0], hours[-1], now or utc_now())
     return warehouse.telemetry.read().select(*TELEMETRY_TABLE.names)
 
 
@@ -37,9 +40,9 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = workspace.restored_warehouse(spark, data_dir)
     hours = workspace.land_readings(landing, read_table(spark, data_dir, "telemetry_raw"))
     if pending := stages.pending_hours(warehouse, hours):
-        runs.load_hours(landing, warehouse, pending[: (len(pending) + 1) // 2], REPLAY_CLOCK)
+        runs.load_hours(landing, warehouse, workspace.halves(pending)[0], utc_now())
         for _ in range(2):
-            runs.catch_up(landing, Warehouse(spark, warehouse.folder.root), hours[0], hours[-1], REPLAY_CLOCK)
+            runs.catch_up(landing, Warehouse(spark, warehouse.folder.root), hours[0], hours[-1], utc_now())
     return runs.audit(warehouse, pending)
 
 
@@ -55,34 +58,34 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.ingest(landing, workspace.restored_warehouse(spark, data_dir, table=False), hours, latest.file_path)
 
 
-def transform_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_batches(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The output of the transform stage for all hourly files, each with means of its own."""
-    return _transformed_warehouse(spark, data_dir).read_transformed()
+    return _transformed_warehouse(spark, data_dir, now).read_transformed()
 
 
-def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_batches(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The issue reports that the validate stage writes for the staged batches."""
     batches = read_table(spark, data_dir, "staged_batches")
     warehouse = workspace.empty_warehouse(spark)
-    stages.validate(warehouse, batches, batch_hours(batches), REPLAY_CLOCK)
+    stages.validate(warehouse, batches, batch_hours(batches), now or utc_now())
     return warehouse.issues.read()
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry table, with the reading and config columns it gains, after loading the staged batches."""
     warehouse = workspace.restored_warehouse(spark, data_dir, ledger=False)
-    stages.load(warehouse, REPLAY_CLOCK, read_table(spark, data_dir, "staged_batches").drop("row_id"))
+    stages.load(warehouse, utc_now(), read_table(spark, data_dir, "staged_batches").drop("row_id"))
     table = warehouse.telemetry.read()
     return table.select(*[name for name in table.columns if name in TRANSFORMED.names])
 
 
-def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_report(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The run history after validating and reporting the staged batches."""
     batches = read_table(spark, data_dir, "staged_batches")
     hours = batch_hours(batches)
     warehouse = workspace.empty_warehouse(spark)
-    stages.validate(warehouse, batches, hours, REPLAY_CLOCK)
-    stages.report(warehouse, batches, hours, read_table(spark, data_dir, "stage_times"), REPLAY_CLOCK)
+    stages.validate(warehouse, batches, hours, now or utc_now())
+    stages.report(warehouse, batches, hours, read_table(spark, data_dir, "stage_times"), now or utc_now())
     return warehouse.run_history.read()
 
 
@@ -90,12 +93,12 @@ def transform_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the issues of every hourly file once it is transformed. Neither table nor ledger is touched."""
     warehouse = _transformed_warehouse(spark, data_dir)
     hours = batch_hours(warehouse.read_interim_readings())
-    stages.validate(warehouse, warehouse.read_transformed(), hours, REPLAY_CLOCK)
+    stages.validate(warehouse, warehouse.read_transformed(), hours, utc_now())
     return warehouse.issues.read().select("batch_hour", "issue_type", "column_name", "issue_count")
 
 
-def _transformed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _transformed_warehouse(spark: SparkSession, data_dir: str, now: datetime | None = None) -> Warehouse:
     warehouse = workspace.empty_warehouse(spark)
     warehouse.write_interim(read_table(spark, data_dir, "telemetry_raw"), workspace.newest_config(spark, data_dir))
-    stages.transform(warehouse, REPLAY_CLOCK)
+    stages.transform(warehouse, now or utc_now())
     return warehouse

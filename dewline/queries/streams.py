@@ -1,25 +1,28 @@
 """What the streams have written once all archived files have passed through them, with a restart halfway."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.times import time_literal
-from dewline.queries import REPLAY_CLOCK, workspace
+from dewline.functions.times import time_literal, utc_now
+from dewline.queries import workspace
 from dewline.schemas import KEY, MEASURES, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
 from dewline.sources.landing import LandingZone
+from dewline.sources.replay import replay_config, replay_readings
 from dewline.streaming import ingest, readings, summaries
-from dewline.streaming.runner import StreamOptions
+from dewline.streaming.runner import StreamOptions, wait_until_caught_up
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The telemetry table that streaming all hourly files builds from nothing."""
     landing, warehouse = workspace.landing_with_config(spark, data_dir), workspace.empty_warehouse(spark)
-    _stream_raw(landing, data_dir, partial(ingest.process_files, landing, warehouse, clock=lambda: REPLAY_CLOCK))
+    _stream_raw(landing, data_dir, partial(ingest.process_files, landing, warehouse, clock=lambda: now or utc_now()))
     return warehouse.telemetry.read().select("reading_id", "line_id", "batch_hour", *TELEMETRY_TABLE.names)
 
 
@@ -32,7 +35,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each device and time."""
-    landing, output = workspace.empty_landing(spark), workspace.empty_table(spark, readings.FIRST_ARRIVALS_LAYOUT)
+    landing, output = workspace.empty_landing(spark), workspace.empty_table(spark)
     _stream_raw(landing, data_dir, partial(readings.deduplicate, landing, output))
     return output.read().select(*KEY, "reading_id", "batch_hour", *MEASURES, "sensor_type")
 
@@ -46,16 +49,35 @@ def stream_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_config_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading calibrated with the snapshot that was the newest at its file's hour."""
-    landing, output = workspace.landing_with_config(spark, data_dir), workspace.empty_table(spark)
-    _stream_raw(landing, data_dir, partial(readings.calibrate_with_current_config, landing, output))
+    """Every reading calibrated with the snapshot that was the newest at its file's hour.
+
+    This stream is not restarted: the later snapshots and files land while it runs.
+    """
+    landing, output = workspace.empty_landing(spark), workspace.empty_table(spark)
+    snapshots = replay_config(read_table(spark, data_dir, "device_config"), landing)
+    files = replay_readings(read_table(spark, data_dir, "telemetry_raw"), landing)
+
+    def land(hours: list[datetime]) -> None:
+        for hour in hours:
+            snapshots.land([day for day in snapshots.waiting if day <= hour.date()])
+            files.land([hour])
+
+    earlier, later = workspace.halves(files.waiting)
+    land(earlier)
+    options = replace(workspace.stream_options(spark), every="200 milliseconds")
+    stream = readings.calibrate_with_current_config(landing, output, options)
+    try:
+        stream.processAllAvailable()
+        land(later)
+        wait_until_caught_up(stream)
+    finally:
+        stream.stop()
     return output.read()
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and calibrated means per device and clock hour, late readings included."""
-    landing = workspace.landing_with_config(spark, data_dir)
-    table = workspace.empty_table(spark, summaries.HOURLY_MEANS_LAYOUT)
+    landing, table = workspace.landing_with_config(spark, data_dir), workspace.empty_table(spark)
     _stream_raw(landing, data_dir, partial(summaries.track_hourly_means, landing, table))
     return table.read().select("device_id", "hour_start", "readings", "avg_temp", "avg_humid", "anomalies")
 
@@ -69,7 +91,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's periods of reporting without a gap over six hours."""
-    landing, table = workspace.empty_landing(spark), workspace.empty_table(spark, summaries.SESSIONS_LAYOUT)
+    landing, table = workspace.empty_landing(spark), workspace.empty_table(spark)
     _stream_raw(landing, data_dir, partial(summaries.track_sessions, landing, table))
     return table.read().drop("end_date")
 
@@ -85,9 +107,9 @@ def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day summaries per device, one starting on every date, from following the stored table's loads."""
     stored = read_table(spark, data_dir, "stored_telemetry")
     first, last = stored.agg(F.min("ingestion_ts"), F.max("ingestion_ts")).first()
-    is_early = F.col("ingestion_ts") <= time_literal(first + (last - first) / 2 if first else REPLAY_CLOCK)
+    is_early = F.col("ingestion_ts") <= time_literal(first + (last - first) / 2 if first else utc_now())
     loads, options = workspace.output_path(spark, "loads"), workspace.stream_options(spark)
-    table = workspace.empty_table(spark, summaries.SLIDING_WEEK_LAYOUT)
+    table = workspace.empty_table(spark)
     for delivery in (is_early, ~is_early):
         stored.where(delivery).write.mode("append").parquet(loads)
         summaries.track_sliding_weeks(spark, loads, table, options).awaitTermination()

@@ -10,10 +10,9 @@ from dewline.functions.readings import has_key
 from dewline.operators import evolution, upserts
 from dewline.operators.groups import join_summary
 from dewline.plans import loading, maintenance
-from dewline.queries import REPLAY_CLOCK, workspace
+from dewline.queries import workspace
 from dewline.schemas import CALIBRATED, KEY, LOGGER_READINGS, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
-from dewline.sources.table import TELEMETRY_LAYOUT
 
 _PARTITION = ["event_date", "device_type"]
 _READING = [*KEY, "device_type", *CALIBRATED]
@@ -43,30 +42,31 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after a strict merge of the staged batches, with what the merge did to each row."""
     table = workspace.restored_table(spark, data_dir)
     source = upserts.latest_batch_rows(read_table(spark, data_dir, "staged_batches"))
-    return loading.merge(table, source, workspace.output_path(spark, "rejected"), REPLAY_CLOCK)
+    return loading.merge(table, source, workspace.empty_table(spark))
 
 
 def evolve_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after loading the logger readings, which lack most of its columns and bring others."""
     table = workspace.restored_table(spark, data_dir)
-    loading.upsert_foreign(table, read_table(spark, data_dir, "logger_readings"), REPLAY_CLOCK)
+    loading.upsert_foreign(table, read_table(spark, data_dir, "logger_readings"))
     return table.read().select(*_READING, "anomaly_flag", *[name for name in LOGGER_READINGS.names if name not in KEY])
 
 
 def partitioned_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that the stored rows form when laid out by date and device type in files of 512 MB."""
-    table = workspace.empty_table(spark, TELEMETRY_LAYOUT)
-    loading.import_rows(table, read_table(spark, data_dir, "stored_telemetry"), REPLAY_CLOCK)
+    table = workspace.empty_table(spark)
+    loading.import_rows(table, read_table(spark, data_dir, "stored_telemetry"))
     return maintenance.describe_partitions(table)
 
 
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's rows and files after the stored rows, appended in four loads, have been compacted."""
-    table = workspace.empty_table(spark, TELEMETRY_LAYOUT)
+    table = workspace.empty_table(spark)
+    loading.create_telemetry_table(table)
     for load in read_table(spark, data_dir, "stored_telemetry").randomSplit([1.0] * 4, seed=0):
-        table.commit(load, now=REPLAY_CLOCK)
+        table.commit(load)
     before = maintenance.count_files(table).withColumnRenamed("data_files", "files_before")
-    maintenance.compact(table, {segment.date for segment in table.head().segments}, now=REPLAY_CLOCK)
+    maintenance.compact(table, {segment.date for segment in table.head().segments})
     after = maintenance.count_files(table).withColumnRenamed("data_files", "files_after")
 
     contents = maintenance.as_filed(table.read()).groupBy(*_PARTITION).agg(
@@ -80,33 +80,31 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table with its key enforced, and how many rows each key lost."""
     table = workspace.restored_table(spark, data_dir)
-    kept = maintenance.deduplicate(table, workspace.output_path(spark, "keyless"), REPLAY_CLOCK)
-    cleaned = kept.withColumns({name: nan_to_null(name) for name in CALIBRATED})
-    return cleaned.select(*_READING, "anomaly_flag", "ingestion_ts", "rows_removed")
+    kept = maintenance.deduplicate(table, workspace.empty_table(spark))
+    return _without_nan(kept).select(*_READING, "anomaly_flag", "ingestion_ts", "rows_removed")
 
 
 def refresh_means_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and rolling means over each device's whole history, once the staged batches are loaded."""
     table = workspace.restored_table(spark, data_dir)
-    loading.upsert_batches(table, read_table(spark, data_dir, "staged_batches"), REPLAY_CLOCK)
-    maintenance.refresh_means(table, now=REPLAY_CLOCK)
+    loading.upsert_batches(table, read_table(spark, data_dir, "staged_batches"))
+    maintenance.refresh_means(table)
     means = ["day_avg_temp", "day_avg_humid", "rolling_7d_temp", "rolling_7d_humid"]
-    return table.read().where(has_key()).select(*KEY, *CALIBRATED, *means)
+    return _without_nan(table.read().where(has_key())).select(*KEY, *CALIBRATED, *means)
 
 
 def reflag_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows whose flag changes when the current thresholds are applied to the table."""
-    changed = maintenance.reflag(workspace.restored_table(spark, data_dir), now=REPLAY_CLOCK)
+    changed = maintenance.reflag(workspace.restored_table(spark, data_dir))
     return changed.select(*_READING, "ingestion_ts", "old_flag", "new_flag")
 
 
 def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-device daily summary, built from the stored rows and then updated for the staged batches."""
-    warehouse = workspace.restored_warehouse(spark, data_dir, ledger=False)
-    table, summary = warehouse.telemetry, warehouse.daily_summary
-    maintenance.update_daily_summary(table, summary, REPLAY_CLOCK)
-    loading.upsert_batches(table, read_table(spark, data_dir, "staged_batches"), REPLAY_CLOCK)
-    maintenance.update_daily_summary(table, summary, REPLAY_CLOCK)
+    table, summary = workspace.restored_table(spark, data_dir), workspace.empty_table(spark)
+    maintenance.update_daily_summary(table, summary)
+    loading.upsert_batches(table, read_table(spark, data_dir, "staged_batches"))
+    maintenance.update_daily_summary(table, summary)
     return summary.read()
 
 
@@ -116,7 +114,11 @@ def expire_old_loads(
     """Each commit of the load log with its recency, and whether the retention rule has removed it."""
     load_log = workspace.empty_table(spark)
     load_log.commit(read_table(spark, data_dir, "load_log"))
-    return maintenance.expire_loads(load_log, cutoff, retain, REPLAY_CLOCK)
+    return maintenance.expire_loads(load_log, cutoff, retain)
+
+
+def _without_nan(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: nan_to_null(name) for name in CALIBRATED})
 
 
 def _stored_and_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,17 @@
 """The transform and its single steps, as plans that write nothing."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.functions.times import utc_now
 from dewline.operators import calibration
 from dewline.operators.event_times import describe_times, with_parsed_time
 from dewline.operators.means import DAILY, HOURLY, add_means
 from dewline.operators.transform import READING_ORDER, enrich, transform_readings
 from dewline.plans.exports import export_sorted
-from dewline.queries import REPLAY_CLOCK, workspace
+from dewline.queries import workspace
 from dewline.rules import DEFAULT_RULES
 from dewline.schemas import CALIBRATED, CALIBRATION, KEY, RAW_READINGS, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
@@ -17,14 +19,14 @@ from dewline.sources.archive import read_table
 _ROW = ("reading_id", "line_id")
 
 
-def transform_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_telemetry(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Every reading with its config, calibrated values, flag, and the three means within its hourly file."""
-    return transform_readings(*_readings_and_config(spark, data_dir), REPLAY_CLOCK)
+    return transform_readings(*_readings_and_config(spark, data_dir), now or utc_now())
 
 
 def transform_whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading calibrated and flagged, with means that reach across all files."""
-    transformed = transform_readings(*_readings_and_config(spark, data_dir), REPLAY_CLOCK, scope=())
+    transformed = transform_readings(*_readings_and_config(spark, data_dir), utc_now(), scope=())
     return transformed.select(*_ROW, *TELEMETRY_TABLE.names).drop("ingestion_ts")
 
 

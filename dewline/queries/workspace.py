@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dewline.functions.paths import CONFIG_FILE, CONFIG_FOLDER
 from dewline.operators.calibration import newest_snapshot
 from dewline.operators.operations import unprocessed, with_file_path
-from dewline.schemas import CONFIG_HEADER, TELEMETRY_TABLE
+from dewline.plans.loading import create_telemetry_table
+from dewline.schemas import CONFIG_HEADER
 from dewline.sources.archive import read_table
 from dewline.sources.landing import LandingZone
 from dewline.sources.replay import replay_config, replay_readings
@@ -64,7 +65,7 @@ def restored_warehouse(spark: SparkSession, data_dir: str, table: bool = True, l
     """A warehouse with the archived telemetry table, the archived ledger, or both."""
     warehouse = empty_warehouse(spark)
     if table:
-        warehouse.telemetry.create(TELEMETRY_TABLE)
+        create_telemetry_table(warehouse.telemetry)
         warehouse.telemetry.commit(read_table(spark, data_dir, "stored_telemetry"))
     if ledger:
         warehouse.ledger.append(read_table(spark, data_dir, "processed_ledger"))
@@ -75,8 +76,8 @@ def restored_table(spark: SparkSession, data_dir: str) -> Table:
     return restored_warehouse(spark, data_dir, ledger=False).telemetry
 
 
-def empty_table(spark: SparkSession, layout: Layout = FLAT) -> Table:
-    return Table(spark, scratch_folder(spark, "output"), layout)
+def empty_table(spark: SparkSession) -> Table:
+    return Table(spark, scratch_folder(spark, "output"))
 
 
 def output_path(spark: SparkSession, name: str) -> str:
@@ -85,11 +86,17 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 def saved(rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
     """Write ``rows`` as a table and read them back."""
-    table = empty_table(rows.sparkSession, layout)
-    table.overwrite(rows)
+    table = empty_table(rows.sparkSession)
+    table.create(rows.schema, layout)
+    table.commit(rows)
     return table.read()
 
 
+def halves(hours: list[datetime]) -> tuple[list[datetime], list[datetime]]:
+    middle = (len(hours) + 1) // 2
+    return hours[:middle], hours[middle:]
+
+
 def stream_options(spark: SparkSession) -> StreamOptions:
     return StreamOptions(output_path(spark, "checkpoint"))
 
@@ -100,8 +107,6 @@ def stream_with_restart(
     """Run a stream over the earlier half of the hourly files, and again from its checkpoint over the later half."""
     options = stream_options(landing.spark)
     replay = replay_readings(readings, landing)
-    hours = replay.waiting
-    middle = (len(hours) + 1) // 2
-    for delivery in (hours[:middle], hours[middle:]):
+    for delivery in halves(replay.waiting):
         replay.land(delivery)
         start(options).awaitTermination()

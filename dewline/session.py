@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # By default Spark lists many paths with a task for each, which for hourly files is nearly all overhead.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A run generates more than the 100 classes that Spark keeps by default, and a stream needs them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -43,15 +43,14 @@ def one_task_per_file(rows: DataFrame, folders: Sequence[str], target_bytes: int
     )
     plan, tasks = [], 0
     for *folder, size in sizes.collect():
-        files = math.ceil(size / target_bytes)
+        files = math.ceil((size or 1) / target_bytes)
         plan.append((*folder, tasks, files))
         tasks += files
-    schema = schema_of(rows.select(*folders).schema, _first_task=INT, _files=INT)
+    if folders:
+        schema = schema_of(rows.select(*folders).schema, _first_task=INT, _files=INT)
+        rows = join_summary(rows, local_frame(rows.sparkSession, plan, schema), folders)
+    else:
+        rows = rows.withColumns({"_first_task": F.lit(0), "_files": F.lit(tasks)})
     task = F.col("_first_task") + F.pmod(F.xxhash64(ORIGIN), F.col("_files"))
-    return (
-        join_summary(rows, local_frame(rows.sparkSession, plan, schema), folders)
-        .withColumn("_task", task.cast("int"))
-        .drop(ORIGIN, "_first_task", "_files")
-        .repartitionById(max(tasks, 1), "_task")
-        .drop("_task")
-    )
+    dealt = rows.withColumn("_task", task.cast("int")).drop(ORIGIN, "_first_task", "_files")
+    return dealt.repartitionById(max(tasks, 1), "_task").drop("_task")

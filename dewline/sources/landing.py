@@ -17,7 +17,9 @@ from dewline.functions.paths import (
     READINGS_FOLDER,
     hour_of_uri,
     hourly_file,
+    hourly_file_path,
 )
+from dewline.functions.times import utc_time
 from dewline.operators.evolution import conform, widen
 from dewline.schemas import BIGINT, RAW_READINGS, READING, schema_of
 from dewline.sources.config_csv import read_config
@@ -76,6 +78,12 @@ class LandingZone:
         """The union of the columns of all hourly files. It reads every footer."""
         return self.spark.read.option("mergeSchema", True).parquet(self._all_hourly_files()).schema
 
+    def listing(self) -> DataFrame:
+        """The hourly files with their UTC modification times, listed by Spark. An hour in parts is one entry."""
+        files = self.spark.read.format("binaryFile").load(self._all_hourly_files())
+        hours = files.groupBy(hourly_file_path(hour_of_uri("path")).alias("file_path"))
+        return hours.agg(F.lit(True).alias("is_file"), utc_time(F.max("modificationTime")).alias("modified_at"))
+
     def latest_config_path(self) -> str:
         """The last ``.csv`` file under the config folder, by name. Fails if there is none."""
         candidates, depth = [], 1

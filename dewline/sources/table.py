@@ -8,7 +8,7 @@ an update empties a partition. So files are never changed. Every load writes its
 
 and then publishes a small commit file that lists the date folders, the *segments*, that now make up the table.
 A load that stops before that has not happened. Replaced folders stay readable until someone removes them; see
-:meth:`Table.unreferenced_folders`. A table takes one writer at a time and any number of readers.
+:meth:`Table.unused_folders`. A table takes one writer at a time and any number of readers.
 """
 
 import json
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.functions.columns import column
-from dewline.functions.times import utc_now
+from dewline.functions.times import as_utc, utc_now
 from dewline.operators.evolution import conform, widen
-from dewline.schemas import KEY, TEXT, schema_of
+from dewline.schemas import TEXT, schema_of
 from dewline.sources.file_sizing import ORIGIN, one_task_per_file, with_origin
 from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import local_frame
@@ -55,7 +55,6 @@ class Layout:
 
 
 FLAT = Layout()
-TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
 
 
 @dataclass(frozen=True)
@@ -76,6 +75,7 @@ class Commit:
     operation: str = ""
     committed_at: datetime | None = None
     schema: StructType = field(default_factory=StructType)
+    layout: Layout = FLAT
     segments: tuple[Segment, ...] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
 
@@ -85,6 +85,7 @@ class Commit:
             | {
                 "committed_at": self.committed_at.isoformat(),
                 "schema": self.schema.jsonValue(),
+                "layout": asdict(self.layout),
                 "segments": [asdict(segment) for segment in self.segments],
             }
         )
@@ -94,6 +95,7 @@ class Commit:
         saved = json.loads(text)
         saved["committed_at"] = datetime.fromisoformat(saved["committed_at"])
         saved["schema"] = StructType.fromJson(saved["schema"])
+        saved["layout"] = Layout(**saved["layout"] | {"sort_by": tuple(saved["layout"]["sort_by"])})
         saved["segments"] = tuple(Segment(s["load_id"], s["date"], tuple(s["days"])) for s in saved["segments"])
         return cls(**saved)
 
@@ -103,14 +105,18 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Table:
-    """The table at ``path``. It comes into being with its first commit."""
+    """The table at ``path``. Unless :meth:`create` has declared it, its first commit makes it a flat table."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = FLAT):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.layout = layout
         self._folder = Folder(spark, path)
         self._last_seen = Commit()
 
+    @property
+    def layout(self) -> Layout:
+        """Fixed when the table comes into being."""
+        return (self._last_seen if self._last_seen.version else self.head()).layout
+
     def head(self) -> Commit:
         """The newest commit; version 0 if there is none.
 
@@ -137,10 +143,10 @@ class Table:
     def exists(self) -> bool:
         return self.head().version > 0
 
-    def create(self, schema: StructType, now: datetime | None = None) -> None:
+    def create(self, schema: StructType, layout: Layout = FLAT, now: datetime | None = None) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(Commit(1, _new_load_id(1), "create", now or utc_now(), schema.toNullable()))
+            self._publish(Commit(1, _new_load_id(1), "create", as_utc(now or utc_now()), schema.toNullable(), layout))
 
     def read(
         self, segments: Iterable[Segment] | None = None, notes: StructType | None = None, origin: bool = False
@@ -213,8 +219,9 @@ class Table:
             version=head.version + 1,
             load_id=load_id,
             operation=operation or ("overwrite" if replaced else "append"),
-            committed_at=now or utc_now(),
+            committed_at=as_utc(now or utc_now()),
             schema=schema,
+            layout=head.layout,
             segments=(*[s for s in head.segments if s not in replaced], *self._written_segments(load_id, schema)),
             progress={**head.progress, **(progress or {})},
         )
@@ -225,7 +232,7 @@ class Table:
         """Replace all rows. The options are those of :meth:`commit`."""
         return self.commit(rows, self.head().segments, **options)
 
-    def unreferenced_folders(self, retained_load_ids: Collection[str] = ()) -> list[str]:
+    def unused_folders(self, retained_load_ids: Collection[str] = ()) -> list[str]:
         """The data folders that neither the newest nor any retained commit uses. Call it while no load runs."""
         commits = self.commits()
         retained = [commit for commit in commits if commit.load_id in retained_load_ids] + commits[-1:]
@@ -239,11 +246,11 @@ class Table:
             rows = rows.withColumns({_exact(group): F.col(group), group: _folder_value(F.col(group))})
         if target_file_bytes:
             rows = one_task_per_file(rows, folders, target_file_bytes)
-        else:
-            rows = rows.drop(ORIGIN).hint("rebalance", *folders)
+        elif folders:
+            rows = rows.hint("rebalance", *folders)
         if order := [*folders, *self.layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*folders).parquet(self._folder.path(_load_folder(load_id)))
+        rows.drop(ORIGIN).write.partitionBy(*folders).parquet(self._folder.path(_load_folder(load_id)))
 
     def _written_segments(self, load_id: str, schema: StructType) -> list[Segment]:
         date, time = self.layout.date_column, self.layout.time_column

@@ -6,11 +6,11 @@ from dewline.schemas import LEDGER, RUN_HISTORY, STAGE_TIMES
 from dewline.sources.config_csv import read_config, write_config
 from dewline.sources.files import Folder, literal_glob
 from dewline.sources.reports import IssueReports, Journal
-from dewline.sources.table import TELEMETRY_LAYOUT, Layout, Table
+from dewline.sources.table import Table
 
-_INTERIM_READINGS = "interim/telemetry"
-_INTERIM_CONFIG = "interim/config"
-_TRANSFORMED = "processed/transformed"
+INTERIM_READINGS = "interim/telemetry"
+INTERIM_CONFIG = "interim/config"
+TRANSFORMED = "processed/transformed"
 
 
 class Warehouse:
@@ -21,33 +21,35 @@ class Warehouse:
         self.folder = Folder(spark, root)
         path = self.folder.path
 
-        self.telemetry = Table(spark, path("tables/telemetry"), TELEMETRY_LAYOUT)
-        self.quarantine = Table(spark, path("tables/invalid_times"), Layout("batch_date"))
-        self.daily_summary = Table(spark, path("tables/daily_summary"), Layout("event_date", sort_by=("device_id",)))
-        self.load_log = Table(spark, path("tables/load_log"))
+        self.telemetry = self.table("telemetry")
+        self.quarantine = self.table("invalid_times")
+        self.load_log = self.table("load_log")
 
         self.issues = IssueReports(spark, path("quality"))
         self.run_history = Journal(spark, path("reports/run_history"), RUN_HISTORY, "csv")
         self.stage_times = Journal(spark, path("reports/stage_times"), STAGE_TIMES)
         self.ledger = Journal(spark, path("ledger"), LEDGER)
 
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.folder.path(f"tables/{name}"))
+
     def write_interim(self, readings: DataFrame, config: DataFrame) -> None:
         """Overwrite the copies of the input that the ingest stage hands to the transform stage."""
-        readings.write.mode("overwrite").parquet(self.folder.path(_INTERIM_READINGS))
-        write_config(config, self.folder.path(_INTERIM_CONFIG))
+        readings.write.mode("overwrite").parquet(self.folder.path(INTERIM_READINGS))
+        write_config(config, self.folder.path(INTERIM_CONFIG))
 
     def read_interim_readings(self) -> DataFrame:
-        return self.spark.read.parquet(literal_glob(self.folder.path(_INTERIM_READINGS)))
+        return self.spark.read.parquet(literal_glob(self.folder.path(INTERIM_READINGS)))
 
     def read_interim_config(self) -> DataFrame:
-        return read_config(self.spark, self.folder.path(_INTERIM_CONFIG))
+        return read_config(self.spark, self.folder.path(INTERIM_CONFIG))
 
     def write_transformed(self, batches: DataFrame) -> None:
         """Overwrite the output of the transform stage, which the three later stages read."""
-        batches.write.mode("overwrite").parquet(self.folder.path(_TRANSFORMED))
+        batches.write.mode("overwrite").parquet(self.folder.path(TRANSFORMED))
 
     def has_transformed(self) -> bool:
-        return bool(self.folder.glob(f"{_TRANSFORMED}/part-*"))
+        return bool(self.folder.glob(f"{TRANSFORMED}/part-*"))
 
     def read_transformed(self) -> DataFrame:
-        return self.spark.read.parquet(literal_glob(self.folder.path(_TRANSFORMED)))
+        return self.spark.read.parquet(literal_glob(self.folder.path(TRANSFORMED)))

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dewline.functions.times import utc_now
 from dewline.operators.evolution import to_storage_types
 from dewline.plans import runs, stages
+from dewline.plans.loading import create_telemetry_table
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import BIGINT, TELEMETRY_TABLE, TEXT, TIME, schema_of
+from dewline.schemas import BIGINT, TEXT, TIME, schema_of
 from dewline.sources.frames import batch_hours, hours_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.table import Table
@@ -31,7 +32,7 @@ def process_files(
     runs, and even a lost checkpoint loads nothing twice. A file that lands out of turn never replaces rows of a
     later hour.
     """
-    warehouse.telemetry.create(schema_of(TELEMETRY_TABLE, reading_id=BIGINT, line_id=BIGINT, batch_hour=TIME), clock())
+    create_telemetry_table(warehouse.telemetry, clock(), reading_id=BIGINT, line_id=BIGINT, batch_hour=TIME)
 
     def handle(readings: DataFrame, _: int) -> None:
         runs.recover(warehouse)

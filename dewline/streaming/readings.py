@@ -35,8 +35,6 @@ from dewline.sources.scratch import cached, lookup_table
 from dewline.sources.table import Layout, Table
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
 
-FIRST_ARRIVALS_LAYOUT = Layout("event_date", sort_by=KEY)
-
 _CALIBRATED = schema_of(calibrated_temperature=DOUBLE, calibrated_humidity=DOUBLE)
 _READING = schema_of(reading_id=BIGINT, device_id=TEXT, event_ts=TIME)
 _FIRST_ARRIVALS = schema_of(
@@ -65,11 +63,11 @@ def raise_alerts(
 
 
 def deduplicate(landing: LandingZone, output: Table, options: StreamOptions) -> StreamingQuery:
-    """Append the first arrival of each key to ``output``, a table with the ``FIRST_ARRIVALS_LAYOUT``.
+    """Append the first arrival of each key to ``output``.
 
     The output is also the memory of the keys seen, so a resend is dropped however late it comes.
     """
-    output.create(_FIRST_ARRIVALS)
+    output.create(_FIRST_ARRIVALS, Layout("event_date", sort_by=KEY))
 
     def apply(batch: MicroBatch) -> None:
         with cached(first_arrivals(batch.rows).withColumn("event_date", F.to_date("event_ts"))) as arrivals:

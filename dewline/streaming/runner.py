@@ -1,8 +1,8 @@
 """Running a stream into durable tables, each micro-batch exactly once.
 
 No reading is too late for these jobs, so no watermark could ever release state from Spark's state store. Their
-state lives in the output tables instead, partitioned by date, and a micro-batch reads and rewrites only the dates
-that it touches. Spark may hand over a micro-batch again after a failure; a table recognizes it because the
+state lives in the output tables instead, partitioned by date, and a micro-batch rewrites only the dates that it
+touches. Spark may hand over a micro-batch again after a failure; a table recognizes it because the
 commit that took it also recorded its number.
 """
 
@@ -64,3 +64,10 @@ def start(
             apply(batch)
 
     return options.writer(stream).foreachBatch(handle).start()
+
+
+def wait_until_caught_up(stream: StreamingQuery) -> None:
+    """Block until a running stream has processed every file that has landed so far."""
+    # The first wait can end on a trigger that listed the files before they landed. The second cannot.
+    stream.processAllAvailable()
+    stream.processAllAvailable()

@@ -33,10 +33,6 @@ from dewline.sources.scratch import cached
 from dewline.sources.table import Layout, Table
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
 
-HOURLY_MEANS_LAYOUT = Layout("event_date", sort_by=("device_id", "hour_start"))
-SLIDING_WEEK_LAYOUT = Layout("window_start", sort_by=("device_id",))
-SESSIONS_LAYOUT = Layout("end_date", sort_by=("device_id", "session_start"))
-
 _TOTALS = schema_of(
     readings=BIGINT,
     anomalies=BIGINT,
@@ -68,8 +64,8 @@ _SESSIONS = schema_of(
 def track_hourly_means(
     landing: LandingZone, table: Table, options: StreamOptions, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep counts and calibrated means per device and clock hour, in a table with the ``HOURLY_MEANS_LAYOUT``."""
-    table.create(schema_of(_DEVICE_HOUR, _TOTALS))
+    """Keep counts and calibrated means per device and clock hour."""
+    table.create(schema_of(_DEVICE_HOUR, _TOTALS), Layout("event_date", sort_by=("device_id", "hour_start")))
 
     def apply(batch: MicroBatch) -> None:
         readings = flag_anomalies(calibrate_once(keyed_readings(batch.rows), landing.read_config()), rules)
@@ -89,9 +85,9 @@ def track_sliding_weeks(
 ) -> StreamingQuery:
     """Follow a folder of loaded rows, and keep per-device summaries of ``days`` days, one starting on every date.
 
-    Rows are totalled per day before they are copied to their windows. ``table`` has the ``SLIDING_WEEK_LAYOUT``.
+    Rows are totalled per day before they are copied to their windows.
     """
-    table.create(schema_of(_DEVICE_WEEK, _TOTALS))
+    table.create(schema_of(_DEVICE_WEEK, _TOTALS), Layout("window_start", sort_by=("device_id",)))
 
     def apply(batch: MicroBatch) -> None:
         totals = (
@@ -154,11 +150,12 @@ def track_device_state(
 def track_sessions(
     landing: LandingZone, table: Table, options: StreamOptions, max_gap_hours: int = 6
 ) -> StreamingQuery:
-    """Keep each device's periods of reporting without a gap over ``max_gap_hours``, in a ``SESSIONS_LAYOUT`` table.
+    """Keep each device's periods of reporting without a gap over ``max_gap_hours``.
 
-    A late reading may bridge two stored sessions, which are then replaced by one.
+    A late reading may bridge two stored sessions, which are then replaced by one. A session of any age may reach
+    back to it, so all stored sessions are searched, but only the dates that hold an affected one are rewritten.
     """
-    table.create(_SESSIONS)
+    table.create(_SESSIONS, Layout("end_date", sort_by=("device_id", "session_start")))
     gap = hours(max_gap_hours)
 
     def apply(batch: MicroBatch) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.session import build_session
 from dewline.sources.landing import LandingZone
-from dewline.sources.table import TELEMETRY_LAYOUT, Table
+from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -83,4 +83,4 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def table(spark: SparkSession, tmp_path: Path) -> Table:
-    return Table(spark, str(tmp_path / "table"), TELEMETRY_LAYOUT)
+    return Table(spark, str(tmp_path / "table"))

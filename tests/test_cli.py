@@ -1,3 +1,5 @@
+import pytest
+
 from dewline.cli import main
 from tests.helpers import at, bag, land_config, land_hour
 
@@ -15,8 +17,13 @@ def test_a_week_in_the_life_of_a_warehouse(landing, warehouse, tmp_path, capsys)
     assert "1 hours loaded" in run("run-hour", *source, "2025-03-09T01")
     caught_up = run("catch-up", *source, "2025-03-09T01", "2025-03-09T03")
     assert "1 hours loaded, 1 skipped" in caught_up and "no file for 2025-03-09 03:00" in caught_up
-    run("stream", *source, "--checkpoint", str(tmp_path / "checkpoint"))
-    assert "2025-03-09 04:00:00" in run("status")
+    status = run("status", *source)
+    assert "2025-03-09 03:00:00|missing" in status and "2025-03-09 04:00:00|pending" in status
+    assert "rewritten" not in status
+    run("stream", *source, "ingest", "--checkpoint", str(tmp_path / "checkpoint"))
+    assert "nothing to do" in run("stage", *source, "load", "2025-03-09T04")
+    land_hour(landing, at(9, 1), [])
+    assert "2025-03-09 01:00:00|rewritten" in run("status", *source)
 
     run("compact")
     run("deduplicate")
@@ -32,6 +39,17 @@ def test_a_week_in_the_life_of_a_warehouse(landing, warehouse, tmp_path, capsys)
     assert not any(folder in file for folder in removable for file in warehouse.telemetry.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["first_arrivals", "rolling_means", "calibrated", "hourly_means", "device_state", "sessions", "quality_counters"],
+)
+def test_a_stream_writes_the_table_of_its_name(landing, warehouse, job):
+    land_config(landing, "a,soil,1,0,2025-03-01")
+    land_hour(landing, at(1), [("a", at(1), 10.0, 50.0)])
+    main(["stream", job, "--landing", landing.folder.root, "--warehouse", warehouse.folder.root])
+    assert warehouse.table(job).read().count() == 1
+
+
 def test_a_query_writes_its_result(spark, small_dir, tmp_path):
     main(["query", "latest_load", "--data", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1

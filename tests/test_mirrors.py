@@ -53,3 +53,15 @@ def test_a_flood_of_clones_is_never_paired(spark):
     )
     groups = mirrored_groups(readings).groupBy("group_id", "group_size", "direct_links").count()
     assert bag(groups) == bag([("0", clones, clones - 1, clones)])
+
+
+def test_a_payload_that_the_whole_fleet_sent_pairs_no_classes(spark):
+    """Each of many pairs shares two payloads of its own, and a third with everybody."""
+    own = F.floor(F.col("id") / 2) / 1000
+    readings = spark.range(100_000).select(
+        F.col("id").cast("string").alias("device_id"),
+        F.lit("2025-03-09 02:00:00").alias("event_ts"),
+        F.posexplode(F.array(own, own, F.lit(0.0))).alias("temperature", "humidity"),
+    )
+    groups = mirrored_groups(readings, max_rare_senders=1).groupBy("group_size", "direct_links").count()
+    assert bag(groups) == bag([(2, 1, 100_000)])

@@ -2,11 +2,13 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from inspect import signature
 
 import pytest
 
 from dewline.queries import tables, tables_sql
 from dewline.queries.catalog import all_queries
+from dewline.queries.common_sql import SQL_NOW
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -16,6 +18,7 @@ STATEMENTS = {
     if find_spec(f"{query.__module__}_sql")
     and (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+STAMPED = {name for name, query in QUERIES.items() if "now" in signature(query).parameters}
 # Tested in other ways: for their bounds, their accuracy, or apart from their file counts.
 WITHOUT_SQL = {
     *("partitioned_table_write", "compact_partitions", "cluster_device_climates", "forecast_hourly_temperature"),
@@ -30,7 +33,8 @@ ORDERING_WHOLE_GROUPS = [
 
 
 def check(spark, name: str, data_dir: str) -> int:
-    result = QUERIES[name](spark, data_dir).toArrow()
+    clock = {"now": SQL_NOW} if name in STAMPED else {}
+    result = QUERIES[name](spark, data_dir, **clock).toArrow()
     assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
     return result.num_rows
 

@@ -7,7 +7,8 @@ import pytest
 
 from dewline.functions.paths import hourly_file
 from dewline.plans import runs, stages
-from dewline.schemas import STAGES, TELEMETRY_TABLE, TRANSFORMED
+from dewline.plans.tasks import StageOrderError, run_stage
+from dewline.schemas import INGEST, LOAD, REPORT, STAGES, TELEMETRY_TABLE, TRANSFORM, TRANSFORMED
 from dewline.sources.reports import Journal
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.ingest import process_files
@@ -109,7 +110,7 @@ def test_a_file_without_rows_is_reported_and_done(configured, warehouse):
     assert bag(runs.audit(warehouse, [at(1)])) == bag([(at(1), 0, 0, 0, 0, 1, 1)])
 
 
-def test_the_stages_run_as_separate_tasks(filled, warehouse):
+def test_the_stages_hand_over_through_the_warehouse(filled, warehouse):
     stages.mark_processed(warehouse, [at(1)])
     land_text(filled, hourly_file(at(1)), "made-up damage, which fails any job that reads this file")
     ingested = stages.ingest(filled, warehouse, [at(1), *HOURS])
@@ -127,3 +128,30 @@ def test_the_stages_run_as_separate_tasks(filled, warehouse):
 
     stages.load(warehouse, NOW)
     assert stored(warehouse) == STORED
+
+
+def test_separate_tasks_may_fail_and_be_repeated(filled, warehouse, monkeypatch):
+    def task(stage, hour):
+        return run_stage(stage, filled, warehouse, hour, NOW)
+
+    assert [task(stage, HOURS[0]) for stage in (INGEST, *STAGES[:3])] == [True] * 4
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(stages, "upsert_batches", stop)
+        task(LOAD, HOURS[0])
+    assert [task(stage, HOURS[0]) for stage in (LOAD, LOAD, REPORT, REPORT)] == [True, False, True, False]
+    tries = warehouse.stage_times.read().where(f"stage = '{LOAD}'").selectExpr("attempt", "end_ts IS NULL")
+    assert bag(tries) == bag([(1, True), (2, False)])
+    assert all(warehouse.run_history.read().first()[f"{stage}_duration_sec"] > 0 for stage in STAGES)
+
+    # The second hour's report task never comes, so the third hour makes up for it.
+    for hour, names in ((HOURS[1], STAGES[:-1]), (HOURS[2], STAGES)):
+        assert all(task(stage, hour) for stage in names)
+    assert (stored(warehouse), bag(runs.audit(warehouse, HOURS))) == (STORED, AUDIT)
+
+
+def test_a_task_refuses_the_working_copy_of_another_hour(filled, warehouse):
+    for hour in HOURS[:2]:
+        run_stage(INGEST, filled, warehouse, hour, NOW)
+    for stage in (TRANSFORM, LOAD, REPORT):
+        with pytest.raises(StageOrderError):
+            run_stage(stage, filled, warehouse, HOURS[0], NOW)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from dewline.queries import streams, streams_sql, workspace
 from dewline.sources.table import Table
 from dewline.streaming import ingest, readings, summaries
-from dewline.streaming.runner import StreamOptions
+from dewline.streaming.runner import StreamOptions, wait_until_caught_up
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import Stopped, at, bag, land_config, land_hour, values
 
@@ -57,7 +57,7 @@ def test_the_grouping_of_files_does_not_matter(spark, odd_dir, tmp_path, monkeyp
 
 def test_a_repeated_micro_batch_is_not_counted_twice(landing, new_table, options, stop_after_commit):
     land_config(landing, "a,soil,1,0,2025-03-01")
-    table = new_table(summaries.HOURLY_MEANS_LAYOUT)
+    table = new_table()
     start = partial(summaries.track_hourly_means, landing, table, options)
     land_hour(landing, at(1), [("a", at(1), 10.0, 50.0)])
     stop_after_commit(start)
@@ -79,7 +79,7 @@ def test_rolling_means_survive_a_stop_between_output_and_state(landing, new_tabl
 
 
 def test_a_late_reading_joins_two_stored_sessions(landing, new_table, options):
-    table = new_table(summaries.SESSIONS_LAYOUT)
+    table = new_table()
     land_hour(landing, at(2, 8), [("a", at(1, 20), 1.0, 1.0), ("a", at(2, 8), 1.0, 1.0), ("b", at(1, 20), 1.0, 1.0)])
     summaries.track_sessions(landing, table, options).awaitTermination()
     assert table.read().count() == 3
@@ -105,10 +105,10 @@ def test_a_running_stream_picks_up_a_new_config(landing, new_table, tmp_path):
     running = StreamOptions(str(tmp_path / "checkpoint"), every="100 milliseconds")
     stream = readings.calibrate_with_current_config(landing, output, running)
     try:
-        stream.processAllAvailable()
+        wait_until_caught_up(stream)
         land_config(landing, "a,soil,2,0,2025-03-09", day="2025-03-09")
         land_hour(landing, at(9), [("a", at(2), 10.0, 50.0), ("b", at(9), 10.0, 50.0)])
-        stream.processAllAvailable()
+        wait_until_caught_up(stream)
     finally:
         stream.stop()
     assert bag(output.read(), "batch_hour", "device_id", "calibrated_temperature") == bag(

@@ -14,7 +14,7 @@ from dewline.rules import Rules
 from dewline.schemas import LOAD_LOG, TELEMETRY_TABLE
 from dewline.sources.files import Folder
 from dewline.sources.frames import local_frame
-from dewline.sources.table import TELEMETRY_LAYOUT, ConcurrentWriteError, Table
+from dewline.sources.table import ConcurrentWriteError, Table
 from tests.helpers import NOW, Stopped, at, bag, frame, stop
 
 SHOWN = ("device_id", "event_ts", "device_type", "calibrated_temperature")
@@ -34,7 +34,7 @@ def files(table, day: str | None = None) -> set[Path]:
 
 def test_the_first_load_creates_the_declared_columns_and_casts_to_them(spark, table, tmp_path):
     loading.upsert(table, frame(spark, "event_ts timestamp_ntz, device_id long", [(at(1), 1), (at(1), 2)]), NOW)
-    reopened = Table(spark.newSession(), str(tmp_path / "table"), TELEMETRY_LAYOUT).read()
+    reopened = Table(spark.newSession(), str(tmp_path / "table")).read()
     assert reopened.schema == TELEMETRY_TABLE
     assert bag(reopened, "device_id") == bag([("1",), ("2",)])
 
@@ -108,18 +108,18 @@ def test_many_batches_at_once_equal_one_after_another(spark, table):
     assert bag(table.read(), *SHOWN) == bag(expected)
 
 
-def test_the_strict_merge_rejects_rows_that_compete_for_a_stored_key(spark, table, tmp_path):
+def test_the_strict_merge_rejects_rows_that_compete_for_a_stored_key(spark, table, warehouse):
     loading.upsert(table, batch(spark, *[(device, at(1), "soil", 1.0) for device in ("fought", "moved", "left")]))
     rivals = [("fought", at(1), "soil", 2.0)] * 2
     source = batch(spark, *rivals, ("moved", at(1), "weather", 3.0), *[("new", at(2), "soil", 4.0)] * 2)
-    merged = loading.merge(table, source, str(tmp_path / "rejected"))
+    merged = loading.merge(table, source, warehouse.table("rejected"))
     assert bag(merged, "device_id", "device_type", "calibrated_temperature", "merge_action") == bag(
         [("fought", "soil", 1.0, "conflict"), ("moved", "weather", 3.0, "updated"), ("left", "soil", 1.0, "kept")]
         + [("new", "soil", 4.0, "inserted")] * 2
     )
-    assert bag(spark.read.parquet(str(tmp_path / "rejected")), *SHOWN) == bag(rivals)
+    assert bag(warehouse.table("rejected").read(), *SHOWN) == bag(rivals)
     assert table.read().columns == TELEMETRY_TABLE.names
-    again = loading.merge(table, batch(spark), str(tmp_path / "rejected"))
+    again = loading.merge(table, batch(spark), warehouse.table("rejected"))
     assert bag(again, "merge_action") == {("kept",): 5}
 
 
@@ -135,7 +135,7 @@ def test_a_stop_before_the_commit_changes_nothing(spark, table, monkeypatch, job
         else:
             maintenance.compact(table)
     assert bag(table.read()) == before
-    assert len(table.unreferenced_folders()) == 1
+    assert len(table.unused_folders()) == 1
 
 
 def test_a_writer_that_was_overtaken_fails(spark, table):
@@ -157,6 +157,13 @@ def test_compaction_touches_only_the_chosen_dates(spark, table):
     assert (len(files(table)), maintenance.compact(table)) == (3, None)
 
 
+def test_a_flat_table_can_be_compacted_too(spark, table):
+    for _ in range(3):
+        table.commit(spark.range(4))
+    maintenance.compact(table)
+    assert (len(files(table)), table.read().count()) == (1, 12)
+
+
 def test_files_come_close_to_the_target_size(spark, table, tmp_path):
     noise = {"device_id": F.sha2(F.col("id").cast("string"), 256), "event_date": F.lit(date(2025, 3, 1))}
     spark.range(40_000).withColumns(noise).drop("id").write.parquet(str(tmp_path / "source"))
@@ -169,13 +176,16 @@ def test_files_come_close_to_the_target_size(spark, table, tmp_path):
     assert table.read().select("device_id").distinct().count() == table.read().count() == 40_000
 
 
-def test_deduplicating_twice_removes_nothing_more_and_keeps_the_keyless_rows(spark, table, tmp_path):
+def test_deduplicating_twice_removes_nothing_more_and_keeps_the_keyless_rows(spark, table, warehouse, monkeypatch):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(1), "soil", 2.0), ("a", None, "soil", 3.0)))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table, "overwrite", stop)
+        maintenance.deduplicate(table, warehouse.table("keyless"))
     for removed in (1, 0):
-        kept = maintenance.deduplicate(table, str(tmp_path / "keyless"))
+        kept = maintenance.deduplicate(table, warehouse.table("keyless"))
         assert bag(kept, "calibrated_temperature", "rows_removed") == bag([(2.0, removed)])
     assert table.read().columns == TELEMETRY_TABLE.names
-    assert bag(spark.read.parquet(str(tmp_path / "keyless")), *SHOWN) == bag([("a", None, "soil", 3.0)])
+    assert bag(warehouse.table("keyless").read(), *SHOWN) == bag([("a", None, "soil", 3.0)])
 
 
 def test_reflagging_changes_only_flags_and_only_once(spark, table):
@@ -199,7 +209,7 @@ def test_a_late_reading_changes_the_stored_means_of_older_rows(spark, table):
 
 
 def test_the_daily_summary_recomputes_only_touched_dates(spark, warehouse):
-    table, summary = warehouse.telemetry, warehouse.daily_summary
+    table, summary = warehouse.telemetry, warehouse.table("daily_summary")
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(2), "soil", 99.0)))
     assert maintenance.update_daily_summary(table, summary) == ["2025-03-01", "2025-03-02"]
     first_day = files(summary, "2025-03-01")
@@ -216,8 +226,8 @@ def test_loads_are_logged_and_missing_input_changes_nothing(spark, warehouse):
     commits = [stages.load(warehouse, now, rows) for now in (at(2), at(3))]
     logged = bag(warehouse.load_log.read(), "operation", "committed_at")
     assert logged == bag([("create", at(2)), ("append", at(2)), ("overwrite", at(3))])
-    assert warehouse.telemetry.unreferenced_folders({commits[0].load_id}) == []
-    (replaced,) = warehouse.telemetry.unreferenced_folders()
+    assert warehouse.telemetry.unused_folders({commits[0].load_id}) == []
+    (replaced,) = warehouse.telemetry.unused_folders()
     assert commits[0].load_id in replaced
 
 
