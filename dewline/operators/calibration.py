@@ -34,7 +34,7 @@ def join_config(readings: DataFrame, config: DataFrame) -> DataFrame:
     if readings.schema["device_id"].dataType != config.schema["device_id"].dataType:
         as_text = F.col("device_id").cast("string")
         readings, config = readings.withColumn("device_id", as_text), config.withColumn("device_id", as_text)
-    return readings.join(config, "device_id", "left")
+    return join_summary(readings, config.where(F.col("device_id").isNotNull()), ["device_id"])
 
 
 def calibrate(joined: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def flag_anomalies(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def calibrate_once(readings: DataFrame, config: DataFrame) -> DataFrame:
     """Calibrate with each device's last config line, so that there is exactly one row per reading."""
-    return calibrate(join_summary(readings, last_lines(config), ["device_id"]))
+    return calibrate(join_config(readings, last_lines(config)))
 
 
 def calibrate_as_of(readings: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ def join_summary(
 ) -> DataFrame:
     """Join ``rows`` to a per-key ``summary``, with null keys equal and ``where`` as a further condition.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain equi-join
-    would reuse the partitioning of the aggregation behind ``summary`` and lose that; the null-safe comparison
-    gives the summary a small shuffle of its own.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and if nothing after it
+    counts on its partitioning. A plain equi-join would share that with any aggregation on the same keys before or
+    after it. The null-safe comparison hashes the keys differently, which keeps the join free to be split.
     """
     renamed = {key: f"_summary_{number}" for number, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -69,8 +69,14 @@ class Sequences:
         return self._cuts is not None
 
     def cut_rows(self) -> DataFrame:
-        """The rows of the groups that are cut."""
-        return join_summary(self.rows, self._cuts, self.keys, "left_semi") if self.keys else self.rows
+        """The rows of the groups that are cut, and of any other group whose key has the same hash.
+
+        Unlike a semi-join, a filter on these at most ``MAX_SLICES`` hashes sinks below parsing and joining.
+        """
+        if not self.keys:
+            return self.rows
+        group = F.xxhash64(*self.keys)
+        return self.rows.where(group.isin([row[0] for row in self._cuts.select(group).collect()]))
 
     def look_back(
         self,
@@ -83,8 +89,7 @@ class Sequences:
         shuffle. With ``keep_sorted`` that shuffle is by range, so the result comes out in key and row order.
         """
         rows = self._sliced(self.rows, lead_in=self._reach > 0)
-        if keep_sorted:
-            rows = rows.repartitionByRange(*map(F.asc_nulls_last, self._partition))
+        rows = rows.repartitionByRange(*map(F.asc_nulls_last, self._partition)) if keep_sorted else self._spread(rows)
         result = compute(rows, self._partition, self._window())
         if _BORROWED in rows.columns:
             result = result.where(~F.col(_BORROWED))
@@ -116,7 +121,7 @@ class Sequences:
             **dict.fromkeys(overall, Window.partitionBy(*self._partition)),
             **dict.fromkeys(from_here, self._window(reverse=True).rowsBetween(Window.unboundedPreceding, 0)),
         }
-        summed = self._sliced(self.rows).withColumns(
+        summed = self._spread(self._sliced(self.rows)).withColumns(
             {name: F.sum(term).over(frames[name]) for name, term in terms.items()}
         )
         if not self.is_cut:
@@ -149,7 +154,7 @@ class Sequences:
         and ``next_ts``, the time of the row after it.
         """
         (time,) = self.order
-        single_rows = self._sliced(self.rows).select(
+        single_rows = self._spread(self._sliced(self.rows)).select(
             *self._partition,
             value,
             F.col(time).alias("start_ts"),
@@ -171,6 +176,14 @@ class Sequences:
     def _partition(self) -> list[str]:
         return [*self.keys, _SLICE] if self.is_cut else self.keys
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Partition by all of the window's columns.
+
+        Spark would be content with an earlier partitioning by some of them, as a join on the device leaves. That
+        would put all groups of a busy device back into one task.
+        """
+        return rows.repartition(*self._partition) if len(self._partition) > 1 else rows
+
     def _window(self, reverse: bool = False) -> WindowSpec:
         direction = F.desc_nulls_first if reverse else F.asc_nulls_last
         return Window.partitionBy(*self._partition).orderBy(*map(direction, self.order))

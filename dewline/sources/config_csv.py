@@ -1,5 +1,7 @@
 """Config snapshots as CSV files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from dewline.functions.times import parse_date
 from dewline.schemas import CONFIG_HEADER
 from dewline.sources.files import literal_glob
 
+# Quotes are escaped by doubling them, and no other character is special.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # With a null marker that no file holds, the reader tells an empty field (null) from a quoted one (empty text).
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0"}
-_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_READ_OPTIONS = _DIALECT | {"nullValue": uuid.uuid4().hex}
+_WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_config(spark: SparkSession, path: str) -> DataFrame:

@@ -1,15 +1,21 @@
+import math
 from datetime import date
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dewline.functions.paths import hourly_file
 from dewline.functions.times import time_literal
-from dewline.schemas import RAW_READINGS
+from dewline.schemas import BIGINT, CALIBRATION, RAW_READINGS, TEXT, schema_of
+from dewline.sources.config_csv import read_config, write_config
 from dewline.sources.files import Folder
+from dewline.sources.frames import local_frame
 from dewline.sources.replay import replay_readings
+from dewline.sources.scratch import scratch_folder
 from dewline.streaming.runner import StreamOptions
 from tests.helpers import at, bag, land_config, land_hour, land_text, values
 
@@ -80,3 +86,12 @@ def test_a_folder_neither_overwrites_nor_reaches_outside_itself(spark, tmp_path)
         folder.create_text("a/b.txt", "other")
     with pytest.raises(ValueError):
         folder.create_text("../outside.txt", "")
+
+
+@settings(max_examples=25, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.none() | st.text('a,"\\ \t\n\r#\0\ufeff\u2028é', max_size=4), min_size=1, max_size=12))
+def test_any_text_survives_a_csv_copy_of_the_config(spark, texts):
+    lines = [(number, text, text, 0.1 + 0.2, -math.inf, date(1, 1, 1)) for number, text in enumerate(texts)]
+    path = scratch_folder(spark, "config")
+    write_config(local_frame(spark, lines, schema_of(schema_of(line_id=BIGINT, device_id=TEXT), CALIBRATION)), path)
+    assert bag(read_config(spark, path)) == bag(lines)

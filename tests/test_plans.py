@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from dewline.operators.calibration import join_config
 from dewline.operators.groups import join_summary
 from dewline.queries import analytics, monitoring, quality, transforms
 from dewline.queries.catalog import all_queries
@@ -36,6 +37,12 @@ def test_cutting_a_busy_device_adds_no_shuffle_of_the_readings(spark, medium_dir
     assert "_slice" in plan and hash_shuffles(plan) == 1
 
 
+def test_a_shuffled_config_join_does_not_pin_a_device_to_one_task(spark, medium_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(transforms.transform_telemetry(spark, medium_dir))
+    assert "SortMergeJoin" in plan and re.search(r"hashpartitioning\(batch_hour#\d+, device_id", plan)
+
+
 def test_time_text_is_parsed_once(spark, medium_dir):
     assert plan_of(transforms.transform_telemetry(spark, medium_dir)).count("RLIKE") == 1
 
@@ -52,19 +59,33 @@ def test_top_rows_are_picked_before_the_shuffle(spark, medium_dir, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, medium_dir)))
 
 
-def test_joining_a_summary_lets_spark_split_a_hot_key(spark, configure):
+@pytest.fixture
+def skewed(spark, configure):
+    """Rows of which one device has a third, under settings that make that count as large."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    rows = spark.range(300_000, numPartitions=12).withColumn("key", F.greatest(F.col("id") - 100_000, F.lit(0)))
-    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).where(F.xxhash64("id", "count") == 0)
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    return spark.range(300_000, numPartitions=12).withColumn("device_id", F.greatest(F.col("id") - 100_000, F.lit(0)))
+
+
+def was_split(rows) -> bool:
+    rows.toArrow()
+    return "skew=true" in plan_of(rows)
+
+
+def test_spark_splits_a_hot_key_when_a_summary_is_joined_back(skewed):
+    assert was_split(join_summary(skewed, skewed.groupBy("device_id").count(), ["device_id"]))
+
+
+def test_spark_splits_a_hot_device_in_the_config_join_also_before_grouping_by_it(spark, skewed):
+    config = spark.range(200_000).select(F.col("id").alias("device_id"), F.col("id").alias("line_id"))
+    assert was_split(join_config(skewed, config).groupBy("device_id").agg(F.max(F.xxhash64("id", "line_id"))))
 
 
 def test_a_lookup_table_is_broadcast_only_within_its_size_limit(spark, configure, monkeypatch):
