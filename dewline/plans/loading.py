@@ -24,10 +24,10 @@ from dewline.operators.upserts import (
     winning_rows,
 )
 from dewline.schemas import KEY, TELEMETRY_TABLE, TEXT, schema_of
-from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
+from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, with_origin
 from dewline.sources.frames import distinct_dates
 from dewline.sources.scratch import lookup_table, materialize
-from dewline.sources.table import WRITTEN_BY, Commit, Layout, Segment, Table
+from dewline.sources.table import ORIGIN_COLUMNS, WRITTEN_BY, Commit, Layout, Segment, Table
 
 TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
 
@@ -86,13 +86,13 @@ def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None
     source, candidates = _prepare(table, materialize(source), now)
     matches = lookup_table(merge_matches(table.read(candidates), source))
     matched = table.segments_holding(join_summary(table.read(candidates, origin=True), matches, KEY, "left_semi"))
-    stored = table.read(matched)
+    stored = table.read(matched, origin=True)
     set_aside(rejected_rows(source, matches), table, rejects, now)
     outcome = strict_merge(stored, conform(source, stored.schema), matches)
     commit = table.commit(outcome, matched, now=now, notes=["merge_action"])
     action = F.when(F.col(WRITTEN_BY) == commit.load_id, F.col("merge_action")).otherwise("kept")
     merged = table.read(notes=schema_of(merge_action=TEXT), origin=True)
-    return merged.withColumn("merge_action", action).drop(WRITTEN_BY, ORIGIN)
+    return merged.withColumn("merge_action", action).drop(*ORIGIN_COLUMNS)
 
 
 def set_aside(rows: DataFrame, table: Table, side_table: Table, now: datetime | None = None) -> None:
@@ -118,7 +118,8 @@ def _upsert_ranked(
     # With the contested keys at hand, whole rows are shuffled only once, on their way to the files.
     contested = lookup_table(contested_keys(incoming, rank, table.read(candidates), stored_rank))
     matched = table.segments_holding(replaced_rows(table.read(candidates, origin=True), contested))
-    rows = insert_by_name(remaining_rows(table.read(matched), contested), winning_rows(incoming, rank, contested))
+    remaining = remaining_rows(table.read(matched, origin=True), contested)
+    rows = insert_by_name(remaining, winning_rows(incoming, rank, contested))
     return table.commit(rows, matched, now=now, progress=progress)
 
 

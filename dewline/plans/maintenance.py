@@ -19,7 +19,7 @@ from dewline.plans.loading import set_aside
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, CALIBRATED, LOAD_LOG, schema_of
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN
-from dewline.sources.table import WRITTEN_BY, Commit, Layout, Table
+from dewline.sources.table import FIRST_LOADED, ORIGIN_COLUMNS, Commit, Layout, Table
 
 
 def as_filed(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def compact(
     segments = table.segments_of_dates({None if day is None else str(day) for day in dates})
     if not segments:
         return None
-    rows = table.read(segments, origin=True)
+    rows = table.read(segments, origin=True).drop(FIRST_LOADED)
     return table.commit(rows, segments, operation="replace", now=now, target_file_bytes=target_file_bytes)
 
 
@@ -80,7 +80,7 @@ def reflag(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = No
     """
     changed = table.read(origin=True).where(~F.col("anomaly_flag").eqNullSafe(is_anomalous(rules)))
     if segments := table.segments_holding(changed):
-        table.commit(flag_anomalies(table.read(segments), rules), segments, now=now)
+        table.commit(flag_anomalies(table.read(segments, origin=True), rules), segments, now=now)
     before = table.read(segments).withColumnRenamed("anomaly_flag", "old_flag")
     return before.withColumn("new_flag", is_anomalous(rules)).where(~F.col("old_flag").eqNullSafe(F.col("new_flag")))
 
@@ -93,7 +93,7 @@ def refresh_means(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | No
     tie_breakers = {f"_{name}": nan_to_null(name) for name in CALIBRATED} | {"_row": F.xxhash64(ORIGIN)}
     keyed = table.read(origin=True).where(has_key()).withColumns({**tie_breakers, "_day": F.to_date("event_ts")})
     refreshed = add_means(
-        keyed.drop(WRITTEN_BY, ORIGIN),
+        keyed.drop(*ORIGIN_COLUMNS),
         order=["event_ts", *tie_breakers],
         identity=["_row"],
         periods={"day_avg": "_day"},

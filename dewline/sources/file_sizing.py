@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.operators.groups import join_summary
-from dewline.schemas import INT, schema_of
+from dewline.schemas import BIGINT, INT, TEXT, schema_of
 from dewline.sources.frames import local_frame
 
 DEFAULT_TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 ORIGIN = "_origin"
+ORIGIN_TYPE = schema_of(file=TEXT, bytes=BIGINT, row=BIGINT)
 
 
 def with_origin(parquet_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Overwriting Parquet partitions in place loses rows if a job stops halfway, and leaves a stale row behind when
 an update empties a partition. So files are never changed. Every load writes its own folder::
 
-    data/written_by=<load id>/event_date=<date>/device_type=<type>/part-….parquet
+    data/written_by=<load id>/first_loaded=<version>/event_date=<date>/device_type=<type>/part-….parquet
     commits/<version>.json
 
 and then publishes a small commit file that lists the date folders, the *segments*, that now make up the table.
@@ -13,6 +13,7 @@ A load that stops before that has not happened. Replaced folders stay readable u
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -25,12 +26,15 @@ from pyspark.sql.types import StructType
 from dewline.functions.columns import column
 from dewline.functions.times import as_utc, utc_now
 from dewline.operators.evolution import conform, widen
-from dewline.schemas import TEXT, schema_of
-from dewline.sources.file_sizing import ORIGIN, one_task_per_file, with_origin
+from dewline.schemas import INT, TEXT, schema_of
+from dewline.sources.file_sizing import ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
 from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import local_frame
 
 WRITTEN_BY = "written_by"
+FIRST_LOADED = "first_loaded"
+ORIGIN_COLUMNS = (WRITTEN_BY, FIRST_LOADED, ORIGIN)
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Escaping can triple a value, and most file systems allow 255 bytes per name.
 _MAX_FOLDER_VALUE_LENGTH = 64
@@ -59,9 +63,14 @@ FLAT = Layout()
 
 @dataclass(frozen=True)
 class Segment:
-    """The rows that one load wrote for one date. Dates are ISO text."""
+    """The rows of one date that came with version ``first_loaded``, as load ``load_id`` last wrote them.
+
+    Segments that are rewritten together stay apart until they are compacted. Correcting an hourly load therefore
+    keeps costing that hour's rows, not the whole day's. Dates are ISO text.
+    """
 
     load_id: str
+    first_loaded: int
     date: str | None
     days: tuple[str, ...] = ()
 
@@ -96,7 +105,7 @@ class Commit:
         saved["committed_at"] = datetime.fromisoformat(saved["committed_at"])
         saved["schema"] = StructType.fromJson(saved["schema"])
         saved["layout"] = Layout(**saved["layout"] | {"sort_by": tuple(saved["layout"]["sort_by"])})
-        saved["segments"] = tuple(Segment(s["load_id"], s["date"], tuple(s["days"])) for s in saved["segments"])
+        saved["segments"] = tuple(Segment(**s | {"days": tuple(s["days"])}) for s in saved["segments"])
         return cls(**saved)
 
 
@@ -161,20 +170,18 @@ class Table:
             raise FileNotFoundError(f"no table at {self._folder.root}")
         schema = widen(head.schema, notes or StructType())
         paths = [self._segment_path(segment) for segment in (head.segments if segments is None else segments)]
+        loads = schema_of(**{WRITTEN_BY: TEXT, FIRST_LOADED: INT})
         if not paths:
-            empty = local_frame(self.spark, [], schema)
-            nowhere = F.lit(None).cast("struct<file: string, bytes: long, row: long>")
-            return empty.withColumns({WRITTEN_BY: F.lit(""), ORIGIN: nowhere}) if origin else empty
+            return local_frame(self.spark, [], schema_of(schema, loads, **{ORIGIN: ORIGIN_TYPE}) if origin else schema)
 
         group = self.layout.group_column
-        hidden = [WRITTEN_BY, *([_exact(group)] if group else [])]
         rows = (
-            self.spark.read.schema(schema_of(schema, **dict.fromkeys(hidden, TEXT)))
+            self.spark.read.schema(schema_of(schema, loads, **({_exact(group): TEXT} if group else {})))
             .option("basePath", self._folder.path("data"))
             .parquet(*map(literal_glob, paths))
         )
         columns = [F.col(_exact(name)).alias(name) if name == group else column(name) for name in schema.names]
-        return with_origin(rows).select(*columns, WRITTEN_BY, ORIGIN) if origin else rows.select(*columns)
+        return with_origin(rows).select(*columns, *ORIGIN_COLUMNS) if origin else rows.select(*columns)
 
     def segments_of_dates(self, dates: Collection[str | None]) -> list[Segment]:
         """The segments filed under these values of the date column."""
@@ -186,9 +193,8 @@ class Table:
 
     def segments_holding(self, rows: DataFrame) -> list[Segment]:
         """The segments that ``rows``, read with their origin, come from."""
-        date = F.col(self.layout.date_column) if self.layout.date_column else F.lit(None)
-        found = {tuple(row) for row in rows.select(WRITTEN_BY, date.cast("string")).distinct().collect()}
-        return [segment for segment in self.head().segments if (segment.load_id, segment.date) in found]
+        found = {tuple(row) for row in rows.select(WRITTEN_BY, FIRST_LOADED, self._date_text()).distinct().collect()}
+        return [s for s in self.head().segments if (s.load_id, s.first_loaded, s.date) in found]
 
     def commit(
         self,
@@ -204,19 +210,22 @@ class Table:
         """Add ``rows`` and drop the ``replacing`` segments in one atomic step.
 
         Rows are matched to the table by column name and cast to its types. New columns widen the table, except for
-        ``notes``, which are stored beside the rows without becoming part of it. With ``target_file_bytes`` the rows
-        must carry their origin; without it, adaptive execution sizes the files.
+        ``notes``, which are stored beside the rows without becoming part of it. Rows that carry their origin stay
+        with the load that first brought them. Files are sized by adaptive execution, or to ``target_file_bytes``,
+        which needs that origin.
         """
         head = self.head()
         replaced = set(replacing)
         if not replaced <= set(head.segments):
             raise ConcurrentWriteError(f"segments of {self._folder.root} were replaced since they were read")
-        schema = widen(head.schema, rows.drop(*notes, WRITTEN_BY, ORIGIN).schema)
-        load_id = _new_load_id(head.version + 1)
-        rows = rows.drop(WRITTEN_BY)
+        schema = widen(head.schema, rows.drop(*notes, *ORIGIN_COLUMNS).schema)
+        version = head.version + 1
+        load_id = _new_load_id(version)
+        carried = [FIRST_LOADED] if FIRST_LOADED in rows.columns else []
+        rows = rows.drop(WRITTEN_BY).withColumn(FIRST_LOADED, F.coalesce(*carried, F.lit(version)))
         self._write(conform(rows, widen(schema, rows.schema)), load_id, target_file_bytes)
         commit = Commit(
-            version=head.version + 1,
+            version=version,
             load_id=load_id,
             operation=operation or ("overwrite" if replaced else "append"),
             committed_at=as_utc(now or utc_now()),
@@ -234,42 +243,54 @@ class Table:
 
     def unused_folders(self, retained_load_ids: Collection[str] = ()) -> list[str]:
         """The data folders that neither the newest nor any retained commit uses. Call it while no load runs."""
-        commits = self.commits()
-        retained = [commit for commit in commits if commit.load_id in retained_load_ids] + commits[-1:]
+        retained = [self.head(), *[self.commit_at(_version_of(load_id)) for load_id in retained_load_ids]]
         used = {self._segment_path(segment) for commit in retained for segment in commit.segments}
-        pattern = f"data/*/{self.layout.date_column}=*" if self.layout.date_column else "data/*"
-        return [path for path in map(self._folder.path, self._folder.glob(pattern)) if path not in used]
+        return [path for path in map(self._folder.path, self._segment_folders("*")) if path not in used]
 
     def _write(self, rows: DataFrame, load_id: str, target_file_bytes: int | None) -> None:
-        folders, group = self.layout.folders, self.layout.group_column
+        folders, group = [FIRST_LOADED, *self.layout.folders], self.layout.group_column
         if group:
             rows = rows.withColumns({_exact(group): F.col(group), group: _folder_value(F.col(group))})
         if target_file_bytes:
             rows = one_task_per_file(rows, folders, target_file_bytes)
-        elif folders:
-            rows = rows.hint("rebalance", *folders)
-        if order := [*folders, *self.layout.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
-        rows.drop(ORIGIN).write.partitionBy(*folders).parquet(self._folder.path(_load_folder(load_id)))
+        elif self.layout.folders:
+            rows = rows.drop(ORIGIN).hint("rebalance", *folders)
+        in_order = rows.drop(ORIGIN).sortWithinPartitions(*folders, *self.layout.sort_by)
+        in_order.write.partitionBy(*folders).parquet(self._folder.path(_load_folder(load_id)))
 
     def _written_segments(self, load_id: str, schema: StructType) -> list[Segment]:
-        date, time = self.layout.date_column, self.layout.time_column
-        if not date:
-            return [Segment(load_id, None)]
-        if not time:
-            values = [name.rpartition("=")[2] for name in self._folder.glob(f"{_load_folder(load_id)}/{date}=*")]
-            return [Segment(load_id, None if value == _NULL_FOLDER else value) for value in values]
-        written = self.spark.read.schema(schema).parquet(literal_glob(self._folder.path(_load_folder(load_id))))
-        pairs = written.select(date, F.to_date(time).alias("day")).distinct()
-        days_by_date: dict[str | None, list[str]] = {}
-        for filed_under, day in pairs.select(F.col(date).cast("string"), F.col("day").cast("string")).collect():
-            days_by_date.setdefault(filed_under, []).extend([day] if day else [])
-        return [Segment(load_id, filed_under, tuple(sorted(days))) for filed_under, days in days_by_date.items()]
+        days = self._days_written(load_id, schema) if self.layout.time_column else {}
+        segments = []
+        for name in self._segment_folders(load_id):
+            folders = dict(part.split("=") for part in name.split("/")[1:])
+            date = folders.get(self.layout.date_column)
+            key = (int(folders[FIRST_LOADED]), None if date == _NULL_FOLDER else date)
+            segments.append(Segment(load_id, *key, tuple(sorted(days.get(key, ())))))
+        return segments
+
+    def _days_written(self, load_id: str, schema: StructType) -> dict[tuple[int, str | None], set[str]]:
+        """The days of the time column in each segment of a load, from a scan of that one column."""
+        path = literal_glob(self._folder.path(_load_folder(load_id)))
+        written = self.spark.read.schema(schema_of(schema, **{FIRST_LOADED: INT})).parquet(path)
+        dated = written.withColumn("_day", F.to_date(self.layout.time_column)).dropna(subset="_day")
+        found = dated.select(FIRST_LOADED, *self.layout.folders, "_day").distinct()
+        days = defaultdict(set)
+        for *key, day in found.select(FIRST_LOADED, self._date_text(), F.col("_day").cast("string")).collect():
+            days[tuple(key)].add(day)
+        return days
+
+    def _date_text(self) -> Column:
+        return (F.col(self.layout.date_column) if self.layout.date_column else F.lit(None)).cast("string")
+
+    def _segment_name(self, load_id: str, first_loaded: int | str, date: str | None) -> str:
+        name = f"{_load_folder(load_id)}/{FIRST_LOADED}={first_loaded}"
+        return f"{name}/{self.layout.date_column}={date or _NULL_FOLDER}" if self.layout.date_column else name
 
     def _segment_path(self, segment: Segment) -> str:
-        load = self._folder.path(_load_folder(segment.load_id))
-        date = self.layout.date_column
-        return f"{load}/{date}={segment.date or _NULL_FOLDER}" if date else load
+        return self._folder.path(self._segment_name(segment.load_id, segment.first_loaded, segment.date))
+
+    def _segment_folders(self, load_id: str) -> list[str]:
+        return self._folder.glob(self._segment_name(load_id, "*", "*"))
 
     def _publish(self, commit: Commit) -> None:
         try:
@@ -283,6 +304,10 @@ def _new_load_id(version: int) -> str:
     return f"{version:010d}-{uuid.uuid4().hex[:12]}"
 
 
+def _version_of(load_id: str) -> int:
+    return int(load_id.partition("-")[0])
+
+
 def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 

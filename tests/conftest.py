@@ -73,12 +73,13 @@ def tiny_slices(configure) -> None:
 
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> LandingZone:
-    return LandingZone(spark, str(tmp_path / "landing"))
+    return LandingZone(spark, str(tmp_path / "landing zone"))
 
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """Its path has characters that mean something to Spark's readers."""
+    return Warehouse(spark, str(tmp_path / "site=north" / "warehouse[1]"))
 
 
 @pytest.fixture

@@ -78,6 +78,16 @@ def test_a_load_rewrites_only_the_segments_in_which_a_key_matches(spark, table):
     assert not second_day & files(table)
 
 
+def test_loads_that_were_corrected_together_stay_apart(spark, table):
+    for device in "ab":
+        loading.upsert(table, batch(spark, (device, at(1, 1), "soil", 1.0), (device, at(1, 2), "soil", 1.0)))
+    loading.upsert(table, batch(spark, ("a", at(1, 1), "soil", 2.0), ("b", at(1, 1), "soil", 2.0)))
+    before = files(table)
+    loading.upsert(table, batch(spark, ("a", at(1, 2), "soil", 3.0)))
+    assert (len(before), len(before & files(table))) == (3, 2)
+    assert bag(table.read(), "calibrated_temperature") == bag([(1.0,), (2.0,), (2.0,), (3.0,)])
+
+
 def test_a_load_does_not_even_open_other_days(spark, table):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(2), "soil", 2.0)))
     for file in files(table, "2025-03-01"):
