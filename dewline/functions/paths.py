@@ -42,7 +42,8 @@ def hour_of_path(path: ColumnOrName) -> Column:
 
 
 def hour_of_uri(uri: ColumnOrName) -> Column:
-    """The hour in the full URI of an hourly file or of one of its parts."""
-    hour_folder = F.substring_index(uri, f"/{READINGS_FOLDER}/", -1)
-    date = F.substring(hour_folder, 1, 10).try_cast("date").cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", F.substring(hour_folder, 12, 2).try_cast("int"), date)
+    """The hour whose file, or part of it, has this full URI, or null. It runs for every row, so it uses no pattern."""
+    name = F.substring_index(uri, f"/{READINGS_FOLDER}/", -1)
+    date, hour = name.substr(1, 10).try_cast("date"), name.substr(12, 2).try_cast("int")
+    is_hourly = name.substr(14, len(READINGS_FILE) + 2).isin(f"/{READINGS_FILE}", f"/{READINGS_FILE}/")
+    return F.when(is_hourly & hour.between(0, 23), F.timestamp_add("HOUR", hour, date.cast("timestamp_ntz")))

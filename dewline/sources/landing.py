@@ -68,11 +68,16 @@ class LandingZone:
         ``max_files`` limits a micro-batch, oldest files first. It could separate the parts of an hour, so a stream
         that has a limit fails when it meets an hour in parts.
         """
-        rows = file_stream_reader(self.spark, schema, max_files).parquet(self._all_hourly_files())
+        # Given the date folders, Spark lists them in parallel. A pattern for the files would be expanded one by one.
+        reader = file_stream_reader(self.spark, schema, max_files)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{READINGS_FILE},part-*}}")
+        rows = _with_batch_hour(reader.parquet(f"{literal_glob(self.folder.root)}/{READINGS_FOLDER}/{_DATE_FOLDER}"))
+        is_hourly = F.col("batch_hour").isNotNull()
         if max_files:
             refusal = F.raise_error(F.lit("max_files needs each hour to be a single file")).cast("boolean")
-            rows = rows.where(F.when(F.col("_metadata.file_name") == READINGS_FILE, True).otherwise(refusal))
-        return _with_batch_hour(rows).where(F.col("batch_hour").isNotNull())
+            is_part = is_hourly & (F.col("_metadata.file_name") != READINGS_FILE)
+            rows = rows.where(F.when(is_part, refusal).otherwise(True))
+        return rows.where(is_hourly)
 
     def schema_of_files(self) -> StructType:
         """The union of the columns of all hourly files. It reads every footer."""
