@@ -52,10 +52,11 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if latest is None:
         raise FileNotFoundError("the bucket listing shows no config file")
     landing = workspace.landing_with_config(spark, data_dir)
-    if not landing.folder.exists(latest.file_path):
-        workspace.land_config_without_lines(landing, latest.file_path)
+    is_archived = latest.file_path in landing.config_snapshots().values()
+    config_path = latest.file_path if is_archived else workspace.land_config_without_lines(landing)
     hours = workspace.land_readings(landing, read_table(spark, data_dir, "telemetry_raw"))
-    return stages.ingest(landing, workspace.restored_warehouse(spark, data_dir, table=False), hours, latest.file_path)
+    files = stages.ingest(landing, workspace.restored_warehouse(spark, data_dir, table=False), hours, config_path)
+    return files.replace(config_path, latest.file_path, "config_path")
 
 
 def transform_batches(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:

@@ -39,14 +39,17 @@ def landing_with_config(spark: SparkSession, data_dir: str) -> LandingZone:
     landing = empty_landing(spark)
     snapshots = replay_config(read_table(spark, data_dir, "device_config"), landing)
     if not snapshots.waiting:
-        land_config_without_lines(landing, f"{CONFIG_FOLDER}/{CONFIG_FILE}")
+        land_config_without_lines(landing)
     snapshots.land()
     return landing
 
 
-def land_config_without_lines(landing: LandingZone, path: str) -> None:
-    """The archive keeps the lines of config files, so it has no trace of a file that was only a header."""
-    landing.folder.create_text(path, ",".join(CONFIG_HEADER) + "\n")
+def land_config_without_lines(landing: LandingZone) -> str:
+    """A stand-in for a config file that was only a header. The archive keeps lines, so it has no trace of one."""
+    path = f"{CONFIG_FOLDER}/{CONFIG_FILE}"
+    if not landing.folder.exists(path):
+        landing.folder.create_text(path, ",".join(CONFIG_HEADER) + "\n")
+    return path
 
 
 def land_readings(landing: LandingZone, readings: DataFrame) -> list[datetime]:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from contextlib import suppress
 from datetime import date, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,7 +21,7 @@ from dewline.functions.paths import (
     hourly_file_path,
 )
 from dewline.functions.times import utc_time
-from dewline.operators.evolution import conform, widen
+from dewline.operators.evolution import conform, insert_by_name, widen
 from dewline.schemas import BIGINT, RAW_READINGS, READING, schema_of
 from dewline.sources.config_csv import read_config
 from dewline.sources.files import Folder, literal_glob
@@ -54,9 +55,7 @@ class LandingZone:
             return local_frame(self.spark, [], RAW_READINGS)
         if missing := sorted(set(hours) - set(self.hours_with_files(hours))):
             raise FileNotFoundError(f"no hourly file at {self.folder.path(hourly_file(missing[0]))}")
-        paths = [literal_glob(self.folder.path(hourly_file(hour))) for hour in sorted(set(hours))]
-        readings = _with_reading_id(_with_batch_hour(self.spark.read.option("mergeSchema", True).parquet(*paths)))
-        return conform(readings, widen(RAW_READINGS, readings.schema))
+        return self._read_files([literal_glob(self.folder.path(hourly_file(hour))) for hour in sorted(set(hours))])
 
     def stream_readings(self, max_files: int | None = None) -> DataFrame:
         """The readings of every hourly file, past and future, as a stream with the declared schema."""
@@ -115,6 +114,18 @@ class LandingZone:
             raise FileNotFoundError(f"no config file at {self.folder.path(path)}")
         return read_config(self.spark, self.folder.path(path))
 
+    def _read_files(self, paths: list[str]) -> DataFrame:
+        """One scan if the files agree on their types. If they do not, each half is read and cast on its own."""
+        try:
+            rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
+        except Py4JJavaError as error:
+            if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+            middle = len(paths) // 2
+            return insert_by_name(self._read_files(paths[:middle]), self._read_files(paths[middle:]))
+        readings = _with_reading_id(_with_batch_hour(rows))
+        return conform(readings, widen(RAW_READINGS, readings.schema))
+
     def _all_hourly_files(self) -> str:
         return f"{literal_glob(self.folder.root)}/{_HOURLY_FILES}"
 

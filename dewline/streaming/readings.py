@@ -14,7 +14,6 @@ from dewline.operators.event_times import keyed_readings, with_parsed_time
 from dewline.operators.groups import join_summary
 from dewline.operators.means import rolling_means
 from dewline.operators.sequences import Sequences
-from dewline.operators.upserts import delete_by_key
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import (
     BIGINT,
@@ -72,7 +71,7 @@ def deduplicate(landing: LandingZone, output: Table, options: StreamOptions) ->
     def apply(batch: MicroBatch) -> None:
         with cached(first_arrivals(batch.rows).withColumn("event_date", F.to_date("event_ts"))) as arrivals:
             seen = output.segments_of_dates(distinct_dates(arrivals, F.col("event_date")))
-            batch.commit(output, delete_by_key(arrivals, output.read(seen)))
+            batch.commit(output, arrivals.join(output.read(seen), list(KEY), "left_anti"))
 
     return start(landing.stream_readings(options.max_files), options, output, apply)
 

@@ -17,7 +17,7 @@ from dewline.sources.frames import local_frame
 from dewline.sources.replay import replay_readings
 from dewline.sources.scratch import scratch_folder
 from dewline.streaming.runner import StreamOptions
-from tests.helpers import at, bag, land_config, land_hour, land_text, values
+from tests.helpers import at, bag, frame, land_config, land_hour, land_text, values
 
 
 def test_readings_get_their_hour_from_the_path_and_their_order_from_the_file(landing):
@@ -34,6 +34,16 @@ def test_extra_columns_of_any_file_are_kept(landing):
     assert bag(landing.read_hours([at(1, 1), at(1, 2)]), "device_id", "battery") == bag([("a", None), ("b", 80)])
 
 
+def test_files_that_disagree_on_types_are_read_together(spark, landing):
+    for hour in (1, 3):
+        land_hour(landing, at(9, hour), [("a", at(9, hour), 1.0, 2.5)])
+    other_make = frame(spark, "device_id long, event_ts timestamp_ntz, humidity long", [(7, at(9, 2), 40)])
+    other_make.write.parquet(landing.folder.path(hourly_file(at(9, 2))))
+    assert bag(landing.read_hours([at(9, 1), at(9, 2), at(9, 3)]), "device_id", "event_ts", "humidity") == bag(
+        [("a", str(at(9, 1)), 2.5), ("7", str(at(9, 2)), 40.0), ("a", str(at(9, 3)), 2.5)]
+    )
+
+
 def test_a_missing_hour_or_config_fails(landing):
     land_text(landing, hourly_file(at(1)) + ".tmp", "made-up partial upload")
     assert landing.hours_with_files([at(1)]) == []

@@ -10,6 +10,8 @@ from dewline.queries import tables, tables_sql
 from dewline.queries.catalog import all_queries
 from dewline.queries.common_sql import SQL_NOW
 from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import at
+from tests.odd_tables import write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -58,6 +60,13 @@ def test_with_groups_cut_into_slices(spark, odd_dir, tiny_slices, name):
     check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["ingest_raw_files", "hourly_run", "stream_anomaly_alerts"])
+def test_with_a_config_that_has_no_lines(spark, tmp_path, name):
+    reading = {"reading_id": 1, "batch_hour": at(1), "device_id": "a", "event_ts": str(at(1)), "temperature": 99.0}
+    listed = {"file_path": "raw/config/[new]: ../devices.csv", "is_file": True}
+    check(spark, name, write_tables(tmp_path, telemetry_raw=[reading], bucket_listing=[listed]))
+
+
 def test_partitioned_table_write_keeps_every_row(spark, odd_dir):
     partitions = tables.partitioned_table_write(spark, odd_dir).toArrow()
     assert set(partitions["data_files"].to_pylist()) == {1}
