@@ -22,9 +22,10 @@ from dewline.sources.scratch import lookup_table, materialize
 # Each symptom with the least spread that is assumed for it. Most days show no symptom at all, so the spread that
 # is learned can be zero.
 SYMPTOMS = {
-    "stuck": 0.03,  # share of hours in which the temperature did not move
-    "spikes": 1.5,  # degrees by which a reading stands out from its surroundings, beyond the device's habit
+    "stuck": 0.02,  # share of hours in which the temperature did not move
+    "spikes": 3.0,  # degrees by which a reading stands out from its surroundings, beyond the device's habit
     "level_shift": 0.75,  # degrees off the device's usual level that neither the fleet nor humidity explains
+    "drift": 0.06,  # degrees per day by which the device has been moving steadily away from the fleet
     "implausible_values": 0.02,  # share of readings that no working sensor could give
     "missing_values": 0.04,  # share of readings that lack a measure
     "bad_clock": 0.04,  # share of readings whose time is unusable or far from their file's
@@ -36,6 +37,8 @@ SUSPECT_SCORE = 5.0
 _MAX_LAG_HOURS, _MAX_LEAD_HOURS = 30 * 24, 1
 # A scale outside this range is a fault of the config, and would make a sound sensor's swings look like spikes.
 _SOUND_SCALE = (0.5, 2.0)
+# Drift is fitted to this many days up to the one in question, if at least the second number have readings.
+_DRIFT_DAYS, _MIN_DRIFT_DAYS = 14, 7
 # Shares are taken of this many extra readings, so that one bad reading of four is not a fault.
 _SHARE_PRIOR = 12
 # The 90th percentile of a normal distribution, in standard deviations.
@@ -61,10 +64,21 @@ def device_day_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
     coverage = F.least(F.col("volume") / F.col("fleet_volume"), F.lit(1.0))
     # Real warmth dries the air by a point or more per degree. A partial day may only have seen the night.
     explained = F.greatest(-F.signum(warmer) * wetter, F.lit(0.0))
-    level_shift = F.greatest(F.abs(warmer) - explained, F.lit(0.0)) * F.least("volume", F.lit(1.0))
+    unexplained = F.signum(warmer) * F.greatest(F.abs(warmer) - explained, F.lit(0.0))
+    day = F.unix_date("event_date")
+    lately = device.orderBy(day).rangeBetween(1 - _DRIFT_DAYS, 0)
+    days_fitted, slope, steadiness = (
+        statistic(F.when(F.col("volume") >= 0.5, unexplained), day).over(lately)
+        for statistic in (F.regr_count, F.regr_slope, F.regr_r2)
+    )
+    symptoms = {
+        "level_shift": F.coalesce(F.abs(unexplained) * F.least("volume", F.lit(1.0)), F.lit(0.0)),
+        "drift": F.when(days_fitted >= _MIN_DRIFT_DAYS, F.abs(slope) * steadiness).otherwise(0.0),
+        "dropout": (1 - coverage) * F.least("fleet_volume", F.lit(1.0)),
+    }
     return (
         own.join(lookup_table(fleet), "event_date")
-        .withColumns({"level_shift": level_shift, "dropout": (1 - coverage) * F.least("fleet_volume", F.lit(1.0))})
+        .withColumns(symptoms)
         .select("device_id", "event_date", "device_type", "readings", *SYMPTOMS)
     )
 

@@ -22,13 +22,13 @@ from dewline.functions.paths import (
 )
 from dewline.functions.times import utc_time
 from dewline.operators.evolution import conform, insert_by_name, widen
-from dewline.schemas import BIGINT, RAW_READINGS, READING, schema_of
+from dewline.schemas import BIGINT, LISTING, RAW_READINGS, READING, schema_of
 from dewline.sources.config_csv import read_config
 from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import local_frame
 
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
-_HOURLY_FILES = f"{READINGS_FOLDER}/{_DATE_FOLDER}/{{[01][0-9],2[0-3]}}/{READINGS_FILE}"
+_WITHIN_DATE_FOLDERS = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{READINGS_FILE},part-*}}"}
 _STREAMED = schema_of(READING, reading_id=BIGINT)
 
 
@@ -55,7 +55,12 @@ class LandingZone:
             return local_frame(self.spark, [], RAW_READINGS)
         if missing := sorted(set(hours) - set(self.hours_with_files(hours))):
             raise FileNotFoundError(f"no hourly file at {self.folder.path(hourly_file(missing[0]))}")
-        return self._read_files([literal_glob(self.folder.path(hourly_file(hour))) for hour in sorted(set(hours))])
+        return self._read_readings(sorted(set(hours)))
+
+    def read_files(self, hours: Collection[datetime]) -> DataFrame:
+        """The files of ``hours`` with the columns and types that they have, whatever device wrote them."""
+        paths = [literal_glob(self.folder.path(hourly_file(hour))) for hour in hours]
+        return _with_batch_hour(self.spark.read.option("mergeSchema", True).parquet(*paths))
 
     def stream_readings(self, max_files: int | None = None) -> DataFrame:
         """The readings of every hourly file, past and future, as a stream with the declared schema."""
@@ -67,10 +72,8 @@ class LandingZone:
         ``max_files`` limits a micro-batch, oldest files first. It could separate the parts of an hour, so a stream
         that has a limit fails when it meets an hour in parts.
         """
-        # Given the date folders, Spark lists them in parallel. A pattern for the files would be expanded one by one.
-        reader = file_stream_reader(self.spark, schema, max_files)
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{READINGS_FILE},part-*}}")
-        rows = _with_batch_hour(reader.parquet(f"{literal_glob(self.folder.root)}/{READINGS_FOLDER}/{_DATE_FOLDER}"))
+        reader = file_stream_reader(self.spark, schema, max_files).options(**_WITHIN_DATE_FOLDERS)
+        rows = _with_batch_hour(reader.parquet(self._date_folders()))
         is_hourly = F.col("batch_hour").isNotNull()
         if max_files:
             refusal = F.raise_error(F.lit("max_files needs each hour to be a single file")).cast("boolean")
@@ -78,15 +81,25 @@ class LandingZone:
             rows = rows.where(F.when(is_part, refusal).otherwise(True))
         return rows.where(is_hourly)
 
-    def schema_of_files(self) -> StructType:
-        """The union of the columns of all hourly files. It reads every footer."""
-        return self.spark.read.option("mergeSchema", True).parquet(self._all_hourly_files()).schema
+    def newest_hour(self) -> datetime:
+        """The last hour whose file has landed. Fails if there is none."""
+        for folder in reversed(self.folder.glob(f"{READINGS_FOLDER}/{_DATE_FOLDER}")):
+            with suppress(ValueError):
+                day = datetime.fromisoformat(folder.rpartition("/")[2])
+                if landed := self.hours_with_files([day.replace(hour=hour) for hour in range(24)]):
+                    return landed[-1]
+        raise FileNotFoundError(f"no hourly file under {self.folder.path(READINGS_FOLDER)}")
 
     def listing(self) -> DataFrame:
         """The hourly files with their UTC modification times, listed by Spark. An hour in parts is one entry."""
-        files = self.spark.read.format("binaryFile").load(self._all_hourly_files())
-        hours = files.groupBy(hourly_file_path(hour_of_uri("path")).alias("file_path"))
-        return hours.agg(F.lit(True).alias("is_file"), utc_time(F.max("modificationTime")).alias("modified_at"))
+        if not self.folder.glob(f"{READINGS_FOLDER}/{_DATE_FOLDER}"):
+            return local_frame(self.spark, [], LISTING)
+        files = self.spark.read.format("binaryFile").options(**_WITHIN_DATE_FOLDERS).load(self._date_folders())
+        return (
+            files.groupBy(hourly_file_path(hour_of_uri("path")).alias("file_path"))
+            .agg(F.lit(True).alias("is_file"), utc_time(F.max("modificationTime")).alias("modified_at"))
+            .dropna()
+        )
 
     def latest_config_path(self) -> str:
         """The last ``.csv`` file under the config folder, by name. Fails if there is none."""
@@ -114,20 +127,20 @@ class LandingZone:
             raise FileNotFoundError(f"no config file at {self.folder.path(path)}")
         return read_config(self.spark, self.folder.path(path))
 
-    def _read_files(self, paths: list[str]) -> DataFrame:
+    def _read_readings(self, hours: list[datetime]) -> DataFrame:
         """One scan if the files agree on their types. If they do not, each half is read and cast on its own."""
         try:
-            rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
+            readings = _with_reading_id(self.read_files(hours))
         except Py4JJavaError as error:
-            if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            if len(hours) == 1 or "CANNOT_MERGE" not in str(error):
                 raise
-            middle = len(paths) // 2
-            return insert_by_name(self._read_files(paths[:middle]), self._read_files(paths[middle:]))
-        readings = _with_reading_id(_with_batch_hour(rows))
+            middle = len(hours) // 2
+            return insert_by_name(self._read_readings(hours[:middle]), self._read_readings(hours[middle:]))
         return conform(readings, widen(RAW_READINGS, readings.schema))
 
-    def _all_hourly_files(self) -> str:
-        return f"{literal_glob(self.folder.root)}/{_HOURLY_FILES}"
+    def _date_folders(self) -> str:
+        """Given these, Spark lists them in parallel. A pattern for the files themselves is expanded one by one."""
+        return f"{literal_glob(self.folder.root)}/{READINGS_FOLDER}/{_DATE_FOLDER}"
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:

@@ -16,7 +16,7 @@ from dewline.sources.frames import batch_hours, hours_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
-from dewline.streaming.runner import StreamOptions, start
+from dewline.streaming.runner import MicroBatch, StreamOptions, start
 
 
 def process_files(
@@ -51,9 +51,16 @@ def process_files(
 def append_evolving_files(landing: LandingZone, table: Table, options: StreamOptions) -> StreamingQuery:
     """Append the rows of hourly files of any make to ``table``, in storage types and with ids as text.
 
-    A stream's schema is fixed while it runs, so it is learned from the files at each start. Restarting from the
-    same checkpoint picks up new columns and widens the table, whose older rows read null in them.
+    New columns widen the table, whose older rows read null in them. A stream's schema is fixed when it starts, here
+    to that of the newest file, so a micro-batch whose files have further columns is read again with those.
     """
     table.create(schema_of(device_id=TEXT, event_ts=TIME))
-    files = landing.stream_files(landing.schema_of_files(), options.max_files)
-    return start(files, options, table, lambda batch: batch.commit(table, to_storage_types(batch.rows)))
+
+    def apply(batch: MicroBatch) -> None:
+        if hours := batch_hours(batch.rows):
+            files = landing.read_files(hours)
+            is_complete = set(files.columns) <= set(batch.rows.columns)
+            batch.commit(table, to_storage_types(batch.rows if is_complete else files))
+
+    schema = landing.read_files([landing.newest_hour()]).schema
+    return start(landing.stream_files(schema, options.max_files), options, table, apply)

@@ -91,7 +91,8 @@ def test_a_large_hour_lands_in_parts_that_a_limited_stream_refuses(spark, landin
 def test_a_stream_opens_nothing_but_hourly_files(spark, landing, tmp_path):
     land_hour(landing, at(1), [("a", at(1), 1.0, 2.0)])
     strays = ["00/part-1.parquet", "01/telemetry.parquet.tmp", "02/telemetry.parquet.old/part-1"]
-    for name in [*strays, "03/Telemetry.parquet", "24/telemetry.parquet", "4/telemetry.parquet", "x/05/telemetry.parquet"]:
+    strays += ["03/Telemetry.parquet", "24/telemetry.parquet", "4/telemetry.parquet", "x/05/telemetry.parquet"]
+    for name in strays:
         land_text(landing, f"raw/telemetry/2025-03-01/{name}", "made-up clutter")
     writer = StreamOptions(str(tmp_path / "checkpoint")).writer(landing.stream_readings())
     writer.format("parquet").start(str(tmp_path / "rows")).awaitTermination()

@@ -187,7 +187,10 @@ def test_models_cope_with_an_empty_or_constant_history(spark, tmp_path, devices)
 def test_faults_outrank_weather(spark):
     """A made-up fleet with one fault of each kind, a heat wave over all devices and a warm spell over a few."""
     rng = random.Random(6)
-    planted = {(f"d{number}", 3 + number): symptom for number, symptom in enumerate(fault_discovery.SYMPTOMS)}
+    one_day_faults = [symptom for symptom in fault_discovery.SYMPTOMS if symptom != "drift"]
+    planted = {(f"d{number}", 3 + number): symptom for number, symptom in enumerate(one_day_faults)}
+    # This device drifts from the start, which shows once there is a week of it.
+    planted |= {("d20", day): "drift" for day in range(7, 13)}
     rows = []
     for number in range(30):
         for day in range(1, 13):
@@ -196,6 +199,7 @@ def test_faults_outrank_weather(spark):
                 swing = weather + 6 * math.sin(hour * math.pi / 12)
                 time, temperature = at(day, hour), round(10 + number / 2 + swing + rng.gauss(0, 0.3), 2)
                 humidity = round(60 - 1.1 * swing + rng.gauss(0, 1), 2)
+                temperature += 0.5 * day * (number == 20)
                 match planted.get((f"d{number}", day)):
                     case "stuck":
                         temperature = 10.0

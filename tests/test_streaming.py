@@ -123,3 +123,11 @@ def test_a_restart_learns_new_columns_and_widens_the_table(landing, new_table, o
     land_hour(landing, at(2), [("b", at(2), 1.0, 1.0)], codes=[[1, 2]])
     ingest.append_evolving_files(landing, table, options).awaitTermination()
     assert bag(table.read(), "device_id", "event_ts", "codes") == bag([("a", at(1), None), ("b", at(2), "[1,2]")])
+
+
+def test_a_column_that_the_stream_did_not_start_with_is_not_lost(landing, new_table, options):
+    table = new_table()
+    land_hour(landing, at(1), [("a", at(1), 1.0, 1.0)], battery=[80])
+    land_hour(landing, at(2), [("b", at(2), 1.0, 1.0)])
+    ingest.append_evolving_files(landing, table, options).awaitTermination()
+    assert bag(table.read(), "device_id", "battery") == bag([("a", 80), ("b", None)])
