@@ -66,11 +66,11 @@ class Folder:
         self._fs.setTimes(self._locate(name), epoch_millis, -1)
 
     def make_temporary(self, label: str) -> str:
-        """Create a subfolder under a new random name, and have that subfolder removed when the JVM exits."""
+        """Create a subfolder and return its new random name. That subfolder is removed when the JVM exits."""
         name = f"{label}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._locate(name))
         self._fs.deleteOnExit(self._locate(name))
-        return self.path(name)
+        return name
 
     def _locate(self, name: str):
         if ".." in name.split("/"):

@@ -28,6 +28,8 @@ from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import local_frame
 
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_READING_DATES = f"{READINGS_FOLDER}/{_DATE_FOLDER}"
+# Given the date folders, Spark lists them in parallel. A pattern for the files themselves is expanded one by one.
 _WITHIN_DATE_FOLDERS = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{READINGS_FILE},part-*}}"}
 _STREAMED = schema_of(READING, reading_id=BIGINT)
 
@@ -73,7 +75,7 @@ class LandingZone:
         that has a limit fails when it meets an hour in parts.
         """
         reader = file_stream_reader(self.spark, schema, max_files).options(**_WITHIN_DATE_FOLDERS)
-        rows = _with_batch_hour(reader.parquet(self._date_folders()))
+        rows = _with_batch_hour(reader.parquet(f"{literal_glob(self.folder.root)}/{_READING_DATES}"))
         is_hourly = F.col("batch_hour").isNotNull()
         if max_files:
             refusal = F.raise_error(F.lit("max_files needs each hour to be a single file")).cast("boolean")
@@ -83,7 +85,7 @@ class LandingZone:
 
     def newest_hour(self) -> datetime:
         """The last hour whose file has landed. Fails if there is none."""
-        for folder in reversed(self.folder.glob(f"{READINGS_FOLDER}/{_DATE_FOLDER}")):
+        for folder in reversed(self.folder.glob(_READING_DATES)):
             with suppress(ValueError):
                 day = datetime.fromisoformat(folder.rpartition("/")[2])
                 if landed := self.hours_with_files([day.replace(hour=hour) for hour in range(24)]):
@@ -92,9 +94,10 @@ class LandingZone:
 
     def listing(self) -> DataFrame:
         """The hourly files with their UTC modification times, listed by Spark. An hour in parts is one entry."""
-        if not self.folder.glob(f"{READINGS_FOLDER}/{_DATE_FOLDER}"):
+        dates = [literal_glob(self.folder.path(name)) for name in self.folder.glob(_READING_DATES)]
+        if not dates:
             return local_frame(self.spark, [], LISTING)
-        files = self.spark.read.format("binaryFile").options(**_WITHIN_DATE_FOLDERS).load(self._date_folders())
+        files = self.spark.read.format("binaryFile").options(**_WITHIN_DATE_FOLDERS).load(dates)
         return (
             files.groupBy(hourly_file_path(hour_of_uri("path")).alias("file_path"))
             .agg(F.lit(True).alias("is_file"), utc_time(F.max("modificationTime")).alias("modified_at"))
@@ -138,10 +141,6 @@ class LandingZone:
             return insert_by_name(self._read_readings(hours[:middle]), self._read_readings(hours[middle:]))
         return conform(readings, widen(RAW_READINGS, readings.schema))
 
-    def _date_folders(self) -> str:
-        """Given these, Spark lists them in parallel. A pattern for the files themselves is expanded one by one."""
-        return f"{literal_glob(self.folder.root)}/{READINGS_FOLDER}/{_DATE_FOLDER}"
-
 
 def file_stream_reader(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
     """A file stream for which no file is too late. By default Spark ignores files a week older than the newest."""

@@ -37,7 +37,11 @@ class Journal:
         if unless_present:
             rows = rows.join(self.read(), list(unless_present), "left_anti")
         in_order = rows.select(*self._schema.names).hint("rebalance").sortWithinPartitions(self._schema.names[0])
-        in_order.write.save(self._folder.root, self._format, "append", **self._options)
+        # Written aside and moved in, because Spark's own append would also publish what a killed append left behind.
+        staging = f"{self._folder.make_temporary('_append')}/rows"
+        in_order.write.save(self._folder.path(staging), self._format, **self._options)
+        for part in self._folder.glob(f"{staging}/part-*"):
+            self._folder.move(part, part.rpartition("/")[2])
 
 
 class IssueReports:

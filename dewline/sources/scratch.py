@@ -15,7 +15,8 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"dewline-{label}")
+    shared = Folder(spark, _shared_root(spark))
+    return shared.path(shared.make_temporary(f"dewline-{label}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

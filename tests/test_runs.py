@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -96,6 +97,15 @@ def test_a_run_stopped_at_any_step_is_completed_exactly_once(spark, filled, ware
     assert set(bag(restarted.stage_times.read(), "batch_hour", "stage").values()) == {1}
 
 
+def test_what_a_killed_append_left_behind_never_enters_the_ledger(warehouse):
+    unpublished = Path(warehouse.folder.path("ledger/_temporary/0/task_202503090200_0001_m_000000"))
+    unpublished.mkdir(parents=True)
+    pq.write_table(pa.table({"file_path": [hourly_file(at(1))]}), unpublished / "part-00000.parquet")
+    assert stages.pending_hours(warehouse, [at(1), at(2)]) == [at(1), at(2)]
+    stages.mark_processed(warehouse, [at(1)])
+    assert (warehouse.ledger.read().count(), stages.pending_hours(warehouse, [at(1), at(2)])) == (1, [at(2)])
+
+
 def test_a_run_fails_without_its_file_or_without_a_config(landing, warehouse):
     land_hour(landing, HOURS[0], FILES[HOURS[0]])
     for hour, lacking in ((HOURS[1], "hourly file"), (HOURS[0], "config file")):
