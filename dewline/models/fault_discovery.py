@@ -119,7 +119,7 @@ def rank_faults(symptoms: DataFrame, normal: DataFrame, suspect_score: float = S
 
 
 def _device_hours(readings: DataFrame, config: DataFrame) -> DataFrame:
-    """A device without a sound config is judged by raw values. A reading with a bad clock counts at its file's hour."""
+    """A device without a sound config goes by its raw values. A reading with a bad clock counts at its file's hour."""
     rows = calibrate_once(with_parsed_time(readings.where(F.col("device_id").isNotNull())), config)
     sound = F.col("cal_scale").between(*_SOUND_SCALE)
     rows = rows.withColumns({name: F.when(sound, finite(name)) for name in CALIBRATED})

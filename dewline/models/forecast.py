@@ -7,12 +7,13 @@ fitted model is a table with 24 forecasts per device.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.times import hour_from_number, hour_number, time_literal
+from dewline.functions.times import hour_from_number, start_of_hour, time_literal
 from dewline.operators.groups import join_summary
 from dewline.operators.series import hourly_temperatures
+from dewline.sources.scratch import materialize
 
 _LEVEL_HALF_LIFE_HOURS = 24.0
 # How much evidence it takes to move a device halfway off the fleet's amplitude (squared degrees) and shape (days).
@@ -24,7 +25,7 @@ def fit_forecast(stored: DataFrame, cutoff: datetime) -> DataFrame:
     """From the hours before ``cutoff``: each device's plain mean and its forecast for each hour of the day."""
     device = Window.partitionBy("device_id")
     temperature, cycle = F.col("avg_temp"), F.col("cycle")
-    history = hourly_temperatures(stored.where(F.col("event_ts") < _hour_of(cutoff))).withColumns(
+    history = materialize(hourly_temperatures(stored.where(F.col("event_ts") < _hour_of(cutoff)))).withColumns(
         {"hour_of_day": F.pmod("hour", 24), "baseline_temp": F.avg(temperature).over(device)}
     )
     swing = temperature - F.col("baseline_temp")
@@ -55,7 +56,7 @@ def fit_forecast(stored: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
 
-    def forecast(usual, hour):
+    def forecast(usual: Column, hour: Column) -> Column:
         return F.col("level") + F.col("amplitude") * usual + F.coalesce(F.try_element_at("quirks", hour), F.lit(0.0))
 
     return fitted.select("device_id", "baseline_temp", F.transform(fleet_cycle, forecast).alias("forecasts"))
@@ -75,5 +76,5 @@ def backtest(model: DataFrame, stored: DataFrame, cutoff: datetime) -> DataFrame
     return forecast_hours(model, actual)
 
 
-def _hour_of(moment: datetime):
-    return hour_from_number(hour_number(time_literal(moment)))
+def _hour_of(moment: datetime) -> Column:
+    return time_literal(start_of_hour(moment))

@@ -1,6 +1,6 @@
 """How raw readings arrive: how late, how often and in what state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import nan_to_null
@@ -85,7 +85,7 @@ def quality_counters(readings: DataFrame, config: DataFrame) -> DataFrame:
     configured = config.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.count("*").alias("lines"))
     invalid = F.col("has_text") & F.col("event_ts").isNull()
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     return (

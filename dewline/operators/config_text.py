@@ -9,7 +9,7 @@ from dewline.functions.numbers import parse_decimal
 from dewline.functions.times import parse_date
 from dewline.schemas import CONFIG_HEADER
 
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def parse_config_lines(lines: DataFrame) -> DataFrame:

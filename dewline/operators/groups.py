@@ -4,7 +4,7 @@ A window sends all rows of a key to one task. The functions here aggregate inste
 the shuffle, and join the result back in a way that lets adaptive execution split a hot key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -41,7 +41,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return _pick_per_key(F.min_by, rows, keys, order, ())
 
 
-def _pick_per_key(pick, rows, keys, order, totals) -> DataFrame:
+def _pick_per_key(
+    pick: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    totals: Sequence[Column],
+) -> DataFrame:
     values = F.struct(*[column(name) for name in rows.columns if name not in keys])
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"), *totals)
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])

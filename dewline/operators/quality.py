@@ -142,7 +142,7 @@ def coerce_measures(readings: DataFrame) -> DataFrame:
     return readings.withColumns(numbers | rejected)
 
 
-def judge_rows(batches: DataFrame, row_order: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def screen_rows(batches: DataFrame, row_order: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Apply the checks row by row, adding the comma-separated ``reasons`` and a ``destination``.
 
     Of the rows that share a key within a batch, the first by the ``row_order`` column is not a duplicate.

@@ -125,7 +125,8 @@ def level_shift_alarms(stored: DataFrame, slack: float = 1.0, limit: float = 10.
     """Two-sided CUSUM alarms on each hourly temperature's difference from the same hour the day before.
 
     Differences beyond ``slack`` degrees add up until a sum passes ``limit``, which raises an alarm and resets both
-    sums. The reset makes this inherently sequential, so it is a fold over each device's hours.
+    sums. The reset makes this inherently sequential, so it is a fold over each device's hours. They take
+    about 300 KB per year of history, however many readings the device has sent.
     """
     day_before = Window.partitionBy("device_id").orderBy("hour").rangeBetween(-24, -24)
     changes = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.operators.event_times import with_parsed_time
-from dewline.operators.quality import judge_rows
+from dewline.operators.quality import screen_rows
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, KEY, TEXT, schema_of
 from dewline.sources.files import literal_glob
@@ -43,6 +43,6 @@ def split_by_quality(batches: DataFrame, path: str, row_order: str, rules: Rules
 
     Both folders under ``path`` come from one pass, so every row lands in exactly one. Returns the written rows.
     """
-    judged = judge_rows(batches, row_order, rules)
-    judged.write.partitionBy("destination").parquet(path)
-    return batches.sparkSession.read.schema(judged.schema).parquet(literal_glob(path))
+    screened = screen_rows(batches, row_order, rules)
+    screened.write.partitionBy("destination").parquet(path)
+    return batches.sparkSession.read.schema(screened.schema).parquet(literal_glob(path))

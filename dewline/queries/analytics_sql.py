@@ -61,10 +61,10 @@ WITH tried AS (
     UNION ALL SELECT *, 'cold', {not_nan(_TEMPERATURE)}, unnest(range(-15, 6))::INT FROM stored_telemetry
     UNION ALL SELECT *, 'dry', {not_nan(_HUMIDITY)}, unnest(range(0, 21))::INT FROM stored_telemetry
 ),
-judged AS (SELECT *, CASE WHEN rule_name = 'hot' THEN value > threshold ELSE value < threshold END AS trips FROM tried)
+tested AS (SELECT *, CASE WHEN rule_name = 'hot' THEN value > threshold ELSE value < threshold END AS trips FROM tried)
 SELECT device_type, rule_name, threshold, count(value) AS measured, {count_if("trips")} AS flagged,
        count(DISTINCT device_id) FILTER (WHERE trips) AS flagged_devices, avg(trips::INT) AS flagged_share
-FROM judged
+FROM tested
 GROUP BY ALL
 """
 

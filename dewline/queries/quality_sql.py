@@ -96,7 +96,7 @@ WHERE calibrated_humidity < 10
 """
 
 QUARANTINE_BAD_READINGS = f"""
-WITH judged AS (
+WITH screened AS (
     SELECT row_id, batch_hour, concat_ws(',',
         CASE WHEN NOT ({HAS_KEY}) THEN 'null_key' END,
         CASE WHEN {not_nan("temperature")} IS NULL OR {not_nan("humidity")} IS NULL THEN 'missing_measure' END,
@@ -107,7 +107,7 @@ WITH judged AS (
     FROM staged_batches
 )
 SELECT row_id, batch_hour, CASE WHEN reasons = '' THEN 'clean' ELSE 'quarantine' END AS destination, reasons
-FROM judged
+FROM screened
 """
 
 DUPLICATE_KEY_REPORT = f"""

@@ -14,6 +14,7 @@ from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, TEXT, TIME, schema_of
 from dewline.sources.frames import batch_hours, hours_frame
 from dewline.sources.landing import LandingZone
+from dewline.sources.scratch import cached
 from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
@@ -34,8 +35,7 @@ def process_files(
     """
     create_telemetry_table(warehouse.telemetry, clock(), reading_id=BIGINT, line_id=BIGINT, batch_hour=TIME)
 
-    def handle(readings: DataFrame, _: int) -> None:
-        runs.recover(warehouse)
+    def process(readings: DataFrame) -> None:
         delivered = batch_hours(readings)
         pending = stages.pending_hours(warehouse, delivered)
         if not pending:
@@ -45,6 +45,12 @@ def process_files(
         run = runs.load_hours(landing, warehouse, pending, clock(), rules, readings, keep_later_batches=True)
         runs.finish(warehouse, run)
 
+    def handle(micro_batch: DataFrame, _: int) -> None:
+        runs.recover(warehouse)
+        # Columns cannot be pruned from a micro-batch, so each pass over it would read its files in full.
+        with cached(micro_batch) as readings:
+            process(readings)
+
     return options.writer(landing.stream_readings(options.max_files)).foreachBatch(handle).start()
 
 

@@ -24,7 +24,10 @@ RAW_HOURS = [SKIPPED_HOUR + step * HOUR for step in (-200, -30, -3, -2, -1, 0, 1
 SNAPSHOTS = [date(2025, 3, 2), date(2025, 3, 5), date(2025, 3, 9), date(2025, 3, 11)]
 
 BUSY = "busy"
-DEVICES = ["a", "A", "a ", " a", "", "b", "c", "7", "é", "é", "\U0001f321", "～", 'q,"x"', "two\nlines", "x" * 700]
+DEVICES = [
+    *("a", "A", "a ", " a", "", "b", "c", "7", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{THERMOMETER}"),
+    *("\N{FULLWIDTH TILDE}", 'q,"x"', "two\nlines", "x" * 700),
+]
 TYPES = ["soil", "soil", "Soil", "weather ", "météo", "a/b=c%", "", None, "__HIVE_DEFAULT_PARTITION__", "é" * 200]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -999.0, 0.0, -0.0, 45.0, -5.0, 10.0, 80.0, 1e6]
 ODD_TIMES = [
@@ -36,11 +39,12 @@ ODD_TIMES = [
 ]
 PRINTED = [
     *("21.5", " 21.5\t", "+3", "-.5", "5.", "1e3", "1E-2", "inf", "-Infinity", "+INF", "\x0b7\x0c", None, "", "."),
-    *("NaN", "ERR", "21,5", "21.5f", "21d", "0x1p3", "２１", "1e", "1 2", " 7", "infinit", "9" * 3000 + "x"),
+    *("NaN", "ERR", "21,5", "21.5f", "21d", "0x1p3", "２１", "1e", "1 2", "\N{NO-BREAK SPACE}7", "infinit"),
+    "9" * 3000 + "x",
 ]
 CSV_HEADERS = [
     "device_id,device_type,scale,offset,calibration_date",
-    '﻿"device_id",scale,scale,notes',
+    '\ufeff"device_id",scale,scale,notes',
     "calibration_date,offset,scale,device_type,device_id",
     " device_id,Scale,offset",
     'device_id,"scale',

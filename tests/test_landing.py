@@ -54,7 +54,7 @@ def test_a_missing_hour_or_config_fails(landing):
 
 
 def test_the_last_csv_file_by_name_is_bound_by_its_header(landing):
-    reordered = "﻿offset,notes,device_id,scale"
+    reordered = "\ufeffoffset,notes,device_id,scale"
     land_config(landing, '0.5,"x, ""y""", a ,1.1', 'bad,,"",', ",,,2", day="2025-03-08", header=reordered)
     land_config(landing, "old,soil,1,0,2025-03-01")
     for name in ("2025-03-15/devices.CSV", "2025-03-15/devices.csv.tmp", "notes.txt", "upload.csv/_started"):
