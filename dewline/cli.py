@@ -125,7 +125,7 @@ def _reflag(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh_means(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute daily and rolling means over each device's whole history."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.refresh_means(warehouse.telemetry, _rules(args), args.now)
+    maintenance.refresh_means(warehouse.telemetry, _rules(args), args.now, args.since)
     stages.update_load_log(warehouse)
 
 
@@ -198,9 +198,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("deduplicate", _deduplicate, warehouse)
     command("reflag", _reflag, warehouse, rules)
-    command("refresh-means", _refresh_means, warehouse, rules)
     command("summarize", _summarize, warehouse)
 
+    refresh = command("refresh-means", _refresh_means, warehouse, rules)
+    refresh.add_argument("--since", type=date.fromisoformat, default=date.min, help="leave earlier dates as they are")
+
     expire = command("expire", _expire, warehouse)
     expire.add_argument("--before", type=time, required=True, help="expire commits before this time")
     expire.add_argument("--retain", type=int, default=5, help="the newest commits, which never expire")

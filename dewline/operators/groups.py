@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import ColumnOrName, column
@@ -41,6 +41,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return _pick_per_key(F.min_by, rows, keys, order, ())
 
 
+def last_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """The last ``count`` rows of each key in ``order``, nulls being last.
+
+    This window is safe, because Spark applies a limit on ``row_number`` in every task before the shuffle.
+    """
+    from_the_end = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order)))
+    return rows.withColumn("_place", from_the_end).where(F.col("_place") <= count).drop("_place")
+
+
 def _pick_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -27,7 +27,7 @@ from dewline.schemas import KEY, TELEMETRY_TABLE, TEXT, schema_of
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, with_origin
 from dewline.sources.frames import distinct_dates
 from dewline.sources.scratch import lookup_table, materialize
-from dewline.sources.table import ORIGIN_COLUMNS, WRITTEN_BY, Commit, Layout, Segment, Table
+from dewline.sources.table import Commit, Layout, Segment, Table
 
 TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
 
@@ -90,9 +90,7 @@ def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None
     set_aside(rejected_rows(source, matches), table, rejects, now)
     outcome = strict_merge(stored, conform(source, stored.schema), matches)
     commit = table.commit(outcome, matched, now=now, notes=["merge_action"])
-    action = F.when(F.col(WRITTEN_BY) == commit.load_id, F.col("merge_action")).otherwise("kept")
-    merged = table.read(notes=schema_of(merge_action=TEXT), origin=True)
-    return merged.withColumn("merge_action", action).drop(*ORIGIN_COLUMNS)
+    return table.read_with_note("merge_action", TEXT, commit, otherwise="kept")
 
 
 def set_aside(rows: DataFrame, table: Table, side_table: Table, now: datetime | None = None) -> None:

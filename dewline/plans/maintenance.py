@@ -2,24 +2,27 @@
 
 from collections import Counter
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import nan_to_null
 from dewline.functions.readings import has_key, is_anomalous
+from dewline.functions.times import time_literal
 from dewline.operators.calibration import flag_anomalies
+from dewline.operators.evolution import insert_by_name
 from dewline.operators.fleet import daily_summary
-from dewline.operators.groups import join_summary
+from dewline.operators.groups import join_summary, last_rows_per_key
 from dewline.operators.means import add_means
 from dewline.operators.operations import mark_expired
 from dewline.operators.upserts import one_row_per_key
 from dewline.plans.loading import set_aside
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import BIGINT, CALIBRATED, LOAD_LOG, schema_of
+from dewline.schemas import BIGINT, CALIBRATED, KEY, LOAD_LOG
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN
-from dewline.sources.table import FIRST_LOADED, ORIGIN_COLUMNS, Commit, Layout, Table
+from dewline.sources.scratch import lookup_table
+from dewline.sources.table import FIRST_LOADED, ORIGIN_COLUMNS, WRITTEN_BY, Commit, Layout, Segment, Table
 
 
 def as_filed(rows: DataFrame) -> DataFrame:
@@ -65,12 +68,20 @@ def compact(
 def deduplicate(table: Table, keyless: Table, now: datetime | None = None) -> DataFrame:
     """Keep the most recently loaded row of each key, and move the rows without a full key to ``keyless``.
 
-    Returns the rewritten table with the ``rows_removed`` of each key.
+    Only keys are shuffled to find the repeated ones, and only segments that lose a row or hold a repeated key are
+    rewritten. Returns the table afterwards, with the ``rows_removed`` of each key.
     """
-    stored = table.read()
-    set_aside(stored.where(~has_key()), table, keyless, now)
-    table.overwrite(one_row_per_key(stored), operation="delete", now=now, notes=["rows_removed"])
-    return table.read(notes=schema_of(rows_removed=BIGINT))
+    stored = table.read(origin=True)
+    repeated = lookup_table(stored.where(has_key()).groupBy(*KEY).count().where(F.col("count") > 1))
+    faulty = join_summary(stored, repeated, KEY, "left_semi").unionByName(stored.where(~has_key()))
+    commit = None
+    if segments := table.segments_holding(faulty):
+        set_aside(table.read(segments).where(~has_key()), table, keyless, now)
+        keyed = table.read(segments, origin=True).drop(WRITTEN_BY, ORIGIN).where(has_key())
+        winners = one_row_per_key(join_summary(keyed, repeated, KEY, "left_semi"))
+        rows = insert_by_name(join_summary(keyed, repeated, KEY, "left_anti"), winners)
+        commit = table.commit(rows, segments, operation="delete", now=now, notes=["rows_removed"])
+    return table.read_with_note("rows_removed", BIGINT, commit, otherwise=0)
 
 
 def reflag(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = None) -> DataFrame:
@@ -85,21 +96,31 @@ def reflag(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = No
     return before.withColumn("new_flag", is_anomalous(rules)).where(~F.col("old_flag").eqNullSafe(F.col("new_flag")))
 
 
-def refresh_means(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = None) -> Commit:
+def refresh_means(
+    table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = None, since: date = date.min
+) -> Commit:
     """Recompute the daily and rolling means over each device's whole stored history instead of one file.
 
+    Only readings from ``since`` on are rewritten; of the earlier ones, just the last few per device are shuffled.
     Readings at one time are ordered by their values. Rows without a full key stay as they are.
     """
     tie_breakers = {f"_{name}": nan_to_null(name) for name in CALIBRATED} | {"_row": F.xxhash64(ORIGIN)}
-    keyed = table.read(origin=True).where(has_key()).withColumns({**tie_breakers, "_day": F.to_date("event_ts")})
-    refreshed = add_means(
-        keyed.drop(*ORIGIN_COLUMNS),
-        order=["event_ts", *tie_breakers],
-        identity=["_row"],
-        periods={"day_avg": "_day"},
-        rolling_rows=rules.rolling_rows,
-    )
-    return table.overwrite(refreshed.drop("_day", *tie_breakers).unionByName(table.read().where(~has_key())), now=now)
+    order = ["event_ts", *tie_breakers]
+    is_due = has_key() & (F.col("event_ts") >= time_literal(datetime.combine(since, time.min)))
+
+    def keyed_rows(segments: list[Segment]) -> DataFrame:
+        rows = table.read(segments, origin=True).where(has_key())
+        return rows.withColumns({**tie_breakers, "_day": F.to_date("event_ts")}).drop(*ORIGIN_COLUMNS)
+
+    dated = [segment for segment in table.head().segments if segment.days]
+    due = [segment for segment in dated if max(segment.days) >= since.isoformat()]
+    rows = keyed_rows(due).where(is_due)
+    if earlier := [segment for segment in dated if min(segment.days) < since.isoformat()]:
+        before = keyed_rows(earlier).where(~is_due).select("device_id", *order, *CALIBRATED)
+        rows = insert_by_name(rows, last_rows_per_key(before, ["device_id"], order, rules.rolling_rows - 1))
+    refreshed = add_means(rows, order, ["_row"], periods={"day_avg": "_day"}, rolling_rows=rules.rolling_rows)
+    rewritten = refreshed.where(is_due).drop("_day", *tie_breakers).unionByName(table.read(due).where(~is_due))
+    return table.commit(rewritten, due, now=now)
 
 
 def update_daily_summary(table: Table, summary: Table, now: datetime | None = None) -> list[str]:

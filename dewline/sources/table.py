@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from dewline.functions.columns import column
 from dewline.functions.times import as_utc, utc_now
@@ -157,31 +157,18 @@ class Table:
         if not self.exists():
             self._publish(Commit(1, _new_load_id(1), "create", as_utc(now or utc_now()), schema.toNullable(), layout))
 
-    def read(
-        self, segments: Iterable[Segment] | None = None, notes: StructType | None = None, origin: bool = False
-    ) -> DataFrame:
+    def read(self, segments: Iterable[Segment] | None = None, origin: bool = False) -> DataFrame:
         """The rows of the table, or of some of its ``segments``; no other folder is even listed.
 
-        ``notes`` asks for columns that a commit stored as notes. ``origin`` adds the load, file and position that
-        each row comes from.
+        ``origin`` adds the ``ORIGIN_COLUMNS``: the load, file and position that each row comes from.
         """
-        head = self.head()
-        if not head.version:
-            raise FileNotFoundError(f"no table at {self._folder.root}")
-        schema = widen(head.schema, notes or StructType())
-        paths = [self._segment_path(segment) for segment in (head.segments if segments is None else segments)]
-        loads = schema_of(**{WRITTEN_BY: TEXT, FIRST_LOADED: INT})
-        if not paths:
-            return local_frame(self.spark, [], schema_of(schema, loads, **{ORIGIN: ORIGIN_TYPE}) if origin else schema)
+        return self._read(segments, origin, StructType())
 
-        group = self.layout.group_column
-        rows = (
-            self.spark.read.schema(schema_of(schema, loads, **({_exact(group): TEXT} if group else {})))
-            .option("basePath", self._folder.path("data"))
-            .parquet(*map(literal_glob, paths))
-        )
-        columns = [F.col(_exact(name)).alias(name) if name == group else column(name) for name in schema.names]
-        return with_origin(rows).select(*columns, *ORIGIN_COLUMNS) if origin else rows.select(*columns)
+    def read_with_note(self, name: str, kind: DataType, commit: Commit | None, otherwise: Any) -> DataFrame:
+        """All rows, with the note that ``commit`` stored for them, or ``otherwise`` if it stored none."""
+        noted = F.when(F.col(WRITTEN_BY) == F.lit(commit and commit.load_id), F.col(name))
+        rows = self._read(None, True, schema_of(**{name: kind}))
+        return rows.withColumn(name, F.coalesce(noted, F.lit(otherwise))).drop(*ORIGIN_COLUMNS)
 
     def segments_of_dates(self, dates: Collection[str | None]) -> list[Segment]:
         """The segments filed under these values of the date column."""
@@ -247,6 +234,25 @@ class Table:
         used = {self._segment_path(segment) for commit in retained for segment in commit.segments}
         return [path for path in map(self._folder.path, self._segment_folders("*")) if path not in used]
 
+    def _read(self, segments: Iterable[Segment] | None, origin: bool, notes: StructType) -> DataFrame:
+        head = self.head()
+        if not head.version:
+            raise FileNotFoundError(f"no table at {self._folder.root}")
+        schema = widen(head.schema, notes)
+        paths = [self._segment_path(segment) for segment in (head.segments if segments is None else segments)]
+        loads = schema_of(**{WRITTEN_BY: TEXT, FIRST_LOADED: INT})
+        if not paths:
+            return local_frame(self.spark, [], schema_of(schema, loads, **{ORIGIN: ORIGIN_TYPE}) if origin else schema)
+
+        group = self.layout.group_column
+        rows = (
+            self.spark.read.schema(schema_of(schema, loads, **({_exact(group): TEXT} if group else {})))
+            .option("basePath", self._folder.path("data"))
+            .parquet(*map(literal_glob, paths))
+        )
+        columns = [F.col(_exact(name)).alias(name) if name == group else column(name) for name in schema.names]
+        return with_origin(rows).select(*columns, *ORIGIN_COLUMNS) if origin else rows.select(*columns)
+
     def _write(self, rows: DataFrame, load_id: str, target_file_bytes: int | None) -> None:
         folders, group = [FIRST_LOADED, *self.layout.folders], self.layout.group_column
         if group:

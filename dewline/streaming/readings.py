@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from dewline.functions.readings import is_anomalous, is_cold, is_dry, is_hot
 from dewline.operators.arrivals import first_arrivals
 from dewline.operators.calibration import calibrate, calibrate_once, flag_anomalies, join_config, last_lines
 from dewline.operators.event_times import keyed_readings, with_parsed_time
-from dewline.operators.groups import join_summary
+from dewline.operators.groups import join_summary, last_rows_per_key
 from dewline.operators.means import rolling_means
 from dewline.operators.sequences import Sequences
 from dewline.rules import DEFAULT_RULES, Rules
@@ -101,10 +101,7 @@ def carry_rolling_means(
             devices = Sequences(rows, ["device_id"], order, ["batch_hour", "reading_id"], reach=earlier_rows)
             means = devices.look_back(add_means).where(F.col("delivery") == carried.version)
             batch.commit(output, means.select(*_ROLLING_MEANS.names))
-
-            age = F.row_number().over(Window.partitionBy("device_id").orderBy(*map(F.desc, order)))
-            newest = rows.withColumn("age", age).where(F.col("age") <= earlier_rows).drop("age")
-            batch.commit(recent, newest, carried.segments)
+            batch.commit(recent, last_rows_per_key(rows, ["device_id"], order, earlier_rows), carried.segments)
 
     return start(landing.stream_readings(options.max_files), options, recent, apply)
 

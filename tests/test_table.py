@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.plans import loading, maintenance, stages
+from dewline.queries import workspace
 from dewline.rules import Rules
 from dewline.schemas import LOAD_LOG, TELEMETRY_TABLE
 from dewline.sources.files import Folder
 from dewline.sources.frames import local_frame
 from dewline.sources.table import ConcurrentWriteError, Table
+from tests.comparison import assert_same_rows
 from tests.helpers import NOW, Stopped, at, bag, frame, stop
 
 SHOWN = ("device_id", "event_ts", "device_type", "calibrated_temperature")
@@ -189,7 +191,7 @@ def test_files_come_close_to_the_target_size(spark, table, tmp_path):
 def test_deduplicating_twice_removes_nothing_more_and_keeps_the_keyless_rows(spark, table, warehouse, monkeypatch):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(1), "soil", 2.0), ("a", None, "soil", 3.0)))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(table, "overwrite", stop)
+        patch.setattr(table, "commit", stop)
         maintenance.deduplicate(table, warehouse.table("keyless"))
     for removed in (1, 0):
         kept = maintenance.deduplicate(table, warehouse.table("keyless"))
@@ -198,6 +200,14 @@ def test_deduplicating_twice_removes_nothing_more_and_keeps_the_keyless_rows(spa
     assert bag(warehouse.table("keyless").read(), *SHOWN) == bag([("a", None, "soil", 3.0)])
 
 
+def test_deduplicating_leaves_sound_dates_alone(spark, table, warehouse):
+    loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), *[("a", at(2), "soil", 2.0)] * 3))
+    first_day = files(table, "2025-03-01")
+    kept = maintenance.deduplicate(table, warehouse.table("keyless"))
+    assert bag(kept, "event_ts", "rows_removed") == bag([(at(1), 0), (at(2), 2)])
+    assert files(table, "2025-03-01") == first_day
+
+
 def test_reflagging_changes_only_flags_and_only_once(spark, table):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 40.0), ("b", at(1), "soil", 9.0), ("a", at(2), "", 9.0)))
     others, second_day = bag(table.read().drop("anomaly_flag")), files(table, "2025-03-02")
@@ -218,6 +228,17 @@ def test_a_late_reading_changes_the_stored_means_of_older_rows(spark, table):
     )
 
 
+def test_refreshing_recent_dates_gives_them_the_means_of_a_full_refresh(spark, odd_dir):
+    whole, partly = (workspace.restored_table(spark, odd_dir) for _ in range(2))
+    is_recent = F.expr("coalesce(to_date(event_ts) >= '2025-02-28', false)")
+    earlier = partly.read().where(~is_recent)
+    maintenance.refresh_means(whole)
+    maintenance.refresh_means(partly, since=date(2025, 2, 28))
+    means = ["device_id", "event_ts", "day_avg_temp", "day_avg_humid", "rolling_7d_temp", "rolling_7d_humid"]
+    assert_same_rows(*[table.read().where(is_recent).select(*means).toArrow() for table in (partly, whole)])
+    assert_same_rows(partly.read().where(~is_recent).toArrow(), earlier.toArrow())
+
+
 def test_the_daily_summary_recomputes_only_touched_dates(spark, warehouse):
     table, summary = warehouse.telemetry, warehouse.table("daily_summary")
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(2), "soil", 99.0)))
