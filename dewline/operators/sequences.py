@@ -163,13 +163,13 @@ class Sequences:
             F.lit(True).alias("_may_continue"),
             *[term.alias(name) for name, (_, term) in measures.items()],
         )
-        pieces = _join_pieces(single_rows, self._partition, value, measures)
+        pieces = _join_pieces(single_rows, self._partition, value, measures, keep)
         if self.is_cut:
             # Only a slice's first and last piece can be incomplete. They meet in one lane per group, while every
             # finished piece gets a lane of its own.
             at_edge = F.col("_may_continue") | F.col("next_ts").isNull()
             in_lanes = pieces.where(at_edge | keep).withColumn("_lane", F.when(~at_edge, F.col("start_ts")))
-            pieces = _join_pieces(in_lanes, [*self.keys, "_lane"], value, measures)
+            pieces = _join_pieces(in_lanes, [*self.keys, "_lane"], value, measures, keep)
         return pieces.where(keep).select(*self.keys, value, "start_ts", "end_ts", "next_ts", *measures)
 
     @property
@@ -248,20 +248,23 @@ class Sequences:
 
 
 def _join_pieces(
-    pieces: DataFrame, partition: Sequence[str], value: str, measures: Mapping[str, RunMeasure]
+    pieces: DataFrame, partition: Sequence[str], value: str, measures: Mapping[str, RunMeasure], keep: Column
 ) -> DataFrame:
     """Join each piece that may continue its predecessor, and has the same value, to that predecessor."""
     in_order = Window.partitionBy(*partition).orderBy("start_ts")
-    continues = is_true(F.col("_may_continue") & (F.lag(value).over(in_order) == F.col(value)))
+    this, before, after = F.col(value), F.lag(value).over(in_order), F.lead(value).over(in_order)
     marked = pieces.withColumns(
         {
-            "_opens": (~continues).cast("long"),
-            "_may_continue": F.lag("start_ts").over(in_order).isNull(),
+            "_opens": (~is_true(F.col("_may_continue") & (before == this))).cast("long"),
+            "_stands_alone": is_true((before != this) & (after != this)),
+            "_may_continue": before.isNull(),
             "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(in_order)),
         }
     )
+    # In a series that keeps changing, nearly every piece is a whole run already and need not be aggregated.
     return (
-        marked.withColumn("_run", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        marked.where(~F.col("_stands_alone") | keep)
+        .withColumn("_run", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*partition, "_run", value)
         .agg(
             F.min("start_ts").alias("start_ts"),

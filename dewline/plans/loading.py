@@ -86,7 +86,7 @@ def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None
     source, candidates = _prepare(table, materialize(source), now)
     matches = lookup_table(merge_matches(table.read(candidates), source))
     matched = table.segments_holding(join_summary(table.read(candidates, origin=True), matches, KEY, "left_semi"))
-    stored = table.read(matched, origin=True)
+    stored = table.read(matched, origin=bool(matched))
     set_aside(rejected_rows(source, matches), table, rejects, now)
     outcome = strict_merge(stored, conform(source, stored.schema), matches)
     commit = table.commit(outcome, matched, now=now, notes=["merge_action"])
@@ -116,8 +116,9 @@ def _upsert_ranked(
     # With the contested keys at hand, whole rows are shuffled only once, on their way to the files.
     contested = lookup_table(contested_keys(incoming, rank, table.read(candidates), stored_rank))
     matched = table.segments_holding(replaced_rows(table.read(candidates, origin=True), contested))
-    remaining = remaining_rows(table.read(matched, origin=True), contested)
-    rows = insert_by_name(remaining, winning_rows(incoming, rank, contested))
+    rows = winning_rows(incoming, rank, contested)
+    if matched:
+        rows = insert_by_name(remaining_rows(table.read(matched, origin=True), contested), rows)
     return table.commit(rows, matched, now=now, progress=progress)
 
 

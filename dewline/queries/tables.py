@@ -63,8 +63,11 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's rows and files after the stored rows, appended in four loads, have been compacted."""
     table = workspace.empty_table(spark)
     loading.create_telemetry_table(table)
-    for load in read_table(spark, data_dir, "stored_telemetry").randomSplit([1.0] * 4, seed=0):
-        table.commit(load)
+    stored = read_table(spark, data_dir, "stored_telemetry")
+    # Two bits of the key's hash put every row in exactly one of the four loads.
+    load_of_row = F.shiftrightunsigned(F.xxhash64(*KEY), 62)
+    for load in range(4):
+        table.commit(stored.where(load_of_row == load))
     before = maintenance.count_files(table).withColumnRenamed("data_files", "files_before")
     maintenance.compact(table, {segment.date for segment in table.head().segments})
     after = maintenance.count_files(table).withColumnRenamed("data_files", "files_after")

@@ -52,6 +52,6 @@ def one_task_per_file(rows: DataFrame, folders: Sequence[str], target_bytes: int
         rows = join_summary(rows, local_frame(rows.sparkSession, plan, schema), folders)
     else:
         rows = rows.withColumns({"_first_task": F.lit(0), "_files": F.lit(tasks)})
-    task = F.col("_first_task") + F.pmod(F.xxhash64(ORIGIN), F.col("_files"))
+    task = F.col("_first_task") + F.pmod(F.xxhash64(f"{ORIGIN}.bytes", f"{ORIGIN}.row"), F.col("_files"))
     dealt = rows.withColumn("_task", task.cast("int")).drop(ORIGIN, "_first_task", "_files")
     return dealt.repartitionById(max(tasks, 1), "_task").drop("_task")

@@ -208,8 +208,7 @@ class Table:
         schema = widen(head.schema, rows.drop(*notes, *ORIGIN_COLUMNS).schema)
         version = head.version + 1
         load_id = _new_load_id(version)
-        carried = [FIRST_LOADED] if FIRST_LOADED in rows.columns else []
-        rows = rows.drop(WRITTEN_BY).withColumn(FIRST_LOADED, F.coalesce(*carried, F.lit(version)))
+        rows = rows.drop(WRITTEN_BY)
         self._write(conform(rows, widen(schema, rows.schema)), load_id, target_file_bytes)
         commit = Commit(
             version=version,
@@ -254,15 +253,24 @@ class Table:
         return with_origin(rows).select(*columns, *ORIGIN_COLUMNS) if origin else rows.select(*columns)
 
     def _write(self, rows: DataFrame, load_id: str, target_file_bytes: int | None) -> None:
-        folders, group = [FIRST_LOADED, *self.layout.folders], self.layout.group_column
+        folders, group = self.layout.folders, self.layout.group_column
+        path, version = self._folder.path(_load_folder(load_id)), _version_of(load_id)
+        if FIRST_LOADED in rows.columns:
+            rows = rows.withColumn(FIRST_LOADED, F.coalesce(FIRST_LOADED, F.lit(version)))
+            folders = [FIRST_LOADED, *folders]
+        else:
+            # Given a constant partition column, Spark would replace the sort below by one on the folders alone.
+            path = f"{path}/{FIRST_LOADED}={version}"
         if group:
             rows = rows.withColumns({_exact(group): F.col(group), group: _folder_value(F.col(group))})
         if target_file_bytes:
             rows = one_task_per_file(rows, folders, target_file_bytes)
         elif self.layout.folders:
             rows = rows.drop(ORIGIN).hint("rebalance", *folders)
-        in_order = rows.drop(ORIGIN).sortWithinPartitions(*folders, *self.layout.sort_by)
-        in_order.write.partitionBy(*folders).parquet(self._folder.path(_load_folder(load_id)))
+        rows = rows.drop(ORIGIN)
+        if order := [*folders, *self.layout.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*folders).parquet(path)
 
     def _written_segments(self, load_id: str, schema: StructType) -> list[Segment]:
         days = self._days_written(load_id, schema) if self.layout.time_column else {}

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,19 @@ def test_files_lie_in_folders_by_date_and_then_type(spark, table):
     assert len(table.read(table.segments_of_dates({"2025-03-02"})).inputFiles()) == 1
 
 
+def test_files_are_sorted_by_key_after_appends_corrections_and_compaction(spark, table):
+    def assert_sorted():
+        for file in files(table):
+            devices = pq.ParquetFile(file).read()["device_id"].to_pylist()
+            assert len(devices) > 1 and devices == sorted(devices)
+
+    for devices in ("dbeac", "zcy"):
+        loading.upsert(table, batch(spark, *[(device, at(1), "soil", 1.0) for device in devices]))
+        assert_sorted()
+    maintenance.compact(table)
+    assert_sorted()
+
+
 def test_a_row_that_changes_type_leaves_no_stale_copy(spark, table):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0)))
     loading.upsert(table, batch(spark, ("a", at(1), "weather", None)))
