@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.times import utc_now
-from dewline.operators.operations import hour_file_status, latest_load
+from dewline.operators.monitoring import hour_file_status, latest_load
 from dewline.plans import maintenance, runs, stages, tasks
 from dewline.queries.catalog import all_queries
 from dewline.rules import DEFAULT_RULES, Rules
@@ -219,9 +219,9 @@ def _rules(args: argparse.Namespace) -> Rules:
 
 
 def _print_outcome(outcome: runs.Outcome) -> None:
-    print(f"{len(outcome.loaded)} hours loaded, {len(outcome.skipped)} skipped, {len(outcome.missing)} without a file")
-    for hour in outcome.missing:
-        print(f"no file for {hour}")
+    print(f"{len(outcome.loaded)} hours loaded, {len(outcome.skipped)} skipped")
+    for first, last in outcome.missing:
+        print(f"no file for {first}" + (f" to {last}" if last > first else ""))
 
 
 def _show(rows: DataFrame) -> None:

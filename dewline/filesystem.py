@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +74,16 @@ class Folder:
         self._fs.deleteOnExit(self._locate(name))
         return name
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Like :meth:`make_temporary`, but the new subfolder is removed as soon as the block ends."""
+        name = self.make_temporary(label)
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._locate(name), True)
+            self._fs.cancelDeleteOnExit(self._locate(name))
+
     def _locate(self, name: str):
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} leads out of {self.root}")

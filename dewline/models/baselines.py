@@ -14,7 +14,7 @@ from dewline.functions.numbers import nan_to_null
 from dewline.operators.fleet import measure_values
 from dewline.operators.groups import join_summary
 from dewline.operators.order_statistics import COPIES, value_counts
-from dewline.sources.scratch import lookup_table, materialize
+from dewline.scratch import lookup_table, materialize
 
 _SERIES = ["device_id", "measure"]
 # Keeps rounding noise from discarding values of a constant series.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.readings import plausible_humidity, plausible_temperature
-from dewline.sources.scratch import cached
+from dewline.scratch import cached
 
 FEATURES = ["avg_temp", "stddev_temp", "avg_humid"]
 _DEVICES_PER_TASK = 250_000

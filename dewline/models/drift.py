@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.readings import has_key, plausible_temperature
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 
 def drift_trends(stored: DataFrame, min_days: int = 5) -> DataFrame:

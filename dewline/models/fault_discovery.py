@@ -17,7 +17,7 @@ from dewline.operators.calibration import calibrate_once
 from dewline.operators.event_times import with_parsed_time
 from dewline.operators.sequences import Sequences
 from dewline.schemas import CALIBRATED
-from dewline.sources.scratch import lookup_table, materialize
+from dewline.scratch import lookup_table, materialize
 
 # Each symptom with the least spread that is assumed for it. Most days show no symptom at all, so the spread that
 # is learned can be zero.

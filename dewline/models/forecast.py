@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dewline.functions.times import hour_from_number, start_of_hour, time_literal
 from dewline.operators.groups import join_summary
 from dewline.operators.series import hourly_temperatures
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 _LEVEL_HALF_LIFE_HOURS = 24.0
 # How much evidence it takes to move a device halfway off the fleet's amplitude (squared degrees) and shape (days).

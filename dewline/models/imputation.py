@@ -12,7 +12,7 @@ from dewline.functions.readings import plausible_humidity, plausible_temperature
 from dewline.operators.groups import join_summary
 from dewline.rules import PLAUSIBLE_HUMIDITY
 from dewline.schemas import CALIBRATED
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 # The summed squared temperature deviation at which a device's own slope counts as much as the fleet's.
 _SLOPE_PRIOR = 500.0

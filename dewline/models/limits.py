@@ -10,7 +10,7 @@ from dewline.operators.fleet import measure_values
 from dewline.operators.groups import join_summary
 from dewline.operators.order_statistics import median, rank_counts, value_counts
 from dewline.schemas import CALIBRATED
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 MIN_TRAINING_VALUES = 24
 # Scales a median absolute deviation to the standard deviation of normally distributed data.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.operators.groups import join_summary
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

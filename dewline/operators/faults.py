@@ -13,7 +13,7 @@ from dewline.operators.groups import join_summary
 from dewline.operators.order_statistics import at_percent, with_ranks
 from dewline.operators.sequences import Sequences
 from dewline.schemas import KEY, MEASURES
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 
 def anomaly_episodes(stored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dewline.functions.numbers import finite, nan_to_null
 from dewline.operators.groups import join_summary
 from dewline.operators.sequences import Sequences
 from dewline.schemas import MEASURE_BY_SUFFIX
-from dewline.sources.scratch import lookup_table
+from dewline.scratch import lookup_table
 
 # The prefix of each pair of period means, and the column whose values are the periods. The hourly mean goes by
 # hour of day, so different dates pool together.

@@ -18,7 +18,7 @@ from dewline.functions.readings import plausible_humidity, plausible_temperature
 from dewline.operators.components import connected_components
 from dewline.operators.event_times import keyed_readings
 from dewline.operators.groups import join_summary
-from dewline.sources.scratch import materialize
+from dewline.scratch import materialize
 
 _PAYLOAD = ["event_ts", "temperature", "humidity"]
 _CLASS_PAIR = ["class_id", "partner_class"]

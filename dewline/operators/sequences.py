@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.columns import is_true
 from dewline.operators.groups import join_summary
-from dewline.sources.scratch import lookup_table
+from dewline.scratch import lookup_table
 
 # Session setting for the least size of a slice. Groups under twice this size are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"

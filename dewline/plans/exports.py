@@ -5,11 +5,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.filesystem import literal_glob
 from dewline.operators.event_times import with_parsed_time
 from dewline.operators.quality import screen_rows
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, KEY, TEXT, schema_of
-from dewline.sources.files import literal_glob
 from dewline.sources.frames import local_frame
 
 # Spark pads part numbers to five digits, so more files than this would not sort by name.

@@ -24,9 +24,9 @@ from dewline.operators.upserts import (
     winning_rows,
 )
 from dewline.schemas import KEY, TELEMETRY_TABLE, TEXT, schema_of
+from dewline.scratch import lookup_table, materialize
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, with_origin
 from dewline.sources.frames import distinct_dates
-from dewline.sources.scratch import lookup_table, materialize
 from dewline.sources.table import Commit, Layout, Segment, Table
 
 TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)

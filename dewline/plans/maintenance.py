@@ -15,13 +15,13 @@ from dewline.operators.evolution import insert_by_name
 from dewline.operators.fleet import daily_summary
 from dewline.operators.groups import join_summary, last_rows_per_key
 from dewline.operators.means import add_means
-from dewline.operators.operations import mark_expired
+from dewline.operators.monitoring import mark_expired
 from dewline.operators.upserts import one_row_per_key
 from dewline.plans.loading import set_aside
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, CALIBRATED, KEY, LOAD_LOG
+from dewline.scratch import lookup_table
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN
-from dewline.sources.scratch import lookup_table
 from dewline.sources.table import FIRST_LOADED, ORIGIN_COLUMNS, WRITTEN_BY, Commit, Layout, Segment, Table
 
 

@@ -10,18 +10,19 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.times import as_utc, start_of_hour, utc_now
-from dewline.operators.operations import history_rows, with_file_path
+from dewline.operators.monitoring import history_rows, with_file_path
 from dewline.plans import stages
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import INGEST, LOAD, REPORT, STAGE_TIMES, TRANSFORM, VALIDATE
+from dewline.scratch import materialize, scratch_scope
 from dewline.sources.frames import hours_frame, local_frame
 from dewline.sources.landing import LandingZone
-from dewline.sources.scratch import materialize
 from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
 
@@ -66,11 +67,11 @@ class Run:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of the hours asked for: loaded now, skipped as already in the ledger, or without a file."""
+    """The hours loaded now, those skipped as already in the ledger, and the first and last hour of each gap."""
 
     loaded: list[datetime]
     skipped: list[datetime]
-    missing: list[datetime]
+    missing: list[tuple[datetime, datetime]]
 
 
 def run_hour(
@@ -100,19 +101,19 @@ def catch_up(
     ``hours_per_commit`` limits how much work a stop can undo.
     """
     first, last = start_of_hour(first_hour), start_of_hour(last_hour)
-    hours = [first + step * _HOUR for step in range((last - first) // _HOUR + 1)]
     recover(warehouse)
-    pending = stages.pending_hours(warehouse, hours)
-    landed = landing.hours_with_files(pending)
-    missing = sorted(set(pending) - set(landed))
-    if missing:
-        log.warning("%d hours have no file, the first being %s", len(missing), missing[0])
-    step = hours_per_commit or max(len(landed), 1)
-    for start in range(0, len(landed), step):
-        finish(warehouse, load_hours(landing, warehouse, landed[start : start + step], now, rules))
-    return Outcome(loaded=landed, skipped=sorted(set(hours) - set(pending)), missing=missing)
-
-
+    done = stages.processed_hours(warehouse, first, last)
+    pending = sorted(set(landing.landed_hours(first, last)) - set(done))
+    missing = _gaps(first, last, sorted(done + pending))
+    for gap in missing:
+        log.warning("no hourly files from %s to %s", *gap)
+    step = hours_per_commit or max(len(pending), 1)
+    for start in range(0, len(pending), step):
+        finish(warehouse, load_hours(landing, warehouse, pending[start : start + step], now, rules))
+    return Outcome(loaded=pending, skipped=done, missing=missing)
+
+
+@scratch_scope()
 def load_hours(
     landing: LandingZone,
     warehouse: Warehouse,
@@ -148,6 +149,7 @@ def last_run(warehouse: Warehouse) -> Run | None:
     return Run.from_record(record) if record else None
 
 
+@scratch_scope()
 def finish(warehouse: Warehouse, run: Run, resumed: bool = False) -> None:
     """Report a loaded run and add its files to the ledger. If ``resumed``, part of that may be done already."""
     stages.update_load_log(warehouse)
@@ -191,6 +193,12 @@ def audit(warehouse: Warehouse, hours: Collection[datetime]) -> DataFrame:
     )
 
 
+def _gaps(first: datetime, last: datetime, hours: list[datetime]) -> list[tuple[datetime, datetime]]:
+    """The stretches between ``first`` and ``last`` that the sorted ``hours`` leave out."""
+    offsets = [-1, *[(hour - first) // _HOUR for hour in hours], (last - first) // _HOUR + 1]
+    return [(first + (a + 1) * _HOUR, first + (b - 1) * _HOUR) for a, b in pairwise(offsets) if b - a > 1]
+
+
 def _rows_per_hour(table: Table, name: str) -> DataFrame:
     rows = table.read() if "batch_hour" in table.head().schema.names else hours_frame(table.spark, [])
     return rows.groupBy("batch_hour").agg(F.count("*").alias(name))

@@ -10,18 +10,19 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.paths import hour_of_path
 from dewline.functions.times import time_literal
 from dewline.operators.event_times import invalid_times
 from dewline.operators.evolution import insert_by_name
-from dewline.operators.operations import history_rows, run_counts, unprocessed, with_file_path
+from dewline.operators.monitoring import history_rows, run_counts, unprocessed, with_file_path
 from dewline.operators.quality import find_issues
 from dewline.operators.transform import transform_readings
 from dewline.plans.loading import upsert_batches
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import LOAD_LOG
+from dewline.scratch import materialize
 from dewline.sources.frames import batch_hours, hours_frame, local_frame
 from dewline.sources.landing import LandingZone
-from dewline.sources.scratch import materialize
 from dewline.sources.table import Commit, Layout
 from dewline.sources.warehouse import Warehouse
 
@@ -32,6 +33,12 @@ def pending_hours(warehouse: Warehouse, hours: Collection[datetime]) -> list[dat
     return batch_hours(unprocessed(files, warehouse.ledger.read()))
 
 
+def processed_hours(warehouse: Warehouse, first: datetime, last: datetime) -> list[datetime]:
+    """The hours from ``first`` to ``last`` whose file is in the ledger."""
+    hours = warehouse.ledger.read().select(hour_of_path("file_path").alias("batch_hour"))
+    return batch_hours(hours.where(F.col("batch_hour").between(time_literal(first), time_literal(last))))
+
+
 def mark_processed(warehouse: Warehouse, hours: Collection[datetime]) -> None:
     """Add the files of ``hours`` to the ledger."""
     warehouse.ledger.append(with_file_path(hours_frame(warehouse.spark, hours)))

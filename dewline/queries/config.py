@@ -7,9 +7,9 @@ from dewline.operators import calibration, config_history
 from dewline.operators.config_text import parse_config_lines
 from dewline.queries import workspace
 from dewline.schemas import CONFIG_HEADER
+from dewline.scratch import materialize
 from dewline.sources.archive import read_table
 from dewline.sources.config_csv import write_config
-from dewline.sources.scratch import materialize
 
 
 def read_config_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.paths import config_file_path
-from dewline.operators.operations import latest_config_file, with_file_path
+from dewline.operators.monitoring import latest_config_file, with_file_path
 from dewline.plans import stages
 from dewline.queries import workspace
 from dewline.sources.archive import read_table

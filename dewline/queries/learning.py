@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dewline.functions.times import time_literal
 from dewline.models import baselines, climates, drift, early_warning, fault_discovery, forecast, imputation, limits
 from dewline.queries import workspace
+from dewline.scratch import materialize
 from dewline.sources.archive import read_table
-from dewline.sources.scratch import materialize
 
 
 def clipped_device_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

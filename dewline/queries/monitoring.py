@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.operators import operations
+from dewline.operators import monitoring
 from dewline.operators.quality import find_issues
 from dewline.schemas import CALIBRATED, KEY
 from dewline.sources.archive import read_table
@@ -11,36 +11,36 @@ from dewline.sources.archive import read_table
 def hour_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each hour's file is missing, pending, processed or rewritten since it was read."""
     tables = [read_table(spark, data_dir, name) for name in ("bucket_listing", "processed_ledger", "stage_times")]
-    return operations.hour_file_status(*tables)
+    return monitoring.hour_file_status(*tables)
 
 
 def batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each staged batch, by device and time."""
-    preview = operations.preview_batches(read_table(spark, data_dir, "staged_batches"), "row_id")
+    preview = monitoring.preview_batches(read_table(spark, data_dir, "staged_batches"), "row_id")
     return preview.select("batch_hour", "sort_position", "row_id", *KEY, *CALIBRATED, "anomaly_flag")
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and flagged rows of each staged batch."""
-    return operations.summarize_batches(read_table(spark, data_dir, "staged_batches"))
+    return monitoring.summarize_batches(read_table(spark, data_dir, "staged_batches"))
 
 
 def issue_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of checks that each staged batch fails."""
     batches = read_table(spark, data_dir, "staged_batches")
-    return operations.count_issues(batches.select("batch_hour").distinct(), find_issues(batches))
+    return monitoring.count_issues(batches.select("batch_hour").distinct(), find_issues(batches))
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each stage of each hourly run took."""
-    return operations.stage_durations(read_table(spark, data_dir, "stage_times"))
+    return monitoring.stage_durations(read_table(spark, data_dir, "stage_times"))
 
 
 def stage_duration_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long each stage takes and how often it is retried or killed."""
-    return operations.stage_duration_trends(read_table(spark, data_dir, "stage_times"))
+    return monitoring.stage_duration_trends(read_table(spark, data_dir, "stage_times"))
 
 
 def latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's newest commit."""
-    return operations.latest_load(read_table(spark, data_dir, "load_log"))
+    return monitoring.latest_load(read_table(spark, data_dir, "load_log"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.times import utc_now
-from dewline.operators.operations import latest_config_file
+from dewline.operators.monitoring import latest_config_file
 from dewline.plans import runs, stages
 from dewline.queries import workspace
 from dewline.schemas import TELEMETRY_TABLE, TRANSFORMED

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.paths import CONFIG_FILE, CONFIG_FOLDER
 from dewline.operators.calibration import newest_snapshot
-from dewline.operators.operations import unprocessed, with_file_path
+from dewline.operators.monitoring import unprocessed, with_file_path
 from dewline.plans.loading import create_telemetry_table
 from dewline.schemas import CONFIG_HEADER
+from dewline.scratch import scratch_folder
 from dewline.sources.archive import read_table
 from dewline.sources.landing import LandingZone
 from dewline.sources.replay import replay_config, replay_readings
-from dewline.sources.scratch import scratch_folder
 from dewline.sources.table import FLAT, Layout, Table
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import StreamOptions

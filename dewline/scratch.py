@@ -2,21 +2,35 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.sources.files import Folder
+from dewline.filesystem import Folder
 
 # Measured in compressed Parquet, which can be a twentieth of what the rows take in memory.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    shared = Folder(spark, _shared_root(spark))
-    return shared.path(shared.make_temporary(f"dewline-{label}"))
+    """A new, empty folder under ``spark.checkpoint.dir``. It lasts as long as the application or the current scope."""
+    shared, scope, label = Folder(spark, _shared_root(spark)), _scope.get(), f"dewline-{label}"
+    return shared.path(scope.enter_context(shared.temporary(label)) if scope else shared.make_temporary(label))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, so that a long-running job does not pile them up.
+
+    No DataFrame that was built inside may be used afterwards.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

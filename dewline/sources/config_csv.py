@@ -5,11 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.filesystem import literal_glob
 from dewline.functions.columns import column
 from dewline.functions.numbers import parse_measure
 from dewline.functions.times import parse_date
 from dewline.schemas import CONFIG_HEADER
-from dewline.sources.files import literal_glob
 
 # Quotes are escaped by doubling them, and no other character is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}

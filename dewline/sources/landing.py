@@ -3,7 +3,7 @@
 import re
 from collections.abc import Collection
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from dewline.filesystem import Folder, literal_glob
 from dewline.functions.paths import (
     CONFIG_FILE,
     CONFIG_FOLDER,
@@ -24,7 +25,6 @@ from dewline.functions.times import utc_time
 from dewline.operators.evolution import conform, insert_by_name, widen
 from dewline.schemas import BIGINT, LISTING, RAW_READINGS, READING, schema_of
 from dewline.sources.config_csv import read_config
-from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import local_frame
 
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -45,17 +45,23 @@ class LandingZone:
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def hours_with_files(self, hours: Collection[datetime]) -> list[datetime]:
-        """Those of ``hours`` whose file has landed. Only their dates are listed."""
-        dates = {f"{READINGS_FOLDER}/{hour.date()}" for hour in hours} & set(self.folder.glob(f"{READINGS_FOLDER}/*"))
-        landed = {name for folder in dates for name in self.folder.glob(f"{folder}/*/{READINGS_FILE}")}
-        return sorted(hour for hour in hours if hourly_file(hour) in landed)
+    def landed_hours(self, first: datetime, last: datetime) -> list[datetime]:
+        """The hours from ``first`` to ``last`` whose file has landed. Only their dates are listed."""
+        days = [day for day in self._days() if first.date() <= day <= last.date()]
+        return [hour for day in days for hour in self._hours_on(day) if first <= hour <= last]
+
+    def newest_hour(self) -> datetime:
+        """The last hour whose file has landed. Fails if there is none."""
+        for day in reversed(self._days()):
+            if hours := self._hours_on(day):
+                return hours[-1]
+        raise FileNotFoundError(f"no hourly file under {self.folder.path(READINGS_FOLDER)}")
 
     def read_hours(self, hours: Collection[datetime]) -> DataFrame:
         """The readings of ``hours``, with any extra columns that a file has. Fails if a file is missing."""
         if not hours:
             return local_frame(self.spark, [], RAW_READINGS)
-        if missing := sorted(set(hours) - set(self.hours_with_files(hours))):
+        if missing := sorted(set(hours) - set(self.landed_hours(min(hours), max(hours)))):
             raise FileNotFoundError(f"no hourly file at {self.folder.path(hourly_file(missing[0]))}")
         return self._read_readings(sorted(set(hours)))
 
@@ -83,18 +89,9 @@ class LandingZone:
             rows = rows.where(F.when(is_part, refusal).otherwise(True))
         return rows.where(is_hourly)
 
-    def newest_hour(self) -> datetime:
-        """The last hour whose file has landed. Fails if there is none."""
-        for folder in reversed(self.folder.glob(_READING_DATES)):
-            with suppress(ValueError):
-                day = datetime.fromisoformat(folder.rpartition("/")[2])
-                if landed := self.hours_with_files([day.replace(hour=hour) for hour in range(24)]):
-                    return landed[-1]
-        raise FileNotFoundError(f"no hourly file under {self.folder.path(READINGS_FOLDER)}")
-
     def listing(self) -> DataFrame:
         """The hourly files with their UTC modification times, listed by Spark. An hour in parts is one entry."""
-        dates = [literal_glob(self.folder.path(name)) for name in self.folder.glob(_READING_DATES)]
+        dates = [literal_glob(self.folder.path(f"{READINGS_FOLDER}/{day}")) for day in self._days()]
         if not dates:
             return local_frame(self.spark, [], LISTING)
         files = self.spark.read.format("binaryFile").options(**_WITHIN_DATE_FOLDERS).load(dates)
@@ -117,11 +114,7 @@ class LandingZone:
 
     def config_snapshots(self) -> dict[date, str]:
         """The path of each weekly snapshot, by its date."""
-        snapshots = {}
-        for name in self.folder.glob(f"{CONFIG_FOLDER}/{_DATE_FOLDER}/{CONFIG_FILE}"):
-            with suppress(ValueError):
-                snapshots[date.fromisoformat(name.split("/")[-2])] = name
-        return snapshots
+        return _by_date(self.folder.glob(f"{CONFIG_FOLDER}/{_DATE_FOLDER}/{CONFIG_FILE}"))
 
     def read_config(self, path: str | None = None) -> DataFrame:
         """The lines of the config file at the relative ``path``, by default the latest one."""
@@ -130,6 +123,14 @@ class LandingZone:
             raise FileNotFoundError(f"no config file at {self.folder.path(path)}")
         return read_config(self.spark, self.folder.path(path))
 
+    def _days(self) -> list[date]:
+        return list(_by_date(self.folder.glob(_READING_DATES)))
+
+    def _hours_on(self, day: date) -> list[datetime]:
+        landed = self.folder.glob(f"{READINGS_FOLDER}/{day}/*/{READINGS_FILE}")
+        hours = [datetime.combine(day, time(hour)) for hour in range(24)]
+        return [hour for hour in hours if hourly_file(hour) in landed]
+
     def _read_readings(self, hours: list[datetime]) -> DataFrame:
         """One scan if the files agree on their types. If they do not, each half is read and cast on its own."""
         try:
@@ -148,6 +149,15 @@ def file_stream_reader(spark: SparkSession, schema: StructType, max_files: int |
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
+def _by_date(names: list[str]) -> dict[date, str]:
+    """Names of the form ``raw/<kind>/<date>…`` by that date, leaving out those in which it is not a real one."""
+    dated = {}
+    for name in names:
+        with suppress(ValueError):
+            dated[date.fromisoformat(name.split("/")[2])] = name
+    return dated
+
+
 def _with_batch_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_hour", hour_of_uri(F.col("_metadata.file_path")))
 

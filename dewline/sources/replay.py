@@ -9,10 +9,10 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from dewline.filesystem import Folder
 from dewline.functions.paths import config_file, hourly_file
 from dewline.functions.times import hour_key
 from dewline.sources.config_csv import config_writer
-from dewline.sources.files import Folder
 from dewline.sources.landing import LandingZone
 
 When = TypeVar("When", date, datetime)

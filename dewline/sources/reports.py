@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dewline.filesystem import Folder, literal_glob
 from dewline.functions.times import hour_from_key, hour_key
 from dewline.operators.quality import ISSUE_TYPES
 from dewline.schemas import ISSUE_HEADER, ISSUES, TEXT, TIME, schema_of
-from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import hours_frame, local_frame
 
 _CSV_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -38,10 +38,10 @@ class Journal:
             rows = rows.join(self.read(), list(unless_present), "left_anti")
         in_order = rows.select(*self._schema.names).hint("rebalance").sortWithinPartitions(self._schema.names[0])
         # Written aside and moved in, because Spark's own append would also publish what a killed append left behind.
-        staging = f"{self._folder.make_temporary('_append')}/rows"
-        in_order.write.save(self._folder.path(staging), self._format, **self._options)
-        for part in self._folder.glob(f"{staging}/part-*"):
-            self._folder.move(part, part.rpartition("/")[2])
+        with self._folder.temporary("_append") as staging:
+            in_order.write.save(self._folder.path(f"{staging}/rows"), self._format, **self._options)
+            for part in self._folder.glob(f"{staging}/rows/part-*"):
+                self._folder.move(part, part.rpartition("/")[2])
 
 
 class IssueReports:

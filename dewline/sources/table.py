@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from dewline.filesystem import Folder, literal_glob
 from dewline.functions.columns import column
 from dewline.functions.times import as_utc, utc_now
 from dewline.operators.evolution import conform, widen
 from dewline.schemas import INT, TEXT, schema_of
 from dewline.sources.file_sizing import ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
-from dewline.sources.files import Folder, literal_glob
 from dewline.sources.frames import local_frame
 
 WRITTEN_BY = "written_by"

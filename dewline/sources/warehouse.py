@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.filesystem import Folder, literal_glob
 from dewline.schemas import LEDGER, RUN_HISTORY, STAGE_TIMES
 from dewline.sources.config_csv import read_config, write_config
-from dewline.sources.files import Folder, literal_glob
 from dewline.sources.reports import IssueReports, Journal
 from dewline.sources.table import Table
 

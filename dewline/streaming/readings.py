@@ -28,9 +28,9 @@ from dewline.schemas import (
     TIME,
     schema_of,
 )
+from dewline.scratch import cached, lookup_table
 from dewline.sources.frames import batch_hours, distinct_dates, local_frame
 from dewline.sources.landing import LandingZone
-from dewline.sources.scratch import cached, lookup_table
 from dewline.sources.table import Layout, Table
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
 

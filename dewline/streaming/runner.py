@@ -14,7 +14,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dewline.sources.files import Folder
+from dewline.filesystem import Folder
+from dewline.scratch import scratch_scope
 from dewline.sources.table import Segment, Table
 
 
@@ -61,7 +62,8 @@ def start(
         metadata = json.loads(Folder(rows.sparkSession, options.checkpoint).read_text("metadata"))
         batch = MicroBatch(rows, f"stream {metadata['id']}", number)
         if not batch.is_in(last_table):
-            apply(batch)
+            with scratch_scope():
+                apply(batch)
 
     return options.writer(stream).foreachBatch(handle).start()
 

@@ -27,9 +27,9 @@ from dewline.schemas import (
     TIME,
     schema_of,
 )
+from dewline.scratch import cached
 from dewline.sources.frames import distinct_dates
 from dewline.sources.landing import LandingZone, file_stream_reader
-from dewline.sources.scratch import cached
 from dewline.sources.table import Layout, Table
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
 

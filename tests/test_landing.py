@@ -8,14 +8,14 @@ from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from dewline.filesystem import Folder
 from dewline.functions.paths import hourly_file
 from dewline.functions.times import time_literal
 from dewline.schemas import BIGINT, CALIBRATION, RAW_READINGS, TEXT, schema_of
+from dewline.scratch import scratch_folder
 from dewline.sources.config_csv import read_config, write_config
-from dewline.sources.files import Folder
 from dewline.sources.frames import local_frame
 from dewline.sources.replay import replay_readings
-from dewline.sources.scratch import scratch_folder
 from dewline.streaming.runner import StreamOptions
 from tests.helpers import at, bag, frame, land_config, land_hour, land_text, values
 
@@ -46,7 +46,7 @@ def test_files_that_disagree_on_types_are_read_together(spark, landing):
 
 def test_a_missing_hour_or_config_fails(landing):
     land_text(landing, hourly_file(at(1)) + ".tmp", "made-up partial upload")
-    assert landing.hours_with_files([at(1)]) == []
+    assert landing.landed_hours(at(1), at(2)) == []
     with pytest.raises(FileNotFoundError, match="2025-03-01/00"):
         landing.read_hours([at(1)])
     with pytest.raises(FileNotFoundError, match="config"):

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from dewline import scratch
+from dewline.filesystem import Folder
 from dewline.operators.calibration import join_config
 from dewline.operators.groups import join_summary
 from dewline.queries import analytics, monitoring, quality, transforms
 from dewline.queries.catalog import all_queries
-from dewline.sources import scratch
 from tests.helpers import plan_of
 
 PLAN_ONLY = [
@@ -100,3 +101,12 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     files = scratch.materialize(spark.range(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "test")
+        assert Folder(spark, inside).exists()
+    after = scratch.scratch_folder(spark, "test")
+    assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]

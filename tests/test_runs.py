@@ -1,5 +1,6 @@
 """Whole runs over files as gateways write them, stopped at every step."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -68,10 +69,17 @@ def test_hour_by_hour(filled, warehouse):
 @pytest.mark.parametrize("hours_per_commit", [None, 2])
 def test_a_catch_up_gives_the_same_table_and_names_the_hours_without_a_file(filled, warehouse, hours_per_commit):
     outcome = runs.catch_up(filled, warehouse, HOURS[0], HOURS[-1], NOW, hours_per_commit=hours_per_commit)
-    assert outcome == runs.Outcome(loaded=HOURS, skipped=[], missing=[at(9, 3)])
+    assert outcome == runs.Outcome(loaded=HOURS, skipped=[], missing=[(at(9, 3), at(9, 3))])
     assert (stored(warehouse), bag(runs.audit(warehouse, HOURS))) == (STORED, AUDIT)
 
 
+def test_a_catch_up_costs_its_files_and_not_the_length_of_its_range(filled, warehouse):
+    stages.mark_processed(warehouse, [at(9, 3)])
+    outcome = runs.catch_up(filled, warehouse, datetime.min, datetime.max, NOW)
+    gaps = [(datetime.min, at(9, 0)), (at(9, 5), datetime(9999, 12, 31, 23))]
+    assert outcome == runs.Outcome(loaded=HOURS, skipped=[at(9, 3)], missing=gaps)
+
+
 def test_a_stream_gives_the_same_table_in_any_order_and_after_losing_its_checkpoint(configured, warehouse, tmp_path):
     for hour, checkpoint in zip(reversed(HOURS), ("first", "first", "second")):
         land_hour(configured, hour, FILES[hour])

@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dewline.filesystem import Folder
 from dewline.plans import loading, maintenance, stages
 from dewline.queries import workspace
 from dewline.rules import Rules
 from dewline.schemas import LOAD_LOG, TELEMETRY_TABLE
-from dewline.sources.files import Folder
 from dewline.sources.frames import local_frame
 from dewline.sources.table import ConcurrentWriteError, Table
 from tests.comparison import assert_same_rows
