@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly the rows of that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from inspect import signature
@@ -45,14 +46,24 @@ def test_no_query_goes_untested():
     assert set(QUERIES) - set(STATEMENTS) == WITHOUT_SQL
 
 
+@pytest.fixture(scope="module")
+def checked(request, spark, small_dir, odd_dir) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected case of the two tests below. Tiny jobs leave cores idle, so they run together."""
+    folders = {"test_on_typical_data": small_dir, "test_on_odd_data": odd_dir}
+    selected = [item for item in request.session.items if item.originalname in folders]
+    cases = [(item.callspec.params["name"], folders[item.originalname]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, spark, *case) for case in cases}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_typical_data(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_on_typical_data(checked, small_dir, name):
+    checked[name, small_dir].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_data(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
+def test_on_odd_data(checked, odd_dir, name):
+    assert checked[name, odd_dir].result() > 0
 
 
 @pytest.mark.parametrize("name", ORDERING_WHOLE_GROUPS)
