@@ -96,9 +96,10 @@ def fit_normal_symptoms(symptoms: DataFrame) -> DataFrame:
 
 def rank_faults(symptoms: DataFrame, normal: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score every device day in spreads above normal, name its ``likely_fault``, and rank the worst first."""
+    # Rounded, so that the last bits of a sum cannot change the ranks from one run to the next.
     worst = F.greatest(
         *[
-            F.struct(((F.col(name) - typical) / spread).alias("score"), F.lit(name).alias("symptom"))
+            F.struct(F.round((F.col(name) - typical) / spread, 6).alias("score"), F.lit(name).alias("symptom"))
             for name, typical, spread in normal.collect()
         ]
     )

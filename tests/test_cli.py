@@ -1,6 +1,11 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from dewline.cli import main
+from dewline.queries.catalog import all_queries
+from dewline.sources.archive import ARCHIVED_TABLES
 from tests.helpers import at, bag, land_config, land_hour
 
 
@@ -53,3 +58,8 @@ def test_a_stream_writes_the_table_of_its_name(landing, warehouse, job):
 def test_a_query_writes_its_result(spark, small_dir, tmp_path):
     main(["query", "latest_load", "--data", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+
+
+def test_the_documentation_lists_exactly_the_queries_there_are():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == {*all_queries(), *ARCHIVED_TABLES}
