@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline.functions.times import utc_now
 from dewline.operators.monitoring import hour_file_status, latest_load
-from dewline.plans import maintenance, runs, stages, tasks
+from dewline.plans import maintenance, runs, stages, tasks, training
 from dewline.queries.catalog import all_queries
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import STAGES
@@ -56,6 +56,12 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_outcome(runs.catch_up(landing, warehouse, args.first, args.last, now, _rules(args), args.hours_per_commit))
 
 
+def _dry_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Transform the files of a range and show their issues, without loading anything."""
+    landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
+    _show(runs.dry_run(landing, warehouse, args.first, args.last, args.now or utc_now(), _rules(args)))
+
+
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one stage of one hour, as a task of its own."""
     landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
@@ -136,6 +142,11 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{len(dates)} dates recomputed")
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the device models to the stored history, and save them in the warehouse."""
+    training.train_models(Warehouse(spark, args.warehouse), args.since, args.now or utc_now(), _rules(args))
+
+
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop old commits from the load log, and list the data folders that may now be removed."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -157,10 +168,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     time = datetime.fromisoformat
-    warehouse, landing, rules = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, landing, hours, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables and reports")
     warehouse.add_argument("--now", type=time, help="the clock for audit columns (default: the UTC time)")
     landing.add_argument("--landing", required=True, help="folder that holds raw/telemetry and raw/config")
+    hours.add_argument("first", type=time, help="the first hour, as 2025-03-03T06")
+    hours.add_argument("last", type=time, help="the last hour")
     for name in ("hot", "cold", "dry"):
         rules.add_argument(f"--{name}", type=float, default=getattr(DEFAULT_RULES, name), help=f"{name} threshold")
     rules.add_argument("--rolling-rows", type=int, default=DEFAULT_RULES.rolling_rows, help="rows per rolling mean")
@@ -174,10 +187,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("run-hour", _run_hour, landing, warehouse, rules).add_argument("hour", type=time, help="as 2025-03-03T06")
+    command("dry-run", _dry_run, landing, warehouse, hours, rules)
 
-    catch_up = command("catch-up", _catch_up, landing, warehouse, rules)
-    catch_up.add_argument("first", type=time, help="the first hour")
-    catch_up.add_argument("last", type=time, help="the last hour")
+    catch_up = command("catch-up", _catch_up, landing, warehouse, hours, rules)
     catch_up.add_argument("--hours-per-commit", type=int, help="load in steps of this many hours")
 
     stage = command("stage", _stage, landing, warehouse, rules)
@@ -203,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh-means", _refresh_means, warehouse, rules)
     refresh.add_argument("--since", type=date.fromisoformat, default=date.min, help="leave earlier dates as they are")
 
+    train = command("train", _train, warehouse, rules)
+    train.add_argument("--since", type=time, default=datetime.min, help="learn from this time up to --now")
+
     expire = command("expire", _expire, warehouse)
     expire.add_argument("--before", type=time, required=True, help="expire commits before this time")
     expire.add_argument("--retain", type=int, default=5, help="the newest commits, which never expire")

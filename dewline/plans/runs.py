@@ -113,6 +113,24 @@ def catch_up(
     return Outcome(loaded=pending, skipped=done, missing=missing)
 
 
+@scratch_scope()
+def dry_run(
+    landing: LandingZone,
+    warehouse: Warehouse,
+    first_hour: datetime,
+    last_hour: datetime,
+    now: datetime,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Transform and validate all files of a range, processed or not, and return their issues. Nothing is loaded."""
+    hours = landing.landed_hours(start_of_hour(first_hour), start_of_hour(last_hour))
+    # An unfinished run still needs the transformed output that is about to be overwritten.
+    recover(warehouse)
+    stages.transform_hours(warehouse, landing.read_hours(hours), landing.read_config(), hours, now, rules)
+    stages.validate(warehouse, warehouse.read_transformed(), hours, now, rules)
+    return warehouse.issues.read(hours)
+
+
 @scratch_scope()
 def load_hours(
     landing: LandingZone,

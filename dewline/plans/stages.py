@@ -92,7 +92,8 @@ def transform_hours(
     Rows with invalid times go to the quarantine, where they replace those of any earlier try at the same hours.
     """
     _quarantine(warehouse, invalid_times(readings), hours, now)
-    warehouse.write_transformed(transform_readings(readings, config, now, rules, keep_sorted=True))
+    # The transform makes several passes. Each should see the same config, and none should parse its CSV again.
+    warehouse.write_transformed(transform_readings(readings, materialize(config), now, rules, keep_sorted=True))
 
 
 def validate(

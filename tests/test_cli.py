@@ -1,9 +1,13 @@
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from dewline.cli import main
+from dewline.models import climates, early_warning, forecast
+from dewline.plans.training import load_model
+from dewline.queries import workspace
 from dewline.queries.catalog import all_queries
 from dewline.sources.archive import ARCHIVED_TABLES
 from tests.helpers import at, bag, land_config, land_hour
@@ -19,6 +23,8 @@ def test_a_week_in_the_life_of_a_warehouse(landing, warehouse, tmp_path, capsys)
     for hour in (1, 2, 4):
         land_hour(landing, at(9, hour), [("a", at(9, hour), 10.0 * hour, 50.0)] * 2)
 
+    assert run("dry-run", *source, "2025-03-09T00", "2025-03-09T23").count("duplicate_check") == 3
+    assert not warehouse.telemetry.exists() and warehouse.ledger.read().isEmpty()
     assert "1 hours loaded" in run("run-hour", *source, "2025-03-09T01")
     caught_up = run("catch-up", *source, "2025-03-09T01", "2025-03-09T03")
     assert "1 hours loaded, 1 skipped" in caught_up and "no file for 2025-03-09 03:00" in caught_up
@@ -55,6 +61,22 @@ def test_a_stream_writes_the_table_of_its_name(landing, warehouse, job):
     assert warehouse.table(job).read().count() == 1
 
 
+def test_trained_models_serve_later_readings(spark, small_dir):
+    warehouse = workspace.restored_warehouse(spark, small_dir, ledger=False)
+    with pytest.raises(FileNotFoundError):
+        load_model(warehouse, "climates")
+    main(["train", "--warehouse", warehouse.folder.root, "--since", "2025-02-21", "--now", "2025-03-01"])
+
+    stored = warehouse.telemetry.read()
+    for name in ("baselines", "limits", "joint_normals", "humidity_lines"):
+        assert not warehouse.table(name).read().isEmpty()
+    assert min(row.first_date for row in warehouse.table("drift").read().collect()) == date(2025, 2, 21)
+    assert forecast.backtest(warehouse.table("forecast").read(), stored, at(1)).count() >= 100
+    assert load_model(warehouse, "climates").transform(climates.climate_features(stored)).first().cluster_id in range(5)
+    warnings = early_warning.warn(load_model(warehouse, "early_warning"), early_warning.hourly_examples(stored))
+    assert 0 < warnings.where("was_anomalous IS NULL").first().probability < 1
+
+
 def test_a_query_writes_its_result(spark, small_dir, tmp_path):
     main(["query", "latest_load", "--data", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
