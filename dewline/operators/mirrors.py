@@ -11,17 +11,20 @@ of every payload would be quadratic in a flood of clones, so payloads are treate
 Both kinds are added up for each pair, so the result is exact wherever the line between them is drawn.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.readings import plausible_humidity, plausible_temperature
 from dewline.operators.components import connected_components
 from dewline.operators.event_times import keyed_readings
-from dewline.operators.groups import join_summary
+from dewline.operators.groups import join_summary, last_rows_per_key
+from dewline.operators.sequences import Sequences
 from dewline.scratch import materialize
 
 _PAYLOAD = ["event_ts", "temperature", "humidity"]
 _CLASS_PAIR = ["class_id", "partner_class"]
+_WORD = ["source", "word"]
+_SALTS = 32
 
 
 def mirrored_groups(readings: DataFrame, min_shared: int = 3, max_rare_senders: int = 16) -> DataFrame:
@@ -68,44 +71,48 @@ def _class_members(common: DataFrame) -> DataFrame:
 
 
 def _class_payloads(common: DataFrame, members: DataFrame) -> DataFrame:
-    """The payloads of each class. Of those that exactly the same classes sent, one has the ``weight`` of all."""
+    """The payloads of each class, each as a ``bit`` of a ``word``, with the number of ``classes`` that sent it.
+
+    Payloads are numbered under the least class that sent them, so those of one source fill the same few words.
+    """
     namesakes = members.where(F.col("device_id") == F.col("class_id")).select("device_id", "class_id")
     held = join_summary(common, namesakes, ["device_id"], "inner").select("class_id", *_PAYLOAD)
-    bundles = (
-        held.groupBy(*_PAYLOAD)
-        .agg(_set_fingerprint("class_id").alias("bundle"), F.count("*").alias("classes"))
-        .groupBy("bundle", "classes")
-        .agg(F.min(F.struct(*_PAYLOAD)).alias("payload"), F.count("*").alias("weight"))
-        .select("payload.*", "classes", "weight")
-    )
-    return materialize(join_summary(held, bundles, _PAYLOAD, "inner"))
+    payloads = held.groupBy(*_PAYLOAD).agg(F.min("class_id").alias("source"), F.count("*").alias("classes"))
+    numbered = Sequences(materialize(payloads), ["source"], _PAYLOAD).with_sums(so_far={"number": F.lit(1)})
+    placed = numbered.withColumns({"word": F.expr("number div 64"), "bit": F.expr("shiftleft(1L, int(number & 63))")})
+    return materialize(join_summary(held, placed, _PAYLOAD).select("class_id", "classes", *_WORD, "bit"))
 
 
 def _class_overlaps(held: DataFrame, wanted: DataFrame, min_shared: int) -> DataFrame:
     """The payloads in ``common`` of all pairs of classes that may be linked, and of the ``wanted`` pairs.
 
-    A link cannot rest on fewer than ``min_shared`` payloads, so each class keeps that many, less one, out of the
-    search for partners and only looks them up afterwards. It picks its most widespread ones, so a factory default
-    that the whole fleet has sent pairs nobody.
+    Two classes are compared 64 payloads at a time. A link cannot rest on fewer than ``min_shared`` payloads, so each
+    class keeps that many, less one, out of the search for partners and only looks them up afterwards. It picks its
+    most widespread ones, so a factory default that the whole fleet has sent pairs nobody.
     """
-    widest_first = Window.partitionBy("class_id").orderBy(F.desc("classes"), *_PAYLOAD)
-    kept_back = (
-        held.withColumn("place", F.row_number().over(widest_first))
-        .where(F.col("place") < min_shared)
-        .withColumn("so_far", F.sum("weight").over(widest_first))
-        .where(F.col("so_far") < min_shared)
-    )
-    partners = held.select(*_PAYLOAD, F.col("class_id").alias("partner_class"))
-    searched = join_summary(held, kept_back, ["class_id", *_PAYLOAD], "left_anti").join(partners, _PAYLOAD)
 
-    def summed(*parts: DataFrame) -> DataFrame:
-        one, other = (part.select(*_CLASS_PAIR, "weight") for part in parts)
-        return materialize(one.union(other).groupBy(*_CLASS_PAIR).agg(F.sum("weight").alias("weight")))
+    def masks(bits: DataFrame, name: str) -> DataFrame:
+        return bits.groupBy("class_id", *_WORD).agg(F.bit_or("bit").alias(name))
+
+    def add_matches(counted: DataFrame, matches: DataFrame) -> DataFrame:
+        in_both = matches.select(*_CLASS_PAIR, F.expr("bit_count(mask & partner_mask) AS common")).where("common > 0")
+        return materialize(counted.unionByName(in_both).groupBy(*_CLASS_PAIR).agg(F.sum("common").alias("common")))
+
+    kept_back = last_rows_per_key(held, ["class_id"], ["classes", *_WORD, "bit"], min_shared - 1)
+    searched = join_summary(held, kept_back, ["class_id", *_WORD, "bit"], "left_anti")
+    partners = masks(held, "partner_mask").withColumnRenamed("class_id", "partner_class")
+    found = add_matches(wanted.withColumn("common", F.lit(0)), _join_words(masks(searched, "mask"), partners))
+
+    to_look_up = join_summary(found.drop("common"), masks(kept_back, "mask"), ["class_id"], "inner")
+    return add_matches(found, join_summary(to_look_up, partners, ["partner_class", *_WORD], "inner"))
+
 
-    found = summed(searched, wanted.withColumn("weight", F.lit(0)))
-    looked_up = join_summary(found.drop("weight"), kept_back, ["class_id"], "inner")
-    looked_up = looked_up.join(partners, ["partner_class", *_PAYLOAD], "left_semi")
-    return summed(found, looked_up).withColumnRenamed("weight", "common")
+def _join_words(masks: DataFrame, partners: DataFrame) -> DataFrame:
+    """A join with little input and much output, so each word is salted and Spark may not merge the tasks."""
+    tasks, keys = int(masks.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*_WORD, "salt"]
+    salted = masks.withColumn("salt", F.pmod(F.hash("class_id"), _SALTS))
+    copied = partners.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys)
 
 
 def _set_fingerprint(*names: str) -> Column:

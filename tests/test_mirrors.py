@@ -32,13 +32,14 @@ def test_groups_equal_brute_force_wherever_rare_ends(spark, max_rare_senders):
     sent = {f"d{n}": {*rng.sample(range(6), rng.choice([1, 2, 2, 3])), *rng.sample(range(6, 80), 3)} for n in range(50)}
     sent |= {f"clone{n}": {90, 91, 92, 93} for n in range(6)} | {f"pair{n}": {94, 95} for n in range(6)}
     sent |= {"bridge": {90, 91, 92, 96, 97, 98}, "tail": {96, 97, 98}}
+    sent |= {f"near{n}": set(rng.sample(range(100, 400), rng.choice([5, 30, 250]))) for n in range(12)}
     links = [(one, other) for one, other in combinations(sent, 2) if len(sent[one] & sent[other]) >= 3]
     least = least_reachable(links)
     expected = [
         (device, group, list(least.values()).count(group), sum(device in link for link in links))
         for device, group in least.items()
     ]
-    rows = [(device, "2025-03-09 02:00:00", 20.0, float(payload)) for device in sent for payload in sent[device]]
+    rows = [(device, "2025-03-09 02:00:00", 20.0, payload / 4) for device in sent for payload in sent[device]]
     readings = frame(spark, "device_id string, event_ts string, temperature double, humidity double", rows * 2)
     assert bag(mirrored_groups(readings, max_rare_senders=max_rare_senders)) == bag(expected)
 
