@@ -30,7 +30,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every hot, cold or dry reading."""
     landing, alerts = workspace.landing_with_config(spark, data_dir), workspace.output_path(spark, "alerts")
     _stream_raw(landing, data_dir, partial(readings.raise_alerts, landing, alerts))
-    return spark.read.parquet(alerts)
+    return spark.read.schema(readings.ALERTS).parquet(alerts)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

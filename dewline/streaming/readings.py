@@ -46,6 +46,14 @@ _LINE_USED = schema_of(
 )
 _CALIBRATED_READINGS = schema_of(_LINE_USED, _CALIBRATED, anomaly_flag=BOOLEAN)
 
+ALERTS = schema_of(
+    schema_of(reading_id=BIGINT, batch_hour=TIME, device_id=TEXT, event_ts=TIME, device_type=TEXT),
+    _CALIBRATED,
+    is_hot=BOOLEAN,
+    is_cold=BOOLEAN,
+    is_dry=BOOLEAN,
+)
+
 
 def raise_alerts(
     landing: LandingZone, alerts_path: str, options: StreamOptions, rules: Rules = DEFAULT_RULES
@@ -54,11 +62,9 @@ def raise_alerts(
     config = lookup_table(last_lines(landing.read_config()))
     readings = calibrate(join_config(landing.stream_readings(options.max_files), config))
     tests = {"is_hot": is_hot, "is_cold": is_cold, "is_dry": is_dry}
-    alerts = with_parsed_time(readings.where(is_anomalous(rules))).select(
-        *("reading_id", "batch_hour", *KEY, "device_type", *CALIBRATED),
-        *[is_true(test(rules)).alias(name) for name, test in tests.items()],
-    )
-    return options.writer(alerts).format("parquet").start(alerts_path)
+    alerts = with_parsed_time(readings.where(is_anomalous(rules)))
+    labelled = alerts.withColumns({name: is_true(test(rules)) for name, test in tests.items()})
+    return options.writer(labelled.select(*ALERTS.names)).format("parquet").start(alerts_path)
 
 
 def deduplicate(landing: LandingZone, output: Table, options: StreamOptions) -> StreamingQuery:

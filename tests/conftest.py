@@ -10,7 +10,7 @@ from dewline.session import build_session
 from dewline.sources.landing import LandingZone
 from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""

@@ -47,9 +47,9 @@ def test_no_query_goes_untested():
 
 
 @pytest.fixture(scope="module")
-def checked(request, spark, small_dir, odd_dir) -> dict[tuple[str, str], Future]:
-    """The outcome of each selected case of the two tests below. Tiny jobs leave cores idle, so they run together."""
-    folders = {"test_on_typical_data": small_dir, "test_on_odd_data": odd_dir}
+def checked(request, spark, small_dir, odd_dir, empty_dir) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected case of the three tests below. Tiny jobs leave cores idle, so they run together."""
+    folders = {"test_on_typical_data": small_dir, "test_on_odd_data": odd_dir, "test_on_no_data": empty_dir}
     selected = [item for item in request.session.items if item.originalname in folders]
     cases = [(item.callspec.params["name"], folders[item.originalname]) for item in selected]
     with ThreadPoolExecutor(4) as pool:
@@ -66,6 +66,14 @@ def test_on_odd_data(checked, odd_dir, name):
     assert checked[name, odd_dir].result() > 0
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_no_data(checked, empty_dir, name):
+    if name == "ingest_raw_files":
+        assert isinstance(checked[name, empty_dir].exception(), FileNotFoundError)
+    else:
+        assert checked[name, empty_dir].result() == 0
+
+
 @pytest.mark.parametrize("name", ORDERING_WHOLE_GROUPS)
 def test_with_groups_cut_into_slices(spark, odd_dir, tiny_slices, name):
     check(spark, name, odd_dir)
