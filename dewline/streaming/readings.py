@@ -15,19 +15,7 @@ from dewline.operators.groups import join_summary, last_rows_per_key
 from dewline.operators.means import rolling_means
 from dewline.operators.sequences import Sequences
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import (
-    BIGINT,
-    BOOLEAN,
-    CALIBRATED,
-    CONFIG_SNAPSHOTS,
-    DATE,
-    DOUBLE,
-    INT,
-    KEY,
-    TEXT,
-    TIME,
-    schema_of,
-)
+from dewline.schemas import BIGINT, BOOLEAN, CONFIG_SNAPSHOTS, DATE, DOUBLE, INT, KEY, TEXT, TIME, schema_of
 from dewline.scratch import cached, lookup_table
 from dewline.sources.frames import batch_hours, distinct_dates, local_frame
 from dewline.sources.landing import LandingZone

@@ -16,17 +16,7 @@ from dewline.operators.calibration import calibrate_once, flag_anomalies
 from dewline.operators.event_times import keyed_readings
 from dewline.operators.groups import join_summary
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import (
-    BIGINT,
-    BOOLEAN,
-    DATE,
-    DOUBLE,
-    MEASURE_BY_SUFFIX,
-    TELEMETRY_TABLE,
-    TEXT,
-    TIME,
-    schema_of,
-)
+from dewline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, MEASURE_BY_SUFFIX, TELEMETRY_TABLE, TEXT, TIME, schema_of
 from dewline.scratch import cached
 from dewline.sources.frames import distinct_dates
 from dewline.sources.landing import LandingZone, file_stream_reader
