@@ -22,7 +22,7 @@ from dewline.functions.columns import is_true
 from dewline.operators.groups import join_summary
 from dewline.scratch import lookup_table
 
-# Session setting for the least size of a slice. Groups under twice this size are never cut.
+# Session setting for the least size of a slice. Nothing is cut unless some group has twice as many rows.
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 # Slices grow with the input, so the table of cuts stays near this many entries at any scale.
@@ -41,7 +41,7 @@ RunMeasure = tuple[Callable[[str], Column], Column]
 class Sequences:
     """The ``rows`` of each value of ``keys``, in ascending ``order`` with nulls last.
 
-    ``identity`` names columns that tell the rows of a group apart, by default ``order``. Samples are drawn by
+    ``identity`` names columns that tell the rows of a group apart, by default the keys and order. Samples are drawn by
     hashing them, so a plain id column lets Spark sample at the scan, below any parsing or joining. ``reach`` is
     the number of earlier rows that :meth:`look_back` must see. Building the object runs a small sampling job.
     """

@@ -1,5 +1,6 @@
 """Streams that load hourly files into tables as they land."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -18,6 +19,8 @@ from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import MicroBatch, StreamOptions, start
 
+log = logging.getLogger(__name__)
+
 
 def process_files(
     landing: LandingZone,
@@ -38,12 +41,12 @@ def process_files(
         runs.recover(warehouse)
         delivered = batch_hours(readings)
         pending = stages.pending_hours(warehouse, delivered)
-        if not pending:
-            return
-        if pending != delivered:
+        if skipped := sorted(set(delivered) - set(pending)):
+            log.warning("skipping the files of %d hours that are in the ledger, up to %s", len(skipped), skipped[-1])
             readings = readings.join(hours_frame(warehouse.spark, pending), "batch_hour", "left_semi")
-        run = runs.load_hours(landing, warehouse, pending, clock(), rules, readings, keep_later_batches=True)
-        runs.finish(warehouse, run)
+        if pending:
+            run = runs.load_hours(landing, warehouse, pending, clock(), rules, readings, keep_later_batches=True)
+            runs.finish(warehouse, run)
 
     return options.writer(landing.stream_readings(options.max_files)).foreachBatch(handle).start()
 
