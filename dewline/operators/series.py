@@ -4,6 +4,8 @@ Most functions here first reduce the readings to one row per device and clock ho
 it then has at most 8,784 rows a year, so a window per device is safe.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from dewline.functions.times import hour_from_number, hour_number, hours
 from dewline.operators.fleet import measure_values
 from dewline.operators.sequences import Sequences
 from dewline.schemas import KEY, MEASURE_BY_SUFFIX
+from dewline.scratch import materialize
 
 # Smoothing weights are scaled within spans of this many half-lives. A factor of 2**500 is far from overflowing,
 # and what lies a whole span back weighs less than a double can show.
@@ -121,21 +124,44 @@ def smooth_temperatures(stored: DataFrame, half_life_hours: float = 6.0) -> Data
     )
 
 
-def level_shift_alarms(stored: DataFrame, slack: float = 1.0, limit: float = 10.000001) -> DataFrame:
+def level_shift_alarms(
+    stored: DataFrame, slack: float = 1.0, limit: float = 10.000001, hours_per_pass: int = 10_000
+) -> DataFrame:
     """Two-sided CUSUM alarms on each hourly temperature's difference from the same hour the day before.
 
     Differences beyond ``slack`` degrees add up until a sum passes ``limit``, which raises an alarm and resets both
-    sums. The reset makes this inherently sequential, so it is a fold over each device's hours. They take
-    about 300 KB per year of history, however many readings the device has sent.
+    sums. The reset makes this inherently sequential, so it is a fold over each device's hours. One row holds at most
+    ``hours_per_pass`` of them; a longer history takes further passes, each starting from the sums of the last.
     """
-    day_before = Window.partitionBy("device_id").orderBy("hour").rangeBetween(-24, -24)
-    changes = (
+    by_hour = Window.partitionBy("device_id").orderBy("hour")
+    stretches = materialize(
         hourly_temperatures(stored)
-        .withColumn("change", F.col("avg_temp") - F.max("avg_temp").over(day_before))
+        .withColumn("change", F.col("avg_temp") - F.max("avg_temp").over(by_hour.rangeBetween(-24, -24)))
         .where(F.col("change").isNotNull())
-        .groupBy("device_id")
+        .withColumn("stretch", F.floor((F.row_number().over(by_hour) - 1) / hours_per_pass))
+        .groupBy("device_id", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("hour", "change"))).alias("changes"))
     )
+    fresh = {"up": F.lit(0.0), "down": F.lit(0.0), "raised": F.lit(0)}
+    passes = [_accumulate(stretches.where(F.col("stretch") == 0).withColumns(fresh), slack, limit)]
+    for stretch in range(1, (stretches.agg(F.max("stretch")).first()[0] or 0) + 1):
+        passes[-1] = materialize(passes[-1])
+        carried = passes[-1].withColumn("raised", F.col("raised") + F.size("alarms")).drop("alarms")
+        continued = stretches.where(F.col("stretch") == stretch).join(carried, "device_id")
+        passes.append(_accumulate(continued, slack, limit))
+
+    alarms = reduce(DataFrame.unionByName, passes).select("device_id", "raised", F.posexplode_outer("alarms"))
+    return alarms.where(F.col("pos").isNotNull()).select(
+        "device_id",
+        hour_from_number(F.col("col.hour")).alias("hour_start"),
+        (F.col("raised") + F.col("pos") + 1).alias("alarm_no"),
+        F.when(F.col("col.up") > limit, "up").otherwise("down").alias("direction"),
+        F.greatest("col.up", "col.down").alias("excess_sum"),
+    )
+
+
+def _accumulate(stretches: DataFrame, slack: float, limit: float) -> DataFrame:
+    """Take each device's sums ``up`` and ``down`` through its ``changes``, and list the ``alarms`` on the way."""
     zero = F.lit(0.0)
 
     def state(up: Column, down: Column, alarms: Column) -> Column:
@@ -148,12 +174,5 @@ def level_shift_alarms(stored: DataFrame, slack: float = 1.0, limit: float = 10.
         reset = state(zero, zero, F.concat(sums["alarms"], F.array(alarm)))
         return F.when((up > limit) | (down > limit), reset).otherwise(state(up, down, sums["alarms"]))
 
-    start = state(zero, zero, F.array().cast("array<struct<hour: int, up: double, down: double>>"))
-    alarms = changes.select("device_id", F.posexplode_outer(F.aggregate("changes", start, advance)["alarms"]))
-    return alarms.where(F.col("pos").isNotNull()).select(
-        "device_id",
-        hour_from_number(F.col("col.hour")).alias("hour_start"),
-        (F.col("pos") + 1).alias("alarm_no"),
-        F.when(F.col("col.up") > limit, "up").otherwise("down").alias("direction"),
-        F.greatest("col.up", "col.down").alias("excess_sum"),
-    )
+    start = state(F.col("up"), F.col("down"), F.array().cast("array<struct<hour: int, up: double, down: double>>"))
+    return stretches.withColumn("end", F.aggregate("changes", start, advance)).select("device_id", "raised", "end.*")

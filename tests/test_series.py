@@ -37,9 +37,10 @@ def test_smoothing_equals_the_recursion_over_centuries(spark, half_life):
     assert smoothed == pytest.approx(expected, abs=1e-9)
 
 
-def test_an_alarm_resets_both_sums(spark):
+@pytest.mark.parametrize("hours_per_pass", [1, 2, 100])
+def test_an_alarm_resets_both_sums_however_the_history_is_divided(spark, hours_per_pass):
     changes = [5, 5, 5, 5, -12, 0, 11]
     readings = [(at(8, hour), 20.0) for hour in range(7)] + [(at(9, h), 20.0 + c) for h, c in enumerate(changes)]
-    assert bag(level_shift_alarms(stored(spark, readings))) == bag(
+    assert bag(level_shift_alarms(stored(spark, readings), hours_per_pass=hours_per_pass)) == bag(
         [("a", at(9, 2), 1, "up", 12.0), ("a", at(9, 4), 2, "down", 11.0)]
     )
