@@ -10,8 +10,8 @@ the corpus so that each stays the same size.
 import math
 import struct
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
-from functools import partial
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -63,10 +63,11 @@ class AnsweredBlock(NamedTuple):
     words: Words
     replies: pa.Table
 
-    def look_up(self, column: str, keys: np.ndarray) -> np.ndarray:
-        """What ``column`` of the replies says of each of ``keys``, which must be the very keys that were sent."""
-        answers = np.concatenate([_unpack(reply) for reply in self.replies[column].to_pylist()] or [keys])
-        return answers.view(np.int64)[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+    def look_up(self, keys: np.ndarray, topic: int = 0) -> np.ndarray:
+        """What the replies on ``topic`` say of each of ``keys``, which must be the very keys that were sent."""
+        replies = self.replies["reply"].filter(pc.equal(self.replies["topic"], topic)).to_pylist()
+        answers = np.concatenate([_unpack(reply) for reply in replies] or [keys])
+        return answers.view(np.int64)[np.unique(keys, return_inverse=True)[1]]
 
 
 def word_blocks(docs: DataFrame, label: Column, part: Column, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -103,9 +104,14 @@ def count_keys(
 
 
 def map_answered(
-    blocks: DataFrame, replies: DataFrame, function: Callable[[AnsweredBlock], pa.Table], schema: StructType | str
+    blocks: DataFrame,
+    topics: Sequence[DataFrame],
+    function: Callable[[AnsweredBlock], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
-    """Apply ``function`` to each block together with its replies."""
+    """Apply ``function`` to each block together with its ``reply`` from every shard in each of the ``topics``."""
+    numbered = (own.select("block", "shard", "reply", F.lit(topic).alias("topic")) for topic, own in enumerate(topics))
+    replies = reduce(DataFrame.union, numbered)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         labels, part = block["labels"][0].values, block["part"][0].as_py()

@@ -113,14 +113,14 @@ def _profiled_sets(docs: DataFrame, percent: int, width: int, block_words: int)
     spreads = count_keys(
         blocks,
         keys_of=lambda words: _shingle_sets(words, width).hashes,
-        answer=lambda shard: {"spread": shard.replies(shard.totals())},
-        columns="spread binary",
+        answer=lambda shard: {"reply": shard.replies(shard.totals())},
+        columns="reply binary",
         n_keys=blocks.agg(F.sum("n_words")).first()[0] or 0,
         block_words=block_words,
     )
     schema = from_arrow_schema(_PROFILE).add("size", "long").add("fingerprint", "binary")
     schema.add("key", blocks.schema["labels"].dataType.elementType)
-    sets = map_answered(blocks, spreads, partial(_profile_block, percent=percent, width=width), schema)
+    sets = map_answered(blocks, [spreads], partial(_profile_block, percent=percent, width=width), schema)
     return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -138,7 +138,7 @@ def _shingle_sets(words: Words, width: int) -> Words:
 def _profile_block(block: AnsweredBlock, percent: int, width: int) -> pa.Table:
     """Size and 128-bit fingerprint of every set, and a profile of those that share enough to have a partner."""
     hashes, sizes = _shingle_sets(block.words, width)
-    spreads = block.look_up("spread", hashes)
+    spreads = block.look_up(hashes)
     fingerprints = [pair.tobytes() for pair in np.column_stack([sums(hashes, sizes), sums(scramble(hashes), sizes)])]
     probes = sums((spreads > 1).astype(np.int64), sizes) - (sizes * percent + 99) // 100 + 1
     profiles, known, starts = [{}] * len(sizes), {}, starts_of(sizes)

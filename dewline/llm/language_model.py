@@ -36,6 +36,7 @@ _STEPS_PER_BIT = 32
 _LEAST_RATIO = 2.0**-64
 _EM_ROUNDS = 1000
 _EM_TOLERANCE = 1e-7
+_REPLIES = "reply binary, retained binary, distinct_keys long"
 _SCORES = "trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -49,11 +50,10 @@ class Totals(NamedTuple):
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A corpus in blocks, with the training counts of every n-gram that each block holds."""
+    """A corpus in blocks, and for each order the training counts of every n-gram that each block holds."""
 
     blocks: DataFrame
-    replies: DataFrame
-    order: int
+    replies: list[DataFrame]
     training: Totals
     retained: Totals
 
@@ -71,7 +71,7 @@ def count_ngrams(
 
     The tokens of a text are its runs of anything but ASCII white space, with A to Z in lower case, and then one end
     token. A null or empty text is that token alone. Repeated rows count each time, and a null condition is false.
-    N-grams are told apart by 63-bit hashes.
+    N-grams are told apart by 64-bit hashes. Orders are counted in turn, so only one shuffle is on disk at a time.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -81,11 +81,13 @@ def count_ngrams(
     for number, n_texts, n_words in blocks.groupBy("part").agg(F.sum("n_texts"), F.sum("n_words")).collect():
         texts[number], tokens[number] = n_texts, n_texts + n_words
 
-    keys_of, columns = partial(_ngram_keys, order=order), "training binary, retained binary, vocabulary long"
-    replies = count_keys(blocks, keys_of, _answer, columns, order * sum(tokens), block_words)
-    vocabulary = replies.agg(F.sum("vocabulary")).first()[0] or 0
+    replies = [
+        count_keys(blocks, partial(_ngrams, order=n), _answer, _REPLIES, sum(tokens), block_words)
+        for n in range(1, order + 1)
+    ]
+    vocabulary = replies[0].agg(F.sum("distinct_keys")).first()[0] or 0
     training = Totals(texts[_RETAINED] + texts[_DELETED], tokens[_RETAINED] + tokens[_DELETED], vocabulary)
-    return NgramCounts(blocks, replies, order, training, Totals(texts[_RETAINED], tokens[_RETAINED], vocabulary))
+    return NgramCounts(blocks, replies, training, Totals(texts[_RETAINED], tokens[_RETAINED], vocabulary))
 
 
 def fit_weights(counts: NgramCounts) -> list[np.ndarray]:
@@ -95,11 +97,12 @@ def fit_weights(counts: NgramCounts) -> list[np.ndarray]:
     token falls into takes the weight of the one below it, or one half.
     """
     blocks = counts.blocks.where(F.col("part") == _DELETED)
-    replies = counts.replies.where(F.col("retained").isNotNull()).select("block", "shard", "retained")
+    retained = [replies.withColumn("reply", F.col("retained")).dropna(subset="reply") for replies in counts.replies]
     weights: list[np.ndarray] = []
-    for _ in range(counts.order):
-        tally = partial(_held_out_counts, order=counts.order, totals=counts.retained, lower=list(weights))
-        cells = map_answered(blocks, replies, tally, "cell long, tokens long").groupBy("cell").sum("tokens").toArrow()
+    for order in range(1, len(retained) + 1):
+        tally = partial(_held_out_counts, totals=counts.retained, lower=list(weights))
+        tallies = map_answered(blocks, retained[:order], tally, "cell long, tokens long")
+        cells = tallies.groupBy("cell").sum("tokens").toArrow()
         steps, buckets = np.divmod(cells[0].to_numpy(), _BUCKETS)
         weights.append(_maximise_likelihood(buckets, np.exp2(steps / _STEPS_PER_BIT), cells[1].to_numpy()))
     return weights
@@ -116,20 +119,18 @@ def score_counted(counts: NgramCounts, weights: list[np.ndarray]) -> DataFrame:
     """
     schema = StructType.fromDDL(_SCORES).add("doc_id", counts.blocks.schema["labels"].dataType.elementType)
     score = partial(_score_block, totals=counts.training, weights=weights)
-    scores = map_answered(counts.blocks, counts.replies.select("block", "shard", "training"), score, schema)
+    scores = map_answered(counts.blocks, counts.replies, score, schema)
     train_tokens = F.lit(counts.training.tokens).cast("long").alias("train_tokens")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return scores.select("doc_id", "trained", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity)
 
 
-def _ngram_keys(words: Words, order: int) -> np.ndarray:
-    """Row n holds the (n + 1)-gram that ends at each token. Unigrams are odd numbers and all others even."""
-    tokens = np.insert(words.hashes, np.cumsum(words.counts), _END)
-    keys = np.empty((order, len(tokens)), np.uint64)
-    keys[0] = tokens | 1
+def _ngrams(words: Words, order: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each token. Before the start of a text stand marks that are no words."""
+    ngrams = tokens = np.insert(words.hashes, np.cumsum(words.counts), _END)
     for n in range(1, order):
-        keys[n] = extend(_preceding(keys[n - 1], words, at_start=n), tokens) << 1
-    return keys
+        ngrams = extend(_preceding(ngrams, words, at_start=n), tokens)
+    return ngrams
 
 
 def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
@@ -140,18 +141,21 @@ def _preceding(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
 
 
 def _answer(shard: Shard) -> dict[str, pa.Array]:
-    """The counts that each block needs. The first reply also tells how many distinct tokens the shard has."""
+    """Every block is told the training counts, and a deleted one also the retained counts."""
     totals = shard.totals([_RETAINED, _DELETED])
-    training = shard.replies(totals, [_UNTRAINED, _RETAINED, _DELETED])
-    vocabulary = np.zeros(len(training), np.int64)
-    vocabulary[0] = np.count_nonzero(totals[shard.keys & 1 == 1])
+    reply = shard.replies(totals, [_UNTRAINED, _RETAINED, _DELETED])
     retained = shard.replies(shard.totals([_RETAINED]), [_DELETED])
-    return {"training": training, "retained": retained, "vocabulary": pa.array(vocabulary)}
+    said_once = pa.array([np.count_nonzero(totals), *[0] * (len(reply) - 1)], pa.int64())
+    return {"reply": reply, "retained": retained, "distinct_keys": said_once}
 
 
-def _estimates(counts: np.ndarray, words: Words, totals: Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _counts(block: AnsweredBlock, order: int) -> list[np.ndarray]:
+    return [block.look_up(_ngrams(block.words, n + 1), topic=n) for n in range(order)]
+
+
+def _estimates(counts: list[np.ndarray], words: Words, totals: Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Order by order, each token's maximum-likelihood estimate and the bucket of its context."""
-    contexts = np.full(counts.shape[1], totals.tokens)
+    contexts = np.full(len(counts[0]), totals.tokens)
     for ngrams in counts:
         yield ngrams / np.maximum(contexts, 1), np.frexp(contexts)[1]
         contexts = _preceding(ngrams, words, at_start=totals.texts)
@@ -168,8 +172,8 @@ def _interpolate(
     return mixed
 
 
-def _held_out_counts(block: AnsweredBlock, order: int, totals: Totals, lower: list[np.ndarray]) -> pa.Table:
-    estimates = _estimates(block.look_up("retained", _ngram_keys(block.words, order)), block.words, totals)
+def _held_out_counts(block: AnsweredBlock, totals: Totals, lower: list[np.ndarray]) -> pa.Table:
+    estimates = _estimates(_counts(block, len(lower) + 1), block.words, totals)
     below = _interpolate(estimates, lower, totals)
     estimate, buckets = next(estimates)
     steps = np.rint(np.log2(np.maximum(estimate / below, _LEAST_RATIO)) * _STEPS_PER_BIT).astype(np.int64)
@@ -196,7 +200,7 @@ def _maximise_likelihood(buckets: np.ndarray, ratios: np.ndarray, tokens: np.nda
 
 
 def _score_block(block: AnsweredBlock, totals: Totals, weights: list[np.ndarray]) -> pa.Table:
-    counts, lengths = block.look_up("training", _ngram_keys(block.words, len(weights))), block.words.counts + 1
+    counts, lengths = _counts(block, len(weights)), block.words.counts + 1
     base = (counts[0] + 0.5) / (totals.tokens + 0.5 * (totals.vocabulary + 1))
     return pa.table(
         {
