@@ -1,7 +1,7 @@
 """Corpus-wide counts of n-grams, brought back to the texts that hold them.
 
 A row per n-gram would make the shuffle many times larger than the corpus, and a frequent n-gram a hot key. Instead,
-texts are stored in blocks of about a million words. A block sends each of its distinct n-grams once, with its count,
+texts are stored in blocks of half a million words. A block sends each of its distinct n-grams once, with its count,
 to the shard that owns that range of hashes, and the shard answers with totals in the same order. Both travel as one
 packed array per block and shard, at about six bytes per n-gram. Nothing is pruned, and the number of shards grows with
 the corpus so that each stays the same size.
@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from dewline.llm.tables import settle
+from dewline.llm.tables import settle, use_small_batches
 from dewline.llm.words import Words, split_words, text_slices
 from dewline.scratch import materialize
 
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 
 _SHARD_BLOCKS = 2
 _HEADER = "<IB"
@@ -76,6 +76,7 @@ def word_blocks(docs: DataFrame, label: Column, part: Column, block_words: int =
     Only texts of the same ``part`` share a block. The table is written, so that a task which has to run again finds the
     same texts in the same blocks.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.select(label.alias("label"), part.cast("long").alias("part"), "text")
     schema = StructType.fromDDL(_BLOCKS).add("labels", ArrayType(rows.schema["label"].dataType)).toNullable()
     blocks = rows.mapInArrow(partial(_fill_blocks, block_words=block_words), schema)

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from dewline.functions.columns import ColumnOrName, column
 from dewline.llm.arrays import owners_of, ranges, starts_of
 from dewline.llm.bm25 import BlockMaxIndex
-from dewline.llm.tables import document_key, unwrap, with_findings
+from dewline.llm.tables import document_key, unwrap, use_small_batches, with_findings
 from dewline.llm.words import Words, fold, shingles, split_words, text_slices
 from dewline.scratch import materialize
 
@@ -88,6 +88,7 @@ def _findings(
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     passes = math.ceil(size / rules.index_bytes)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), _valid("text").alias("text"))
     measures = StructType.fromDDL("question_overlap double, answer_overlap double, score double, word long")
     leaks = ArrayType(StructType([items.schema["item_id"], *measures]))

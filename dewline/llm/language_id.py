@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import owners_of, ranges, starts_of, sums
-from dewline.llm.tables import settle, unwrap, wrapped
+from dewline.llm.tables import settle, unwrap, use_small_batches, wrapped
 from dewline.llm.words import extend, fold, split_words, text_slices
 
 UNDETERMINED = "und"
@@ -54,6 +54,7 @@ def fit_profiles(
     n-grams of each length, that make up ``min_frequency`` of their kind or more. That bounds the model at six times
     ``1 / min_frequency`` entries per language, and more than :data:`MAX_LANGUAGES` languages are an error.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     sample = _sample(labelled, sample_documents).select("lang", F.make_valid_utf8("text").alias("text"))
     found = sample.mapInArrow(_count_features, "lang string, kind long, feature long, count long")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from dewline.functions.columns import ColumnOrName, column
+from dewline.llm.tables import use_small_batches
 from dewline.scratch import lookup_table, materialize
 
 EXAMPLE_OWNERS = 5
@@ -88,6 +89,7 @@ def scan_secrets(
     Matches of one kind are the leftmost that do not overlap. Every row comes back, repeated ones too, and a null text
     has no secrets. All null owners are one owner, and an owner's null repositories are one repository.
     """
+    use_small_batches(docs.sparkSession)
     holder = F.struct(column(owner).alias("owner"), column(repository).alias("repository")).alias("holder")
     find = F.arrow_udf(_find_candidates, from_arrow_type(_CANDIDATES))
     scanned = docs.select("doc_id", holder, find(F.make_valid_utf8("text")).alias("candidates"))

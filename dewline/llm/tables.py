@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.scratch import lookup_table, materialize
@@ -10,6 +10,7 @@ from dewline.scratch import lookup_table, materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_key() -> Column:
@@ -40,6 +41,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time from now on, unless the session names a size of its own.
+
+    Texts fill Spark's default of 64 MB, and both sides hold several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files that made them now, instead of at some later garbage collection."""
     settings = rows.sparkSession.conf

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from dewline.llm.arrays import cut, ranges, starts_of
 
 # A task works on so much text at a time, whatever the size of the batches that Spark sends. No text is ever cut.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
