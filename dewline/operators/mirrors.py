@@ -5,8 +5,8 @@ of every payload would be quadratic in a flood of clones, so payloads are treate
 
 * a payload with one sender, which is nearly every payload, is dropped;
 * a *rare* payload has a few senders, so each of them gains a bounded number of partners from it;
-* a *common* payload never pairs devices. Devices with the same set of common payloads form a *class*, links
-  are worked out between classes, and a device's partners are counted from class sizes.
+* a *common* payload never pairs devices. Devices with the same set of common payloads form a *class*, and
+  the partners of a class are counted from bitmaps of each payload's senders, so not even classes are paired.
 
 Both kinds are added up for each pair, so the result is exact wherever the line between them is drawn.
 """
@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from dewline.functions.readings import plausible_humidity, plausible_temperature
 from dewline.operators.components import connected_components
 from dewline.operators.event_times import keyed_readings
-from dewline.operators.groups import join_summary, last_rows_per_key
-from dewline.operators.sequences import Sequences
+from dewline.operators.groups import join_summary
+from dewline.operators.overlaps import BLOCK_SETS, count_partners
 from dewline.scratch import materialize
 
 _PAYLOAD = ["event_ts", "temperature", "humidity"]
 _CLASS_PAIR = ["class_id", "partner_class"]
-_WORD = ["source", "word"]
-_SALTS = 32
 
 
-def mirrored_groups(readings: DataFrame, min_shared: int = 3, max_rare_senders: int = 16) -> DataFrame:
+def mirrored_groups(
+    readings: DataFrame, min_shared: int = 3, max_rare_senders: int = 16, block_classes: int = BLOCK_SETS
+) -> DataFrame:
     """Per linked device: the least id and the size of its connected group, and its number of direct links."""
     shared = _shared_payloads(readings)
     is_rare = F.col("senders") <= max_rare_senders
@@ -39,13 +39,14 @@ def mirrored_groups(readings: DataFrame, min_shared: int = 3, max_rare_senders:
     classes = members.select("device_id", "class_id")
     pairs = join_summary(pairs, classes, ["device_id"])
     pairs = materialize(join_summary(pairs, classes.toDF("partner", "partner_class"), ["partner"]))
-    overlaps = _class_overlaps(_class_payloads(common, members), pairs.select(*_CLASS_PAIR).dropna(), min_shared)
+    held = _class_payloads(common, members)
+    overlaps = _class_overlaps(held, pairs.select(*_CLASS_PAIR).dropna().distinct())
 
     # Pairs that their common payloads link anyway are counted with their classes.
     in_common = F.coalesce("common", F.lit(0))
     needs_rare = (in_common < min_shared) & (F.col("rare") + in_common >= min_shared)
     pair_links = _pair_links(join_summary(pairs, overlaps, _CLASS_PAIR).where(needs_rare))
-    return _groups(pair_links.unionByName(_class_links(members, overlaps.where(in_common >= min_shared))))
+    return _groups(pair_links.unionByName(_class_links(members, count_partners(held, min_shared, block_classes))))
 
 
 def _shared_payloads(readings: DataFrame) -> DataFrame:
@@ -71,48 +72,19 @@ def _class_members(common: DataFrame) -> DataFrame:
 
 
 def _class_payloads(common: DataFrame, members: DataFrame) -> DataFrame:
-    """The payloads of each class, each as a ``bit`` of a ``word``, with the number of ``classes`` that sent it.
+    """The common payloads of each class as a set: its ``name``, its size as ``weight``, and a number as ``element``."""
+    namesakes = members.where(F.col("device_id") == F.col("class_id"))
+    held = join_summary(common, namesakes, ["device_id"], "inner")
+    numbers = materialize(common.select(*_PAYLOAD).distinct().withColumn("element", F.monotonically_increasing_id()))
+    sets = join_summary(held, numbers, _PAYLOAD).select("class_id", "size", "element")
+    return materialize(sets.toDF("name", "weight", "element"))
 
-    Payloads are numbered under the least class that sent them, so those of one source fill the same few words.
-    """
-    namesakes = members.where(F.col("device_id") == F.col("class_id")).select("device_id", "class_id")
-    held = join_summary(common, namesakes, ["device_id"], "inner").select("class_id", *_PAYLOAD)
-    payloads = held.groupBy(*_PAYLOAD).agg(F.min("class_id").alias("source"), F.count("*").alias("classes"))
-    numbered = Sequences(materialize(payloads), ["source"], _PAYLOAD).with_sums(so_far={"number": F.lit(1)})
-    placed = numbered.withColumns({"word": F.expr("number div 64"), "bit": F.expr("shiftleft(1L, int(number & 63))")})
-    return materialize(join_summary(held, placed, _PAYLOAD).select("class_id", "classes", *_WORD, "bit"))
 
-
-def _class_overlaps(held: DataFrame, wanted: DataFrame, min_shared: int) -> DataFrame:
-    """The payloads in ``common`` of all pairs of classes that may be linked, and of the ``wanted`` pairs.
-
-    Two classes are compared 64 payloads at a time. A link cannot rest on fewer than ``min_shared`` payloads, so each
-    class keeps that many, less one, out of the search for partners and only looks them up afterwards. It picks its
-    most widespread ones, so a factory default that the whole fleet has sent pairs nobody.
-    """
-
-    def masks(bits: DataFrame, name: str) -> DataFrame:
-        return bits.groupBy("class_id", *_WORD).agg(F.bit_or("bit").alias(name))
-
-    def add_matches(counted: DataFrame, matches: DataFrame) -> DataFrame:
-        in_both = matches.select(*_CLASS_PAIR, F.expr("bit_count(mask & partner_mask) AS common")).where("common > 0")
-        return materialize(counted.unionByName(in_both).groupBy(*_CLASS_PAIR).agg(F.sum("common").alias("common")))
-
-    kept_back = last_rows_per_key(held, ["class_id"], ["classes", *_WORD, "bit"], min_shared - 1)
-    searched = join_summary(held, kept_back, ["class_id", *_WORD, "bit"], "left_anti")
-    partners = masks(held, "partner_mask").withColumnRenamed("class_id", "partner_class")
-    found = add_matches(wanted.withColumn("common", F.lit(0)), _join_words(masks(searched, "mask"), partners))
-
-    to_look_up = join_summary(found.drop("common"), masks(kept_back, "mask"), ["class_id"], "inner")
-    return add_matches(found, join_summary(to_look_up, partners, ["partner_class", *_WORD], "inner"))
-
-
-def _join_words(masks: DataFrame, partners: DataFrame) -> DataFrame:
-    """A join with little input and much output, so each word is salted and Spark may not merge the tasks."""
-    tasks, keys = int(masks.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*_WORD, "salt"]
-    salted = masks.withColumn("salt", F.pmod(F.hash("class_id"), _SALTS))
-    copied = partners.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys)
+def _class_overlaps(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The payloads in ``common`` of the ``wanted`` pairs of classes."""
+    own, other = (held.select(F.col("name").alias(side), "element") for side in _CLASS_PAIR)
+    both = join_summary(join_summary(wanted, own, ["class_id"], "inner"), other, other.columns, "left_semi")
+    return both.groupBy(*_CLASS_PAIR).agg(F.count("*").alias("common"))
 
 
 def _set_fingerprint(*names: str) -> Column:
@@ -126,20 +98,18 @@ def _pair_links(pairs: DataFrame) -> DataFrame:
     return pairs.select("device_id", "partner", F.lit(1).cast("long").alias("links"))
 
 
-def _class_links(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Connect members through their class's least id, and credit each with all devices of the ``linked`` classes."""
-    sizes = members.select(F.col("class_id").alias("partner_class"), "size").distinct()
-    is_own = F.col("class_id") == F.col("partner_class")
-    partners = F.sum(F.col("size") - is_own.cast("long")).alias("links")
-    reach = join_summary(linked, sizes, ["partner_class"]).groupBy("class_id").agg(partners)
+def _class_links(members: DataFrame, counted: DataFrame) -> DataFrame:
+    """Connect members through their class's least id, and credit each with its class's partners other than itself."""
+    counted = materialize(counted)
+    reach = counted.groupBy(F.col("name").alias("class_id")).agg((F.sum("partners") - 1).alias("links"))
     within = join_summary(members, reach, ["class_id"], "inner").where(F.col("links") > 0)
-    between = linked.where(~is_own).select(*_CLASS_PAIR, F.lit(0).cast("long"))
+    between = counted.where(F.col("name") != F.col("root")).select("name", "root", F.lit(0).cast("long"))
     return within.select("device_id", F.col("class_id").alias("partner"), "links").union(between)
 
 
 def _groups(links: DataFrame) -> DataFrame:
     links = materialize(links)
-    components = connected_components(links.select("device_id", "partner").where("partner < device_id").distinct())
+    components = connected_components(links.select("device_id", "partner"))
     devices = (
         links.groupBy("device_id")
         .agg(F.sum("links").alias("direct_links"))

@@ -1,10 +1,14 @@
 """Building small inputs and reading results."""
 
 import io
+import json
+import tempfile
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -54,8 +58,42 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def land_hour(landing: LandingZone, hour: datetime, readings: list[tuple], **extra_columns: list) -> None:
-    """Land ``(device_id, event_ts, temperature, humidity)`` rows the way a gateway does: one file, without ids."""
+class Stage(NamedTuple):
+    """The rows that one Spark stage read from files, sent to a shuffle and wrote to files."""
+
+    read: int
+    shuffled: int
+    written: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that holds, once the block has ended, the stages which an event log of that block shows."""
+    jvm, context, stages = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield stages
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if b'"SparkListenerStageCompleted"' in line:
+                totals = {total.get("Name"): total["Value"] for total in json.loads(line)["Stage Info"]["Accumulables"]}
+                names = "input.recordsRead", "shuffle.write.recordsWritten", "output.recordsWritten"
+                stages.append(Stage(*(totals.get(f"internal.metrics.{name}", 0) for name in names)))
+
+
+def land_hour(
+    landing: LandingZone, hour: datetime, readings: list[tuple], part: str | None = None, **extra_columns: list
+) -> None:
+    """Land ``(device_id, event_ts, temperature, humidity)`` rows without ids, as the hour's one file or a ``part``."""
     records = [
         dict(zip(READING.names, (device, time and str(time), temperature, humidity, "multi"), strict=True))
         for device, time, temperature, humidity in readings
@@ -63,7 +101,7 @@ def land_hour(landing: LandingZone, hour: datetime, readings: list[tuple], **ext
     file = pa.Table.from_pylist(records, to_arrow_schema(READING))
     for name, column in extra_columns.items():
         file = file.append_column(name, pa.array(column))
-    upload = _new_file(landing, f"{hourly_file(hour)}.tmp")
+    upload = _new_file(landing, f"{hourly_file(hour)}/{part}.parquet.tmp" if part else f"{hourly_file(hour)}.tmp")
     pq.write_table(file, upload)
     upload.rename(upload.with_suffix(""))
 

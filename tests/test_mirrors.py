@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.components import connected_components
 from dewline.operators.mirrors import mirrored_groups
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, stages_run
 
 
 def least_reachable(edges: list[tuple]) -> dict:
@@ -26,8 +26,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     assert bag(connected_components(frame(spark, "a int, b int", edges * 2))) == bag(expected)
 
 
-@pytest.mark.parametrize("max_rare_senders", [0, 3, 100])
-def test_groups_equal_brute_force_wherever_rare_ends(spark, max_rare_senders):
+@pytest.mark.parametrize(("max_rare_senders", "block_classes"), [(0, 4096), (0, 5), (3, 4096), (100, 4096)])
+def test_groups_equal_brute_force_wherever_rare_ends(spark, max_rare_senders, block_classes):
     rng = random.Random(9)
     sent = {f"d{n}": {*rng.sample(range(6), rng.choice([1, 2, 2, 3])), *rng.sample(range(6, 80), 3)} for n in range(50)}
     sent |= {f"clone{n}": {90, 91, 92, 93} for n in range(6)} | {f"pair{n}": {94, 95} for n in range(6)}
@@ -41,7 +41,7 @@ def test_groups_equal_brute_force_wherever_rare_ends(spark, max_rare_senders):
     ]
     rows = [(device, "2025-03-09 02:00:00", 20.0, payload / 4) for device in sent for payload in sent[device]]
     readings = frame(spark, "device_id string, event_ts string, temperature double, humidity double", rows * 2)
-    assert bag(mirrored_groups(readings, max_rare_senders=max_rare_senders)) == bag(expected)
+    assert bag(mirrored_groups(readings, 3, max_rare_senders, block_classes)) == bag(expected)
 
 
 def test_a_flood_of_clones_is_never_paired(spark):
@@ -56,6 +56,23 @@ def test_a_flood_of_clones_is_never_paired(spark):
     assert bag(groups) == bag([("0", clones, clones - 1, clones)])
 
 
+def test_twice_the_near_clones_write_and_shuffle_twice_the_rows(spark):
+    work = []
+    for clones in (500, 1000):
+        readings = spark.range(clones).select(
+            F.col("id").cast("string").alias("device_id"),
+            F.lit("2025-03-09 02:00:00").alias("event_ts"),
+            F.lit(20.0).alias("temperature"),
+            F.explode(F.lit([float(value) for value in range(40)])).alias("humidity"),
+        )
+        each_missing_some = readings.where(F.pmod(F.xxhash64("device_id", "humidity"), F.lit(5)) > 0)
+        with stages_run(spark) as ran:
+            groups = bag(mirrored_groups(each_missing_some).groupBy("group_size", "direct_links").count())
+        assert groups == bag([(clones, clones - 1, clones)])
+        work.append(sum(stage.written + stage.shuffled for stage in ran))
+    assert work[1] < 2.2 * work[0]
+
+
 def test_a_payload_that_the_whole_fleet_sent_pairs_no_classes(spark):
     """Each of many pairs shares two payloads of its own, and a third with everybody."""
     own = F.floor(F.col("id") / 2) / 1000
