@@ -22,7 +22,7 @@ from dewline.scratch import lookup_table, materialize
 # Each symptom with the least spread that is assumed for it. Most days show no symptom at all, so the spread that
 # is learned can be zero.
 SYMPTOMS = {
-    "stuck": 0.02,  # share of hours in which the temperature did not move
+    "stuck": 0.02,  # share of hours in which the temperature, or else the humidity, did not move
     "spikes": 3.0,  # degrees by which a reading stands out from its surroundings, beyond the device's habit
     "level_shift": 0.75,  # degrees off the device's usual level that neither the fleet nor humidity explains
     "drift": 0.06,  # degrees per day by which the device has been moving steadily away from the fleet
@@ -39,6 +39,8 @@ _MAX_LAG_HOURS, _MAX_LEAD_HOURS = 30 * 24, 1
 _SOUND_SCALE = (0.5, 2.0)
 # Drift is fitted to this many days up to the one in question, if at least the second number have readings.
 _DRIFT_DAYS, _MIN_DRIFT_DAYS = 14, 7
+# In fog and rain, a sound sensor stays at this humidity for hours.
+_SATURATED = 100.0
 # Shares are taken of this many extra readings, so that one bad reading of four is not a fault.
 _SHARE_PRIOR = 12
 # The 90th percentile of a normal distribution, in standard deviations.
@@ -46,14 +48,14 @@ _NORMAL_P90 = 1.2816
 
 
 def device_day_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
-    """One row per device and date of raw ``readings``, with its ``device_type`` and its ``SYMPTOMS``."""
-    days = materialize(_device_days(_device_hours(readings, config)))
+    """One row per device and date, from its first raw reading to its last, with its ``device_type`` and ``SYMPTOMS``."""
+    days = _with_silent_days(materialize(_device_days(_device_hours(readings, config))))
     device = Window.partitionBy("device_id")
     own = days.withColumns(
         {
             "warmer": F.col("temp") - F.median("temp").over(device),
             "wetter": F.col("humid") - F.median("humid").over(device),
-            "volume": F.col("readings") / F.median("readings").over(device),
+            "volume": F.col("readings") / F.median(F.nullifzero("readings")).over(device),
             "spikes": F.greatest(F.col("spike") - F.median("spike").over(device), F.lit(0.0)),
         }
     )
@@ -61,7 +63,7 @@ def device_day_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
         *[F.percentile_approx(name, 0.5).alias(f"fleet_{name}") for name in ("warmer", "wetter", "volume")]
     )
     warmer, wetter = (F.col(name) - F.col(f"fleet_{name}") for name in ("warmer", "wetter"))
-    coverage = F.least(F.col("volume") / F.col("fleet_volume"), F.lit(1.0))
+    coverage = F.least(F.try_divide("volume", "fleet_volume"), F.lit(1.0))
     # Real warmth dries the air by a point or more per degree. A partial day may only have seen the night.
     explained = F.greatest(-F.signum(warmer) * wetter, F.lit(0.0))
     unexplained = F.signum(warmer) * F.greatest(F.abs(warmer) - explained, F.lit(0.0))
@@ -141,6 +143,8 @@ def _device_hours(readings: DataFrame, config: DataFrame) -> DataFrame:
         F.max(temp).alias("high"),
         F.avg(temp).alias("temp"),
         F.avg(humid).alias("humid"),
+        F.min(F.when(raw_humid < _SATURATED, humid)).alias("driest"),
+        F.max(humid).alias("wettest"),
     )
 
 
@@ -152,9 +156,14 @@ def _device_days(hourly: DataFrame) -> DataFrame:
     # Only an hour with a neighbour on both sides can tell a spike from a steep morning.
     enclosed = before.isNotNull() & after.isNotNull()
     peak = F.greatest(high - F.greatest(before, after), F.least(before, after) - low)
+
+    def frozen(least: Column, most: Column) -> Column:
+        return (least == most) & (least == F.lag(least).over(in_order)) & (most == F.lag(most).over(in_order))
+
     marked = hourly.withColumns(
         {
-            "frozen": (low == high) & (low == F.lag("low").over(in_order)) & (high == F.lag("high").over(in_order)),
+            "frozen_temp": frozen(low, high),
+            "frozen_humid": frozen(F.col("driest"), F.col("wettest")),
             "spike": F.greatest(F.when(enclosed, peak), high - low, F.lit(0.0)),
         }
     )
@@ -168,6 +177,16 @@ def _device_days(hourly: DataFrame) -> DataFrame:
         F.avg("temp").alias("temp"),
         F.avg("humid").alias("humid"),
         F.max("spike").alias("spike"),
-        share(F.count_if("frozen"), F.count("temp")).alias("stuck"),
+        F.greatest(*[share(F.count_if(f"frozen_{name}"), F.count(name)) for name in ("temp", "humid")]).alias("stuck"),
         *[share(F.sum(name), F.sum("readings")).alias(name) for name in counted],
     )
+
+
+def _with_silent_days(days: DataFrame) -> DataFrame:
+    """Add a day without readings for each date that a device skipped."""
+    day = F.col("event_date")
+    resumed = days.withColumn("resumed", F.lead(day).over(Window.partitionBy("device_id").orderBy(day)))
+    skipped = F.explode(F.sequence(F.date_add(day, 1), F.date_sub("resumed", 1))).alias("event_date")
+    silent = resumed.where(F.date_diff("resumed", day) > 1).select("device_id", "device_type", skipped)
+    zeros = dict.fromkeys(["readings", *SYMPTOMS.keys() & set(days.columns)], 0)
+    return days.unionByName(silent, allowMissingColumns=True).fillna(zeros)

@@ -191,15 +191,19 @@ def test_faults_outrank_weather(spark):
     planted = {(f"d{number}", 3 + number): symptom for number, symptom in enumerate(one_day_faults)}
     # This device drifts from the start, which shows once there is a week of it.
     planted |= {("d20", day): "drift" for day in range(7, 13)}
+    silent, stuck_humidity = ("d21", 6), ("d22", 8)
     rows = []
     for number in range(30):
         for day in range(1, 13):
+            if (f"d{number}", day) == silent:
+                continue
             weather = 9 * (day == 11) + 7 * (day == 2 and number >= 26)
             for hour in range(24):
                 swing = weather + 6 * math.sin(hour * math.pi / 12)
                 time, temperature = at(day, hour), round(10 + number / 2 + swing + rng.gauss(0, 0.3), 2)
                 humidity = round(60 - 1.1 * swing + rng.gauss(0, 1), 2)
                 temperature += 0.5 * day * (number == 20)
+                humidity = 55.0 if (f"d{number}", day) == stuck_humidity else humidity
                 match planted.get((f"d{number}", day)):
                     case "stuck":
                         temperature = 10.0
@@ -219,6 +223,7 @@ def test_faults_outrank_weather(spark):
     no_config = local_frame(spark, [], CONFIG_SNAPSHOTS).drop("snapshot_date")
     symptoms = fault_discovery.device_day_symptoms(local_frame(spark, rows, RAW_READINGS), no_config)
     ranked = fault_discovery.rank_faults(symptoms, fault_discovery.fit_normal_symptoms(symptoms)).collect()
+    planted |= {silent: "dropout", stuck_humidity: "stuck"}
     assert {(row.device_id, row.event_date.day): row.likely_fault for row in ranked if row.is_suspect} == planted
 
 
