@@ -2,21 +2,24 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.functions.times import utc_now
+from dewline.functions.columns import column
+from dewline.functions.times import start_of_hour, utc_now
 from dewline.operators.monitoring import hour_file_status, latest_load
-from dewline.plans import maintenance, runs, stages, tasks, training
+from dewline.plans import maintenance, reconciliation, runs, stages, tasks, training
 from dewline.queries.catalog import all_queries
+from dewline.queries.workspace import KEEP_DIR_SETTING
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import STAGES
 from dewline.session import build_session
 from dewline.sources.landing import LandingZone
 from dewline.sources.warehouse import Warehouse
-from dewline.streaming import readings, summaries
+from dewline.streaming import readings, summaries, totals
 from dewline.streaming.ingest import process_files
 from dewline.streaming.runner import StreamOptions
 
@@ -30,6 +33,7 @@ _STREAMS = (
     "rolling_means",
     "calibrated",
     "hourly_means",
+    "sliding_weeks",
     "device_state",
     "sessions",
     "quality_counters",
@@ -70,7 +74,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow the hourly files as they land. Most jobs write the warehouse table of their name."""
+    """Follow the hourly files, or the table's loads. All jobs but ingest write the warehouse table of their name."""
     landing, warehouse, rules = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse), _rules(args)
     checkpoint = args.checkpoint or warehouse.folder.path(f"checkpoints/{args.job}")
     options, table = StreamOptions(checkpoint, args.every, args.max_files), warehouse.table(args.job)
@@ -78,7 +82,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "ingest":
             stream = process_files(landing, warehouse, options, rules, lambda: args.now or utc_now())
         case "alerts":
-            stream = readings.raise_alerts(landing, warehouse.folder.path("alerts"), options, rules)
+            stream = readings.raise_alerts(landing, table, options, rules)
         case "first_arrivals":
             stream = readings.deduplicate(landing, table, options)
         case "rolling_means":
@@ -86,7 +90,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "calibrated":
             stream = readings.calibrate_with_current_config(landing, table, options, rules)
         case "hourly_means":
-            stream = summaries.track_hourly_means(landing, table, options, rules)
+            stream = totals.track_hourly_means(landing, table, options, rules)
+        case "sliding_weeks":
+            stream = totals.track_sliding_weeks(warehouse.telemetry, table, options)
         case "device_state":
             stream = summaries.track_device_state(landing, table, options)
         case "sessions":
@@ -97,7 +103,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the hours that need attention, the latest runs and the table's newest commit."""
+    """Show the hours that need attention, the run history and the table's newest commit."""
     landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
     hours = hour_file_status(landing.listing(), warehouse.ledger.read(), warehouse.stage_times.read())
     _show(hours.where("status <> 'processed'").select("batch_hour", "status").orderBy("batch_hour", ascending=False))
@@ -106,33 +112,44 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(latest_load(warehouse.load_log.read()))
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how much of each hourly file the table lacks, and set the readings that were lost aside for a replay."""
+    landing, warehouse = LandingZone(spark, args.landing), Warehouse(spark, args.warehouse)
+    sent = landing.read_hours(landing.landed_hours(start_of_hour(args.first), start_of_hour(args.last)))
+    stored = reconciliation.stored_counterparts(sent, warehouse.telemetry)
+    _show(reconciliation.reconcile(sent, stored, warehouse.ledger.read(), args.replay).orderBy("batch_hour"))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the table's small files into large ones."""
-    warehouse = Warehouse(spark, args.warehouse)
-    maintenance.compact(warehouse.telemetry, args.dates, args.target_mb * 1024 * 1024, args.now)
-    stages.update_load_log(warehouse)
+    """Rewrite a table's small files into large ones."""
+    with _maintained(spark, args) as warehouse:
+        maintenance.compact(warehouse.table(args.table), args.dates, args.target_mb * 1024 * 1024, args.now)
+
+
+def _compact_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the files that runs have added to the ledger, the run history, the stage times and the load log."""
+    with _maintained(spark, args) as warehouse:
+        for journal in (warehouse.ledger, warehouse.run_history, warehouse.stage_times):
+            journal.compact()
+        maintenance.compact(warehouse.load_log, now=args.now)
 
 
 def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one row per key, and set rows without a key aside."""
-    warehouse = Warehouse(spark, args.warehouse)
-    maintenance.deduplicate(warehouse.telemetry, warehouse.table("keyless"), args.now)
-    stages.update_load_log(warehouse)
+    with _maintained(spark, args) as warehouse:
+        maintenance.deduplicate(warehouse.telemetry, warehouse.table("keyless"), args.now)
 
 
 def _reflag(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply new anomaly thresholds to the stored rows."""
-    warehouse = Warehouse(spark, args.warehouse)
-    changed = maintenance.reflag(warehouse.telemetry, _rules(args), args.now)
-    stages.update_load_log(warehouse)
-    print(f"{changed.count()} flags changed")
+    with _maintained(spark, args) as warehouse:
+        print(f"{maintenance.reflag(warehouse.telemetry, _rules(args), args.now).count()} flags changed")
 
 
 def _refresh_means(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute daily and rolling means over each device's whole history."""
-    warehouse = Warehouse(spark, args.warehouse)
-    maintenance.refresh_means(warehouse.telemetry, _rules(args), args.now, args.since)
-    stages.update_load_log(warehouse)
+    with _maintained(spark, args) as warehouse:
+        maintenance.refresh_means(warehouse.telemetry, _rules(args), args.now, args.since)
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,17 +165,17 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop old commits from the load log, and list the data folders that may now be removed."""
-    warehouse = Warehouse(spark, args.warehouse)
-    stages.update_load_log(warehouse)
-    maintenance.expire_loads(warehouse.load_log, args.before, args.retain, args.now)
-    retained = {row.load_id for row in warehouse.load_log.read().select("load_id").collect()}
-    for folder in warehouse.telemetry.unused_folders(retained):
-        print(folder)
+    """Drop old commits from the load log."""
+    with _maintained(spark, args) as warehouse:
+        log = maintenance.expire_loads(warehouse.load_log, args.before, args.retain, args.now)
+        print(f"{log.where('expired').count()} commits expired")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of archived tables."""
+    if args.keep:
+        spark = spark.newSession()
+        spark.conf.set(KEEP_DIR_SETTING, args.keep)
     result = all_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -200,14 +217,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--checkpoint", help="folder of the stream's checkpoint (default: in the warehouse)")
     stream.add_argument("--every", help="keep running with this trigger interval, as '1 minute'")
-    stream.add_argument("--max-files", type=int, help="files per micro-batch")
+    stream.add_argument("--max-files", type=int, help="files per micro-batch; an hour in parts counts as one")
 
     command("status", _status, landing, warehouse)
 
+    reconcile = command("reconcile", _reconcile, landing, warehouse, hours)
+    reconcile.add_argument("--replay", required=True, help="a new folder for the readings that the table lacks")
+
     compact = command("compact", _compact, warehouse)
+    compact.add_argument("--table", default="telemetry", help="any table of the warehouse (default: %(default)s)")
     compact.add_argument("--dates", type=date.fromisoformat, nargs="+", help="default: all that several loads wrote")
     compact.add_argument("--target-mb", type=int, default=512, help="target file size")
 
+    command("compact-logs", _compact_logs, warehouse)
     command("deduplicate", _deduplicate, warehouse)
     command("reflag", _reflag, warehouse, rules)
     command("summarize", _summarize, warehouse)
@@ -226,9 +248,20 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of the archived tables")
     query.add_argument("--output", help="a new folder to write the result to as Parquet (default: show it)")
+    query.add_argument("--keep", help="a folder in which to keep the tables, reports and models that the query writes")
     return parser
 
 
+@contextmanager
+def _maintained(spark: SparkSession, args: argparse.Namespace) -> Iterator[Warehouse]:
+    """The warehouse with its last run finished. The commit that the block makes enters the load log."""
+    warehouse = Warehouse(spark, args.warehouse)
+    runs.recover(warehouse)
+    stages.update_load_log(warehouse)
+    yield warehouse
+    stages.update_load_log(warehouse)
+
+
 def _rules(args: argparse.Namespace) -> Rules:
     return Rules(args.hot, args.cold, args.dry, args.rolling_rows)
 
@@ -240,4 +273,8 @@ def _print_outcome(outcome: runs.Outcome) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(24, truncate=40)
+    """Print every row in full, fetching one partition at a time."""
+    print("|".join(rows.columns))
+    for row in rows.select(*(column(name).cast("string") for name in rows.columns)).toLocalIterator():
+        print("|".join("NULL" if value is None else value for value in row))
+    print()

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +31,18 @@ class Folder:
         """The bytes in all files at or under ``name``."""
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
+    def modified_at(self, name: str) -> datetime:
+        """The UTC time of the last write to ``name``."""
+        millis = self._fs.getFileStatus(self._locate(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC).replace(tzinfo=None)
+
     def glob(self, pattern: str) -> list[str]:
-        """The sorted names that match ``pattern``."""
-        found = self._fs.globStatus(self._new_path(f"{literal_glob(self.root)}/{pattern}"))
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in found or [])
+        """The sorted names of the files and folders that match ``pattern``."""
+        return sorted(name for name, _ in self._matches(pattern))
+
+    def files(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches ``pattern``, in order of name."""
+        return dict(sorted((name, status.getLen()) for name, status in self._matches(pattern) if status.isFile()))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
@@ -53,16 +61,17 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new name. Fails if ``target`` exists."""
-        destination = self._locate(target)
+    def move(self, source: str, target: str, into: "Folder | None" = None) -> None:
+        """Give a file or folder a new name, here or ``into`` another folder. Fails if ``target`` exists."""
+        into = into or self
+        destination = into._locate(target)
         if self._fs.exists(destination):
-            raise FileExistsError(self.path(target))
+            raise FileExistsError(into.path(target))
         parent = destination.getParent()
         if not self._fs.exists(parent):
             self._fs.mkdirs(parent)
         if not self._fs.rename(self._locate(source), destination):
-            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+            raise OSError(f"could not move {self.path(source)} to {into.path(target)}")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._locate(name), epoch_millis, -1)
@@ -75,14 +84,21 @@ class Folder:
         return name
 
     @contextmanager
-    def temporary(self, label: str) -> Iterator[str]:
-        """Like :meth:`make_temporary`, but the new subfolder is removed as soon as the block ends."""
-        name = self.make_temporary(label)
+    def temporary(self, label: str, keep_on_error: bool = False) -> Iterator[str]:
+        """A new subfolder with a random name, which is removed as soon as the block ends."""
+        name, keep = f"{label}-{uuid.uuid4().hex}", keep_on_error
+        self._fs.mkdirs(self._locate(name))
         try:
             yield name
+            keep = False
         finally:
-            self._fs.delete(self._locate(name), True)
-            self._fs.cancelDeleteOnExit(self._locate(name))
+            if not keep:
+                self._fs.delete(self._locate(name), True)
+
+    def _matches(self, pattern: str) -> Iterator[tuple]:
+        depth = pattern.count("/") + 1
+        for status in self._fs.globStatus(self._new_path(f"{literal_glob(self.root)}/{pattern}")) or []:
+            yield "/".join(status.getPath().toString().split("/")[-depth:]), status
 
     def _locate(self, name: str):
         if ".." in name.split("/"):

@@ -8,7 +8,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructField
 
 from dewline.functions.columns import ColumnOrName, column
 
@@ -45,6 +45,13 @@ def parse_measure(text: ColumnOrName) -> Column:
     return _cast_if_matching(column(text), rf"\A\s*+[+-]?(?:{_UNSIGNED}|(?i:infinity|inf))\s*+\z")
 
 
+def as_number(field: StructField) -> Column:
+    """A measure of any type as a double. Text goes through :func:`parse_measure`."""
+    if isinstance(field.dataType, NumericType):
+        return column(field.name).cast("double")
+    return parse_measure(column(field.name).cast("string"))
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
     """The ASCII decimal in ``text``, with optional sign, exponent and surrounding spaces, or else null."""
     return _cast_if_matching(column(text), rf"\A *+[+-]?{_UNSIGNED} *+\z")

@@ -12,6 +12,8 @@ READINGS_FOLDER = "raw/telemetry"
 READINGS_FILE = "telemetry.parquet"
 CONFIG_FOLDER = "raw/config"
 CONFIG_FILE = "devices.csv"
+# Added to the name of an upload in parts, this names the marker which says that all of them have landed.
+COMPLETE = ".complete"
 
 _HOURLY_FILE = rf"{READINGS_FOLDER}/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}/[0-9]{{2}})/\Q{READINGS_FILE}\E"
 

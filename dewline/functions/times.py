@@ -4,7 +4,7 @@
 that daylight saving skips, so nothing here uses them.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +66,11 @@ def hour_from_number(number: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", column(number), time_literal(_EPOCH))
 
 
+def hour_start(number: int) -> datetime:
+    """:func:`hour_from_number` for a plain number."""
+    return _EPOCH + timedelta(hours=number)
+
+
 def hour_key(time: ColumnOrName, separator: str = "/") -> Column:
     """``yyyy-MM-dd/HH``: the name of the hourly folder that ``time`` falls in."""
     hour = F.lpad(F.hour(time).cast("string"), 2, "0")

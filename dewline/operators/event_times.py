@@ -25,7 +25,11 @@ def keyed_readings(readings: DataFrame) -> DataFrame:
 
 def invalid_times(readings: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``event_ts`` is present but is not a time."""
-    return readings.where(F.col("event_ts").isNotNull() & parse_time(_text()).isNull())
+    return readings.where(has_invalid_time())
+
+
+def has_invalid_time() -> Column:
+    return F.col("event_ts").isNotNull() & parse_time(_text()).isNull()
 
 
 def add_date_and_hour(readings: DataFrame) -> DataFrame:

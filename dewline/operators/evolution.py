@@ -54,6 +54,17 @@ def insert_by_name(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return conform(stored, schema).unionByName(conform(batch, schema))
 
 
+def union_of_feeds(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of two feeds in storage types. A column that they type differently becomes a double, or else text."""
+    others = {field.name.lower(): field.dataType for field in other.schema}
+
+    def shared(field: StructField) -> StructField:
+        kinds = {field.dataType, others.get(field.name.lower(), field.dataType)}
+        return field if len(kinds) == 1 else StructField(field.name, DOUBLE if kinds == {BIGINT, DOUBLE} else TEXT)
+
+    return insert_by_name(conform(one, StructType([shared(field) for field in one.schema])), other)
+
+
 def _converted(source: StructField | None, target: DataType) -> Column:
     if source is None:
         return F.lit(None).cast(target)

@@ -2,23 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from dewline.functions.columns import column
-from dewline.functions.numbers import is_floating, nan_to_null, parse_measure
+from dewline.functions.numbers import as_number, is_floating, nan_to_null
 from dewline.functions.readings import has_key, is_cold, is_dry, is_hot
+from dewline.functions.times import hour_number
 from dewline.operators.groups import join_summary
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import CALIBRATED, KEY, MEASURES
+from dewline.schemas import CALIBRATED, KEY, MEASURES, ROW_IDS
 
 PER_BATCH = ("batch_hour",)
 
 # The kinds of issue, in the order in which a report lists them.
 ISSUE_TYPES = ("null_check", "duplicate_check", "calibration_check", "outlier_check", "type_mismatch")
 
+_DUPLICATES, _DUPLICATES_FOUND = ("duplicate_check", " + ".join(KEY)), "%d duplicate records found"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -34,6 +38,19 @@ class Check:
     description: str
 
 
+@dataclass(frozen=True)
+class Findings:
+    """What validating some batches has shown. The calendar bounds its size.
+
+    An issue is its ``batch_hour``, type, column, count and description. ``tallies`` has the rows and flagged rows of each
+    batch that has any, and ``event_hours`` the numbers of the clock hours that their times fall in.
+    """
+
+    issues: list[tuple[datetime, str, str, int, str]]
+    tallies: dict[datetime, tuple[int, int]]
+    event_hours: set[int]
+
+
 def null_checks(schema: StructType) -> list[Check]:
     """Per column, the number of null or NaN values."""
     return [
@@ -105,7 +122,7 @@ def duplicate_issues(batches: DataFrame, scope: Sequence[str] = PER_BATCH) -> Da
     """The number of surplus rows on the key: three copies count as two, and nulls are equal."""
     copies = batches.groupBy(*scope, *KEY).agg(F.count("*").alias("copies"))
     surplus = _if_any(F.sum(F.col("copies") - 1))
-    return run_checks(copies, [Check("duplicate_check", " + ".join(KEY), surplus, "%d duplicate records found")], scope)
+    return run_checks(copies, [Check(*_DUPLICATES, surplus, _DUPLICATES_FOUND)], scope)
 
 
 def find_issues(batches: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = PER_BATCH) -> DataFrame:
@@ -113,10 +130,24 @@ def find_issues(batches: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequenc
 
     Duplicates are counted in a pass of their own, so that only the key is shuffled and not every counter with it.
     """
-    # A null line_id only repeats what the null config columns already say.
-    schema = batches.drop("line_id").schema
-    checks = null_checks(schema) + calibration_checks(schema) + outlier_checks(schema, rules) + type_checks(schema)
-    return run_checks(batches, checks, scope).unionByName(duplicate_issues(batches, scope))
+    return run_checks(batches, _row_checks(batches, rules), scope).unionByName(duplicate_issues(batches, scope))
+
+
+def inspect_batches(batches: DataFrame, rules: Rules = DEFAULT_RULES) -> Findings:
+    """The issues of :func:`find_issues`. Its pass over the keys also yields all that load and report need to know."""
+    issues = [tuple(row) for row in run_checks(batches, _row_checks(batches, rules)).collect()]
+    flagged = F.count_if("anomaly_flag" if "anomaly_flag" in batches.columns else F.lit(False)).alias("flagged")
+    keys = batches.groupBy("batch_hour", *KEY).agg(F.count("*").alias("copies"), flagged)
+    totals = (
+        keys.withColumn("hour", hour_number(F.col("event_ts").try_cast("timestamp_ntz")))
+        .groupingSets([["batch_hour"], ["hour"]], "batch_hour", "hour")
+        .agg(F.sum("copies"), F.sum("flagged"), F.sum(F.col("copies") - 1))
+        .collect()
+    )
+    tallies = {batch: (rows, anomalies) for batch, _, rows, anomalies, _ in totals if batch}
+    repeats = [(batch, surplus) for batch, *_, surplus in totals if batch and surplus]
+    issues += [(batch, *_DUPLICATES, surplus, _DUPLICATES_FOUND % surplus) for batch, surplus in repeats]
+    return Findings(issues, tallies, {row.hour for row in totals} - {None})
 
 
 def temperature_outliers(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -169,6 +200,12 @@ def screen_rows(batches: DataFrame, row_order: str, rules: Rules = DEFAULT_RULES
     )
 
 
+def _row_checks(batches: DataFrame, rules: Rules) -> list[Check]:
+    # A null id only repeats what the null config columns say, or that a row came from another make of device.
+    schema = batches.drop("line_id", *ROW_IDS).schema
+    return null_checks(schema) + calibration_checks(schema) + outlier_checks(schema, rules) + type_checks(schema)
+
+
 def _if_any(count: Column) -> Column:
     return F.when(count > 0, count)
 
@@ -179,6 +216,4 @@ def _is_missing(field: StructField) -> Column:
 
 
 def _as_number(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        return nan_to_null(column(field.name).cast("double"))
-    return parse_measure(column(field.name).cast("string"))
+    return nan_to_null(as_number(field))

@@ -15,7 +15,7 @@ Samples only decide where the cuts go. Every row is processed, and results do no
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import is_true
@@ -43,7 +43,8 @@ class Sequences:
 
     ``identity`` names columns that tell the rows of a group apart, by default the keys and order. Samples are drawn by
     hashing them, so a plain id column lets Spark sample at the scan, below any parsing or joining. ``reach`` is
-    the number of earlier rows that :meth:`look_back` must see. Building the object runs a small sampling job.
+    the number of earlier rows that :meth:`look_back` must see. Building the object runs a small sampling job, which
+    reads ``sample`` instead of the rows if that is given. It must hold at least those of :func:`is_sampled`.
     """
 
     def __init__(
@@ -53,8 +54,10 @@ class Sequences:
         order: Sequence[str],
         identity: Sequence[str] | None = None,
         reach: int = 0,
+        sample: DataFrame | None = None,
     ):
         self.rows = rows
+        self._sampled = rows if sample is None else sample
         self.keys = list(keys)
         self.order = list(order)
         self._identity = list(identity or [*keys, *order])
@@ -194,12 +197,11 @@ class Sequences:
         return F.struct(*[part.alias(f"part{number}") for number, part in enumerate(parts)])
 
     def _sample(self, one_in: int) -> DataFrame:
-        """The same rows on every evaluation, unlike ``DataFrame.sample`` after a shuffle."""
-        return self.rows.where(F.xxhash64(*self._identity) <= 2**64 // one_in - 2**63 - 1)
+        return self._sampled.where(_is_drawn(self._identity, one_in))
 
     def _plan_cuts(self) -> None:
         spark = self.rows.sparkSession
-        least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        least_rows = _least_slice_rows(spark)
         one_in = max(1, least_rows // _SAMPLES_PER_SLICE)
         sizes = self._sample(one_in).groupBy(*self.keys).agg((F.count("*") * one_in).alias("_size"))
         total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
@@ -215,7 +217,7 @@ class Sequences:
 
         Sampled rows are real rows, so going back ``reach`` samples from a cut covers at least ``reach`` rows.
         """
-        one_in = max(1, slice_rows // max(_SAMPLES_PER_SLICE, 16 * self._reach))
+        one_in = _rows_per_sample(slice_rows, self._reach)
         per_slice = max(slice_rows // one_in, self._reach + 1)
         in_order = Window.partitionBy(*self.keys).orderBy("start")
         samples = self._sample(one_in).select(*self.keys, self._position().alias("start")).distinct()
@@ -247,6 +249,24 @@ class Sequences:
         return rows.drop(_CUTS)
 
 
+def is_sampled(spark: SparkSession, identity: Sequence[str], reach: int) -> Column:
+    """Whether :class:`Sequences` may look at a row to plan its cuts. A job can set these aside in an earlier pass."""
+    return _is_drawn(identity, _rows_per_sample(_least_slice_rows(spark), reach))
+
+
+def _is_drawn(identity: Sequence[str], one_in: int) -> Column:
+    """The same rows on every evaluation, unlike ``DataFrame.sample``. A thinner sample lies within a denser one."""
+    return F.xxhash64(*identity) <= 2**64 // one_in - 2**63 - 1
+
+
+def _least_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
+def _rows_per_sample(slice_rows: int, reach: int) -> int:
+    return max(1, slice_rows // max(_SAMPLES_PER_SLICE, 16 * reach))
+
+
 def _join_pieces(
     pieces: DataFrame, partition: Sequence[str], value: str, measures: Mapping[str, RunMeasure], keep: Column
 ) -> DataFrame:

@@ -9,13 +9,11 @@ from dewline.functions.columns import column
 from dewline.functions.numbers import is_floating, nan_to_null
 from dewline.functions.times import time_literal
 from dewline.operators.calibration import calibrate, flag_anomalies, join_config
-from dewline.operators.event_times import add_date_and_hour, without_invalid_times
+from dewline.operators.event_times import add_date_and_hour, has_invalid_time, without_invalid_times
 from dewline.operators.means import add_means
+from dewline.operators.sequences import is_sampled
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import TRANSFORMED
-
-# Readings taken at the same time keep the order of their file, and then that of the config lines they matched.
-READING_ORDER = ("event_ts", "reading_id", "line_id")
+from dewline.schemas import ROW_IDS, TRANSFORMED
 
 
 def enrich(readings: DataFrame, config: DataFrame) -> DataFrame:
@@ -29,6 +27,12 @@ def enrich(readings: DataFrame, config: DataFrame) -> DataFrame:
     return add_date_and_hour(calibrate(cleaned))
 
 
+def sift(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The few readings that are needed before the transform: those to quarantine, and the ``sample`` to plan it by."""
+    identity = ["batch_hour", *_row_ids(readings)]
+    return readings.where(is_sampled(readings.sparkSession, identity, rules.rolling_rows - 1) | has_invalid_time())
+
+
 def transform_readings(
     readings: DataFrame,
     config: DataFrame,
@@ -36,21 +40,28 @@ def transform_readings(
     rules: Rules = DEFAULT_RULES,
     scope: Sequence[str] = ("batch_hour",),
     keep_sorted: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Enrich ``readings``, add their hourly, daily and rolling means, flag anomalies and stamp them with ``now``.
 
     Means never reach outside a value of the ``scope`` columns. By default that is one hourly file, so many hours
     transformed together give the rows that they would give one by one; an empty scope pools the whole input.
     ``keep_sorted`` orders the result by scope, device and time. Extra input columns follow the usual ones.
+    Readings taken at the same time keep the order of their file, and then that of the config lines they matched.
     """
     with_means = add_means(
         enrich(readings, config),
-        order=READING_ORDER,
-        identity=[*scope, "reading_id"],
+        order=["event_ts", *_row_ids(readings), "line_id"],
+        identity=[*scope, *_row_ids(readings)],
         scope=scope,
         rolling_rows=rules.rolling_rows,
         keep_sorted=keep_sorted,
+        sample=None if sample is None else enrich(sample, config),
     )
     result = flag_anomalies(with_means, rules).withColumn("ingestion_ts", time_literal(now))
     usual = [name for name in ("reading_id", "line_id", "batch_hour", *TRANSFORMED.names) if name in result.columns]
     return result.select(*usual, *[column(name) for name in result.columns if name not in usual])
+
+
+def _row_ids(readings: DataFrame) -> list[str]:
+    return [name for name in ROW_IDS if name in readings.columns]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import is_true
 from dewline.functions.numbers import nan_to_null
 from dewline.functions.readings import has_key
 from dewline.operators.groups import join_summary, last_per_key
@@ -19,74 +20,68 @@ def delete_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return join_summary(stored, full_keys(batch), KEY, "left_anti")
 
 
-def contested_keys(
+def find_contests(
     incoming: DataFrame, rank: Column, stored: DataFrame | None = None, stored_rank: Column | None = None
 ) -> DataFrame:
-    """The keys of ``incoming`` for which some row has to give way, found with one shuffle of the keys alone.
+    """The keys of ``incoming`` for which some row has to give way, once for each stored ``_file`` that has the key.
 
     Of a key's incoming rows only those of the greatest ``rank`` survive. They replace its ``stored`` rows, unless
-    ``stored_rank`` is given and is greater still. Most keys are new and come once, so the result is small.
+    ``stored_rank`` is greater still. Most keys are new and come once, so the result is small. The incoming keys are
+    shuffled once. Spark broadcasts them while their size allows, and then no stored row is shuffled but those that match.
     """
-    claims = incoming.where(has_key()).select(*KEY, rank.alias("rank"), F.lit(False).alias("is_stored"))
+    best, worst = F.col("_winning_rank"), F.col("_worst_rank")
+    claims = incoming.where(has_key()).groupBy(*KEY)
+    claims = claims.agg(F.max(rank).alias("_winning_rank"), F.min(rank).alias("_worst_rank"))
+    contests = claims.where(worst < best).withColumn("_replaces_stored", F.lit(False))
     if stored is not None:
-        held = stored.where(has_key()).select(*KEY, F.lit(stored_rank).alias("rank"), F.lit(True).alias("is_stored"))
-        claims = claims.unionByName(held)
-    incoming_rank = F.when(~F.col("is_stored"), F.col("rank"))
-    return (
-        claims.groupBy(*KEY)
-        .agg(
-            F.max("rank").alias("_winning_rank"),
-            (F.min(incoming_rank) < F.max("rank")).alias("_outranks_incoming"),
-            (F.bool_or("is_stored") & (F.max(incoming_rank) == F.max("rank"))).alias("_replaces_stored"),
-        )
-        .where(F.col("_outranks_incoming") | F.col("_replaces_stored"))
-    )
-
+        # A plain equi-join would copy the filters of the stored side to the claims, which are then shuffled again.
+        met = join_summary(stored.select(*KEY, "_file", stored_rank.alias("_stored_rank")), claims, KEY, "inner")
+        replaces, winner = ~is_true(F.col("_stored_rank") > best), F.greatest("_stored_rank", best)
+        met = met.withColumns({"_replaces_stored": replaces, "_winning_rank": winner}).drop("_stored_rank")
+        contests = met.distinct().unionByName(contests, allowMissingColumns=True)
+    return contests
 
-def winning_rows(incoming: DataFrame, rank: Column, contested: DataFrame) -> DataFrame:
-    """The incoming rows that survive the :func:`contested_keys`."""
-    outranked = rank < F.col("_winning_rank")
-    return join_summary(incoming, contested.where("_outranks_incoming"), KEY, "left_anti", outranked)
 
+def winning_rows(incoming: DataFrame, rank: Column, contests: DataFrame) -> DataFrame:
+    """The incoming rows that survive the contests of :func:`find_contests`."""
+    lost = contests.where(F.col("_worst_rank") < F.col("_winning_rank"))
+    return join_summary(incoming, lost, KEY, "left_anti", rank < F.col("_winning_rank"))
 
-def replaced_rows(stored: DataFrame, contested: DataFrame) -> DataFrame:
-    """The stored rows that lose one of the :func:`contested_keys`."""
-    return join_summary(stored, contested.where("_replaces_stored"), KEY, "left_semi")
 
-
-def remaining_rows(stored: DataFrame, contested: DataFrame) -> DataFrame:
-    """The stored rows other than the :func:`replaced_rows`."""
-    return join_summary(stored, contested.where("_replaces_stored"), KEY, "left_anti")
+def remaining_rows(stored: DataFrame, contests: DataFrame) -> DataFrame:
+    """The stored rows that survive the contests of :func:`find_contests`."""
+    return join_summary(stored, contests.where("_replaces_stored"), KEY, "left_anti")
 
 
 def latest_batch_rows(batches: DataFrame) -> DataFrame:
     """What loading ``batches`` in hour order would leave of them: per key, all rows of its last ``batch_hour``."""
-    return winning_rows(batches, F.col("batch_hour"), contested_keys(batches, F.col("batch_hour")))
+    return winning_rows(batches, F.col("batch_hour"), find_contests(batches, F.col("batch_hour")))
 
 
 def merge_matches(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The keys that both sides have, each with the number of source rows that are on offer for it."""
-    claims = [
-        side.where(has_key()).select(*KEY, F.lit(offers).alias("offers")) for side, offers in ((stored, 0), (source, 1))
-    ]
-    per_key = claims[0].unionByName(claims[1]).groupBy(*KEY)
-    counted = per_key.agg(F.sum("offers").alias("_offers"), (F.min("offers") == 0).alias("is_stored"))
-    return counted.where(F.col("is_stored") & (F.col("_offers") > 0)).drop("is_stored")
+    """The keys that both sides have, each with the number of source rows on offer and every stored ``_file``."""
+    offers = source.where(has_key()).groupBy(*KEY).agg(F.count("*").alias("_offers"))
+    met = join_summary(stored.select(*KEY, "_file"), offers, KEY, "inner").groupBy(*KEY, "_offers")
+    return met.agg(F.collect_set("_file").alias("_files"))
 
 
 def strict_merge(stored: DataFrame, source: DataFrame, matches: DataFrame) -> DataFrame:
-    """Merge ``source`` into ``stored``, given their :func:`merge_matches`, and label each row's ``merge_action``.
+    """Merge ``source`` into ``stored``, given their :func:`merge_matches`.
 
-    A stored row is ``kept`` if no source row has its key and ``updated`` if one does. If several do, it stays as it
-    is with ``conflict``, and they are :func:`rejected_rows`. Source rows without a stored match are ``inserted``.
+    A stored row takes the values of the one source row with its key. If several have it, the row stays as it is, and
+    they are :func:`rejected_rows`. Source rows without a stored match are inserted.
     """
+    single = matches.where(F.col("_offers") == 1)
+    updated = join_summary(stored.select(*KEY), join_summary(source, single, KEY, "left_semi"), KEY, "inner")
+    inserted = join_summary(source, matches, KEY, "left_anti")
+    return join_summary(stored, single, KEY, "left_anti").unionByName(updated).unionByName(inserted)
+
+
+def merge_actions(merged: DataFrame, matches: DataFrame, is_new: Column) -> DataFrame:
+    """Add what :func:`strict_merge` did to each row: ``updated``, ``conflict``, ``inserted`` or ``kept``."""
     offers = F.col("_offers")
-    action = F.when(offers.isNull(), "kept").when(offers > 1, "conflict")
-    unchanged = join_summary(stored, matches, KEY).withColumn("merge_action", action).dropna(subset="merge_action")
-    updates = join_summary(source, matches.where(offers == 1), KEY, "left_semi")
-    updated = join_summary(stored.select(*KEY), updates, KEY, "inner").withColumn("merge_action", F.lit("updated"))
-    inserted = join_summary(source, matches, KEY, "left_anti").withColumn("merge_action", F.lit("inserted"))
-    return unchanged.drop("_offers").unionByName(updated).unionByName(inserted)
+    action = F.when(offers == 1, "updated").when(offers > 1, "conflict").when(is_new, "inserted").otherwise("kept")
+    return join_summary(merged, matches, KEY).withColumn("merge_action", action).drop("_offers", "_files")
 
 
 def rejected_rows(source: DataFrame, matches: DataFrame) -> DataFrame:
@@ -134,7 +129,7 @@ def preview_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(stored: DataFrame) -> DataFrame:
-    """Per full key its most recently loaded row, and in ``rows_removed`` how many others there were."""
+    """Per full key its most recently loaded row."""
     # The columns after the first only make the choice repeatable among rows of one load.
     preference = ["ingestion_ts", *map(nan_to_null, CALIBRATED), "device_type", "anomaly_flag"]
-    return last_per_key(stored.where(has_key()), KEY, preference, (F.count("*") - 1).alias("rows_removed"))
+    return last_per_key(stored.where(has_key()), KEY, preference)

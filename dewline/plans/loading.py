@@ -1,33 +1,34 @@
 """Loading batches into a durable table by key.
 
-A load reads only the segments that hold times on the batch's days, and rewrites only those in which a key
-matches. A batch of new keys is therefore a plain append, whatever the size of the table.
+A load opens only the files of its batch's days, takes from them only the keys in its batch's hours, and rewrites only
+the files in which a key matches. A batch of new keys is therefore a plain append, whatever the size of the table.
 """
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Collection, Mapping
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from dewline.functions.times import hour_number, hour_start, time_literal
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
 from dewline.operators.groups import join_summary
 from dewline.operators.upserts import (
-    contested_keys,
+    find_contests,
+    merge_actions,
     merge_matches,
     rejected_rows,
     remaining_rows,
-    replaced_rows,
     strict_merge,
     winning_rows,
 )
-from dewline.schemas import KEY, TELEMETRY_TABLE, TEXT, schema_of
+from dewline.schemas import KEY, TELEMETRY_TABLE, schema_of
 from dewline.scratch import lookup_table, materialize
-from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, with_origin
-from dewline.sources.frames import distinct_dates
-from dewline.sources.table import Commit, Layout, Segment, Table
+from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
+from dewline.sources.frames import event_hours
+from dewline.sources.table import Layout, State, Table, load_of
 
 TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
 
@@ -42,40 +43,41 @@ def import_rows(
     parquet_rows: DataFrame,
     now: datetime | None = None,
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
-) -> Commit:
+) -> State:
     """Append rows read from Parquet files to the telemetry table, in files of about the target size."""
     create_telemetry_table(table, now)
     return table.commit(with_origin(parquet_rows), now=now, target_file_bytes=target_file_bytes)
 
 
-def upsert(table: Table, batch: DataFrame, now: datetime | None = None) -> Commit:
+def upsert(table: Table, batch: DataFrame, now: datetime | None = None) -> State:
     """Delete the stored rows whose key is in ``batch``, and insert all of its rows, repeats included.
 
-    The table is created if need be and gains the columns that it lacks.
+    The table is created if need be, and gains the columns that it lacks in their storage types.
     """
-    return _upsert_ranked(table, batch, F.lit(0), None, now, None)
+    return _upsert_ranked(table, _in_table_types(table, batch, now), F.lit(0), F.lit(None), now=now)
 
 
 def upsert_batches(
     table: Table,
     batches: DataFrame,
     now: datetime | None = None,
-    progress: Mapping[str, Any] | None = None,
+    *,
+    store_hour: bool = False,
     keep_later_batches: bool = False,
-) -> Commit:
+    hours: Collection[int] | None = None,
+    progress: Mapping[str, Any] | None = None,
+) -> State:
     """Leave the table as an :func:`upsert` of each ``batch_hour`` in turn would, in a single commit.
 
-    With ``keep_later_batches``, a key that is already stored from a later hour stays, so the order in which files
-    reach the table does not matter.
+    The table gains that column only with ``store_hour``. If it has it, ``keep_later_batches`` spares the keys that are
+    stored from a later hour, so that the order in which files reach the table does not matter. A caller that knows the
+    :func:`~dewline.sources.frames.event_hours` of the batches saves a pass by giving them as ``hours``.
     """
-    hour = F.col("batch_hour")
-    stored_hour = hour if keep_later_batches and "batch_hour" in table.head().schema.names else None
-    return _upsert_ranked(table, batches, hour, stored_hour, now, progress)
-
-
-def upsert_foreign(table: Table, batch: DataFrame, now: datetime | None = None) -> Commit:
-    """:func:`upsert` rows of another make of device, adding their unknown columns in plain storage types."""
-    return upsert(table, to_storage_types(batch), now)
+    batches, hour = _in_table_types(table, batches, now), F.col("batch_hour")
+    has_hour = "batch_hour" in table.state().schema.names
+    stored_hour = hour if keep_later_batches and has_hour else F.lit(None)
+    unstored = [] if store_hour or has_hour else ["batch_hour"]
+    return _upsert_ranked(table, batches, hour, stored_hour, hours, unstored, now=now, progress=progress)
 
 
 def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None = None) -> DataFrame:
@@ -83,14 +85,13 @@ def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None
 
     Returns the whole table afterwards, each row with its ``merge_action``.
     """
-    source, candidates = _prepare(table, materialize(source), now)
-    matches = lookup_table(merge_matches(table.read(candidates), source))
-    matched = table.segments_holding(join_summary(table.read(candidates, origin=True), matches, KEY, "left_semi"))
-    stored = table.read(matched, origin=bool(matched))
+    source = materialize(_in_table_types(table, source, now))
+    matches = lookup_table(merge_matches(rows_in_hours(table, event_hours(source)), source))
+    matched = table.files_holding(matches.where(F.col("_offers") == 1).select(F.explode("_files")), "col")
     set_aside(rejected_rows(source, matches), table, rejects, now)
-    outcome = strict_merge(stored, conform(source, stored.schema), matches)
-    commit = table.commit(outcome, matched, now=now, notes=["merge_action"])
-    return table.read_with_note("merge_action", TEXT, commit, otherwise="kept")
+    stored = table.read(matched, origin=True)
+    state = table.commit(strict_merge(stored, conform(source, stored.schema), matches), matched, now=now)
+    return merge_actions(table.read(origin=True), matches, F.col(f"{ORIGIN}.load") == state.version).drop(ORIGIN)
 
 
 def set_aside(rows: DataFrame, table: Table, side_table: Table, now: datetime | None = None) -> None:
@@ -98,34 +99,45 @@ def set_aside(rows: DataFrame, table: Table, side_table: Table, now: datetime |
 
     If that commit never came, this is a retry, and its rows take the place of those of the failed try.
     """
-    version, last = table.head().version, side_table.head()
+    version, last = table.state().version, side_table.state()
     is_retry = last.progress.get("source_version") == version
-    failed_try = [segment for segment in last.segments if is_retry and segment.load_id == last.load_id]
+    failed_try = [name for name in side_table.files() if is_retry and int(load_of(name)) == last.version]
     side_table.commit(rows, failed_try, now=now, progress={"source_version": version})
 
 
+def rows_in_hours(table: Table, hours: Collection[int]) -> DataFrame:
+    """The rows, each with its ``_file``, whose ``event_ts`` is in one of the numbered ``hours``."""
+    starts = sorted(map(hour_start, hours))
+    rows = table.read(table.files_with_times_on({start.date().isoformat() for start in starts}), origin=True)
+    if starts:
+        # Unlike the list of hours, their range lets the scan skip row groups.
+        last_moment = starts[-1] + (timedelta(hours=1) - timedelta.resolution)
+        in_range = F.col("event_ts").between(time_literal(starts[0]), time_literal(last_moment))
+        rows = rows.withColumn("_hour", hour_number("event_ts")).where(f"_hour IN ({', '.join(map(str, hours))})")
+        rows = rows.where(in_range)
+    return rows.withColumn("_file", F.col(f"{ORIGIN}.file")).drop(ORIGIN, "_hour")
+
+
 def _upsert_ranked(
     table: Table,
     incoming: DataFrame,
     rank: Column,
-    stored_rank: Column | None,
-    now: datetime | None,
-    progress: Mapping[str, Any] | None,
-) -> Commit:
-    incoming, candidates = _prepare(table, incoming, now)
-    # With the contested keys at hand, whole rows are shuffled only once, on their way to the files.
-    contested = lookup_table(contested_keys(incoming, rank, table.read(candidates), stored_rank))
-    matched = table.segments_holding(replaced_rows(table.read(candidates, origin=True), contested))
-    rows = winning_rows(incoming, rank, contested)
+    stored_rank: Column,
+    hours: Collection[int] | None = None,
+    unstored: Collection[str] = (),
+    **options: Any,
+) -> State:
+    stored = rows_in_hours(table, event_hours(incoming) if hours is None else hours)
+    # With the contests at hand, whole rows are shuffled only once, on their way to the files.
+    contests = lookup_table(find_contests(incoming, rank, stored, stored_rank))
+    matched = table.files_holding(contests.where("_replaces_stored"), "_file")
+    rows = winning_rows(incoming, rank, contests).drop(*unstored)
     if matched:
-        rows = insert_by_name(remaining_rows(table.read(matched, origin=True), contested), rows)
-    return table.commit(rows, matched, now=now, progress=progress)
+        rows = insert_by_name(remaining_rows(table.read(matched, origin=True), contests), rows)
+    return table.commit(rows, matched, **options)
 
 
-def _prepare(table: Table, incoming: DataFrame, now: datetime | None) -> tuple[DataFrame, list[Segment]]:
-    """``incoming`` in the table's types, and the segments that could hold one of its keys."""
+def _in_table_types(table: Table, incoming: DataFrame, now: datetime | None) -> DataFrame:
+    """``incoming`` with the table's columns in its types, followed by the others in their storage types."""
     create_telemetry_table(table, now)
-    head = table.head()
-    incoming = conform(incoming, widen(head.schema, incoming.schema))
-    days = distinct_dates(incoming, F.col("event_ts")) if head.segments else set()
-    return incoming, table.segments_with_times_on(days)
+    return conform(incoming, widen(table.state().schema, to_storage_types(incoming).schema))

@@ -1,7 +1,8 @@
-"""Jobs that revise the stored table. Each is one atomic commit, so a stop midway changes nothing."""
+"""Jobs that revise the stored table. A stop midway either changes nothing or is completed by the next job."""
 
-from collections import Counter
-from collections.abc import Collection
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,11 @@ from dewline.operators.monitoring import mark_expired
 from dewline.operators.upserts import one_row_per_key
 from dewline.plans.loading import set_aside
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import BIGINT, CALIBRATED, KEY, LOAD_LOG
-from dewline.scratch import lookup_table
+from dewline.schemas import CALIBRATED, KEY, LOAD_LOG
+from dewline.scratch import lookup_table, materialize
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN
-from dewline.sources.table import FIRST_LOADED, ORIGIN_COLUMNS, WRITTEN_BY, Commit, Layout, Segment, Table
+from dewline.sources.frames import distinct_dates
+from dewline.sources.table import Layout, State, Table, date_of, load_of, partition_of
 
 
 def as_filed(rows: DataFrame) -> DataFrame:
@@ -53,52 +55,59 @@ def compact(
     dates: Collection[date | str | None] | None = None,
     target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
     now: datetime | None = None,
-) -> Commit | None:
-    """Rewrite ``dates`` into files of about the target size; by default, the dates that several loads wrote."""
+) -> State | None:
+    """Rewrite ``dates`` into files of about the target size; by default, the dates that several loads wrote.
+
+    Small files are mostly footer, so their rows may need far fewer files than their bytes suggest. A date that comes
+    out with files under half the target is therefore rewritten again, by the bytes that its rows turned out to take.
+    """
     if dates is None:
-        loads = Counter(segment.date for segment in table.head().segments)
-        dates = [day for day, count in loads.items() if count > 1]
-    segments = table.segments_of_dates({None if day is None else str(day) for day in dates})
-    if not segments:
-        return None
-    rows = table.read(segments, origin=True).drop(FIRST_LOADED)
-    return table.commit(rows, segments, operation="replace", now=now, target_file_bytes=target_file_bytes)
+        loads = defaultdict(set)
+        for name in table.files():
+            loads[date_of(name)].add(load_of(name))
+        dates = [day for day, numbers in loads.items() if len(numbers) > 1]
+    state, due = None, {None if day is None else str(day) for day in dates}
+    while due and (files := table.files(due)):
+        rows = table.read(files, origin=True)
+        state = table.commit(rows, files, operation="replace", now=now, target_file_bytes=target_file_bytes)
+        due = _dates_in_too_many_files(table.files(due), target_file_bytes)
+    return state
 
 
 def deduplicate(table: Table, keyless: Table, now: datetime | None = None) -> DataFrame:
     """Keep the most recently loaded row of each key, and move the rows without a full key to ``keyless``.
 
-    Only keys are shuffled to find the repeated ones, and only segments that lose a row or hold a repeated key are
+    Only keys are shuffled to find the repeated ones, and only files that lose a row or hold a repeated key are
     rewritten. Returns the table afterwards, with the ``rows_removed`` of each key.
     """
-    stored = table.read(origin=True)
-    repeated = lookup_table(stored.where(has_key()).groupBy(*KEY).count().where(F.col("count") > 1))
+    stored, surplus = table.read(origin=True), (F.count("*") - 1).alias("rows_removed")
+    repeated = lookup_table(stored.where(has_key()).groupBy(*KEY).agg(surplus).where(F.col("rows_removed") > 0))
     faulty = join_summary(stored, repeated, KEY, "left_semi").unionByName(stored.where(~has_key()))
-    commit = None
-    if segments := table.segments_holding(faulty):
-        set_aside(table.read(segments).where(~has_key()), table, keyless, now)
-        keyed = table.read(segments, origin=True).drop(WRITTEN_BY, ORIGIN).where(has_key())
+    if files := table.files_holding(faulty):
+        set_aside(table.read(files).where(~has_key()), table, keyless, now)
+        keyed = table.read(files, origin=True).where(has_key())
         winners = one_row_per_key(join_summary(keyed, repeated, KEY, "left_semi"))
-        rows = insert_by_name(join_summary(keyed, repeated, KEY, "left_anti"), winners)
-        commit = table.commit(rows, segments, operation="delete", now=now, notes=["rows_removed"])
-    return table.read_with_note("rows_removed", BIGINT, commit, otherwise=0)
+        rows = join_summary(keyed, repeated, KEY, "left_anti").unionByName(winners)
+        table.commit(rows, files, operation="delete", now=now)
+    return join_summary(table.read(), repeated, KEY).fillna({"rows_removed": 0})
 
 
 def reflag(table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = None) -> DataFrame:
-    """Recompute ``anomaly_flag``, rewriting only the segments in which one changes.
+    """Recompute ``anomaly_flag``, rewriting only the files in which one changes.
 
     Returns the rows that changed, with their ``old_flag`` and ``new_flag``.
     """
-    changed = table.read(origin=True).where(~F.col("anomaly_flag").eqNullSafe(is_anomalous(rules)))
-    if segments := table.segments_holding(changed):
-        table.commit(flag_anomalies(table.read(segments, origin=True), rules), segments, now=now)
-    before = table.read(segments).withColumnRenamed("anomaly_flag", "old_flag")
-    return before.withColumn("new_flag", is_anomalous(rules)).where(~F.col("old_flag").eqNullSafe(F.col("new_flag")))
+    flags = table.read(origin=True).withColumnRenamed("anomaly_flag", "old_flag")
+    flags = flags.withColumn("new_flag", is_anomalous(rules))
+    changed = materialize(flags.where(~F.col("old_flag").eqNullSafe(F.col("new_flag"))))
+    if files := table.files_holding(changed):
+        table.commit(flag_anomalies(table.read(files, origin=True), rules), files, now=now)
+    return changed.drop(ORIGIN)
 
 
 def refresh_means(
     table: Table, rules: Rules = DEFAULT_RULES, now: datetime | None = None, since: date = date.min
-) -> Commit:
+) -> State:
     """Recompute the daily and rolling means over each device's whole stored history instead of one file.
 
     Only readings from ``since`` on are rewritten; of the earlier ones, just the last few per device are shuffled.
@@ -108,15 +117,16 @@ def refresh_means(
     order = ["event_ts", *tie_breakers]
     is_due = has_key() & (F.col("event_ts") >= time_literal(datetime.combine(since, time.min)))
 
-    def keyed_rows(segments: list[Segment]) -> DataFrame:
-        rows = table.read(segments, origin=True).where(has_key())
-        return rows.withColumns({**tie_breakers, "_day": F.to_date("event_ts")}).drop(*ORIGIN_COLUMNS)
+    def keyed_rows(files: Collection[str]) -> DataFrame:
+        rows = table.read(files, origin=True).where(has_key())
+        return rows.withColumns({**tie_breakers, "_day": F.to_date("event_ts")}).drop(ORIGIN)
 
-    dated = [segment for segment in table.head().segments if segment.days]
-    due = [segment for segment in dated if max(segment.days) >= since.isoformat()]
+    dates = {day for day, *_ in table.partitions()} - {None}
+    due = table.files_with_times_on({day for day in dates if day >= since.isoformat()})
     rows = keyed_rows(due).where(is_due)
-    if earlier := [segment for segment in dated if min(segment.days) < since.isoformat()]:
-        before = keyed_rows(earlier).where(~is_due).select("device_id", *order, *CALIBRATED)
+    if since > date.min:
+        before = keyed_rows(table.files_with_times_on({day for day in dates if day < since.isoformat()}))
+        before = before.where(~is_due).select("device_id", *order, *CALIBRATED)
         rows = insert_by_name(rows, last_rows_per_key(before, ["device_id"], order, rules.rolling_rows - 1))
     refreshed = add_means(rows, order, ["_row"], periods={"day_avg": "_day"}, rolling_rows=rules.rolling_rows)
     rewritten = refreshed.where(is_due).drop("_day", *tie_breakers).unionByName(table.read(due).where(~is_due))
@@ -126,17 +136,24 @@ def refresh_means(
 def update_daily_summary(table: Table, summary: Table, now: datetime | None = None) -> list[str]:
     """Bring the per-device daily ``summary`` of ``table`` up to date, and return the dates that were recomputed.
 
-    The summary remembers which version of the table it describes. Only days in segments that have come or gone
-    since then are read, and they are recomputed whole, so replaced rows leave no trace in minima and maxima.
+    The summary remembers which version of the table it describes. Only the dates that have changed since then are
+    read, and they are recomputed whole, so replaced rows leave no trace in minima and maxima.
     """
-    head = table.head()
-    summarized = table.commit_at(summary.head().progress.get("source_version", 0))
-    days = {day for segment in set(head.segments) ^ set(summarized.segments) for day in segment.days}
-    rows = table.read(table.segments_with_times_on(days))
-    fresh = daily_summary(rows).where(F.col("event_date").cast("string").isin(*days))
+    state, noted = table.state(), summary.state().progress
+    version = noted.get("source_version", 0)
+    if version == state.version:
+        return []
+    days = {day for day, changed in state.changed.items() if changed > version}
+    if not version:
+        days = {day for day, *_ in table.partitions()}
+    # Misfiled rows count on the day of their time, where they may have come or gone.
+    misfiled = distinct_dates(table.read(table.misfiled_files()), F.col("event_ts")) - {None}
+    days = (days - {None}) | misfiled | set(noted.get("misfiled_days", ()))
+    fresh = daily_summary(table.read(table.files_with_times_on(days)))
+    fresh = fresh.where(F.col("event_date").cast("string").isin(*days))
     summary.create(fresh.schema, Layout("event_date", sort_by=("device_id",)), now)
-    if days:
-        summary.commit(fresh, summary.segments_of_dates(days), now=now, progress={"source_version": head.version})
+    progress = {"source_version": state.version, "misfiled_days": sorted(misfiled)}
+    summary.commit(fresh, summary.files(days), now=now, progress=progress)
     return sorted(days)
 
 
@@ -145,6 +162,17 @@ def expire_loads(load_log: Table, cutoff: datetime, retain: int = 5, now: dateti
 
     Returns the log as it was, each commit with its ``recency`` and whether it has ``expired``.
     """
-    marked = mark_expired(load_log.read(), cutoff, retain)
+    marked = materialize(mark_expired(load_log.read(), cutoff, retain))
     load_log.overwrite(marked.where(~F.col("expired")).select(*LOAD_LOG.names), operation="delete", now=now)
     return marked
+
+
+def _dates_in_too_many_files(files: Mapping[str, int], target_bytes: int) -> set[str | None]:
+    partitions = defaultdict(list)
+    for name, size in files.items():
+        partitions[date_of(name), *partition_of(name)].append(size)
+    return {
+        partition[0]
+        for partition, sizes in partitions.items()
+        if math.ceil(sum(sizes) / target_bytes) < len(sizes) and 2 * sum(sizes) < target_bytes * len(sizes)
+    }

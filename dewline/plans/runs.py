@@ -1,26 +1,29 @@
 """Whole runs, from the landing zone to the ledger, that may be stopped anywhere and started again.
 
-Everything before the load only overwrites, so it can simply be repeated. The load is one atomic commit, which
+Everything before the load only overwrites, so it can simply be repeated. The load is one commit, which
 also records the run that made it. What follows the load is bookkeeping that ends with the ledger. Every run
 first completes the bookkeeping of the last one, so no hour is lost, loaded twice or reported twice.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.times import as_utc, start_of_hour, utc_now
-from dewline.operators.monitoring import history_rows, with_file_path
+from dewline.operators.monitoring import with_file_path
+from dewline.operators.transform import transform_readings
 from dewline.plans import stages
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import INGEST, LOAD, REPORT, STAGE_TIMES, TRANSFORM, VALIDATE
-from dewline.scratch import materialize, scratch_scope
+from dewline.schemas import INGEST, LOAD, REPORT, RUN_HISTORY, STAGE_TRIES, STAGES, TRANSFORM, VALIDATE
+from dewline.scratch import scratch_scope
 from dewline.sources.frames import hours_frame, local_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.table import Table
@@ -34,35 +37,55 @@ _HOUR = timedelta(hours=1)
 
 @dataclass
 class Run:
-    """The hours that are processed together, the clock that stamps them, and when each stage started and ended."""
+    """The hours that are processed together, the clock that stamps them, and when each stage started and ended.
+
+    ``counts`` has the records, anomalies and issues of each hour in turn.
+    """
 
     hours: list[datetime]
     now: datetime
     stage_spans: dict[str, tuple[datetime, datetime]] = field(default_factory=dict)
+    counts: list[tuple[int, int, int]] = field(default_factory=list)
 
     @contextmanager
     def timing(self, stage: str) -> Iterator[None]:
         start = utc_now()
+        self.stage_spans[stage] = (start, start)
         yield
         self.stage_spans[stage] = (start, utc_now())
 
     def stage_times(self, spark: SparkSession) -> DataFrame:
-        """The measured stages. Hours that were processed together share their times."""
-        spans = self.stage_spans.items()
-        return local_frame(spark, [(hour, s, 1, *span) for hour in self.hours for s, span in spans], STAGE_TIMES)
+        tries = [(hour, stage, 1, *span, True) for hour, spans in self._shares() for stage, span in spans.items()]
+        return local_frame(spark, tries, STAGE_TRIES)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        rows = []
+        for (hour, spans), counts in zip(self._shares(), self.counts, strict=True):
+            seconds = {stage: (end - start).total_seconds() for stage, (start, end) in spans.items()}
+            rows.append((hour, self.now, *counts, *map(seconds.get, STAGES)))
+        return local_frame(spark, rows, RUN_HISTORY)
 
     def to_record(self) -> dict:
         return {
             "hours": [hour.isoformat() for hour in self.hours],
             "now": self.now.isoformat(),
             "stages": {stage: [time.isoformat() for time in span] for stage, span in self.stage_spans.items()},
+            "counts": self.counts,
         }
 
     @classmethod
     def from_record(cls, record: dict) -> "Run":
         parse = datetime.fromisoformat
         spans = {stage: (parse(start), parse(end)) for stage, (start, end) in record["stages"].items()}
-        return cls([parse(hour) for hour in record["hours"]], parse(record["now"]), spans)
+        return cls([parse(hour) for hour in record["hours"]], parse(record["now"]), spans, record["counts"])
+
+    def _shares(self) -> Iterator[tuple[datetime, dict[str, tuple[datetime, datetime]]]]:
+        """Hours that were processed together divide the time of each stage by their records, so that it adds up."""
+        edges = list(accumulate((records + 1 for records, _, _ in self.counts), initial=0))
+        for hour, own in zip(self.hours, pairwise(edges), strict=True):
+            first, last = (edge / edges[-1] for edge in own)
+            spans = ((stage, start, end - start) for stage, (start, end) in self.stage_spans.items())
+            yield hour, {stage: (start + length * first, start + length * last) for stage, start, length in spans}
 
 
 @dataclass(frozen=True)
@@ -124,10 +147,8 @@ def dry_run(
 ) -> DataFrame:
     """Transform and validate all files of a range, processed or not, and return their issues. Nothing is loaded."""
     hours = landing.landed_hours(start_of_hour(first_hour), start_of_hour(last_hour))
-    # An unfinished run still needs the transformed output that is about to be overwritten.
-    recover(warehouse)
-    stages.transform_hours(warehouse, landing.read_hours(hours), landing.read_config(), hours, now, rules)
-    stages.validate(warehouse, warehouse.read_transformed(), hours, now, rules)
+    batches = stages.transform_hours(warehouse, landing.read_hours(hours), landing.read_config(), hours, now, rules)
+    stages.validate(warehouse, batches, hours, now, rules)
     return warehouse.issues.read(hours)
 
 
@@ -138,44 +159,51 @@ def load_hours(
     hours: Collection[datetime],
     now: datetime,
     rules: Rules = DEFAULT_RULES,
-    readings: DataFrame | None = None,
     keep_later_batches: bool = False,
 ) -> Run:
-    """Take ``hours`` through to the load; :func:`finish` does the rest. A stream passes its own ``readings``."""
+    """Take ``hours`` through to the load; :func:`finish` does the rest.
+
+    Ingest and transform each scan the raw files once. Validation and load each pass twice over the transformed rows,
+    once over their keys and once over all columns.
+    """
     run = Run(sorted(hours), as_utc(now))
     with run.timing(INGEST):
-        if readings is None:
-            readings = landing.read_hours(run.hours)
-        config = landing.read_config()
+        readings = landing.read_hours(run.hours)
+        sample, config = stages.screen(warehouse, readings, landing.read_config(), run.hours, run.now, rules)
     with run.timing(TRANSFORM):
-        stages.transform_hours(warehouse, readings, config, run.hours, run.now, rules)
+        batches = warehouse.write_transformed(transform_readings(readings, config, run.now, rules, sample=sample))
     with run.timing(VALIDATE):
-        stages.validate(warehouse, warehouse.read_transformed(), run.hours, run.now, rules)
-    with run.timing(LOAD):
-        commit(warehouse, run, keep_later_batches)
+        findings = stages.validate(warehouse, batches, run.hours, run.now, rules)
+    issues = Counter(issue[0] for issue in findings.issues)
+    run.counts = [(*findings.tallies.get(hour, (0, 0)), issues[hour]) for hour in run.hours]
+    commit(warehouse, run, batches, keep_later_batches=keep_later_batches, hours=findings.event_hours)
     return run
 
 
-def commit(warehouse: Warehouse, run: Run, keep_later_batches: bool = False) -> None:
-    """Load the transformed output, and record in the same commit that ``run`` has done so."""
-    stages.load(warehouse, run.now, warehouse.read_transformed(), {_LAST_RUN: run.to_record()}, keep_later_batches)
+def commit(warehouse: Warehouse, run: Run, batches: DataFrame, **options: Any) -> None:
+    """Load the transformed ``batches``, and record in the same commit that ``run`` has done so."""
+    with run.timing(LOAD):
+        stages.load(warehouse, run.now, batches, store_hour=True, progress={_LAST_RUN: run.to_record()}, **options)
 
 
 def last_run(warehouse: Warehouse) -> Run | None:
     """The run that loaded the table last, finished or not."""
-    record = warehouse.telemetry.head().progress.get(_LAST_RUN)
-    return Run.from_record(record) if record else None
+    state = warehouse.telemetry.state()
+    if _LAST_RUN not in state.progress:
+        return None
+    run = Run.from_record(state.progress[_LAST_RUN])
+    run.stage_spans[LOAD] = (run.stage_spans[LOAD][0], datetime.fromisoformat(state.written_at))
+    return run
 
 
-@scratch_scope()
-def finish(warehouse: Warehouse, run: Run, resumed: bool = False) -> None:
+def finish(warehouse: Warehouse, run: Run, resumed: bool = False, with_times: bool = True) -> None:
     """Report a loaded run and add its files to the ledger. If ``resumed``, part of that may be done already."""
-    stages.update_load_log(warehouse)
     with run.timing(REPORT):
-        counts = materialize(stages.count_results(warehouse, warehouse.read_transformed(), run.hours))
-    times = run.stage_times(warehouse.spark)
-    warehouse.stage_times.append(times, ["batch_hour", "stage"] if resumed else [])
-    warehouse.run_history.append(history_rows(counts, times, run.now), ["batch_hour", "run_ts"] if resumed else [])
+        stages.update_load_log(warehouse)
+        if with_times:
+            earlier_stages = run.stage_times(warehouse.spark).where(F.col("stage") != REPORT)
+            warehouse.stage_times.append(earlier_stages, ["batch_hour", "stage"] if resumed else [])
+    warehouse.run_history.append(run.history(warehouse.spark), ["batch_hour", "run_ts"] if resumed else [])
     stages.mark_processed(warehouse, stages.pending_hours(warehouse, run.hours) if resumed else run.hours)
     log.info("processed %d hours, from %s to %s", len(run.hours), run.hours[0], run.hours[-1])
 
@@ -218,5 +246,5 @@ def _gaps(first: datetime, last: datetime, hours: list[datetime]) -> list[tuple[
 
 
 def _rows_per_hour(table: Table, name: str) -> DataFrame:
-    rows = table.read() if "batch_hour" in table.head().schema.names else hours_frame(table.spark, [])
+    rows = table.read() if "batch_hour" in table.state().schema.names else hours_frame(table.spark, [])
     return rows.groupBy("batch_hour").agg(F.count("*").alias(name))

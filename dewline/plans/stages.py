@@ -3,34 +3,33 @@
 :mod:`dewline.plans.runs` chains them into one job, and :mod:`dewline.plans.tasks` into a scheduler's five tasks.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.paths import hour_of_path
-from dewline.functions.times import time_literal
+from dewline.functions.paths import hour_of_path, hourly_file
+from dewline.functions.times import as_utc, time_literal
 from dewline.operators.event_times import invalid_times
 from dewline.operators.evolution import insert_by_name
-from dewline.operators.monitoring import history_rows, run_counts, unprocessed, with_file_path
-from dewline.operators.quality import find_issues
-from dewline.operators.transform import transform_readings
-from dewline.plans.loading import upsert_batches
+from dewline.operators.monitoring import history_rows, run_counts, with_file_path
+from dewline.operators.quality import Findings, inspect_batches
+from dewline.operators.transform import sift, transform_readings
+from dewline.plans.loading import create_telemetry_table, upsert_batches
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import LOAD_LOG
+from dewline.schemas import ISSUES, LEDGER, LOAD_LOG, TIME, schema_of
 from dewline.scratch import materialize
 from dewline.sources.frames import batch_hours, hours_frame, local_frame
 from dewline.sources.landing import LandingZone
-from dewline.sources.table import Commit, Layout
+from dewline.sources.table import Layout, State
 from dewline.sources.warehouse import Warehouse
 
 
 def pending_hours(warehouse: Warehouse, hours: Collection[datetime]) -> list[datetime]:
     """Those of ``hours`` whose file is not in the ledger."""
-    files = with_file_path(hours_frame(warehouse.spark, hours))
-    return batch_hours(unprocessed(files, warehouse.ledger.read()))
+    return sorted(set(hours) - set(processed_hours(warehouse, min(hours), max(hours)))) if hours else []
 
 
 def processed_hours(warehouse: Warehouse, first: datetime, last: datetime) -> list[datetime]:
@@ -41,7 +40,7 @@ def processed_hours(warehouse: Warehouse, first: datetime, last: datetime) -> li
 
 def mark_processed(warehouse: Warehouse, hours: Collection[datetime]) -> None:
     """Add the files of ``hours`` to the ledger."""
-    warehouse.ledger.append(with_file_path(hours_frame(warehouse.spark, hours)))
+    warehouse.ledger.append(local_frame(warehouse.spark, [(hourly_file(hour),) for hour in set(hours)], LEDGER))
 
 
 def ingest(
@@ -74,9 +73,9 @@ def ingest(
 
 
 def transform(warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Transform the interim copies that :func:`ingest` left."""
-    readings = warehouse.read_interim_readings()
-    transform_hours(warehouse, readings, warehouse.read_interim_config(), batch_hours(readings), now, rules)
+    """Transform the interim copies that :func:`ingest` left, into files ordered by batch, device and time."""
+    readings, config = warehouse.read_interim_readings(), warehouse.read_interim_config()
+    transform_hours(warehouse, readings, config, batch_hours(readings), now, rules, keep_sorted=True)
 
 
 def transform_hours(
@@ -86,14 +85,24 @@ def transform_hours(
     hours: Collection[datetime],
     now: datetime,
     rules: Rules = DEFAULT_RULES,
-) -> None:
-    """Overwrite the transformed output with the ``readings`` of ``hours``, ordered by batch, device and time.
+    keep_sorted: bool = False,
+) -> DataFrame:
+    """Overwrite the transformed output with the ``readings`` of ``hours``, and return it."""
+    sample, config = screen(warehouse, readings, config, hours, now, rules)
+    transformed = transform_readings(readings, config, now, rules, keep_sorted=keep_sorted, sample=sample)
+    return warehouse.write_transformed(transformed)
+
+
+def screen(
+    warehouse: Warehouse, readings: DataFrame, config: DataFrame, hours: Collection[datetime], now: datetime, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The one pass over the input that precedes the transform. Returns a sample to plan it by, and the parsed config.
 
     Rows with invalid times go to the quarantine, where they replace those of any earlier try at the same hours.
     """
-    _quarantine(warehouse, invalid_times(readings), hours, now)
-    # The transform makes several passes. Each should see the same config, and none should parse its CSV again.
-    warehouse.write_transformed(transform_readings(readings, materialize(config), now, rules, keep_sorted=True))
+    sample = materialize(sift(readings, rules))
+    _quarantine(warehouse, invalid_times(sample), hours, now)
+    return sample, materialize(config)
 
 
 def validate(
@@ -102,39 +111,39 @@ def validate(
     hours: Collection[datetime],
     now: datetime,
     rules: Rules = DEFAULT_RULES,
-) -> None:
+) -> Findings:
     """Overwrite the issue report of each of ``hours``. Issues never fail the stage."""
-    warehouse.issues.write(find_issues(batches, rules).withColumn("validation_ts", time_literal(now)), hours)
+    findings = inspect_batches(batches, rules)
+    stamped = [(*issue, as_utc(now)) for issue in findings.issues]
+    warehouse.issues.write(local_frame(warehouse.spark, stamped, schema_of(schema_of(batch_hour=TIME), ISSUES)), hours)
+    return findings
 
 
-def load(
-    warehouse: Warehouse,
-    now: datetime,
-    batches: DataFrame | None = None,
-    progress: Mapping[str, Any] | None = None,
-    keep_later_batches: bool = False,
-) -> Commit | None:
+def load(warehouse: Warehouse, now: datetime, batches: DataFrame | None = None, **options: Any) -> State | None:
     """Upsert ``batches``, by default the transformed output, as if one by one in hour order, and log the commit.
 
-    Without any input nothing changes. The other arguments are those of ``upsert_batches``.
+    Without any input nothing changes. The options are those of :func:`~dewline.plans.loading.upsert_batches`.
     """
     if batches is None:
         if not warehouse.has_transformed():
             return None
         batches = warehouse.read_transformed()
-    commit = upsert_batches(warehouse.telemetry, batches, now, progress, keep_later_batches)
+    create_telemetry_table(warehouse.telemetry, now)
+    update_load_log(warehouse)
+    state = upsert_batches(warehouse.telemetry, batches, now, **options)
     update_load_log(warehouse)
-    return commit
+    return state
 
 
 def update_load_log(warehouse: Warehouse) -> None:
-    """Append to the load log the commits of the telemetry table that it does not have yet."""
-    logged_version = warehouse.load_log.head().progress.get("logged_version", 0)
-    if commits := warehouse.telemetry.commits(logged_version):
-        entries = [(commit.load_id, commit.operation, commit.committed_at) for commit in commits]
-        warehouse.load_log.commit(
-            local_frame(warehouse.spark, entries, LOAD_LOG), progress={"logged_version": commits[-1].version}
-        )
+    """Append the telemetry table's last commit to the load log, unless it is there.
+
+    The table remembers no earlier commit, so call this both after a commit and before the next.
+    """
+    last = warehouse.telemetry.state()
+    if last.version > warehouse.load_log.state().progress.get("logged_version", 0):
+        entry = (last.load_id, last.operation, datetime.fromisoformat(last.committed_at))
+        warehouse.load_log.commit(local_frame(warehouse.spark, [entry], LOAD_LOG), progress={"logged_version": last.version})
 
 
 def count_results(warehouse: Warehouse, batches: DataFrame, hours: Collection[datetime]) -> DataFrame:
@@ -154,9 +163,9 @@ def _quarantine(warehouse: Warehouse, rows: DataFrame, hours: Collection[datetim
     rows = rows.withColumn("batch_date", F.to_date("batch_hour"))
     quarantine.create(rows.schema, Layout("batch_date"), now)
     these_hours = hours_frame(warehouse.spark, hours)
-    retried = quarantine.segments_of_dates({hour.date().isoformat() for hour in hours})
+    retried = quarantine.files({hour.date().isoformat() for hour in hours})
     if retried:
         earlier_tries = quarantine.read(retried, origin=True).join(these_hours, "batch_hour", "left_semi")
-        retried = quarantine.segments_holding(earlier_tries)
+        retried = quarantine.files_holding(earlier_tries)
         rows = insert_by_name(quarantine.read(retried).join(these_hours, "batch_hour", "left_anti"), rows)
     quarantine.commit(rows, retried, now=now)

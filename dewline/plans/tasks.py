@@ -4,18 +4,25 @@ The guarantees are those of :mod:`dewline.plans.runs`: any task may be killed or
 loaded once, reported once and only then added to the ledger. Every try is recorded in the stage times.
 """
 
-from datetime import datetime
+import logging
+import time
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from dewline.functions.times import as_utc, start_of_hour, time_literal, utc_now
 from dewline.plans import runs, stages
 from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import INGEST, LOAD, REPORT, STAGE_TIMES, TRANSFORM, VALIDATE
+from dewline.schemas import INGEST, LOAD, REPORT, STAGE_TRIES, STAGES, TRANSFORM, VALIDATE
 from dewline.sources.frames import local_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.warehouse import INTERIM_READINGS, TRANSFORMED, Warehouse
 
+log = logging.getLogger(__name__)
+
+RETRY_DELAY = timedelta(minutes=5)
+
 # The working copies that each stage reads and writes. All hours share them.
 _READS = {TRANSFORM: INTERIM_READINGS, VALIDATE: TRANSFORMED, LOAD: TRANSFORMED}
 _WRITES = {INGEST: INTERIM_READINGS, TRANSFORM: TRANSFORMED}
@@ -26,37 +33,62 @@ class StageOrderError(RuntimeError):
 
 
 def run_stage(
-    stage: str, landing: LandingZone, warehouse: Warehouse, hour: datetime, now: datetime, rules: Rules = DEFAULT_RULES
+    stage: str,
+    landing: LandingZone,
+    warehouse: Warehouse,
+    hour: datetime,
+    now: datetime,
+    rules: Rules = DEFAULT_RULES,
+    on_written: Callable[[str], None] | None = None,
 ) -> bool:
-    """Run one stage for ``hour``. Returns false, having changed nothing, if the hour is already past it."""
+    """Run one stage for ``hour``, from saved files alone. Returns false if the hour is already past it.
+
+    ``on_written`` is called with the stage once its output is saved, to pass it on or announce it. If that fails, so
+    does the try, and the next one calls it again without loading or reporting anything twice.
+    """
+    if stage not in STAGES:
+        raise ValueError(f"there is no stage {stage!r}")
     hour = start_of_hour(hour)
-    if not stages.pending_hours(warehouse, [hour]):
+    tries = warehouse.stage_times.read().where(F.col("batch_hour") == time_literal(hour)).collect()
+    tries.sort(key=lambda row: row.attempt)
+    own_tries = [row for row in tries if row.stage == stage]
+    spans = {row.stage: (row.start_ts, row.end_ts) for row in tries if row.succeeded}
+
+    last, is_reported = runs.last_run(warehouse), not stages.pending_hours(warehouse, [hour])
+    loaded = last if last and hour in last.hours else None
+    is_done = is_reported or (loaded and stage != REPORT)
+    if is_done and (not own_tries or own_tries[-1].succeeded):
         return False
-    tries = warehouse.stage_times.read().where(F.col("batch_hour") == time_literal(hour)).orderBy("attempt").collect()
-    spans = {row.stage: (row.start_ts, row.end_ts) for row in tries if row.end_ts}
-
-    loaded = runs.last_run(warehouse)
-    if loaded and hour in loaded.hours:
-        if stage == REPORT:
-            loaded.stage_spans |= spans
-            runs.finish(warehouse, loaded, resumed=True)
-        return stage == REPORT
-    if stage == REPORT or (stage in _READS and not warehouse.folder.exists(_label(_READS[stage], hour))):
-        raise StageOrderError(f"{stage} has no input for {hour}")
-    runs.recover(warehouse)
-
-    attempt = 1 + sum(row.stage == stage for row in tries)
-    start, end = utc_now(), None
+    if not (is_done or loaded):
+        if stage == REPORT or (stage in _READS and not warehouse.folder.exists(_label(_READS[stage], hour))):
+            raise StageOrderError(f"{stage} has no input for {hour}")
+        runs.recover(warehouse)
+
+    start, succeeded = utc_now(), False
     try:
-        _perform(stage, landing, warehouse, runs.Run([hour], as_utc(now), spans), rules)
-        if stage in _WRITES:
-            warehouse.folder.create_text(_label(_WRITES[stage], hour), "")
-        end = utc_now()
+        if not is_done:
+            run = loaded or runs.Run([hour], as_utc(now))
+            run.stage_spans |= spans
+            _perform(stage, landing, warehouse, run, rules)
+        if on_written:
+            on_written(stage)
+        succeeded = True
     finally:
-        warehouse.stage_times.append(local_frame(warehouse.spark, [(hour, stage, attempt, start, end)], STAGE_TIMES))
+        this_try = (hour, stage, len(own_tries) + 1, start, utc_now(), succeeded)
+        warehouse.stage_times.append(local_frame(warehouse.spark, [this_try], STAGE_TRIES))
     return True
 
 
+def with_one_retry(task: Callable[[], bool], delay: timedelta = RETRY_DELAY) -> bool:
+    """Run ``task``, and if it fails, once more after ``delay``."""
+    try:
+        return task()
+    except Exception as error:
+        log.warning("trying again in %s after: %s", delay, error)
+    time.sleep(delay.total_seconds())
+    return task()
+
+
 def _perform(stage: str, landing: LandingZone, warehouse: Warehouse, run: runs.Run, rules: Rules) -> None:
     if stage == INGEST:
         warehouse.write_interim(landing.read_hours(run.hours), landing.read_config())
@@ -65,9 +97,13 @@ def _perform(stage: str, landing: LandingZone, warehouse: Warehouse, run: runs.R
     elif stage == VALIDATE:
         stages.validate(warehouse, warehouse.read_transformed(), run.hours, run.now, rules)
     elif stage == LOAD:
-        runs.commit(warehouse, run)
+        batches = warehouse.read_transformed()
+        run.counts = [tuple(row)[1:] for row in stages.count_results(warehouse, batches, run.hours).collect()]
+        runs.commit(warehouse, run, batches)
     else:
-        raise ValueError(f"there is no stage {stage!r}")
+        runs.finish(warehouse, run, resumed=True, with_times=False)
+    if stage in _WRITES:
+        warehouse.folder.create_text(_label(_WRITES[stage], run.hours[0]), "")
 
 
 def _label(working_copy: str, hour: datetime) -> str:

@@ -54,6 +54,6 @@ def _save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
 
 def _readings_between(warehouse: Warehouse, since: datetime, until: datetime) -> DataFrame:
     table, first, last = warehouse.telemetry, since.date().isoformat(), until.date().isoformat()
-    segments = [segment for segment in table.head().segments if any(first <= day <= last for day in segment.days)]
-    time = F.col("event_ts")
-    return table.read(segments).where((time >= time_literal(since)) & (time < time_literal(until)))
+    days = {day for day, _ in table.partitions() if day and first <= day <= last}
+    rows, time = table.read(table.files_with_times_on(days)), F.col("event_ts")
+    return rows.where((time >= time_literal(since)) & (time < time_literal(until)))

@@ -8,7 +8,7 @@ from dewline.functions.times import utc_now
 from dewline.operators.monitoring import latest_config_file
 from dewline.plans import runs, stages
 from dewline.queries import workspace
-from dewline.schemas import TELEMETRY_TABLE, TRANSFORMED
+from dewline.schemas import TELEMETRY_TABLE
 from dewline.sources.archive import read_table
 from dewline.sources.frames import batch_hours
 from dewline.sources.warehouse import Warehouse
@@ -16,11 +16,9 @@ from dewline.sources.warehouse import Warehouse
 
 def hourly_run(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The telemetry table after the scheduled run of the earliest hour that is not in the ledger."""
-    due = workspace.unprocessed_files(spark, data_dir).orderBy("batch_hour").limit(1)
     landing = workspace.landing_with_config(spark, data_dir)
     warehouse = workspace.restored_warehouse(spark, data_dir)
-    readings = read_table(spark, data_dir, "telemetry_raw").join(due, "batch_hour", "left_semi")
-    for hour in workspace.land_readings(landing, readings):
+    for hour in workspace.land_next_hour(landing, data_dir):
         runs.run_hour(landing, warehouse, hour, now or utc_now())
     return warehouse.telemetry.read().select(*TELEMETRY_TABLE.names)
 
@@ -76,8 +74,7 @@ def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry table, with the reading and config columns it gains, after loading the staged batches."""
     warehouse = workspace.restored_warehouse(spark, data_dir, ledger=False)
     stages.load(warehouse, utc_now(), read_table(spark, data_dir, "staged_batches").drop("row_id"))
-    table = warehouse.telemetry.read()
-    return table.select(*[name for name in table.columns if name in TRANSFORMED.names])
+    return warehouse.telemetry.read()
 
 
 def run_report(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:

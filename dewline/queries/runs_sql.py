@@ -60,7 +60,10 @@ SELECT reading_id, line_id, batch_hour, {", ".join(TRANSFORMED.names)} FROM tran
 
 VALIDATE_BATCHES = f"SELECT *, {CLOCK} AS validation_ts FROM ({STAGED_ISSUES})"
 
-LOAD_UPSERT = f"WITH {loaded('staged_batches')} SELECT * EXCLUDE (row_id, batch_hour) FROM loaded"
+LOAD_UPSERT = f"""
+WITH {loaded("staged_batches")}
+SELECT * EXCLUDE (row_id, batch_hour) REPLACE (calibration_date::VARCHAR AS calibration_date) FROM loaded
+"""
 
 RUN_REPORT = f"""
 SELECT batch_hour, {CLOCK} AS run_ts, * EXCLUDE (batch_hour)

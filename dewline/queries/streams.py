@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.functions.paths import hourly_file
 from dewline.functions.times import time_literal, utc_now
+from dewline.operators.evolution import conform, to_storage_types, widen
+from dewline.plans.loading import create_telemetry_table
 from dewline.queries import workspace
-from dewline.schemas import KEY, MEASURES, TELEMETRY_TABLE
+from dewline.schemas import CALIBRATED, KEY, MEASURES, READING, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
 from dewline.sources.landing import LandingZone
 from dewline.sources.replay import replay_config, replay_readings
-from dewline.streaming import ingest, readings, summaries
+from dewline.streaming import ingest, readings, summaries, totals
 from dewline.streaming.runner import StreamOptions, wait_until_caught_up
 
 
@@ -26,11 +29,30 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, now: datetime | None
     return warehouse.telemetry.read().select("reading_id", "line_id", "batch_hour", *TELEMETRY_TABLE.names)
 
 
+def ingest_mixed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry table that streaming builds when each hour has a file from the gateways and one from the loggers."""
+    landing, warehouse = workspace.landing_with_config(spark, data_dir), workspace.empty_warehouse(spark)
+    loggers, hours = read_table(spark, data_dir, "logger_readings"), set()
+    for feed, rows in {"gateways": read_table(spark, data_dir, "telemetry_raw"), "loggers": loggers}.items():
+        files = replay_readings(rows, landing)
+        hours.update(files.waiting)
+        files.land_parts(feed)
+    for hour in sorted(hours):
+        landing.mark_complete(hourly_file(hour))
+    ingest.process_files(landing, warehouse, workspace.stream_options(spark)).awaitTermination()
+
+    # A feed without any file has added no columns.
+    table, logged = warehouse.telemetry.read(), to_storage_types(loggers).schema
+    table = conform(table, widen(widen(table.schema, READING), logged))
+    shown = ["reading_id", "row_id", "line_id", "batch_hour", *READING.names, "device_type", *CALIBRATED, "anomaly_flag"]
+    return table.select(*shown, *[name for name in logged.names if name not in shown])
+
+
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every hot, cold or dry reading."""
-    landing, alerts = workspace.landing_with_config(spark, data_dir), workspace.output_path(spark, "alerts")
+    landing, alerts = workspace.landing_with_config(spark, data_dir), workspace.empty_table(spark)
     _stream_raw(landing, data_dir, partial(readings.raise_alerts, landing, alerts))
-    return spark.read.schema(readings.ALERTS).parquet(alerts)
+    return alerts.read()
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +100,9 @@ def stream_config_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and calibrated means per device and clock hour, late readings included."""
     landing, table = workspace.landing_with_config(spark, data_dir), workspace.empty_table(spark)
-    _stream_raw(landing, data_dir, partial(summaries.track_hourly_means, landing, table))
-    return table.read().select("device_id", "hour_start", "readings", "avg_temp", "avg_humid", "anomalies")
+    _stream_raw(landing, data_dir, partial(totals.track_hourly_means, landing, table))
+    means = totals.hourly_means(table)
+    return means.select("device_id", "hour_start", "readings", "avg_temp", "avg_humid", "anomalies")
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +116,7 @@ def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's periods of reporting without a gap over six hours."""
     landing, table = workspace.empty_landing(spark), workspace.empty_table(spark)
     _stream_raw(landing, data_dir, partial(summaries.track_sessions, landing, table))
-    return table.read().drop("end_date")
+    return table.read().select(*summaries.SESSIONS.names)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +131,12 @@ def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_telemetry")
     first, last = stored.agg(F.min("ingestion_ts"), F.max("ingestion_ts")).first()
     is_early = F.col("ingestion_ts") <= time_literal(first + (last - first) / 2 if first else utc_now())
-    loads, options = workspace.output_path(spark, "loads"), workspace.stream_options(spark)
-    table = workspace.empty_table(spark)
-    for delivery in (is_early, ~is_early):
-        stored.where(delivery).write.mode("append").parquet(loads)
-        summaries.track_sliding_weeks(spark, loads, table, options).awaitTermination()
-    window = ["device_id", "window_start", "window_end"]
-    return table.read().select(*window, "readings", "anomalies", "avg_temp", "avg_humid")
+    telemetry, weeks, options = workspace.empty_table(spark), workspace.empty_table(spark), workspace.stream_options(spark)
+    create_telemetry_table(telemetry)
+    for load in (is_early, ~is_early):
+        telemetry.commit(stored.where(load))
+        totals.track_sliding_weeks(telemetry, weeks, options).awaitTermination()
+    return totals.sliding_weeks(weeks)
 
 
 def _stream_raw(landing: LandingZone, data_dir: str, start: Callable[[StreamOptions], StreamingQuery]) -> None:

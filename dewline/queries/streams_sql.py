@@ -11,9 +11,11 @@ from dewline.queries.common_sql import (
     finite,
     loaded,
     not_nan,
+    printed_number,
     seconds,
     transformed,
 )
+from dewline.queries.tables_sql import STORAGE_TYPES
 
 _TEMPERATURE, _HUMIDITY = finite("calibrated_temperature"), finite("calibrated_humidity")
 _CALIBRATED = f"""{READINGS}, {CONFIG},
@@ -24,6 +26,22 @@ WITH {transformed()}, {loaded("transformed")}
 SELECT reading_id, line_id, batch_hour, {TABLE_COLUMNS} FROM surviving
 """
 
+INGEST_MIXED_FEEDS = f"""
+WITH {READINGS}, {CONFIG},
+feeds AS (
+    SELECT * FROM parsed WHERE event_ts IS NOT NULL OR time_text IS NULL
+    UNION ALL BY NAME
+    SELECT * REPLACE ({printed_number("temperature")} AS temperature, {printed_number("humidity")} AS humidity)
+    FROM ({STORAGE_TYPES})
+),
+calibrated AS (SELECT *, {CALIBRATED_VALUES} FROM feeds LEFT JOIN newest USING (device_id)), {loaded("calibrated")}
+SELECT reading_id, row_id, line_id, batch_hour, device_id, event_ts,
+       {not_nan("temperature")} AS temperature, {not_nan("humidity")} AS humidity, sensor_type, device_type,
+       calibrated_temperature, calibrated_humidity, {anomalous()} AS anomaly_flag, battery_pct,
+       {not_nan("signal_db")} AS signal_db, on_mains, booted_at, installed_on, supply_volts, fault_codes, firmware
+FROM surviving
+"""
+
 STREAM_ANOMALY_ALERTS = f"""
 WITH {_CALIBRATED}
 SELECT reading_id, batch_hour, device_id, event_ts, device_type, calibrated_temperature, calibrated_humidity,

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import nan_to_null
 from dewline.functions.readings import has_key
-from dewline.operators import evolution, upserts
+from dewline.operators import evolution, retention, upserts
 from dewline.operators.groups import join_summary
-from dewline.plans import loading, maintenance
+from dewline.plans import loading, maintenance, reconciliation
 from dewline.queries import workspace
 from dewline.schemas import CALIBRATED, KEY, LOGGER_READINGS, TELEMETRY_TABLE
+from dewline.scratch import materialize
 from dewline.sources.archive import read_table
 
 _PARTITION = ["event_date", "device_type"]
@@ -48,7 +49,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after loading the logger readings, which lack most of its columns and bring others."""
     table = workspace.restored_table(spark, data_dir)
-    loading.upsert_foreign(table, read_table(spark, data_dir, "logger_readings"))
+    loading.upsert(table, read_table(spark, data_dir, "logger_readings"))
     return table.read().select(*_READING, "anomaly_flag", *[name for name in LOGGER_READINGS.names if name not in KEY])
 
 
@@ -68,8 +69,8 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     load_of_row = F.shiftrightunsigned(F.xxhash64(*KEY), 62)
     for load in range(4):
         table.commit(stored.where(load_of_row == load))
-    before = maintenance.count_files(table).withColumnRenamed("data_files", "files_before")
-    maintenance.compact(table, {segment.date for segment in table.head().segments})
+    before = materialize(maintenance.count_files(table)).withColumnRenamed("data_files", "files_before")
+    maintenance.compact(table, {day for day, _ in table.partitions()})
     after = maintenance.count_files(table).withColumnRenamed("data_files", "files_after")
 
     contents = maintenance.as_filed(table.read()).groupBy(*_PARTITION).agg(
@@ -120,6 +121,20 @@ def expire_old_loads(
     return maintenance.expire_loads(load_log, cutoff, retain)
 
 
+def unused_table_folders(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 1), retain: int = 5
+) -> DataFrame:
+    """The listed data folders that no retained commit needs, and the space that they hold."""
+    history = [read_table(spark, data_dir, name) for name in ("load_log", "commit_folders", "table_files")]
+    return retention.unused_folders(*history, cutoff, retain)
+
+
+def reconcile_raw_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings of each hourly file the stored table lacks, and whether the ledger calls that file done."""
+    tables = [read_table(spark, data_dir, name) for name in ("telemetry_raw", "stored_telemetry", "processed_ledger")]
+    return reconciliation.reconcile(*tables, workspace.output_path(spark, "replay"))
+
+
 def _without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in CALIBRATED})
 

@@ -1,6 +1,16 @@
 """The results of the table queries, in DuckDB SQL. File counts cannot be stated, so two queries have none."""
 
-from dewline.queries.common_sql import HAS_KEY, TABLE_COLUMNS, anomalous, count_if, finite, loaded, not_nan
+from dewline.queries.common_sql import (
+    HAS_KEY,
+    PENDING,
+    READINGS,
+    TABLE_COLUMNS,
+    anomalous,
+    count_if,
+    finite,
+    loaded,
+    not_nan,
+)
 
 _TEMPERATURE, _HUMIDITY = "calibrated_temperature", "calibrated_humidity"
 _WITHOUT_NAN = f"{not_nan(_TEMPERATURE)} AS {_TEMPERATURE}, {not_nan(_HUMIDITY)} AS {_HUMIDITY}"
@@ -100,6 +110,42 @@ SELECT *, committed_at < TIMESTAMP '2025-01-01' AND recency > 5 AS expired
 FROM (SELECT *, row_number() OVER (ORDER BY committed_at DESC, load_id DESC) AS recency FROM load_log)
 """
 
+UNUSED_TABLE_FOLDERS = f"""
+WITH commits AS ({EXPIRE_OLD_LOADS}),
+spans AS (
+    SELECT folder_path, action, recency AS made_by,
+           lead(recency, 1, 0) OVER (PARTITION BY folder_path ORDER BY recency DESC, entry_id) AS ended_by
+    FROM commit_folders JOIN commits USING (load_id) WHERE action IN ('add', 'remove')
+),
+needs AS (
+    SELECT folder_path, bool_and(expired) AS all_expired
+    FROM spans JOIN commits ON recency <= made_by AND recency > ended_by WHERE action = 'add' GROUP BY ALL
+),
+folders AS (
+    SELECT regexp_replace(file_path, '/[^/]*$', '') AS folder_path, count(*) AS file_count,
+           coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes, max(modified_at) AS last_modified
+    FROM table_files WHERE starts_with(file_path, 'data/') GROUP BY ALL
+)
+SELECT folder_path, CASE WHEN all_expired THEN 'expired' ELSE 'orphan' END AS reason,
+       file_count, total_bytes, last_modified
+FROM folders LEFT JOIN needs USING (folder_path) WHERE all_expired IS NOT false
+"""
+
+RECONCILE_RAW_TO_TABLE = f"""
+WITH {READINGS}, {PENDING},
+traced AS (
+    SELECT *, {HAS_KEY} AS keyed, keyed AND NOT EXISTS (
+        SELECT * FROM stored_telemetry s WHERE s.device_id = p.device_id AND s.event_ts = p.event_ts) AS missing
+    FROM parsed p
+)
+SELECT batch_hour, count(*) AS raw_rows, {count_if("NOT keyed")} AS unkeyed_rows,
+       count(DISTINCT (device_id, event_ts)) FILTER (keyed) AS raw_keys,
+       count(DISTINCT (device_id, event_ts)) FILTER (missing) AS missing_keys, {count_if("missing")} AS missing_rows,
+       CASE WHEN batch_hour IN (SELECT batch_hour FROM pending) THEN 'pending'
+            WHEN missing_keys > 0 THEN 'lost' ELSE 'complete' END AS status
+FROM traced GROUP BY batch_hour
+"""
+
 # What the two partition reports say apart from their file counts.
 PARTITION_CONTENTS = f"""
 SELECT event_date, device_type, count(*) AS row_count, count(DISTINCT row({TABLE_COLUMNS})) AS distinct_rows,

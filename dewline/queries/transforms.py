@@ -9,7 +9,7 @@ from dewline.functions.times import utc_now
 from dewline.operators import calibration
 from dewline.operators.event_times import describe_times, with_parsed_time
 from dewline.operators.means import DAILY, HOURLY, add_means
-from dewline.operators.transform import READING_ORDER, enrich, transform_readings
+from dewline.operators.transform import enrich, transform_readings
 from dewline.plans.exports import export_sorted
 from dewline.queries import workspace
 from dewline.rules import DEFAULT_RULES
@@ -87,5 +87,6 @@ def _readings_and_config(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def _means(spark: SparkSession, data_dir: str, periods: Mapping[str, str], rolling_rows: int | None) -> DataFrame:
     readings = enrich(*_readings_and_config(spark, data_dir)).select(*_ROW, *KEY, *periods.values(), *CALIBRATED)
-    with_means = add_means(readings, READING_ORDER, ["reading_id"], periods=periods, rolling_rows=rolling_rows)
+    order = ["event_ts", "reading_id", "line_id"]
+    with_means = add_means(readings, order, ["reading_id"], periods=periods, rolling_rows=rolling_rows)
     return with_means.drop(*CALIBRATED)

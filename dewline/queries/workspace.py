@@ -1,5 +1,6 @@
-"""Scratch landing zones, warehouses and tables, restored from archived tables for a job to run on."""
+"""Landing zones, warehouses and tables, restored from archived tables for a job to run on."""
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,6 +20,10 @@ from dewline.sources.table import FLAT, Layout, Table
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.runner import StreamOptions
 
+# Session setting for a folder in which queries keep the tables, reports and models that they write. Without it these go
+# to scratch space and end with the application.
+KEEP_DIR_SETTING = "spark.dewline.keepDir"
+
 
 def newest_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_snapshot(read_table(spark, data_dir, "device_config"))
@@ -60,8 +65,15 @@ def land_readings(landing: LandingZone, readings: DataFrame) -> list[datetime]:
     return hours
 
 
+def land_next_hour(landing: LandingZone, data_dir: str) -> list[datetime]:
+    """Land the earliest archived hour that the archived ledger does not have, and return it, if there is one."""
+    due = unprocessed_files(landing.spark, data_dir).orderBy("batch_hour").limit(1)
+    readings = read_table(landing.spark, data_dir, "telemetry_raw")
+    return land_readings(landing, readings.join(due, "batch_hour", "left_semi"))
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, output_path(spark, "warehouse"))
 
 
 def restored_warehouse(spark: SparkSession, data_dir: str, table: bool = True, ledger: bool = True) -> Warehouse:
@@ -80,10 +92,13 @@ def restored_table(spark: SparkSession, data_dir: str) -> Table:
 
 
 def empty_table(spark: SparkSession) -> Table:
-    return Table(spark, scratch_folder(spark, "output"))
+    return Table(spark, output_path(spark, "table"))
 
 
 def output_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, for one output of a query."""
+    if kept := spark.conf.get(KEEP_DIR_SETTING, None):
+        return f"{kept.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     return f"{scratch_folder(spark, 'output')}/{name}"
 
 

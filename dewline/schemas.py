@@ -35,6 +35,9 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
 # A reading is identified by its device and time. Nothing enforces this key on the way in.
 KEY = ("device_id", "event_ts")
 
+# The columns in which gateways and loggers number the rows of their files, if they do.
+ROW_IDS = ("reading_id", "row_id")
+
 MEASURES = ("temperature", "humidity")
 CALIBRATED = ("calibrated_temperature", "calibrated_humidity")
 # The suffix that a column derived from each calibrated measure carries, as in ``day_avg_temp``.
@@ -118,7 +121,10 @@ CONFIG_LINES = schema_of(file_path=TEXT, line_no=BIGINT, line_text=TEXT)
 LISTING = schema_of(file_path=TEXT, is_file=BOOLEAN, modified_at=TIME)
 LEDGER = schema_of(file_path=TEXT)
 STAGE_TIMES = schema_of(batch_hour=TIME, stage=TEXT, attempt=INT, start_ts=TIME, end_ts=TIME)
+STAGE_TRIES = schema_of(STAGE_TIMES, succeeded=BOOLEAN)
 LOAD_LOG = schema_of(load_id=TEXT, operation=TEXT, committed_at=TIME)
+COMMIT_FOLDERS = schema_of(entry_id=BIGINT, load_id=TEXT, folder_path=TEXT, action=TEXT)
+TABLE_FILES = schema_of(file_path=TEXT, size_bytes=BIGINT, modified_at=TIME)
 
 ISSUES = schema_of(issue_type=TEXT, column_name=TEXT, issue_count=BIGINT, description=TEXT, validation_ts=TIME)
 # The header of an issue CSV file, field for field with ``ISSUES``.

@@ -15,6 +15,8 @@ ARCHIVED_TABLES = {
     "processed_ledger": schemas.LEDGER,
     "stage_times": schemas.STAGE_TIMES,
     "load_log": schemas.LOAD_LOG,
+    "commit_folders": schemas.COMMIT_FOLDERS,
+    "table_files": schemas.TABLE_FILES,
 }
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dewline.filesystem import literal_glob
@@ -21,13 +21,13 @@ _WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWh
 def read_config(spark: SparkSession, path: str) -> DataFrame:
     """Read a config file, or a folder of its parts, binding columns by header name.
 
-    Absent columns and values that do not parse are null, and unknown columns are kept as text. Lines are numbered
-    in file order unless the file has a ``line_id`` column.
+    Absent columns and values that do not parse are null, and unknown columns are kept as text. Unless the file has a
+    ``line_id`` column, its lines are numbered from 1 without the headers, through the parts in the order of their names.
     """
     path = literal_glob(path)
     lines = spark.read.options(**_READ_OPTIONS, multiLine=_has_quoted_line_breaks(spark, path)).csv(path)
     if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+        lines = _numbered(lines)
     lines = lines.withColumns({name: F.lit(None).cast("string") for name in CONFIG_HEADER if name not in lines.columns})
     return lines.select(
         F.col("line_id").try_cast("long"),
@@ -52,6 +52,17 @@ def write_config(config: DataFrame, path: str) -> None:
     config_writer(config).mode("overwrite").save(path)
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Spark reads a block of a file in order, but blocks in any order. So each adds the lines of those before it."""
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.withColumns({"_block": block, "_read": F.monotonically_increasing_id()})
+    before = F.sum("count").over(Window.orderBy("_block")) - F.col("count")
+    offsets = lines.groupBy("_block").count().select("_block", before.alias("_before"))
+    within = lines.withColumn("line_id", F.row_number().over(Window.partitionBy("_block").orderBy("_read")))
+    numbered = within.join(offsets, "_block").withColumn("line_id", F.col("line_id") + F.col("_before"))
+    return numbered.drop("_block", "_read", "_before")
+
+
 def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """Such a file cannot be split between tasks, so it is read that way only when it has to be."""
     unbalanced = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1

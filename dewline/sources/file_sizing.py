@@ -13,45 +13,47 @@ from dewline.sources.frames import local_frame
 DEFAULT_TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 ORIGIN = "_origin"
-ORIGIN_TYPE = schema_of(file=TEXT, bytes=BIGINT, row=BIGINT)
+ORIGIN_TYPE = schema_of(file=TEXT, bytes=BIGINT, row=BIGINT, load=INT)
 
 
 def with_origin(parquet_rows: DataFrame) -> DataFrame:
-    """Add a struct with each row's ``file``, that file's ``bytes`` and the ``row`` number in it."""
+    """Add a struct with each row's ``file``, its ``bytes``, the ``row`` number in it and the ``load`` that names it."""
     return parquet_rows.withColumn(
         ORIGIN,
         F.struct(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("bytes"),
             F.col("_metadata.row_index").alias("row"),
+            F.nullif(F.substring_index("_metadata.file_name", "-", 1), F.lit("part")).try_cast("int").alias("load"),
         ),
     )
 
 
-def one_task_per_file(rows: DataFrame, folders: Sequence[str], target_bytes: int) -> DataFrame:
+def one_task_per_file(rows: DataFrame, folders: Sequence[str], target_bytes: int, flags: str) -> DataFrame:
     """Shuffle ``rows``, which carry their origin, so that each task holds one output file.
 
     A folder gets as many files as the bytes that its rows now occupy call for. Rows are dealt out by their origin,
-    which spreads even identical rows evenly and sends a row to the same task if a stage is retried.
+    which spreads even identical rows evenly and sends a row to the same task if a stage is retried. In the integer
+    column ``flags``, every row gets the bits of all rows of its folder.
     """
     share_of_file = F.col("count") / F.sum("count").over(Window.partitionBy("file"))
     sizes = (
-        rows.groupBy(*folders, f"{ORIGIN}.file", f"{ORIGIN}.bytes")
+        rows.groupBy(*folders, flags, f"{ORIGIN}.file", f"{ORIGIN}.bytes")
         .count()
         .withColumn("bytes", share_of_file * F.col("bytes"))
         .groupBy(*folders)
-        .agg(F.sum("bytes"))
+        .agg(F.bit_or(flags), F.sum("bytes"))
     )
     plan, tasks = [], 0
-    for *folder, size in sizes.collect():
+    for *folder, bits, size in sizes.collect():
         files = math.ceil((size or 1) / target_bytes)
-        plan.append((*folder, tasks, files))
+        plan.append((*folder, bits, tasks, files))
         tasks += files
+    schema = schema_of(rows.select(*folders, flags).schema, _first_task=INT, _files=INT)
     if folders:
-        schema = schema_of(rows.select(*folders).schema, _first_task=INT, _files=INT)
-        rows = join_summary(rows, local_frame(rows.sparkSession, plan, schema), folders)
+        rows = join_summary(rows.drop(flags), local_frame(rows.sparkSession, plan, schema), folders)
     else:
-        rows = rows.withColumns({"_first_task": F.lit(0), "_files": F.lit(tasks)})
+        rows = rows.withColumns(dict(zip(schema.names, map(F.lit, plan[0] if plan else (0, 0, 1)), strict=True)))
     task = F.col("_first_task") + F.pmod(F.xxhash64(f"{ORIGIN}.bytes", f"{ORIGIN}.row"), F.col("_files"))
     dealt = rows.withColumn("_task", task.cast("int")).drop(ORIGIN, "_first_task", "_files")
     return dealt.repartitionById(max(tasks, 1), "_task").drop("_task")

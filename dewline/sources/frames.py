@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dewline.functions.times import hour_number
 from dewline.schemas import TIME, schema_of
 
 
@@ -27,6 +28,11 @@ def batch_hours(rows: DataFrame) -> list[datetime]:
     return sorted(row.batch_hour for row in rows.select("batch_hour").distinct().collect())
 
 
+def event_hours(rows: DataFrame) -> set[int]:
+    """The numbers of the clock hours in which ``rows`` have an ``event_ts``. The calendar bounds how many there are."""
+    return {row[0] for row in rows.select(hour_number("event_ts")).distinct().collect()} - {None}
+
+
 def distinct_dates(rows: DataFrame, date: Column) -> set[str | None]:
     """The distinct values of ``date`` as ISO text. The calendar bounds their number."""
     return {row[0] for row in rows.select(date.cast("date").cast("string")).distinct().collect()}

@@ -1,9 +1,11 @@
 """The landing zone: hourly files of readings, and weekly config snapshots."""
 
 import re
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from contextlib import suppress
 from datetime import date, datetime, time
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -12,109 +14,94 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from dewline.filesystem import Folder, literal_glob
+from dewline.functions.numbers import as_number
 from dewline.functions.paths import (
+    COMPLETE,
     CONFIG_FILE,
     CONFIG_FOLDER,
     READINGS_FILE,
     READINGS_FOLDER,
     hour_of_uri,
     hourly_file,
-    hourly_file_path,
 )
-from dewline.functions.times import utc_time
-from dewline.operators.evolution import conform, insert_by_name, widen
-from dewline.schemas import BIGINT, LISTING, RAW_READINGS, READING, schema_of
+from dewline.operators.evolution import conform, to_storage_types, union_of_feeds, widen
+from dewline.schemas import BIGINT, LISTING, MEASURES, RAW_READINGS, READING, ROW_IDS, TEXT, schema_of
 from dewline.sources.config_csv import read_config
 from dewline.sources.frames import local_frame
 
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _READING_DATES = f"{READINGS_FOLDER}/{_DATE_FOLDER}"
-# Given the date folders, Spark lists them in parallel. A pattern for the files themselves is expanded one by one.
-_WITHIN_DATE_FOLDERS = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{READINGS_FILE},part-*}}"}
-_STREAMED = schema_of(READING, reading_id=BIGINT)
+_FILE_OR_MARKER = f"{{{READINGS_FILE},{READINGS_FILE}{COMPLETE}}}"
 
 
 class LandingZone:
     """Reads ``raw/telemetry/<date>/<HH>/telemetry.parquet`` and ``raw/config/<date>/devices.csv`` under ``root``.
 
-    Either name may also be a folder of part files, as a large hour has to be. Such a folder must appear complete,
-    by a rename. Readings get their ``batch_hour`` from the path.
+    Either name may also be a folder of parts, as a large hour has to be. The parts may land one by one: the upload
+    counts only once a marker file stands beside the folder, with ``.complete`` added to its name. Readings get their
+    ``batch_hour`` from the path.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
 
-    def landed_hours(self, first: datetime, last: datetime) -> list[datetime]:
-        """The hours from ``first`` to ``last`` whose file has landed. Only their dates are listed."""
-        days = [day for day in self._days() if first.date() <= day <= last.date()]
-        return [hour for day in days for hour in self._hours_on(day) if first <= hour <= last]
+    def mark_complete(self, name: str) -> None:
+        """Declare that all parts of the hourly file or config snapshot ``name`` have landed."""
+        self.folder.create_text(name + COMPLETE, "")
 
-    def newest_hour(self) -> datetime:
-        """The last hour whose file has landed. Fails if there is none."""
-        for day in reversed(self._days()):
-            if hours := self._hours_on(day):
-                return hours[-1]
-        raise FileNotFoundError(f"no hourly file under {self.folder.path(READINGS_FOLDER)}")
+    def landed_hours(self, first: datetime = datetime.min, last: datetime = datetime.max) -> list[datetime]:
+        """The hours from ``first`` to ``last`` that have landed completely. Only their dates are listed."""
+        days = [day for day in _by_date(self.folder.glob(_READING_DATES)) if first.date() <= day <= last.date()]
+        return [hour for hour in self._arrivals(days) if first <= hour <= last]
 
     def read_hours(self, hours: Collection[datetime]) -> DataFrame:
-        """The readings of ``hours``, with any extra columns that a file has. Fails if a file is missing."""
-        if not hours:
-            return local_frame(self.spark, [], RAW_READINGS)
-        if missing := sorted(set(hours) - set(self.landed_hours(min(hours), max(hours)))):
-            raise FileNotFoundError(f"no hourly file at {self.folder.path(hourly_file(missing[0]))}")
-        return self._read_readings(sorted(set(hours)))
+        """The readings of ``hours`` in their declared types, whatever device wrote them. Fails if an hour is missing.
 
-    def read_files(self, hours: Collection[datetime]) -> DataFrame:
-        """The files of ``hours`` with the columns and types that they have, whatever device wrote them."""
-        paths = [literal_glob(self.folder.path(hourly_file(hour))) for hour in hours]
-        return _with_batch_hour(self.spark.read.option("mergeSchema", True).parquet(*paths))
+        A measure that is no number is null, and further columns are kept in their storage types.
+        """
+        feeds = [_as_readings(rows, names) for rows, names in self._feeds(hours)]
+        return reduce(union_of_feeds, feeds) if feeds else local_frame(self.spark, [], RAW_READINGS)
 
-    def stream_readings(self, max_files: int | None = None) -> DataFrame:
-        """The readings of every hourly file, past and future, as a stream with the declared schema."""
-        return _with_reading_id(self.stream_files(_STREAMED, max_files)).select(*RAW_READINGS.names)
+    def read_files(self, hours: Collection[datetime]) -> DataFrame:
+        """The files of ``hours`` with just the columns that they have, in storage types."""
+        feeds = [to_storage_types(rows) for rows, _ in self._feeds(hours)]
+        return reduce(union_of_feeds, feeds) if feeds else local_frame(self.spark, [], RAW_READINGS).select("batch_hour")
 
-    def stream_files(self, schema: StructType, max_files: int | None = None) -> DataFrame:
-        """The hourly files as a stream. Each micro-batch holds whole hours.
+    def stream_arrivals(self, max_hours: int | None = None) -> DataFrame:
+        """A file stream that sees one file per hour, past and future: the hourly file, or the marker of its parts.
 
-        ``max_files`` limits a micro-batch, oldest files first. It could separate the parts of an hour, so a stream
-        that has a limit fails when it meets an hour in parts.
+        So no limit can part an hour. Ask :meth:`hours_announced_by` for the hours of a micro-batch, and read those.
         """
-        reader = file_stream_reader(self.spark, schema, max_files).options(**_WITHIN_DATE_FOLDERS)
-        rows = _with_batch_hour(reader.parquet(f"{literal_glob(self.folder.root)}/{_READING_DATES}"))
-        is_hourly = F.col("batch_hour").isNotNull()
-        if max_files:
-            refusal = F.raise_error(F.lit("max_files needs each hour to be a single file")).cast("boolean")
-            is_part = is_hourly & (F.col("_metadata.file_name") != READINGS_FILE)
-            rows = rows.where(F.when(is_part, refusal).otherwise(True))
-        return rows.where(is_hourly)
+        reader = file_stream_reader(self.spark, READING, max_hours)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=_FILE_OR_MARKER)
+        return reader.parquet(f"{literal_glob(self.folder.root)}/{_READING_DATES}")
+
+    def hours_announced_by(self, uris: Iterable[str]) -> list[datetime]:
+        """The hours whose file or marker is among ``uris``. Stray files of the same names announce nothing."""
+        names = {f"{READINGS_FOLDER}/{uri.rpartition(f'/{READINGS_FOLDER}/')[2]}" for uri in uris}
+        return [hour for hour, name in self._arrivals(_by_date(sorted(names))).items() if name in names]
 
     def listing(self) -> DataFrame:
-        """The hourly files with their UTC modification times, listed by Spark. An hour in parts is one entry."""
-        dates = [literal_glob(self.folder.path(f"{READINGS_FOLDER}/{day}")) for day in self._days()]
-        if not dates:
-            return local_frame(self.spark, [], LISTING)
-        files = self.spark.read.format("binaryFile").options(**_WITHIN_DATE_FOLDERS).load(dates)
-        return (
-            files.groupBy(hourly_file_path(hour_of_uri("path")).alias("file_path"))
-            .agg(F.lit(True).alias("is_file"), utc_time(F.max("modificationTime")).alias("modified_at"))
-            .dropna()
-        )
+        """One entry for each complete hour, with the UTC time at which its file or marker was written."""
+        arrivals = self._arrivals(_by_date(self.folder.glob(_READING_DATES)))
+        entries = [(hourly_file(hour), True, self.folder.modified_at(name)) for hour, name in arrivals.items()]
+        return local_frame(self.spark, entries, LISTING)
 
     def latest_config_path(self) -> str:
-        """The last ``.csv`` file under the config folder, by name. Fails if there is none."""
-        candidates, depth = [], 1
-        while names := self.folder.glob(CONFIG_FOLDER + "/*" * depth):
-            candidates += [name for name in names if name.endswith(".csv")]
+        """The last complete ``.csv`` upload under the config folder, by name. Fails if there is none."""
+        names, depth = [], 1
+        while self.folder.glob(pattern := CONFIG_FOLDER + "/*" * depth):
+            names += [name.removesuffix(COMPLETE) for name in self.folder.files(f"{pattern}.{{csv,csv{COMPLETE}}}")]
             depth += 1
-        for name in sorted(candidates, reverse=True):
-            if self.folder.is_file(name):
-                return re.sub(r"(?<=\.csv)/part-[^/]*$", "", name)
-        raise FileNotFoundError(f"no config file under {self.folder.path(CONFIG_FOLDER)}")
+        if uploads := [name for name in names if ".csv/" not in name]:
+            return max(uploads)
+        raise FileNotFoundError(f"no complete config file under {self.folder.path(CONFIG_FOLDER)}")
 
     def config_snapshots(self) -> dict[date, str]:
-        """The path of each weekly snapshot, by its date."""
-        return _by_date(self.folder.glob(f"{CONFIG_FOLDER}/{_DATE_FOLDER}/{CONFIG_FILE}"))
+        """The path of each complete weekly snapshot, by its date."""
+        found = self.folder.files(f"{CONFIG_FOLDER}/{_DATE_FOLDER}/{{{CONFIG_FILE},{CONFIG_FILE}{COMPLETE}}}")
+        return _by_date([name.removesuffix(COMPLETE) for name in found])
 
     def read_config(self, path: str | None = None) -> DataFrame:
         """The lines of the config file at the relative ``path``, by default the latest one."""
@@ -123,24 +110,42 @@ class LandingZone:
             raise FileNotFoundError(f"no config file at {self.folder.path(path)}")
         return read_config(self.spark, self.folder.path(path))
 
-    def _days(self) -> list[date]:
-        return list(_by_date(self.folder.glob(_READING_DATES)))
+    def _arrivals(self, days: Iterable[date]) -> dict[datetime, str]:
+        """For each complete hour of ``days``, its single file, or else the marker of its parts."""
+        arrivals = {}
+        for day in days:
+            landed = self.folder.files(f"{READINGS_FOLDER}/{day}/*/{READINGS_FILE}*")
+            for hour in (datetime.combine(day, time(number)) for number in range(24)):
+                if names := landed.keys() & {hourly_file(hour), hourly_file(hour) + COMPLETE}:
+                    arrivals[hour] = min(names)
+        return arrivals
 
-    def _hours_on(self, day: date) -> list[datetime]:
-        landed = self.folder.glob(f"{READINGS_FOLDER}/{day}/*/{READINGS_FILE}")
-        hours = [datetime.combine(day, time(hour)) for hour in range(24)]
-        return [hour for hour in hours if hourly_file(hour) in landed]
+    def _feeds(self, hours: Collection[datetime]) -> list[tuple[DataFrame, list[str]]]:
+        """The files of ``hours`` in as few scans as their types allow, each with the names of its files.
 
-    def _read_readings(self, hours: list[datetime]) -> DataFrame:
-        """One scan if the files agree on their types. If they do not, each half is read and cast on its own."""
+        Parts whose names agree up to their first digit are likely to come from one make of device.
+        """
+        arrivals, feeds = self._arrivals(sorted({hour.date() for hour in hours})), defaultdict(list)
+        for hour in sorted(set(hours)):
+            if hour not in arrivals:
+                raise FileNotFoundError(f"no complete hourly file at {self.folder.path(hourly_file(hour))}")
+            names = [arrivals[hour]]
+            if arrivals[hour].endswith(COMPLETE):
+                names = [name for name, size in self.folder.files(f"{hourly_file(hour)}/[!_.]*").items() if size]
+            for name in names:
+                feeds[re.match(r"\D*", name.rpartition("/")[2])[0]].append(name)
+        return [scan for names in feeds.values() for scan in self._scans(names)]
+
+    def _scans(self, names: list[str]) -> list[tuple[DataFrame, list[str]]]:
+        """One scan if the files agree on their types. If they do not, each half is read on its own."""
+        paths = [literal_glob(self.folder.path(name)) for name in names]
         try:
-            readings = _with_reading_id(self.read_files(hours))
+            rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
         except Py4JJavaError as error:
-            if len(hours) == 1 or "CANNOT_MERGE" not in str(error):
+            if len(names) == 1 or "CANNOT_MERGE" not in str(error):
                 raise
-            middle = len(hours) // 2
-            return insert_by_name(self._read_readings(hours[:middle]), self._read_readings(hours[middle:]))
-        return conform(readings, widen(RAW_READINGS, readings.schema))
+            return self._scans(names[: len(names) // 2]) + self._scans(names[len(names) // 2 :])
+        return [(rows.withColumn("batch_hour", hour_of_uri(F.col("_metadata.file_path"))), names)]
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
@@ -149,7 +154,7 @@ def file_stream_reader(spark: SparkSession, schema: StructType, max_files: int |
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def _by_date(names: list[str]) -> dict[date, str]:
+def _by_date(names: Iterable[str]) -> dict[date, str]:
     """Names of the form ``raw/<kind>/<date>…`` by that date, leaving out those in which it is not a real one."""
     dated = {}
     for name in names:
@@ -158,14 +163,17 @@ def _by_date(names: list[str]) -> dict[date, str]:
     return dated
 
 
-def _with_batch_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("batch_hour", hour_of_uri(F.col("_metadata.file_path")))
-
-
-def _with_reading_id(rows: DataFrame) -> DataFrame:
-    """Where files do not number their rows, number them by part and by position in it."""
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-([0-9]{1,6})", 1).try_cast("long")
-    position = F.shiftleft(F.coalesce(part, F.lit(0)), 40) + F.col("_metadata.row_index")
-    if "reading_id" in rows.columns:
-        position = F.coalesce("reading_id", position)
-    return rows.withColumn("reading_id", position)
+def _as_readings(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Where files do not number their rows, ``reading_id`` goes by the name of the part and the position in it."""
+    position = F.col("_metadata.row_index")
+    parts = sorted({name.rpartition("/")[2] for name in names})
+    if len(parts) > 1:
+        ranks = local_frame(rows.sparkSession, enumerate(parts), schema_of(_rank=BIGINT, _part=TEXT))
+        rows = rows.withColumns({"_part": F.col("_metadata.file_name"), "_row": position}).join(ranks, "_part", "left")
+        position = F.shiftleft(F.coalesce("_rank", F.lit(0)), 40) + F.col("_row")
+    own_id = F.coalesce(*(name for name in ROW_IDS if name in rows.columns), F.lit(None))
+    given = F.col("reading_id") if "reading_id" in rows.columns else None
+    measures = {name: as_number(rows.schema[name]) for name in MEASURES if name in rows.columns}
+    rows = rows.withColumns({"reading_id": F.when(own_id.isNull(), position).otherwise(given), **measures})
+    rows = to_storage_types(rows.drop("_part", "_row", "_rank"))
+    return conform(rows, widen(RAW_READINGS, rows.schema))

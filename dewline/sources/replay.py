@@ -9,8 +9,7 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from dewline.filesystem import Folder
-from dewline.functions.paths import config_file, hourly_file
+from dewline.functions.paths import COMPLETE, config_file, hourly_file
 from dewline.functions.times import hour_key
 from dewline.sources.config_csv import config_writer
 from dewline.sources.landing import LandingZone
@@ -19,25 +18,22 @@ When = TypeVar("When", date, datetime)
 
 
 class Replay(Generic[When]):
-    """Files that one Spark job has written aside, and that :meth:`land` moves into the landing zone.
-
-    A file that adaptive execution has split for its size lands as a folder of parts.
-    """
+    """Files that one Spark job has written aside by their column ``due``, and that are moved into the landing zone."""
 
     def __init__(
         self,
-        folder: Folder,
+        landing: LandingZone,
         writer: DataFrameWriter,
         parse: Callable[[str], When],
         destination: Callable[[When], str],
     ):
         staging = f"incoming/{uuid.uuid4().hex}"
-        writer.partitionBy("due").save(folder.path(staging))
-        self._folder = folder
+        writer.partitionBy("due").save(landing.folder.path(staging))
+        self._landing = landing
         self._destination = destination
         self._landed_millis = 0
         self._parts: dict[When, list[str]] = defaultdict(list)
-        for part in folder.glob(f"{staging}/due=*/part-*"):
+        for part in landing.folder.glob(f"{staging}/due=*/part-*"):
             self._parts[parse(part.split("/")[-2].removeprefix("due="))].append(part)
 
     @property
@@ -46,23 +42,37 @@ class Replay(Generic[When]):
         return sorted(self._parts)
 
     def land(self, due: Iterable[When] | None = None) -> None:
-        """Land the given files, or all. They get rising modification times, by which streams order files."""
+        """Land the given files, or all. One that Spark has split for its size lands in parts and is marked complete.
+
+        They get rising modification times, by which streams order files.
+        """
         for when in self.waiting if due is None else list(due):
-            parts = self._parts.pop(when)
-            target = self._destination(when)
-            self._folder.move(parts[0] if len(parts) == 1 else parts[0].rpartition("/")[0], target)
+            last_written = self._destination(when)
+            if len(self._parts[when]) == 1:
+                self._landing.folder.move(self._parts.pop(when)[0], last_written)
+            else:
+                self.land_parts("part", [when])
+                self._landing.mark_complete(last_written)
+                last_written += COMPLETE
             self._landed_millis = max(self._landed_millis + 1, time.time_ns() // 1_000_000)
-            self._folder.set_modified(target, self._landed_millis)
+            self._landing.folder.set_modified(last_written, self._landed_millis)
+
+    def land_parts(self, feed: str, due: Iterable[When] | None = None) -> None:
+        """Land the given files, or all, as parts named for ``feed``. Other feeds may add theirs before the marker."""
+        for when in self.waiting if due is None else list(due):
+            for number, part in enumerate(self._parts.pop(when)):
+                ending = part.rpartition(".")[2]
+                self._landing.folder.move(part, f"{self._destination(when)}/{feed}-{number:05d}.{ending}")
 
 
 def replay_readings(readings: DataFrame, landing: LandingZone) -> Replay[datetime]:
     """Prepare one hourly file per ``batch_hour`` of ``readings``."""
     by_hour = readings.withColumn("due", hour_key("batch_hour", "T")).hint("rebalance", "due")
-    return Replay(landing.folder, by_hour.write.format("parquet"), datetime.fromisoformat, hourly_file)
+    return Replay(landing, by_hour.write.format("parquet"), datetime.fromisoformat, hourly_file)
 
 
 def replay_config(snapshots: DataFrame, landing: LandingZone) -> Replay[date]:
     """Prepare one config file per ``snapshot_date`` of ``snapshots``."""
     by_date = snapshots.withColumnRenamed("snapshot_date", "due").hint("rebalance", "due")
     writer = config_writer(by_date.sortWithinPartitions("due", "line_id"))
-    return Replay(landing.folder, writer, date.fromisoformat, config_file)
+    return Replay(landing, writer, date.fromisoformat, config_file)

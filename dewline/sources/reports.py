@@ -12,6 +12,7 @@ from dewline.functions.times import hour_from_key, hour_key
 from dewline.operators.quality import ISSUE_TYPES
 from dewline.schemas import ISSUE_HEADER, ISSUES, TEXT, TIME, schema_of
 from dewline.sources.frames import hours_frame, local_frame
+from dewline.sources.swap import Swap
 
 _CSV_OPTIONS = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -21,13 +22,15 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._swap = Swap(spark, path)
+        self._folder = self._swap.data
         self._schema = schema
         self._format = file_format
         self._options = {**_CSV_OPTIONS, "header": "true"} if file_format == "csv" else {}
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been appended yet."""
+        self._swap.complete()
         if not self._folder.exists():
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.load(literal_glob(self._folder.root), self._format, self._schema, **self._options)
@@ -36,12 +39,22 @@ class Journal:
         """Append ``rows``, except those that the journal already has in the ``unless_present`` columns."""
         if unless_present:
             rows = rows.join(self.read(), list(unless_present), "left_anti")
-        in_order = rows.select(*self._schema.names).hint("rebalance").sortWithinPartitions(self._schema.names[0])
         # Written aside and moved in, because Spark's own append would also publish what a killed append left behind.
         with self._folder.temporary("_append") as staging:
-            in_order.write.save(self._folder.path(f"{staging}/rows"), self._format, **self._options)
-            for part in self._folder.glob(f"{staging}/rows/part-*"):
-                self._folder.move(part, part.rpartition("/")[2])
+            for part, name in self._stage(rows, self._folder, staging).items():
+                self._folder.move(part, name)
+
+    def compact(self) -> None:
+        """Merge the files that the appends have left into one."""
+        rows, files = self.read(), self._folder.files("part-*")
+        if len(files) > 1:
+            with self._swap.staging() as staging:
+                self._swap.exchange(staging, files, self._stage(rows, self._swap.work, staging))
+
+    def _stage(self, rows: DataFrame, folder: Folder, staging: str) -> dict[str, str]:
+        in_order = rows.select(*self._schema.names).coalesce(1).sortWithinPartitions(self._schema.names[0])
+        in_order.write.save(folder.path(f"{staging}/rows"), self._format, **self._options)
+        return {part: part.rpartition("/")[2] for part in folder.glob(f"{staging}/rows/part-*")}
 
 
 class IssueReports:

@@ -1,342 +1,313 @@
-"""A partitioned Parquet table that changes atomically, on any file system.
+"""A table as plain partitioned Parquet, which any reader can open::
 
-Overwriting Parquet partitions in place loses rows if a job stops halfway, and leaves a stale row behind when
-an update empties a partition. So files are never changed. Every load writes its own folder::
+    event_date=<date>/device_type=<type>/<load number>-part-….parquet
+    _table.json
 
-    data/written_by=<load id>/first_loaded=<version>/event_date=<date>/device_type=<type>/part-….parquet
-    commits/<version>.json
-
-and then publishes a small commit file that lists the date folders, the *segments*, that now make up the table.
-A load that stops before that has not happened. Replaced folders stay readable until someone removes them; see
-:meth:`Table.unused_folders`. A table takes one writer at a time and any number of readers.
+Overwriting partitions in place would lose rows if a job stops halfway, and would rewrite a whole date to correct one
+row. So a load stages its files and swaps them for exactly those that it replaces; see :mod:`dewline.sources.swap`.
+``_table.json``, which readers skip, is swapped with them. It holds the columns and what the last job noted for its
+restart, and neither a list of files nor any history.
 """
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from dewline.filesystem import Folder, literal_glob
-from dewline.functions.columns import column
+from dewline.filesystem import literal_glob
+from dewline.functions.columns import column, is_true
 from dewline.functions.times import as_utc, utc_now
 from dewline.operators.evolution import conform, widen
-from dewline.schemas import INT, TEXT, schema_of
+from dewline.schemas import TEXT, schema_of
 from dewline.sources.file_sizing import ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
 from dewline.sources.frames import local_frame
+from dewline.sources.swap import Swap
 
-WRITTEN_BY = "written_by"
-FIRST_LOADED = "first_loaded"
-ORIGIN_COLUMNS = (WRITTEN_BY, FIRST_LOADED, ORIGIN)
+# In the changes that a table publishes, by how many the rows with these values have grown or shrunk.
+COPIES = "copies"
 
+_STATE = "_table.json"
+_CHANGES = "_changes"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Escaping can triple a value, and most file systems allow 255 bytes per name.
-_MAX_FOLDER_VALUE_LENGTH = 64
+
+# While files are staged, an outer folder level keeps rows apart by the load that first brought them, and shows which
+# of these two rare things is true of them.
+_LANE = "lane_"
+_MISFILED, _UNNAMED, _LANES_PER_LOAD = 1, 2, 4
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged.
+    """How a table's rows are arranged: in folders by ``date_column``, and within those by the text in ``group_column``.
 
-    Folders go by ``date_column`` and within it by the text in ``group_column``. For each segment the table notes
-    which dates of ``time_column`` it holds, so finding a key never relies on the two columns agreeing.
+    Rows are looked up by ``time_column``. Those whose date disagrees with it go into files marked ``misfiled``.
     """
 
     date_column: str | None = None
     group_column: str | None = None
     time_column: str | None = None
-    sort_by: tuple[str, ...] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def folders(self) -> list[str]:
         return [name for name in (self.date_column, self.group_column) if name]
 
+    @property
+    def unnamed_column(self) -> str:
+        """Where a group is kept that no folder can be named for, such as the empty text. Its folder is that of null."""
+        return f"{self.group_column}_unnamed"
+
 
 FLAT = Layout()
 
 
 @dataclass(frozen=True)
-class Segment:
-    """The rows of one date that came with version ``first_loaded``, as load ``load_id`` last wrote them.
+class State:
+    """A table after its latest load, the ``version``-th. Times and dates are ISO text.
 
-    Segments that are rewritten together stay apart until they are compacted. Correcting an hourly load therefore
-    keeps costing that hour's rows, not the whole day's. Dates are ISO text.
+    ``changed`` gives each date the version that last changed its rows, ``misfiled`` the dates with such files, and
+    ``followed`` the columns whose changes are published. ``progress`` is what writers noted for their own restarts.
     """
 
-    load_id: str
-    first_loaded: int
-    date: str | None
-    days: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The state of a table after one load. ``progress`` is what writers noted for their own restarts."""
-
     version: int = 0
     load_id: str = ""
     operation: str = ""
-    committed_at: datetime | None = None
+    committed_at: str = ""
+    written_at: str = ""
     schema: StructType = field(default_factory=StructType)
     layout: Layout = FLAT
-    segments: tuple[Segment, ...] = ()
+    changed: Mapping[str, int] = field(default_factory=dict)
+    misfiled: Sequence[str | None] = ()
+    has_unnamed: bool = False
+    followed: Sequence[str] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
 
-    def to_json(self) -> str:
-        return json.dumps(
-            vars(self)
-            | {
-                "committed_at": self.committed_at.isoformat(),
-                "schema": self.schema.jsonValue(),
-                "layout": asdict(self.layout),
-                "segments": [asdict(segment) for segment in self.segments],
-            }
-        )
-
-    @classmethod
-    def from_json(cls, text: str) -> "Commit":
-        saved = json.loads(text)
-        saved["committed_at"] = datetime.fromisoformat(saved["committed_at"])
-        saved["schema"] = StructType.fromJson(saved["schema"])
-        saved["layout"] = Layout(**saved["layout"] | {"sort_by": tuple(saved["layout"]["sort_by"])})
-        saved["segments"] = tuple(Segment(**s | {"days": tuple(s["days"])}) for s in saved["segments"])
-        return cls(**saved)
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table during a load, which therefore did not take effect."""
-
 
 class Table:
-    """The table at ``path``. Unless :meth:`create` has declared it, its first commit makes it a flat table."""
+    """The table at ``path``. Unless :meth:`create` has declared it, its first commit makes it a flat table.
+
+    Files and folders are named relative to ``path``, and dates are ISO text or null.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._last_seen = Commit()
+        self._swap = Swap(spark, path)
+        self._folder = self._swap.data
+        self.path = self._folder.root
+        self.changes_path = self._folder.path(_CHANGES)
 
     @property
     def layout(self) -> Layout:
-        """Fixed when the table comes into being."""
-        return (self._last_seen if self._last_seen.version else self.head()).layout
-
-    def head(self) -> Commit:
-        """The newest commit; version 0 if there is none.
+        return self.state().layout
 
-        Versions have no gaps, so a few probes find it however long the history is, and no listing is needed.
-        """
-        version, step = self._last_seen.version, 1
-        while step:
-            if self._folder.exists(_commit_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._last_seen.version:
-            self._last_seen = self.commit_at(version)
-        return self._last_seen
-
-    def commit_at(self, version: int) -> Commit:
-        """An earlier state of the table. Its segments can be read until their folders are removed."""
-        return Commit.from_json(self._folder.read_text(_commit_name(version))) if version else Commit()
-
-    def commits(self, after_version: int = 0) -> list[Commit]:
-        """The commits since ``after_version``, oldest first."""
-        return [self.commit_at(version) for version in range(after_version + 1, self.head().version + 1)]
+    def state(self) -> State:
+        """The state once any load that stopped midway is completed; version 0 if there is no table."""
+        self._swap.complete()
+        if not self._folder.exists(_STATE):
+            return State()
+        saved = json.loads(self._folder.read_text(_STATE))
+        return State(**saved | {"schema": StructType.fromJson(saved["schema"]), "layout": Layout(**saved["layout"])})
 
     def exists(self) -> bool:
-        return self.head().version > 0
+        return self.state().version > 0
 
     def create(self, schema: StructType, layout: Layout = FLAT, now: datetime | None = None) -> None:
-        """Create the table without rows, unless it exists."""
+        """Declare the table, unless that has been done. Parquet files that already lie in that layout are its rows."""
         if not self.exists():
-            self._publish(Commit(1, _new_load_id(1), "create", as_utc(now or utc_now()), schema.toNullable(), layout))
-
-    def read(self, segments: Iterable[Segment] | None = None, origin: bool = False) -> DataFrame:
-        """The rows of the table, or of some of its ``segments``; no other folder is even listed.
-
-        ``origin`` adds the ``ORIGIN_COLUMNS``: the load, file and position that each row comes from.
-        """
-        return self._read(segments, origin, StructType())
-
-    def read_with_note(self, name: str, kind: DataType, commit: Commit | None, otherwise: Any) -> DataFrame:
-        """All rows, with the note that ``commit`` stored for them, or ``otherwise`` if it stored none."""
-        noted = F.when(F.col(WRITTEN_BY) == F.lit(commit and commit.load_id), F.col(name))
-        rows = self._read(None, True, schema_of(**{name: kind}))
-        return rows.withColumn(name, F.coalesce(noted, F.lit(otherwise))).drop(*ORIGIN_COLUMNS)
-
-    def segments_of_dates(self, dates: Collection[str | None]) -> list[Segment]:
-        """The segments filed under these values of the date column."""
-        return [segment for segment in self.head().segments if segment.date in dates]
-
-    def segments_with_times_on(self, days: Collection[str | None]) -> list[Segment]:
-        """The segments that hold a value of the time column on one of these days."""
-        return [segment for segment in self.head().segments if any(day in days for day in segment.days)]
-
-    def segments_holding(self, rows: DataFrame) -> list[Segment]:
-        """The segments that ``rows``, read with their origin, come from."""
-        found = {tuple(row) for row in rows.select(WRITTEN_BY, FIRST_LOADED, self._date_text()).distinct().collect()}
-        return [s for s in self.head().segments if (s.load_id, s.first_loaded, s.date) in found]
+            with self._swap.staging() as staging:
+                self._publish(replace(_next(State(), "create", now), schema=schema.toNullable(), layout=layout), staging)
+
+    def read(self, names: Iterable[str] | None = None, origin: bool = False) -> DataFrame:
+        """All rows, or those in the named files and folders. ``origin`` adds where each row comes from."""
+        state = self.state()
+        if not state.version:
+            raise FileNotFoundError(f"no table at {self.path}")
+        paths = [literal_glob(self._folder.path(name)) for name in ([""] if names is None else names)]
+        if not paths:
+            return local_frame(self.spark, [], schema_of(state.schema, **({ORIGIN: ORIGIN_TYPE} if origin else {})))
+        group, unnamed = state.layout.group_column, state.layout.unnamed_column
+        schema = schema_of(state.schema, **({unnamed: TEXT} if state.has_unnamed else {}))
+        rows = with_origin(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths))
+        if state.has_unnamed:
+            rows = rows.withColumn(group, F.coalesce(group, unnamed))
+        return rows.select(*map(column, state.schema.names), *([ORIGIN] if origin else []))
+
+    def files(self, dates: Collection[str | None] | None = None, pattern: str = "[!_.]*") -> dict[str, int]:
+        """The bytes in each data file of ``dates``, or of the whole table. No other date is listed."""
+        layout = self.layout
+        within = "*/" * len(layout.folders[1:]) + pattern
+        if not layout.date_column:
+            return self._folder.files(within)
+        folders = ["*"] if dates is None else sorted({date or _NULL_FOLDER for date in dates})
+        found = (self._folder.files(f"{layout.date_column}={folder}/{within}") for folder in folders)
+        return {name: size for files in found for name, size in files.items()}
+
+    def partitions(self) -> list[list[str | None]]:
+        """The date and group of each folder, without listing its files."""
+        pattern = "/".join(f"{name}=*" for name in self.layout.folders)
+        return [partition_of(f"{folder}/") for folder in self._folder.glob(pattern)] if pattern else []
+
+    def misfiled_files(self) -> list[str]:
+        """The files with rows whose time is not on the date of their folder."""
+        return list(self.files(self.state().misfiled, "*-misfiled-*"))
+
+    def files_with_times_on(self, days: Collection[str]) -> list[str]:
+        """The files that may hold a value of the time column on one of ``days``."""
+        return sorted({*self.files(days), *self.misfiled_files()})
+
+    def files_holding(self, rows: DataFrame, uri: str = f"{ORIGIN}.file") -> list[str]:
+        """The files that ``rows``, read with their origin, come from."""
+        depth = len(self.layout.folders) + 1
+        return sorted(unquote("/".join(row[0].split("/")[-depth:])) for row in rows.select(uri).distinct().collect())
 
     def commit(
         self,
         rows: DataFrame,
-        replacing: Collection[Segment] = (),
+        replacing: Collection[str] = (),
         *,
         operation: str | None = None,
         now: datetime | None = None,
         progress: Mapping[str, Any] | None = None,
-        notes: Sequence[str] = (),
         target_file_bytes: int | None = None,
-    ) -> Commit:
-        """Add ``rows`` and drop the ``replacing`` segments in one atomic step.
+    ) -> State:
+        """Add ``rows`` and take out the ``replacing`` files, either both or neither.
 
-        Rows are matched to the table by column name and cast to its types. New columns widen the table, except for
-        ``notes``, which are stored beside the rows without becoming part of it. Rows that carry their origin stay
-        with the load that first brought them. Files are sized by adaptive execution, or to ``target_file_bytes``,
-        which needs that origin.
+        Rows are matched to the table by column name and cast to its types, and new columns widen it. Rows that carry
+        their origin stay apart by the load that first brought them, so that correcting an hourly load keeps costing
+        that hour and not the whole day. With ``target_file_bytes``, which needs that origin, they are merged into files
+        of that size instead. The ``operation`` ``replace`` promises that the table says the same as before.
         """
-        head = self.head()
-        replaced = set(replacing)
-        if not replaced <= set(head.segments):
-            raise ConcurrentWriteError(f"segments of {self._folder.root} were replaced since they were read")
-        schema = widen(head.schema, rows.drop(*notes, *ORIGIN_COLUMNS).schema)
-        version = head.version + 1
-        load_id = _new_load_id(version)
-        rows = rows.drop(WRITTEN_BY)
-        self._write(conform(rows, widen(schema, rows.schema)), load_id, target_file_bytes)
-        commit = Commit(
-            version=version,
-            load_id=load_id,
-            operation=operation or ("overwrite" if replaced else "append"),
-            committed_at=as_utc(now or utc_now()),
-            schema=schema,
-            layout=head.layout,
-            segments=(*[s for s in head.segments if s not in replaced], *self._written_segments(load_id, schema)),
-            progress={**head.progress, **(progress or {})},
-        )
-        self._publish(commit)
-        return commit
-
-    def overwrite(self, rows: DataFrame, **options: Any) -> Commit:
+        before = self.state()
+        state = _next(before, operation or ("overwrite" if replacing else "append"), now)
+        schema = widen(before.schema, rows.drop(ORIGIN).schema)
+        state = replace(state, schema=schema, progress={**before.progress, **(progress or {})})
+        rows = conform(rows, widen(schema, rows.schema))
+        with self._swap.staging() as staging:
+            arriving, flags = self._stage(rows, state, f"{staging}/rows", target_file_bytes)
+            if flags & _UNNAMED and not state.has_unnamed:
+                state = replace(state, has_unnamed=True)
+                arriving, _ = self._stage(rows, state, f"{staging}/widened", target_file_bytes)
+            dates = set() if state.operation == "replace" else set(map(date_of, [*arriving.values(), *replacing]))
+            misfiled = {*state.misfiled, *(date_of(name) for name in arriving.values() if "-misfiled-" in name)}
+            changed = {**state.changed, **dict.fromkeys(dates - {None}, state.version)}
+            state = replace(state, changed=changed, misfiled=sorted(misfiled, key=str))
+            if state.followed and state.operation != "replace":
+                arriving |= self._stage_changes(rows, replacing, state, staging)
+            return self._publish(state, staging, replacing, arriving)
+
+    def overwrite(self, rows: DataFrame, **options: Any) -> State:
         """Replace all rows. The options are those of :meth:`commit`."""
-        return self.commit(rows, self.head().segments, **options)
-
-    def unused_folders(self, retained_load_ids: Collection[str] = ()) -> list[str]:
-        """The data folders that neither the newest nor any retained commit uses. Call it while no load runs."""
-        retained = [self.head(), *[self.commit_at(_version_of(load_id)) for load_id in retained_load_ids]]
-        used = {self._segment_path(segment) for commit in retained for segment in commit.segments}
-        return [path for path in map(self._folder.path, self._segment_folders("*")) if path not in used]
-
-    def _read(self, segments: Iterable[Segment] | None, origin: bool, notes: StructType) -> DataFrame:
-        head = self.head()
-        if not head.version:
-            raise FileNotFoundError(f"no table at {self._folder.root}")
-        schema = widen(head.schema, notes)
-        paths = [self._segment_path(segment) for segment in (head.segments if segments is None else segments)]
-        loads = schema_of(**{WRITTEN_BY: TEXT, FIRST_LOADED: INT})
-        if not paths:
-            return local_frame(self.spark, [], schema_of(schema, loads, **{ORIGIN: ORIGIN_TYPE}) if origin else schema)
-
-        group = self.layout.group_column
-        rows = (
-            self.spark.read.schema(schema_of(schema, loads, **({_exact(group): TEXT} if group else {})))
-            .option("basePath", self._folder.path("data"))
-            .parquet(*map(literal_glob, paths))
-        )
-        columns = [F.col(_exact(name)).alias(name) if name == group else column(name) for name in schema.names]
-        return with_origin(rows).select(*columns, *ORIGIN_COLUMNS) if origin else rows.select(*columns)
-
-    def _write(self, rows: DataFrame, load_id: str, target_file_bytes: int | None) -> None:
-        folders, group = self.layout.folders, self.layout.group_column
-        path, version = self._folder.path(_load_folder(load_id)), _version_of(load_id)
-        if FIRST_LOADED in rows.columns:
-            rows = rows.withColumn(FIRST_LOADED, F.coalesce(FIRST_LOADED, F.lit(version)))
-            folders = [FIRST_LOADED, *folders]
-        else:
-            # Given a constant partition column, Spark would replace the sort below by one on the folders alone.
-            path = f"{path}/{FIRST_LOADED}={version}"
+        return self.commit(rows, self.files(), **options)
+
+    def publish_changes(self, columns: Sequence[str]) -> None:
+        """From now on, let every load append to ``changes_path`` how it changes ``columns``, for streams to follow.
+
+        A change is a row with its ``copies``, negative if they were removed. The rows that the table already has are
+        the first change, so the first call is a write like any other.
+        """
+        before = self.state()
+        if before.followed and list(before.followed) != list(columns):
+            raise ValueError(f"{self.path} already publishes the changes of {before.followed}")
+        if not before.followed:
+            state = replace(_next(before, "replace", None), followed=list(columns))
+            with self._swap.staging() as staging:
+                self._publish(state, staging, (), self._stage_changes(self.read(), (), state, staging))
+
+    def _stage(self, rows: DataFrame, state: State, folder: str, file_bytes: int | None) -> tuple[dict[str, str], int]:
+        """Write ``rows`` aside. Returns the name in the table of each staged file, and the flags of all their lanes."""
+        layout, group = state.layout, state.layout.group_column
+        keeps_loads, version = ORIGIN in rows.columns and not file_bytes, F.lit(state.version)
+        rows = rows.withColumn(_LANE, _lane(F.coalesce(f"{ORIGIN}.load", version) if keeps_loads else version, layout))
+        if state.has_unnamed:
+            rows = rows.withColumn(layout.unnamed_column, F.when(~_names_folder(F.col(group)), F.col(group)))
         if group:
-            rows = rows.withColumns({_exact(group): F.col(group), group: _folder_value(F.col(group))})
-        if target_file_bytes:
-            rows = one_task_per_file(rows, folders, target_file_bytes)
-        elif self.layout.folders:
-            rows = rows.drop(ORIGIN).hint("rebalance", *folders)
+            rows = rows.withColumn(group, F.when(_names_folder(F.col(group)), F.col(group)))
+        if file_bytes:
+            rows = one_task_per_file(rows, layout.folders, file_bytes, _LANE)
+        elif layout.folders:
+            rows = rows.drop(ORIGIN).hint("rebalance", _LANE, *layout.folders)
+        path, levels = self._swap.work.path(folder), [_LANE, *layout.folders]
+        if not (keeps_loads or layout.time_column or group):
+            # Given a constant partition column, Spark would replace the sort below by one on the folders alone.
+            rows, path, levels = rows.drop(_LANE), f"{path}/{_LANE}={state.version * _LANES_PER_LOAD}", layout.folders
         rows = rows.drop(ORIGIN)
-        if order := [*folders, *self.layout.sort_by]:
+        if order := [*levels, *layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*folders).parquet(path)
-
-    def _written_segments(self, load_id: str, schema: StructType) -> list[Segment]:
-        days = self._days_written(load_id, schema) if self.layout.time_column else {}
-        segments = []
-        for name in self._segment_folders(load_id):
-            folders = dict(part.split("=") for part in name.split("/")[1:])
-            date = folders.get(self.layout.date_column)
-            key = (int(folders[FIRST_LOADED]), None if date == _NULL_FOLDER else date)
-            segments.append(Segment(load_id, *key, tuple(sorted(days.get(key, ())))))
-        return segments
-
-    def _days_written(self, load_id: str, schema: StructType) -> dict[tuple[int, str | None], set[str]]:
-        """The days of the time column in each segment of a load, from a scan of that one column."""
-        path = literal_glob(self._folder.path(_load_folder(load_id)))
-        written = self.spark.read.schema(schema_of(schema, **{FIRST_LOADED: INT})).parquet(path)
-        dated = written.withColumn("_day", F.to_date(self.layout.time_column)).dropna(subset="_day")
-        found = dated.select(FIRST_LOADED, *self.layout.folders, "_day").distinct()
-        days = defaultdict(set)
-        for *key, day in found.select(FIRST_LOADED, self._date_text(), F.col("_day").cast("string")).collect():
-            days[tuple(key)].add(day)
-        return days
-
-    def _date_text(self) -> Column:
-        return (F.col(self.layout.date_column) if self.layout.date_column else F.lit(None)).cast("string")
-
-    def _segment_name(self, load_id: str, first_loaded: int | str, date: str | None) -> str:
-        name = f"{_load_folder(load_id)}/{FIRST_LOADED}={first_loaded}"
-        return f"{name}/{self.layout.date_column}={date or _NULL_FOLDER}" if self.layout.date_column else name
-
-    def _segment_path(self, segment: Segment) -> str:
-        return self._folder.path(self._segment_name(segment.load_id, segment.first_loaded, segment.date))
-
-    def _segment_folders(self, load_id: str) -> list[str]:
-        return self._folder.glob(self._segment_name(load_id, "*", "*"))
-
-    def _publish(self, commit: Commit) -> None:
-        try:
-            self._folder.create_text(_commit_name(commit.version), commit.to_json())
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"version {commit.version} of {self._folder.root} exists") from error
-
-
-def _new_load_id(version: int) -> str:
-    """Ids sort like versions, which orders commits that share a clock time."""
-    return f"{version:010d}-{uuid.uuid4().hex[:12]}"
-
-
-def _version_of(load_id: str) -> int:
-    return int(load_id.partition("-")[0])
-
-
-def _commit_name(version: int) -> str:
-    return f"commits/{version:010d}.json"
-
-
-def _load_folder(load_id: str) -> str:
-    return f"data/{WRITTEN_BY}={load_id}"
-
-
-def _folder_value(text: Column) -> Column:
-    """``text`` as any file system and any executor's locale can spell it: in ASCII, and hashed if it is long."""
-    in_ascii = F.when(F.octet_length(text) == F.length(text), text).otherwise(F.url_encode(text))
-    fits = (F.length(in_ascii) <= _MAX_FOLDER_VALUE_LENGTH) & (text != _NULL_FOLDER)
-    return F.when(text != "", F.when(fits, in_ascii).otherwise(F.sha2(text, 256)))
-
-
-def _exact(name: str) -> str:
-    """The column in which files keep the exact value, since a folder name cannot carry every text."""
-    return f"{name}_exact"
+        rows.write.partitionBy(*levels).parquet(path)
+
+        arriving, all_flags = {}, 0
+        for staged in self._swap.work.glob(f"{folder}/{_LANE}=*/{'*/' * len(layout.folders)}part-*"):
+            lane, *partition, part = staged.removeprefix(f"{folder}/{_LANE}=").split("/")
+            number, flags = divmod(int(lane), _LANES_PER_LOAD)
+            marks = [mark for flag, mark in ((_MISFILED, "misfiled"), (_UNNAMED, "unnamed")) if flags & flag]
+            arriving[staged] = "/".join([*partition, "-".join([f"{number:08d}", *marks, part])])
+            all_flags |= flags
+        return arriving, all_flags
+
+    def _stage_changes(self, rows: DataFrame, replacing: Collection[str], state: State, staging: str) -> dict[str, str]:
+        changes = rows.select(*state.followed, F.lit(1).cast("long").alias(COPIES))
+        if replacing:
+            both = changes.union(self.read(replacing).select(*state.followed, F.lit(-1)))
+            changes = both.groupBy(*state.followed).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+        changes.write.parquet(self._swap.work.path(f"{staging}/changes"))
+        # Without the usual ending, these files stay hidden even from readers that take every *.parquet below a table.
+        parts = self._swap.work.glob(f"{staging}/changes/part-*")
+        return {part: f"{_CHANGES}/{state.version:08d}-{number}.changes" for number, part in enumerate(parts)}
+
+    def _publish(
+        self, state: State, staging: str, leaving: Collection[str] = (), arriving: Mapping[str, str] | None = None
+    ) -> State:
+        if self.state().version != state.version - 1:
+            raise RuntimeError(f"another job has written to {self.path} in the meantime")
+        state = replace(state, written_at=utc_now().isoformat())
+        saved = vars(state) | {"schema": state.schema.jsonValue(), "layout": asdict(state.layout)}
+        self._swap.work.create_text(f"{staging}/{_STATE}", json.dumps(saved))
+        leaving = [*leaving, _STATE] if state.version > 1 else leaving
+        self._swap.exchange(staging, leaving, {**(arriving or {}), f"{staging}/{_STATE}": _STATE})
+        return state
+
+
+def partition_of(name: str) -> list[str | None]:
+    """The date and the group of the folder that a file lies in, as far as the table has them."""
+    values = [folder.partition("=")[2] for folder in name.split("/")[:-1]]
+    return [None if value == _NULL_FOLDER else unquote(value) for value in values]
+
+
+def date_of(name: str) -> str | None:
+    return next(iter(partition_of(name)), None)
+
+
+def load_of(name: str) -> str:
+    """What the names of all files have in common whose rows came with one load."""
+    return name.rpartition("/")[2].partition("-")[0]
+
+
+def _next(state: State, operation: str, now: datetime | None) -> State:
+    """Load ids sort like versions, which orders commits that share a clock time."""
+    version, time = state.version + 1, as_utc(now or utc_now()).isoformat()
+    load_id = f"{version:010d}-{uuid.uuid4().hex[:12]}"
+    return replace(state, version=version, load_id=load_id, operation=operation, committed_at=time)
+
+
+def _lane(load: Column, layout: Layout) -> Column:
+    lane = load * _LANES_PER_LOAD
+    if layout.time_column:
+        day = F.to_date(layout.time_column)
+        lane += (day.isNotNull() & ~day.eqNullSafe(F.col(layout.date_column))).cast("int") * _MISFILED
+    if layout.group_column:
+        lane += is_true(~_names_folder(F.col(layout.group_column))).cast("int") * _UNNAMED
+    return lane
+
+
+def _names_folder(text: Column) -> Column:
+    """Whether Spark can name a folder so that it reads ``text`` back. Escaping triples a byte, and 255 are allowed."""
+    escaped_bytes = F.octet_length(text) + 2 * F.regexp_count(text, F.lit(r"[\p{Punct}\p{Cntrl}]"))
+    fits = (F.octet_length(text) <= 70) | (escaped_bytes <= 210)
+    return fits & ~text.isin("", _NULL_FOLDER) & ~text.contains("\0")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.filesystem import Folder, literal_glob
-from dewline.schemas import LEDGER, RUN_HISTORY, STAGE_TIMES
+from dewline.schemas import LEDGER, RUN_HISTORY, STAGE_TRIES
 from dewline.sources.config_csv import read_config, write_config
 from dewline.sources.reports import IssueReports, Journal
 from dewline.sources.table import Table
@@ -27,7 +27,7 @@ class Warehouse:
 
         self.issues = IssueReports(spark, path("quality"))
         self.run_history = Journal(spark, path("reports/run_history"), RUN_HISTORY, "csv")
-        self.stage_times = Journal(spark, path("reports/stage_times"), STAGE_TIMES)
+        self.stage_times = Journal(spark, path("reports/stage_times"), STAGE_TRIES)
         self.ledger = Journal(spark, path("ledger"), LEDGER)
 
     def table(self, name: str) -> Table:
@@ -44,9 +44,10 @@ class Warehouse:
     def read_interim_config(self) -> DataFrame:
         return read_config(self.spark, self.folder.path(INTERIM_CONFIG))
 
-    def write_transformed(self, batches: DataFrame) -> None:
-        """Overwrite the output of the transform stage, which the three later stages read."""
+    def write_transformed(self, batches: DataFrame) -> DataFrame:
+        """Overwrite the output of the transform stage, which the three later stages read, and return it as written."""
         batches.write.mode("overwrite").parquet(self.folder.path(TRANSFORMED))
+        return self.spark.read.schema(batches.schema).parquet(literal_glob(self.folder.path(TRANSFORMED)))
 
     def has_transformed(self) -> bool:
         return bool(self.folder.glob(f"{TRANSFORMED}/part-*"))

@@ -4,20 +4,17 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.times import utc_now
-from dewline.operators.evolution import to_storage_types
 from dewline.plans import runs, stages
 from dewline.plans.loading import create_telemetry_table
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, TEXT, TIME, schema_of
-from dewline.sources.frames import batch_hours, hours_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.table import Table
 from dewline.sources.warehouse import Warehouse
-from dewline.streaming.runner import MicroBatch, StreamOptions, start
+from dewline.streaming.runner import MicroBatch, StreamOptions, follow_hours
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +26,7 @@ def process_files(
     rules: Rules = DEFAULT_RULES,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Transform, validate, load and report each hourly file once.
+    """Transform, validate, load and report each hour once it is complete, with whatever columns its files have.
 
     A micro-batch is a run like any other and goes by the same ledger, so the stream can take over from scheduled
     runs, and even a lost checkpoint loads nothing twice. A file that lands out of turn never replaces rows of a
@@ -37,33 +34,22 @@ def process_files(
     """
     create_telemetry_table(warehouse.telemetry, clock(), reading_id=BIGINT, line_id=BIGINT, batch_hour=TIME)
 
-    def handle(readings: DataFrame, _: int) -> None:
+    def apply(batch: MicroBatch) -> None:
         runs.recover(warehouse)
-        delivered = batch_hours(readings)
-        pending = stages.pending_hours(warehouse, delivered)
-        if skipped := sorted(set(delivered) - set(pending)):
+        pending = stages.pending_hours(warehouse, batch.hours)
+        if skipped := sorted(set(batch.hours) - set(pending)):
             log.warning("skipping the files of %d hours that are in the ledger, up to %s", len(skipped), skipped[-1])
-            readings = readings.join(hours_frame(warehouse.spark, pending), "batch_hour", "left_semi")
         if pending:
-            run = runs.load_hours(landing, warehouse, pending, clock(), rules, readings, keep_later_batches=True)
-            runs.finish(warehouse, run)
+            runs.finish(warehouse, runs.load_hours(landing, warehouse, pending, clock(), rules, keep_later_batches=True))
 
-    return options.writer(landing.stream_readings(options.max_files)).foreachBatch(handle).start()
+    return follow_hours(landing, options, apply)
 
 
 def append_evolving_files(landing: LandingZone, table: Table, options: StreamOptions) -> StreamingQuery:
     """Append the rows of hourly files of any make to ``table``, in storage types and with ids as text.
 
-    New columns widen the table, whose older rows read null in them. A stream's schema is fixed when it starts, here
-    to that of the newest file, so a micro-batch whose files have further columns is read again with those.
+    Each micro-batch is read with the columns that its files have. New ones widen the table without a restart, and its
+    older rows read null in them.
     """
     table.create(schema_of(device_id=TEXT, event_ts=TIME))
-
-    def apply(batch: MicroBatch) -> None:
-        if hours := batch_hours(batch.rows):
-            files = landing.read_files(hours)
-            is_complete = set(files.columns) <= set(batch.rows.columns)
-            batch.commit(table, to_storage_types(batch.rows if is_complete else files))
-
-    schema = landing.read_files([landing.newest_hour()]).schema
-    return start(landing.stream_files(schema, options.max_files), options, table, apply)
+    return follow_hours(landing, options, lambda batch: batch.commit(table, landing.read_files(batch.hours)))

@@ -14,13 +14,14 @@ from dewline.operators.event_times import keyed_readings, with_parsed_time
 from dewline.operators.groups import join_summary, last_rows_per_key
 from dewline.operators.means import rolling_means
 from dewline.operators.sequences import Sequences
+from dewline.plans.loading import rows_in_hours
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import BIGINT, BOOLEAN, CONFIG_SNAPSHOTS, DATE, DOUBLE, INT, KEY, TEXT, TIME, schema_of
-from dewline.scratch import cached, lookup_table
-from dewline.sources.frames import batch_hours, distinct_dates, local_frame
+from dewline.scratch import cached, lookup_table, materialize
+from dewline.sources.frames import event_hours, local_frame
 from dewline.sources.landing import LandingZone
 from dewline.sources.table import Layout, Table
-from dewline.streaming.runner import MicroBatch, StreamOptions, start
+from dewline.streaming.runner import MicroBatch, StreamOptions, follow_readings
 
 _CALIBRATED = schema_of(calibrated_temperature=DOUBLE, calibrated_humidity=DOUBLE)
 _READING = schema_of(reading_id=BIGINT, device_id=TEXT, event_ts=TIME)
@@ -44,30 +45,34 @@ ALERTS = schema_of(
 
 
 def raise_alerts(
-    landing: LandingZone, alerts_path: str, options: StreamOptions, rules: Rules = DEFAULT_RULES
+    landing: LandingZone, alerts: Table, options: StreamOptions, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append an alert for every hot, cold or dry reading, by the config that is the latest when the stream starts."""
+    alerts.create(ALERTS)
     config = lookup_table(last_lines(landing.read_config()))
-    readings = calibrate(join_config(landing.stream_readings(options.max_files), config))
-    tests = {"is_hot": is_hot, "is_cold": is_cold, "is_dry": is_dry}
-    alerts = with_parsed_time(readings.where(is_anomalous(rules)))
-    labelled = alerts.withColumns({name: is_true(test(rules)) for name, test in tests.items()})
-    return options.writer(labelled.select(*ALERTS.names)).format("parquet").start(alerts_path)
+    labels = {name: is_true(test(rules)) for name, test in {"is_hot": is_hot, "is_cold": is_cold, "is_dry": is_dry}.items()}
+
+    def apply(rows: DataFrame, batch: MicroBatch) -> None:
+        anomalies = with_parsed_time(calibrate(join_config(rows, config)).where(is_anomalous(rules)))
+        batch.commit(alerts, anomalies.withColumns(labels).select(*ALERTS.names))
+
+    return follow_readings(landing, options, alerts, apply)
 
 
 def deduplicate(landing: LandingZone, output: Table, options: StreamOptions) -> StreamingQuery:
     """Append the first arrival of each key to ``output``.
 
-    The output is also the memory of the keys seen, so a resend is dropped however late it comes.
+    The output is also the memory of the keys seen, so a resend is dropped however late it comes. Of that memory, a
+    micro-batch reads only the keys in the hours of its own times.
     """
     output.create(_FIRST_ARRIVALS, Layout("event_date", sort_by=KEY))
 
-    def apply(batch: MicroBatch) -> None:
-        with cached(first_arrivals(batch.rows).withColumn("event_date", F.to_date("event_ts"))) as arrivals:
-            seen = output.segments_of_dates(distinct_dates(arrivals, F.col("event_date")))
-            batch.commit(output, arrivals.join(output.read(seen), list(KEY), "left_anti"))
+    def apply(rows: DataFrame, batch: MicroBatch) -> None:
+        arrivals = materialize(first_arrivals(rows).withColumn("event_date", F.to_date("event_ts")))
+        resent = rows_in_hours(output, event_hours(arrivals)).join(arrivals, list(KEY), "left_semi")
+        batch.commit(output, arrivals.join(lookup_table(resent.select(*KEY)), list(KEY), "left_anti"))
 
-    return start(landing.stream_readings(options.max_files), options, output, apply)
+    return follow_readings(landing, options, output, apply)
 
 
 def carry_rolling_means(
@@ -87,17 +92,17 @@ def carry_rolling_means(
         places = F.count("*").over(in_order.rowsBetween(-earlier_rows, 0)).cast("int")
         return rows.withColumns({"window_rows": places, **rolling_means(in_order, rules.rolling_rows)})
 
-    def apply(batch: MicroBatch) -> None:
-        carried = recent.head()
-        arrived = calibrate_once(keyed_readings(batch.rows), landing.read_config())
+    def apply(readings: DataFrame, batch: MicroBatch) -> None:
+        carried = recent.state()
+        arrived = calibrate_once(keyed_readings(readings), landing.read_config())
         rows = arrived.withColumn("delivery", F.lit(carried.version)).select(*_RECENT_VALUES.names)
         with cached(rows.unionByName(recent.read())) as rows:
             devices = Sequences(rows, ["device_id"], order, ["batch_hour", "reading_id"], reach=earlier_rows)
             means = devices.look_back(add_means).where(F.col("delivery") == carried.version)
             batch.commit(output, means.select(*_ROLLING_MEANS.names))
-            batch.commit(recent, last_rows_per_key(rows, ["device_id"], order, earlier_rows), carried.segments)
+            batch.commit(recent, last_rows_per_key(rows, ["device_id"], order, earlier_rows), recent.files())
 
-    return start(landing.stream_readings(options.max_files), options, recent, apply)
+    return follow_readings(landing, options, recent, apply)
 
 
 def calibrate_with_current_config(
@@ -110,18 +115,16 @@ def calibrate_with_current_config(
     spark = landing.spark
     output.create(_CALIBRATED_READINGS)
 
-    def apply(batch: MicroBatch) -> None:
+    def apply(rows: DataFrame, batch: MicroBatch) -> None:
         paths = landing.config_snapshots()
-        in_force = {
-            hour: max((day for day in paths if day <= hour.date()), default=None) for hour in batch_hours(batch.rows)
-        }
+        in_force = {hour: max((day for day in paths if day <= hour.date()), default=None) for hour in batch.hours}
         snapshots = [
             landing.read_config(paths[day]).withColumn("snapshot_date", F.lit(day)).select(*CONFIG_SNAPSHOTS.names)
             for day in set(in_force.values()) - {None}
         ]
         lines = last_lines(reduce(DataFrame.unionByName, snapshots, local_frame(spark, [], CONFIG_SNAPSHOTS)))
         choice = local_frame(spark, in_force.items(), schema_of(batch_hour=TIME, snapshot_date=DATE))
-        joined = join_summary(batch.rows.join(choice, "batch_hour"), lines, ["device_id", "snapshot_date"])
+        joined = join_summary(rows.join(choice, "batch_hour"), lines, ["device_id", "snapshot_date"])
         batch.commit(output, flag_anomalies(calibrate(joined), rules).select(*_CALIBRATED_READINGS.names))
 
-    return start(landing.stream_readings(options.max_files), options, output, apply)
+    return follow_readings(landing, options, output, apply)

@@ -1,22 +1,25 @@
 """Running a stream into durable tables, each micro-batch exactly once.
 
-No reading is too late for these jobs, so no watermark could ever release state from Spark's state store. Their
-state lives in the output tables instead, partitioned by date, and a micro-batch rewrites only the dates that it
-touches. Spark may hand over a micro-batch again after a failure; a table recognizes it because the
-commit that took it also recorded its number.
+No reading is too late for these jobs, so no watermark could ever release state from Spark's state store. Their state
+lives in the output tables instead. Spark may hand over a micro-batch again after a failure; a table recognizes it
+because the commit that took it also recorded its number.
 """
 
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dewline.filesystem import Folder
+from dewline.schemas import RAW_READINGS, ROW_IDS
 from dewline.scratch import scratch_scope
-from dewline.sources.table import Segment, Table
+from dewline.sources.landing import LandingZone
+from dewline.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -24,48 +27,65 @@ class StreamOptions:
     """Where a stream keeps its checkpoint and how it is triggered.
 
     Without ``every``, an interval such as ``"1 minute"``, the stream takes what has landed and stops.
-    ``max_files`` limits the files per micro-batch.
+    ``max_files`` limits a micro-batch, oldest files first. An hour in parts counts as one file and is never parted.
     """
 
     checkpoint: str
     every: str | None = None
     max_files: int | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The ``rows`` that one trigger delivered. Numbers rise within a ``stream``, which is one checkpoint's life."""
+    """What one trigger delivered. Numbers rise within a ``stream``, which is one checkpoint's life."""
 
-    rows: DataFrame
     stream: str
     number: int
+    hours: Collection[datetime] = ()
 
     def is_in(self, table: Table) -> bool:
-        return table.head().progress.get(self.stream, -1) >= self.number
+        return table.state().progress.get(self.stream, -1) >= self.number
 
-    def commit(self, table: Table, rows: DataFrame, replacing: Collection[Segment] = (), **progress: Any) -> None:
+    def commit(self, table: Table, rows: DataFrame, replacing: Collection[str] = (), **progress: Any) -> None:
         """Commit to ``table`` on behalf of this micro-batch, unless that has happened before."""
         if not self.is_in(table):
             table.commit(rows, replacing, progress={self.stream: self.number, **progress})
 
 
-def start(
-    stream: DataFrame, options: StreamOptions, last_table: Table, apply: Callable[[MicroBatch], None]
-) -> StreamingQuery:
-    """Call ``apply`` for each micro-batch that ``last_table``, the last one it commits to, does not have yet."""
+def follow(stream: DataFrame, options: StreamOptions, apply: Callable[[DataFrame, MicroBatch], None]) -> StreamingQuery:
+    """Call ``apply`` with the rows of each micro-batch, and free its scratch space afterwards."""
 
+    @scratch_scope()
     def handle(rows: DataFrame, number: int) -> None:
-        metadata = json.loads(Folder(rows.sparkSession, options.checkpoint).read_text("metadata"))
-        batch = MicroBatch(rows, f"stream {metadata['id']}", number)
+        metadata = json.loads(Folder(stream.sparkSession, options.checkpoint).read_text("metadata"))
+        apply(rows, MicroBatch(f"stream {metadata['id']}", number))
+
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).foreachBatch(handle).start(checkpointLocation=options.checkpoint)
+
+
+def follow_hours(landing: LandingZone, options: StreamOptions, apply: Callable[[MicroBatch], None]) -> StreamingQuery:
+    """Call ``apply`` for each micro-batch of complete hours, also of those without a row."""
+
+    def name_hours(_: DataFrame, batch: MicroBatch) -> None:
+        if hours := landing.hours_announced_by(_delivered_files(landing.spark, options.checkpoint, batch.number)):
+            apply(MicroBatch(batch.stream, batch.number, hours))
+
+    return follow(landing.stream_arrivals(options.max_files), options, name_hours)
+
+
+def follow_readings(
+    landing: LandingZone, options: StreamOptions, last_table: Table, apply: Callable[[DataFrame, MicroBatch], None]
+) -> StreamingQuery:
+    """Call ``apply`` with the declared columns of each micro-batch that ``last_table``, its last output, lacks."""
+
+    def read(batch: MicroBatch) -> None:
         if not batch.is_in(last_table):
-            with scratch_scope():
-                apply(batch)
+            rows = landing.read_hours(batch.hours)
+            numbered = rows.withColumn("reading_id", F.coalesce(*(name for name in ROW_IDS if name in rows.columns)))
+            apply(numbered.select(*RAW_READINGS.names), batch)
 
-    return options.writer(stream).foreachBatch(handle).start()
+    return follow_hours(landing, options, read)
 
 
 def wait_until_caught_up(stream: StreamingQuery) -> None:
@@ -73,3 +93,11 @@ def wait_until_caught_up(stream: StreamingQuery) -> None:
     # The first wait can end on a trigger that listed the files before they landed. The second cannot.
     stream.processAllAvailable()
     stream.processAllAvailable()
+
+
+def _delivered_files(spark: SparkSession, checkpoint: str, number: int) -> list[str]:
+    """The files of a micro-batch, as its checkpoint lists them. Its rows would not show markers or empty files."""
+    log = Folder(spark, f"{checkpoint}/sources/0")
+    (name,) = log.glob(f"{{{number},{number}.compact}}")
+    entries = map(json.loads, log.read_text(name).splitlines()[1:])
+    return [entry["path"] for entry in entries if entry["batchId"] == number]

@@ -1,40 +1,25 @@
 """Streams that keep summary tables current, however late the readings come."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from bisect import bisect_left
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.columns import is_true
-from dewline.functions.numbers import finite, nan_to_null
-from dewline.functions.readings import has_key
-from dewline.functions.times import hour_from_number, hour_number, hours, seconds, time_literal
+from dewline.functions.numbers import nan_to_null
+from dewline.functions.times import hour_number, hours, seconds, time_literal
 from dewline.operators.arrivals import quality_counters
-from dewline.operators.calibration import calibrate_once, flag_anomalies
 from dewline.operators.event_times import keyed_readings
+from dewline.operators.evolution import insert_by_name
 from dewline.operators.groups import join_summary
-from dewline.rules import DEFAULT_RULES, Rules
-from dewline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, MEASURE_BY_SUFFIX, TELEMETRY_TABLE, TEXT, TIME, schema_of
-from dewline.scratch import cached
-from dewline.sources.frames import distinct_dates
-from dewline.sources.landing import LandingZone, file_stream_reader
-from dewline.sources.table import Layout, Table
-from dewline.streaming.runner import MicroBatch, StreamOptions, start
-
-_TOTALS = schema_of(
-    readings=BIGINT,
-    anomalies=BIGINT,
-    avg_temp=DOUBLE,
-    avg_humid=DOUBLE,
-    sum_temp=DOUBLE,
-    count_temp=BIGINT,
-    sum_humid=DOUBLE,
-    count_humid=BIGINT,
-)
-_DEVICE_HOUR = schema_of(device_id=TEXT, hour_start=TIME, event_date=DATE)
-_DEVICE_WEEK = schema_of(device_id=TEXT, window_start=DATE, window_end=DATE)
+from dewline.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIME, schema_of
+from dewline.scratch import materialize
+from dewline.sources.landing import LandingZone
+from dewline.sources.table import Layout, Table, partition_of
+from dewline.streaming.runner import MicroBatch, StreamOptions, follow_readings
+
 _DEVICE_STATE = schema_of(
     device_id=TEXT,
     last_reading_id=BIGINT,
@@ -46,52 +31,7 @@ _DEVICE_STATE = schema_of(
     last_batch=TIME,
     is_quiet=BOOLEAN,
 )
-_SESSIONS = schema_of(
-    device_id=TEXT, session_start=TIME, session_end=TIME, readings=BIGINT, duration_sec=DOUBLE, end_date=DATE
-)
-
-
-def track_hourly_means(
-    landing: LandingZone, table: Table, options: StreamOptions, rules: Rules = DEFAULT_RULES
-) -> StreamingQuery:
-    """Keep counts and calibrated means per device and clock hour."""
-    table.create(schema_of(_DEVICE_HOUR, _TOTALS), Layout("event_date", sort_by=("device_id", "hour_start")))
-
-    def apply(batch: MicroBatch) -> None:
-        readings = flag_anomalies(calibrate_once(keyed_readings(batch.rows), landing.read_config()), rules)
-        totals = (
-            readings.groupBy("device_id", hour_number("event_ts").alias("hour"))
-            .agg(*_totals())
-            .withColumn("hour_start", hour_from_number("hour"))
-            .withColumn("event_date", F.to_date("hour_start"))
-        )
-        _add_totals(batch, table, totals.drop("hour"), _DEVICE_HOUR.names)
-
-    return start(landing.stream_readings(options.max_files), options, table, apply)
-
-
-def track_sliding_weeks(
-    spark: SparkSession, loads_path: str, table: Table, options: StreamOptions, days: int = 7
-) -> StreamingQuery:
-    """Follow a folder of loaded rows, and keep per-device summaries of ``days`` days, one starting on every date.
-
-    Rows are totalled per day before they are copied to their windows.
-    """
-    table.create(schema_of(_DEVICE_WEEK, _TOTALS), Layout("window_start", sort_by=("device_id",)))
-
-    def apply(batch: MicroBatch) -> None:
-        totals = (
-            batch.rows.where(has_key())
-            .groupBy("device_id", F.to_date("event_ts").alias("day"))
-            .agg(*_totals())
-            .withColumn("days_back", F.explode(F.lit(list(range(days)))))
-            .withColumn("window_start", F.date_sub("day", "days_back"))
-            .withColumn("window_end", F.date_add("window_start", days))
-        )
-        _add_totals(batch, table, totals.drop("day", "days_back"), _DEVICE_WEEK.names)
-
-    loads = file_stream_reader(spark, TELEMETRY_TABLE, options.max_files).parquet(loads_path)
-    return start(loads, options, table, apply)
+SESSIONS = schema_of(device_id=TEXT, session_start=TIME, session_end=TIME, readings=BIGINT, duration_sec=DOUBLE)
 
 
 def track_device_state(
@@ -103,10 +43,8 @@ def track_device_state(
     """
     table.create(_DEVICE_STATE)
 
-    def apply(batch: MicroBatch) -> None:
-        head = table.head()
-        newest_files = [head.progress.get("newest_file"), batch.rows.agg(F.max("batch_hour").cast("string")).first()[0]]
-        newest_file = max(filter(None, newest_files), default=str(datetime.min))
+    def apply(rows: DataFrame, batch: MicroBatch) -> None:
+        newest_file = max(table.state().progress.get("newest_file", ""), max(batch.hours).isoformat())
         # The first three fields decide which reading is the latest.
         latest = {
             "last_event_ts": F.col("event_ts"),
@@ -115,7 +53,7 @@ def track_device_state(
             "last_temperature": nan_to_null("temperature"),
             "last_humidity": nan_to_null("humidity"),
         }
-        states = keyed_readings(batch.rows).select(
+        states = keyed_readings(rows).select(
             "device_id",
             *[value.alias(name) for name, value in latest.items()],
             F.lit(1).cast("long").alias("readings"),
@@ -132,9 +70,9 @@ def track_device_state(
             )
             .select("device_id", "latest.*", "readings", "last_batch", (silence > hours(quiet_hours)).alias("is_quiet"))
         )
-        batch.commit(table, merged, head.segments, newest_file=newest_file)
+        batch.commit(table, merged, table.files(), newest_file=newest_file)
 
-    return start(landing.stream_readings(options.max_files), options, table, apply)
+    return follow_readings(landing, options, table, apply)
 
 
 def track_sessions(
@@ -142,63 +80,61 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each device's periods of reporting without a gap over ``max_gap_hours``.
 
-    A late reading may bridge two stored sessions, which are then replaced by one. A session of any age may reach
-    back to it, so all stored sessions are searched, but only the dates that hold an affected one are rewritten.
+    A late reading may bridge two stored sessions, which are then replaced by one. Sessions are filed by their end and
+    by a bound on their length, so a micro-batch opens only the folders that can reach its own days. Of those it
+    rewrites the files that hold an affected session, and finished sessions settle in files apart from the open ones.
     """
-    table.create(_SESSIONS, Layout("end_date", sort_by=("device_id", "session_start")))
+    layout = Layout("end_date", "max_days", sort_by=("device_id", "session_start"))
+    table.create(schema_of(SESSIONS, end_date=DATE, max_days=TEXT), layout)
     gap = hours(max_gap_hours)
 
-    def apply(batch: MicroBatch) -> None:
+    def apply(rows: DataFrame, batch: MicroBatch) -> None:
         # Readings within one gap length always belong together, which leaves a few spans per device and day.
-        spans = keyed_readings(batch.rows).groupBy("device_id", F.floor(hour_number("event_ts") / max_gap_hours)).agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_end"),
-            F.count("*").alias("readings"),
-        )
-        with cached(_merge_spans(spans, gap)) as fresh:
-            reach = fresh.select(
-                "device_id", (F.col("session_start") - gap).alias("from"), (F.col("session_end") + gap).alias("to")
-            )
-            within_reach = (F.col("session_end") >= F.col("from")) & (F.col("session_start") <= F.col("to"))
-            affected = join_summary(table.read(origin=True), reach, ["device_id"], "left_semi", within_reach)
-            touched = table.segments_holding(affected)
-            batch.commit(table, _merge_spans(fresh.unionByName(table.read(touched)), gap), touched)
+        spans = keyed_readings(rows).groupBy("device_id", F.floor(hour_number("event_ts") / max_gap_hours).alias("slot"))
+        bounds = F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end")
+        fresh = materialize(spans.agg(*bounds, F.count("*").alias("readings")).drop("slot"))
+        reach = fresh.select("device_id", F.col("session_start") - gap, F.col("session_end") + gap)
+        reach = reach.toDF("device_id", "from", "to")
+        within_reach = (F.col("session_end") >= F.col("from")) & (F.col("session_start") <= F.col("to"))
+
+        def stored(files: list[str], how: str) -> DataFrame:
+            return join_summary(table.read(files, origin=True), reach, ["device_id"], how, within_reach)
+
+        touched = table.files_holding(stored(_files_in_reach(table, reach), "left_semi"))
+        merged = _merge_spans(fresh.unionByName(stored(touched, "left_semi").select(*fresh.columns)), gap)
+        batch.commit(table, insert_by_name(stored(touched, "left_anti"), merged) if touched else merged, touched)
 
-    return start(landing.stream_readings(options.max_files), options, table, apply)
+    return follow_readings(landing, options, table, apply)
 
 
 def track_quality(landing: LandingZone, history: Table, options: StreamOptions) -> StreamingQuery:
     """Append the raw-data quality counters of each hourly file to ``history``."""
     history.create(quality_counters(landing.read_hours([]), landing.read_config()).schema)
 
-    def apply(batch: MicroBatch) -> None:
-        batch.commit(history, quality_counters(batch.rows, landing.read_config()))
+    def apply(rows: DataFrame, batch: MicroBatch) -> None:
+        batch.commit(history, quality_counters(rows, landing.read_config()))
 
-    return start(landing.stream_readings(options.max_files), options, history, apply)
+    return follow_readings(landing, options, history, apply)
 
 
-def _totals() -> list[Column]:
-    """Counts and sums, which unlike means can be added to later."""
-    totals = [F.count("*").alias("readings"), F.count_if("anomaly_flag").alias("anomalies")]
-    for suffix, measure in MEASURE_BY_SUFFIX.items():
-        totals += [F.sum(finite(measure)).alias(f"sum_{suffix}"), F.count(finite(measure)).alias(f"count_{suffix}")]
-    return totals
+def _files_in_reach(sessions: Table, reach: DataFrame) -> list[str]:
+    """The files whose folder allows a session on one of the days that the spans ``from`` … ``to`` touch."""
+    numbers = (F.date_diff(F.to_date(name), F.lit("0001-01-01")) + 1 for name in ("from", "to"))
+    days = sorted(row[0] for row in reach.select(F.explode(F.sequence(*numbers))).distinct().collect())
 
+    def reaches(end_date: str, max_days: str) -> bool:
+        last = date.fromisoformat(end_date).toordinal()
+        return bisect_left(days, last - int(max_days) + 1) < bisect_left(days, last + 1)
 
-def _add_totals(batch: MicroBatch, table: Table, totals: DataFrame, keys: Sequence[str]) -> None:
-    """Add a micro-batch's :func:`_totals` to those that ``table`` has for the same dates, and derive the means."""
-    with cached(totals) as totals:
-        touched = table.segments_of_dates(distinct_dates(totals, F.col(table.layout.date_column)))
-        both = totals.unionByName(table.read(touched).select(*totals.columns))
-        added = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in totals.columns if name not in keys])
-        means = {f"avg_{suffix}": F.try_divide(f"sum_{suffix}", f"count_{suffix}") for suffix in MEASURE_BY_SUFFIX}
-        batch.commit(table, added.withColumns(means), touched)
+    dates = {end_date for end_date, max_days in sessions.partitions() if reaches(end_date, max_days)}
+    return [name for name in sessions.files(dates) if reaches(*partition_of(name))]
 
 
 def _merge_spans(spans: DataFrame, gap: Column) -> DataFrame:
     """Merge each device's spans wherever they overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("device_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_days = F.date_diff("end_date", F.to_date("session_start"))
     return (
         spans.withColumn("opens", is_true(F.col("session_start") - reached > gap).cast("int"))
         .withColumn("session", F.sum("opens").over(in_order))
@@ -210,5 +146,6 @@ def _merge_spans(spans: DataFrame, gap: Column) -> DataFrame:
         )
         .withColumn("duration_sec", seconds(F.col("session_end") - F.col("session_start")))
         .withColumn("end_date", F.to_date("session_end"))
+        .withColumn("max_days", F.pow(4, F.ceil(F.length(F.bin(earlier_days)) / 2)).cast("long").cast("string"))
         .drop("session")
     )

@@ -42,6 +42,8 @@ PRINTED = [
     *("NaN", "ERR", "21,5", "21.5f", "21d", "0x1p3", "２１", "1e", "1 2", "\N{NO-BREAK SPACE}7", "infinit"),
     "9" * 3000 + "x",
 ]
+FOLDERS = ["data", "data/", "data/a", "data/a/b", "data/A", "data/a ", "data/%61", "data/é😀", "data/x\ny", "logs/a"]
+FOLDERS += [f"data/w{number}" for number in range(60)]
 CSV_HEADERS = [
     "device_id,device_type,scale,offset,calibration_date",
     '\ufeff"device_id",scale,scale,notes',
@@ -81,6 +83,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         processed_ledger=_ledger(),
         stage_times=_stage_times(rng),
         load_log=_load_log(rng),
+        commit_folders=_commit_folders(rng),
+        table_files=_table_files(rng),
     )
 
 
@@ -246,3 +250,21 @@ def _load_log(rng: random.Random) -> list[dict]:
     times = [datetime(2024, 12, 30), datetime(2024, 12, 31)] * 20 + [datetime(2025, 1, 1)]
     ids = [*DEVICES, *map(str, range(100, 160))]
     return [{"load_id": load_id, "operation": "append", "committed_at": rng.choice(times)} for load_id in ids]
+
+
+def _commit_folders(rng: random.Random) -> list[dict]:
+    rows = []
+    for _ in range(200):
+        entry = {"load_id": rng.choice([*DEVICES, *map(str, range(95, 160)), None]), "folder_path": rng.choice(FOLDERS)}
+        actions = rng.choices(["add", "remove", "remove", "ADD", None], k=rng.choice([1, 1, 3]))
+        rows += [entry | {"action": action} for action in actions]
+    return _numbered(rng, [*rows, rows[0] | {"folder_path": None}], "entry_id")
+
+
+def _table_files(rng: random.Random) -> list[dict]:
+    paths = [f"{folder}/{name}" for folder in FOLDERS for name in ("part-0", ".tmp", "")[: rng.randrange(4)]]
+    sizes, times = [0, 7, 2**33, None], [SKIPPED_HOUR, RAW_HOURS[0], None]
+    return [
+        {"file_path": path, "size_bytes": rng.choice(sizes), "modified_at": rng.choice(times)}
+        for path in [*paths, "data", "database/x"]
+    ]

@@ -10,6 +10,7 @@ from dewline.plans.training import load_model
 from dewline.queries import workspace
 from dewline.queries.catalog import all_queries
 from dewline.sources.archive import ARCHIVED_TABLES
+from dewline.streaming.totals import sliding_weeks
 from tests.helpers import at, bag, land_config, land_hour
 
 
@@ -45,9 +46,24 @@ def test_a_week_in_the_life_of_a_warehouse(landing, warehouse, tmp_path, capsys)
     )
     assert "1 dates recomputed" in run("summarize")
 
-    removable = run("expire", "--before", "2026-01-01", "--retain", "1").split()
-    assert len(removable) == 6 and warehouse.load_log.read().count() == 1
-    assert not any(folder in file for folder in removable for file in warehouse.telemetry.read().inputFiles())
+    reconciled = run("reconcile", *source, "2025-03-09T02", "2025-03-09T23", "--replay", str(tmp_path / "replay"))
+    assert reconciled.count("|complete") == 2
+    run("stream", *source, "sliding_weeks")
+    assert bag(sliding_weeks(warehouse.table("sliding_weeks")), "readings", "anomalies") == {(3, 1): 7}
+
+    history = bag(warehouse.run_history.read())
+    run("compact-logs")
+    assert bag(warehouse.run_history.read()) == history and warehouse.ledger.read().count() == 3
+    assert len(warehouse.folder.files("ledger/part-*")) == len(warehouse.load_log.files()) == 1
+    assert "8 commits expired" in run("expire", "--before", "2026-01-01", "--retain", "1")
+    assert warehouse.load_log.read().count() == 1
+
+
+def test_the_status_shows_every_hour_in_full(landing, warehouse, capsys):
+    for day in (1, 4):
+        land_hour(landing, at(day), [])
+    main(["status", "--landing", landing.folder.root, "--warehouse", warehouse.folder.root])
+    assert capsys.readouterr().out.count("|missing") == 71
 
 
 @pytest.mark.parametrize(

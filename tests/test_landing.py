@@ -5,21 +5,28 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dewline.filesystem import Folder
 from dewline.functions.paths import hourly_file
 from dewline.functions.times import time_literal
-from dewline.schemas import BIGINT, CALIBRATION, RAW_READINGS, TEXT, schema_of
+from dewline.operators.calibration import last_lines
+from dewline.schemas import BIGINT, CALIBRATION, CONFIG_HEADER, RAW_READINGS, TEXT, schema_of
 from dewline.scratch import scratch_folder
 from dewline.sources.config_csv import read_config, write_config
 from dewline.sources.frames import local_frame
 from dewline.sources.replay import replay_readings
-from dewline.streaming.runner import StreamOptions
+from dewline.streaming.runner import StreamOptions, follow_hours
 from tests.helpers import at, bag, frame, land_config, land_hour, land_text, values
 
 
+def streamed_hours(landing, checkpoint: Path, max_files: int | None = None) -> list[list]:
+    batches = []
+    options = StreamOptions(str(checkpoint), max_files=max_files)
+    follow_hours(landing, options, lambda batch: batches.append(batch.hours)).awaitTermination()
+    return batches
+
+
 def test_readings_get_their_hour_from_the_path_and_their_order_from_the_file(landing):
     land_hour(landing, at(9, 2), [(device, at(1), 1.0, 2.0) for device in "cab"])
     readings = landing.read_hours([at(9, 2)])
@@ -39,11 +46,34 @@ def test_files_that_disagree_on_types_are_read_together(spark, landing):
         land_hour(landing, at(9, hour), [("a", at(9, hour), 1.0, 2.5)])
     other_make = frame(spark, "device_id long, event_ts timestamp_ntz, humidity long", [(7, at(9, 2), 40)])
     other_make.write.parquet(landing.folder.path(hourly_file(at(9, 2))))
+    landing.mark_complete(hourly_file(at(9, 2)))
     assert bag(landing.read_hours([at(9, 1), at(9, 2), at(9, 3)]), "device_id", "event_ts", "humidity") == bag(
         [("a", str(at(9, 1)), 2.5), ("7", str(at(9, 2)), 40.0), ("a", str(at(9, 3)), 2.5)]
     )
 
 
+def test_an_extra_column_that_files_type_differently_loses_no_value(landing):
+    for hour, (volts, note) in enumerate([(1, 1), (2.5, "two"), (3, 3)]):
+        land_hour(landing, at(1, hour), [("a", at(1), 1.0, 2.0)], volts=[volts], note=[note])
+    readings = landing.read_hours(landing.landed_hours())
+    assert bag(readings, "volts", "note") == bag([(1.0, "1"), (2.5, "two"), (3.0, "3")])
+
+
+def test_a_config_in_unequal_parts_counts_once_it_is_complete_and_keeps_its_line_order(landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    land_config(landing, "a,soil,9,0,2025-03-01")
+    parts = [["a,soil,1,0,"], [f"{n},soil,1,0," for n in range(2000)] + ["a,soil,2,0,"], [], ["z,soil,1,0,"]]
+    for number, lines in enumerate(parts):
+        text = "".join(f"{line}\n" for line in (",".join(CONFIG_HEADER), *lines))
+        land_text(landing, f"raw/config/2025-03-08/devices.csv/part-{number}.csv", text)
+    assert landing.read_config().first().cal_scale == 9 and len(landing.config_snapshots()) == 1
+
+    landing.mark_complete("raw/config/2025-03-08/devices.csv")
+    config = landing.read_config()
+    assert bag(config, "line_id", "device_id") == bag(list(enumerate(["a", *map(str, range(2000)), "a", "z"], 1)))
+    assert last_lines(config).where("device_id = 'a'").first().cal_scale == 2 and len(landing.config_snapshots()) == 2
+
+
 def test_a_missing_hour_or_config_fails(landing):
     land_text(landing, hourly_file(at(1)) + ".tmp", "made-up partial upload")
     assert landing.landed_hours(at(1), at(2)) == []
@@ -74,7 +104,7 @@ def test_a_config_with_only_a_header_still_replaces_the_one_before(landing):
     assert landing.read_config().isEmpty()
 
 
-def test_a_large_hour_lands_in_parts_that_a_limited_stream_refuses(spark, landing, configure, tmp_path):
+def test_a_large_hour_lands_in_parts_that_a_limited_stream_takes_together(spark, landing, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     readings = spark.range(50_000, numPartitions=4).select(
         F.col("id").cast("string").alias("device_id"), time_literal(at(9, 2)).alias("batch_hour")
@@ -83,9 +113,7 @@ def test_a_large_hour_lands_in_parts_that_a_limited_stream_refuses(spark, landin
     assert len(list(Path(landing.folder.path(hourly_file(at(9, 2)))).glob("part-*"))) > 1
     assert landing.read_hours([at(9, 2)]).select("reading_id").distinct().count() == 50_000
 
-    writer = StreamOptions(str(tmp_path / "checkpoint")).writer(landing.stream_readings(max_files=1))
-    with pytest.raises(StreamingQueryException, match="single file"):
-        writer.format("noop").start().awaitTermination()
+    assert streamed_hours(landing, tmp_path / "checkpoint", max_files=1) == [[at(9, 2)]]
 
 
 def test_a_stream_opens_nothing_but_hourly_files(spark, landing, tmp_path):
@@ -94,9 +122,15 @@ def test_a_stream_opens_nothing_but_hourly_files(spark, landing, tmp_path):
     strays += ["03/Telemetry.parquet", "24/telemetry.parquet", "4/telemetry.parquet", "x/05/telemetry.parquet"]
     for name in strays:
         land_text(landing, f"raw/telemetry/2025-03-01/{name}", "made-up clutter")
-    writer = StreamOptions(str(tmp_path / "checkpoint")).writer(landing.stream_readings())
-    writer.format("parquet").start(str(tmp_path / "rows")).awaitTermination()
-    assert bag(spark.read.parquet(str(tmp_path / "rows")), "batch_hour") == bag([(at(1),)])
+    assert streamed_hours(landing, tmp_path / "checkpoint") == [[at(1)]]
+    landing.mark_complete(hourly_file(at(1)))
+    assert streamed_hours(landing, tmp_path / "checkpoint") == []
+
+
+def test_a_long_stream_names_every_hour_once(landing, tmp_path):
+    for hour in range(23):
+        land_hour(landing, at(1, hour), [])
+    assert sorted(streamed_hours(landing, tmp_path / "checkpoint", max_files=1)) == [[at(1, hour)] for hour in range(23)]
 
 
 def test_a_folder_neither_overwrites_nor_reaches_outside_itself(spark, tmp_path):

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dewline import scratch
@@ -29,6 +30,25 @@ def test_no_cross_join_and_no_python(spark, odd_dir, tiny_slices, name):
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan_of(all_queries()[name](spark, odd_dir)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("hourly_run", "merge_upsert", "stream_online_sessions", "stream_sliding_week", "reconcile_raw_to_table"),
+        *("learn_anomaly_thresholds", "forecast_hourly_temperature", "impute_humidity", "discover_sensor_faults"),
+    ],
+)
+def test_no_cross_join_and_no_python_in_what_loads_streams_and_models_write(spark, odd_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(plan_of(all_queries()[name](spark, odd_dir)))
+    assert len(plans) > 1 and not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", "".join(plans))
+
+
 def test_all_means_share_one_shuffle(spark, medium_dir):
     assert hash_shuffles(plan_of(transforms.transform_telemetry(spark, medium_dir))) == 1
 

@@ -1,21 +1,24 @@
 """Whole runs over files as gateways write them, stopped at every step."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dewline.functions.paths import hourly_file
+from dewline.functions.times import utc_now
 from dewline.plans import runs, stages
-from dewline.plans.tasks import StageOrderError, run_stage
+from dewline.plans.reconciliation import reconcile
+from dewline.plans.tasks import StageOrderError, run_stage, with_one_retry
 from dewline.schemas import INGEST, LOAD, REPORT, STAGES, TELEMETRY_TABLE, TRANSFORM, TRANSFORMED
 from dewline.sources.reports import Journal
 from dewline.sources.warehouse import Warehouse
 from dewline.streaming.ingest import process_files
 from dewline.streaming.runner import StreamOptions
-from tests.helpers import NOW, Stopped, at, bag, land_config, land_hour, land_text, stop
+from tests.helpers import NOW, Stopped, at, bag, land_config, land_hour, land_text, stages_run, stop
 
 FILES = {
     at(9, 1): [("b", at(9, 1), 50.0, 50.0), ("a", at(9, 1), 10.0, 50.0), (None, at(9, 1), 1.0, 1.0)],
@@ -73,6 +76,66 @@ def test_a_catch_up_gives_the_same_table_and_names_the_hours_without_a_file(fill
     assert (stored(warehouse), bag(runs.audit(warehouse, HOURS))) == (STORED, AUDIT)
 
 
+def test_the_hours_of_a_catch_up_divide_its_time_among_them(filled, warehouse):
+    start = utc_now()
+    runs.catch_up(filled, warehouse, HOURS[0], HOURS[-1], NOW)
+    took = (utc_now() - start).total_seconds()
+    seconds = [sum(row[-5:]) for row in warehouse.run_history.read().orderBy("batch_hour").collect()]
+    assert took / 2 < sum(seconds) < took and seconds[1] < seconds[0] == pytest.approx(seconds[2], abs=1e-4)
+
+
+def test_a_catch_up_passes_over_its_rows_six_times(spark, configured, warehouse):
+    for hour in HOURS:
+        land_hour(configured, hour, [(str(n), hour, 1.0, 50.0) for n in range(3000)] + [("a", "no clock", 1.0, 1.0)])
+    runs.run_hour(configured, warehouse, HOURS[0], NOW)
+    with stages_run(spark) as ran:
+        runs.catch_up(configured, warehouse, HOURS[1], HOURS[2], NOW)
+    assert [stage.read for stage in ran].count(6002) == 2 and sum(stage.read for stage in ran) // 6000 == 6
+
+
+def test_files_of_other_makes_are_reported_and_loaded_in_storage_types(configured, warehouse, tmp_path):
+    land_hour(configured, at(1, 1), [("a", at(1, 1), 1.0, 50.0)], battery=pa.array([80], pa.int8()))
+    process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+    land_hour(configured, at(1, 2), [("a", at(1, 2), 2.0, 50.0)], "gateways", battery=[2**40])
+    logged = {"device_id": ["b", "b"], "event_ts": [at(1, 2), at(1, 3)], "temperature": ["ERR", " 3."], "humidity": [9, 9]}
+    firmware = {"firmware": [{"major": 1}, None]}
+    pq.write_table(pa.table(logged | firmware), configured.folder.path(f"{hourly_file(at(1, 2))}/loggers.parquet"))
+    configured.mark_complete(hourly_file(at(1, 2)))
+    process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+
+    expected = [("a", 1.0, 80, None), ("a", 2.0, 2**40, None), ("b", None, None, '{"major":1}'), ("b", 3.0, None, None)]
+    assert bag(warehouse.telemetry.read(), "device_id", "temperature", "battery", "firmware") == bag(expected)
+    mismatches = bag(warehouse.issues.read().where("issue_type = 'type_mismatch'"), "batch_hour", "column_name")
+    assert mismatches == bag([(at(1, 2), "temperature"), (at(1, 2), "calibrated_temperature")])
+
+
+def test_parts_that_land_across_triggers_give_the_same_table_as_single_files(configured, warehouse, tmp_path):
+    def trigger():
+        process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"), max_files=2)).awaitTermination()
+
+    for number in range(3):
+        for hour, readings in FILES.items():
+            land_hour(configured, hour, readings[number : number + 1], f"part-{number}")
+        trigger()
+        assert warehouse.ledger.read().isEmpty()
+    land_hour(configured, at(10), [])
+    for hour in (*HOURS, at(11)):
+        configured.mark_complete(hourly_file(hour))
+    trigger()
+    assert (stored(warehouse), bag(runs.audit(warehouse, HOURS))) == (STORED, AUDIT)
+    assert bag(runs.audit(warehouse, [at(10), at(11)])) == bag([(at(day), 0, 0, 0, 0, 1, 1) for day in (10, 11)])
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
+def test_the_readings_of_an_hour_that_was_marked_but_not_loaded_are_set_aside(spark, filled, warehouse, tmp_path):
+    runs.run_hour(filled, warehouse, HOURS[0], NOW)
+    stages.mark_processed(warehouse, HOURS[1:2])
+    sent = filled.read_hours(HOURS)
+    hours = reconcile(sent, warehouse.telemetry.read(), warehouse.ledger.read(), str(tmp_path / "replay"))
+    assert bag(hours, "batch_hour", "status") == bag(list(zip(HOURS, ["complete", "lost", "pending"], strict=True)))
+    assert bag(spark.read.parquet(str(tmp_path / "replay"))) == bag(sent.where(F.col("temperature") == 20))
+
+
 def test_a_catch_up_costs_its_files_and_not_the_length_of_its_range(filled, warehouse):
     stages.mark_processed(warehouse, [at(9, 3)])
     outcome = runs.catch_up(filled, warehouse, datetime.min, datetime.max, NOW)
@@ -101,8 +164,9 @@ def test_a_run_stopped_at_any_step_is_completed_exactly_once(spark, filled, ware
     restarted = Warehouse(spark, warehouse.folder.root)
     runs.catch_up(filled, restarted, HOURS[0], HOURS[-1], at(20))
     assert (stored(restarted), bag(runs.audit(restarted, HOURS))) == (STORED, AUDIT)
-    assert restarted.load_log.read().count() == restarted.telemetry.head().version
+    assert restarted.load_log.read().count() == restarted.telemetry.state().version
     assert set(bag(restarted.stage_times.read(), "batch_hour", "stage").values()) == {1}
+    assert all(row[f"{LOAD}_duration_sec"] > 0 for row in restarted.run_history.read().collect())
 
 
 def test_what_a_killed_append_left_behind_never_enters_the_ledger(warehouse):
@@ -157,7 +221,7 @@ def test_separate_tasks_may_fail_and_be_repeated(filled, warehouse, monkeypatch)
         patch.setattr(stages, "upsert_batches", stop)
         task(LOAD, HOURS[0])
     assert [task(stage, HOURS[0]) for stage in (LOAD, LOAD, REPORT, REPORT)] == [True, False, True, False]
-    tries = warehouse.stage_times.read().where(f"stage = '{LOAD}'").selectExpr("attempt", "end_ts IS NULL")
+    tries = warehouse.stage_times.read().where(f"stage = '{LOAD}'").selectExpr("attempt", "NOT succeeded")
     assert bag(tries) == bag([(1, True), (2, False)])
     assert all(warehouse.run_history.read().first()[f"{stage}_duration_sec"] > 0 for stage in STAGES)
 
@@ -167,6 +231,12 @@ def test_separate_tasks_may_fail_and_be_repeated(filled, warehouse, monkeypatch)
     assert (stored(warehouse), bag(runs.audit(warehouse, HOURS))) == (STORED, AUDIT)
 
 
+def test_a_task_is_retried_once_and_no_more(filled, warehouse):
+    with pytest.raises(Stopped):
+        with_one_retry(lambda: run_stage(INGEST, filled, warehouse, HOURS[0], NOW, on_written=stop), timedelta(0))
+    assert bag(warehouse.stage_times.read(), "attempt", "succeeded") == bag([(1, False), (2, False)])
+
+
 def test_a_task_refuses_the_working_copy_of_another_hour(filled, warehouse):
     for hour in HOURS[:2]:
         run_stage(INGEST, filled, warehouse, hour, NOW)

@@ -1,16 +1,20 @@
 """The streams, file by file, through restarts and through micro-batches that Spark delivers twice."""
 
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from dewline.plans import loading, maintenance
 from dewline.queries import streams, streams_sql, workspace
 from dewline.sources.table import Table
-from dewline.streaming import ingest, readings, summaries
+from dewline.streaming import ingest, readings, summaries, totals
 from dewline.streaming.runner import StreamOptions, wait_until_caught_up
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import Stopped, at, bag, land_config, land_hour, values
+from tests.helpers import Stopped, at, bag, frame, land_config, land_hour, stages_run, values
 
 
 @pytest.fixture
@@ -58,12 +62,59 @@ def test_the_grouping_of_files_does_not_matter(spark, odd_dir, tmp_path, monkeyp
 def test_a_repeated_micro_batch_is_not_counted_twice(landing, new_table, options, stop_after_commit):
     land_config(landing, "a,soil,1,0,2025-03-01")
     table = new_table()
-    start = partial(summaries.track_hourly_means, landing, table, options)
+    start = partial(totals.track_hourly_means, landing, table, options)
     land_hour(landing, at(1), [("a", at(1), 10.0, 50.0)])
     stop_after_commit(start)
     land_hour(landing, at(20), [("a", at(1, 0, 30), 50.0, 50.0)])
     start().awaitTermination()
-    assert bag(table.read(), "hour_start", "readings", "avg_temp", "anomalies") == bag([(at(1), 2, 30.0, 1)])
+    means = totals.hourly_means(table)
+    assert bag(means, "hour_start", "readings", "avg_temp", "anomalies") == bag([(at(1), 2, 30.0, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "most_written"), [(totals.track_hourly_means, 3), (summaries.track_sessions, 3), (readings.deduplicate, 2.1)]
+)
+def test_file_by_file_a_stream_writes_a_small_multiple_of_what_changes(
+    spark, landing, new_table, tmp_path, monkeypatch, job, most_written
+):
+    """Every file also has a reading that is late by half of the day so far. Working copies count as written."""
+    monkeypatch.setattr(totals, "FOLD_AT_LOADS", 6)
+    land_config(landing, "0,soil,1,0,2025-03-01")
+    for hour in range(14):
+        on_time = [(str(device), at(1, hour), 1.0, 50.0) for device in range(500)]
+        land_hour(landing, at(1, hour), [*on_time, ("0", at(1, hour // 2, hour + 1), 1.0, 50.0)])
+    table = new_table()
+    with stages_run(spark) as ran:
+        job(landing, table, StreamOptions(str(tmp_path / "checkpoint"), max_files=1)).awaitTermination()
+    assert sum(stage.written for stage in ran) < most_written * 14 * 501
+    assert sum(stage.shuffled for stage in ran) < 5 * 14 * 501
+    rows = table.read()
+    assert (rows.agg(F.sum("readings")).first()[0] if "readings" in rows.columns else rows.count()) == 14 * 501
+    if job is totals.track_hourly_means:
+        assert totals.hourly_means(table).count() == 14 * 500 and len(table.files()) < 6
+
+
+def test_sliding_weeks_equal_a_fresh_computation_after_appends_corrections_and_compaction(
+    spark, table, new_table, options, tmp_path
+):
+    def load(*rows: tuple):
+        batch = frame(spark, "device_id string, event_ts timestamp_ntz, calibrated_temperature double", rows)
+        flag = F.coalesce(F.col("calibrated_temperature") > 45, F.lit(False))
+        loading.upsert(table, batch.withColumns({"event_date": F.to_date("event_ts"), "anomaly_flag": flag}))
+
+    weeks = new_table()
+    changes = [
+        lambda: load(("a", at(1), 10.0), ("a", at(3), 1e150), ("b", at(3), 50.0), (None, at(3), 1.0)),
+        lambda: load(("a", at(3, 1), 20.5), ("a", at(20), 30.0), ("a", at(20), 30.0)),
+        lambda: load(("a", at(3), 12.0), ("b", at(3), None), ("a", at(20), 31.0)),
+        lambda: maintenance.compact(table),
+    ]
+    for number, change in enumerate(changes):
+        change()
+        totals.track_sliding_weeks(table, weeks, options).awaitTermination()
+        table.read().write.parquet(str(tmp_path / str(number) / "stored_telemetry.parquet"))
+        fresh = run_sql(streams_sql.STREAM_SLIDING_WEEK, str(tmp_path / str(number)))
+        assert_same_rows(totals.sliding_weeks(weeks).toArrow(), fresh)
 
 
 def test_rolling_means_survive_a_stop_between_output_and_state(landing, new_table, options, stop_after_commit):
@@ -88,11 +139,23 @@ def test_a_late_reading_joins_two_stored_sessions(landing, new_table, options):
     assert bag(table.read(), "device_id", "readings", "duration_sec") == bag([("a", 3, 12 * 3600.0), ("b", 1, 0.0)])
 
 
+def test_sessions_out_of_reach_are_not_opened_but_a_long_one_is_found_from_afar(landing, new_table, options):
+    table = new_table()
+    steady = [("steady", at(1) + timedelta(hours=6 * step), 1.0, 1.0) for step in range(80)]
+    land_hour(landing, at(21), [*steady, ("brief", at(12), 1.0, 1.0)])
+    summaries.track_sessions(landing, table, options).awaitTermination()
+    (out_of_reach,) = table.files({"2025-03-12"})
+    Path(table.path, out_of_reach).write_text("made-up damage, which fails any job that reads this file")
+    land_hour(landing, at(22), [("steady", at(2, 1), 1.0, 1.0)])
+    summaries.track_sessions(landing, table, options).awaitTermination()
+    assert bag(table.read(table.files().keys() - {out_of_reach}), "session_start", "readings") == bag([(at(1), 81)])
+
+
 def test_alerts_are_neither_lost_nor_repeated_by_a_restart(spark, landing, options, tmp_path):
     land_config(landing, "a,soil,1,0,2025-03-01", "a,soil,2,0,2025-03-01")
     for hour in (at(1), at(2)):
         land_hour(landing, hour, [("a", hour, 30.0, 50.0), ("a", hour, 20.0, 50.0), ("unknown", hour, 99.0, 1.0)])
-        readings.raise_alerts(landing, str(tmp_path / "alerts"), options).awaitTermination()
+        readings.raise_alerts(landing, Table(spark, str(tmp_path / "alerts")), options).awaitTermination()
     alerts = spark.read.parquet(str(tmp_path / "alerts"))
     assert bag(alerts, "batch_hour", "calibrated_temperature") == bag([(at(1), 60.0), (at(2), 60.0)])
 

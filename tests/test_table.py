@@ -2,10 +2,13 @@
 
 import math
 import random
+import subprocess
+import sys
 from datetime import date
+from itertools import count
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +19,9 @@ from dewline.queries import workspace
 from dewline.rules import Rules
 from dewline.schemas import LOAD_LOG, TELEMETRY_TABLE
 from dewline.sources.frames import local_frame
-from dewline.sources.table import ConcurrentWriteError, Table
+from dewline.sources.table import Table
 from tests.comparison import assert_same_rows
-from tests.helpers import NOW, Stopped, at, bag, frame, stop
+from tests.helpers import NOW, Stopped, at, bag, frame, stages_run, stop
 
 SHOWN = ("device_id", "event_ts", "device_type", "calibrated_temperature")
 
@@ -31,7 +34,8 @@ def batch(spark, *rows):
 
 
 def files(table, day: str | None = None) -> set[Path]:
-    paths = {Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles()}
+    """What lies on disk, whatever the table itself would read."""
+    paths = Path(table.path).rglob("*.parquet")
     return {path for path in paths if day is None or f"event_date={day}" in path.parts}
 
 
@@ -45,8 +49,49 @@ def test_the_first_load_creates_the_declared_columns_and_casts_to_them(spark, ta
 def test_files_lie_in_folders_by_date_and_then_type(spark, table):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(2), "soil", 2.0)))
     (file,) = files(table, "2025-03-01")
-    assert file.parts[-3:-1] == ("event_date=2025-03-01", "device_type=soil")
-    assert len(table.read(table.segments_of_dates({"2025-03-02"})).inputFiles()) == 1
+    assert file.parent == Path(table.path, "event_date=2025-03-01", "device_type=soil")
+    assert len(table.read(table.files({"2025-03-02"})).inputFiles()) == 1
+
+
+def test_any_parquet_reader_sees_the_right_rows_after_upserts_merges_and_compaction(spark, table, warehouse):
+    def assert_plain(expected: list[tuple]):
+        plain = spark.newSession().read.parquet(table.path)
+        assert bag(plain, *SHOWN) == bag(expected) and set(plain.columns) == set(TELEMETRY_TABLE.names)
+        assert bag(duckdb.sql(f"SELECT {', '.join(SHOWN)} FROM '{table.path}/**/*.parquet'").fetchall()) == bag(expected)
+
+    types = ["soil", "Soil", " soil ", "météo", "m%C3%A9t%C3%A9o", "a/b=c", "[*]{?}:", "x" * 200, "😀"]
+    rows = [(f"d{number}", at(1), kind, 1.0) for number, kind in enumerate(types)]
+    loading.upsert(table, batch(spark, *rows))
+    table.publish_changes(SHOWN)
+    rows += [(device, at(1, 1), kind, 2.0) for device, _, kind, _ in rows]
+    rows[:3] = [(device, time, "moved", 3.0) for device, time, _, _ in rows[:3]]
+    loading.upsert(table, batch(spark, *rows[:3], *rows[9:]))
+    assert_plain(rows)
+    rows[3:9] = [(*row[:3], 4.0) for row in rows[3:9]]
+    loading.merge(table, batch(spark, *rows[3:9]), warehouse.table("rejected"))
+    assert_plain(rows)
+    assert len(files(table)) == 16
+    maintenance.compact(table)
+    assert_plain(rows)
+    assert len(files(table)) == 10
+
+
+def test_a_table_outlives_the_application_that_wrote_it(spark, small_dir, tmp_path):
+    command = ["query", "load_upsert", "--data", small_dir, "--keep", str(tmp_path), "--output", str(tmp_path / "result")]
+    subprocess.run([sys.executable, "-m", "dewline", *command], check=True, cwd=Path(__file__).parents[1], timeout=600)
+    (kept,) = tmp_path.glob("warehouse-*/tables/telemetry")
+    reopened = Table(spark, str(kept)).read()
+    assert reopened.columns[15:] == ["temperature", "humidity", "sensor_type", "cal_scale", "cal_offset", "calibration_date"]
+    assert_same_rows(reopened.toArrow(), spark.read.parquet(str(tmp_path / "result")).toArrow())
+
+
+def test_types_that_no_folder_can_be_named_for_survive_too(spark, table):
+    types = ["soil", None, "", "__HIVE_DEFAULT_PARTITION__", "é" * 200, "/" * 71, "nul\0"]
+    rows = [(f"d{number}", at(1), kind, 1.0) for number, kind in enumerate(types)]
+    for some in (rows[:2], rows[1:]):
+        loading.upsert(table, batch(spark, *some))
+    maintenance.compact(table)
+    assert bag(table.read(), *SHOWN) == bag(rows) and table.read().columns == TELEMETRY_TABLE.names
 
 
 def test_files_are_sorted_by_key_after_appends_corrections_and_compaction(spark, table):
@@ -78,13 +123,13 @@ def test_reloading_replaces_full_keys_and_piles_up_null_keys(spark, table):
 def test_columns_are_added_in_batch_order_and_never_lost(spark, table):
     loading.upsert(table, batch(spark, ("old", at(1), "soil", 1.0)).withColumn("volts", F.lit(5)))
     newer = batch(spark, ("new", at(2), "soil", 2.0)).drop("calibrated_temperature")
-    loading.upsert(table, newer.withColumns({"zone": F.lit("north"), "VOLTS": F.lit("7"), "age": F.lit(3)}))
-    assert table.read().dtypes[15:] == [("volts", "int"), ("zone", "string"), ("age", "int")]
+    loading.upsert(table, newer.withColumns({"zone": F.lit("north"), "VOLTS": F.lit("7"), "written_by": F.lit(3)}))
+    assert table.read().dtypes[15:] == [("volts", "bigint"), ("zone", "string"), ("written_by", "bigint")]
     stored = bag(table.read(), "device_id", "calibrated_temperature", "volts", "zone")
     assert stored == bag([("old", 1.0, 5, None), ("new", None, 7, "north")])
 
 
-def test_a_load_rewrites_only_the_segments_in_which_a_key_matches(spark, table):
+def test_a_load_rewrites_only_the_files_in_which_a_key_matches(spark, table):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0), ("a", at(2), "soil", 2.0)))
     first_day, second_day = files(table, "2025-03-01"), files(table, "2025-03-02")
     assert loading.upsert(table, batch(spark, ("b", at(2), "soil", 3.0))).operation == "append"
@@ -109,7 +154,25 @@ def test_a_load_does_not_even_open_other_days(spark, table):
     for file in files(table, "2025-03-01"):
         file.write_text("made-up damage, which fails any job that reads this file")
     loading.upsert(table, batch(spark, ("a", at(2), "soil", 3.0)))
-    assert bag(table.read(table.segments_of_dates({"2025-03-02"})), *SHOWN) == bag([("a", at(2), "soil", 3.0)])
+    assert bag(table.read(table.files({"2025-03-02"})), *SHOWN) == bag([("a", at(2), "soil", 3.0)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small batch", "batch too large to broadcast"])
+def test_the_rows_shuffled_for_one_hour_do_not_grow_with_the_other_hours(spark, warehouse, configure, broadcast_limit):
+    def hours(first: int, last: int):
+        return batch(spark, *[(str(n), at(1, hour), "soil", 1.0) for hour in range(first, last + 1) for n in range(100)])
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    shuffled = []
+    for other_hours in (1, 23):
+        table = warehouse.table(f"with {other_hours}")
+        loading.upsert(table, hours(1, other_hours))
+        loading.upsert(table, hours(0, 0))
+        with stages_run(spark) as ran:
+            loading.upsert(table, hours(0, 0))
+        shuffled.append(sum(stage.shuffled for stage in ran))
+        assert table.read().count() == 100 * (other_hours + 1)
+    assert shuffled[0] == shuffled[1] < 500
 
 
 def test_a_key_is_found_under_the_wrong_date(spark, table):
@@ -150,27 +213,49 @@ def test_the_strict_merge_rejects_rows_that_compete_for_a_stored_key(spark, tabl
 
 
 @pytest.mark.parametrize("job", ["upsert", "compact"])
-def test_a_stop_before_the_commit_changes_nothing(spark, table, monkeypatch, job):
-    for device in "ab":
-        loading.upsert(table, batch(spark, (device, at(1), "soil", 1.0)))
-    before = bag(table.read())
-    monkeypatch.setattr(Folder, "move", stop)
-    with pytest.raises(Stopped):
-        if job == "upsert":
-            loading.upsert(table, batch(spark, ("a", at(1), "soil", 2.0)))
-        else:
-            maintenance.compact(table)
-    assert bag(table.read()) == before
-    assert len(table.unused_folders()) == 1
+def test_a_stop_at_any_move_either_changes_nothing_or_is_completed(spark, table, monkeypatch, job):
+    def stop_at(step: int):
+        moves = count()
+        return lambda *arguments: stop() if next(moves) == step else move(*arguments)
+
+    move, outcomes = Folder.move, []
+    for step in count():
+        for device in "ab":
+            loading.upsert(table, batch(spark, (device, at(1), "soil", 1.0)))
+        version = table.state().version
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(Folder, "move", stop_at(step))
+                if job == "upsert":
+                    loading.upsert(table, batch(spark, ("a", at(1), "moved", 2.0), ("b", at(1), "soil", 2.0)))
+                else:
+                    maintenance.compact(table)
+            break
+        except Stopped:
+            restarted = Table(spark, table.path)
+        outcomes.append(restarted.state().version - version)
+        value = 2.0 if job == "upsert" and outcomes[-1] else 1.0
+        for rows in (restarted.read(), spark.read.parquet(table.path)):
+            assert bag(rows, "device_id", "calibrated_temperature") == bag([("a", value), ("b", value)])
+    assert outcomes == sorted(outcomes) and outcomes.count(0) == 2 and outcomes.count(1) > 5
 
 
 def test_a_writer_that_was_overtaken_fails(spark, table):
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0)))
-    read_earlier = table.head().segments
+    read_earlier = table.files()
     loading.upsert(table, batch(spark, ("a", at(1), "soil", 2.0)))
-    with pytest.raises(ConcurrentWriteError):
-        table.commit(table.read(read_earlier), read_earlier)
-    assert bag(table.read(read_earlier), "calibrated_temperature") == bag([(1.0,)])
+    with pytest.raises(FileNotFoundError, match="another job"):
+        table.commit(batch(spark, ("a", at(1), "soil", 3.0)), read_earlier)
+    assert bag(table.read(), "calibrated_temperature") == bag([(2.0,)])
+
+
+def test_replaced_files_are_kept_aside_and_the_table_keeps_no_history(spark, table):
+    sizes = []
+    for value in range(3):
+        loading.upsert(table, batch(spark, ("a", at(1), "soil", float(value))), NOW)
+        sizes.append(Path(table.path, "_table.json").stat().st_size)
+    aside = [pq.ParquetFile(file).read() for file in Path(f"{table.path}.work/replaced").rglob("*.parquet")]
+    assert sorted(rows["calibrated_temperature"][0].as_py() for rows in aside) == [0, 1] and sizes[2] <= sizes[1] + 7
 
 
 def test_compaction_touches_only_the_chosen_dates(spark, table):
@@ -183,6 +268,14 @@ def test_compaction_touches_only_the_chosen_dates(spark, table):
     assert (len(files(table)), maintenance.compact(table)) == (3, None)
 
 
+def test_many_files_that_are_mostly_footer_end_as_one(spark, table):
+    loading.create_telemetry_table(table)
+    for number in range(10):
+        table.commit(batch(spark, (str(number), at(1), "soil", 1.0)))
+    maintenance.compact(table, target_file_bytes=16_000)
+    assert (len(files(table)), table.read().count()) == (1, 10)
+
+
 def test_a_flat_table_can_be_compacted_too(spark, table):
     for _ in range(3):
         table.commit(spark.range(4))
@@ -228,8 +321,8 @@ def test_reflagging_changes_only_flags_and_only_once(spark, table):
     assert bag(maintenance.reflag(table, Rules(hot=30)), "device_id", "new_flag") == bag([("a", True)])
     assert bag(table.read().where("anomaly_flag"), "calibrated_temperature") == bag([(40.0,)])
     assert (bag(table.read().drop("anomaly_flag")), files(table, "2025-03-02")) == (others, second_day)
-    version = table.head().version
-    assert maintenance.reflag(table, Rules(hot=30)).isEmpty() and table.head().version == version
+    version = table.state().version
+    assert maintenance.reflag(table, Rules(hot=30)).isEmpty() and table.state().version == version
 
 
 def test_a_late_reading_changes_the_stored_means_of_older_rows(spark, table):
@@ -245,12 +338,12 @@ def test_a_late_reading_changes_the_stored_means_of_older_rows(spark, table):
 def test_refreshing_recent_dates_gives_them_the_means_of_a_full_refresh(spark, odd_dir):
     whole, partly = (workspace.restored_table(spark, odd_dir) for _ in range(2))
     is_recent = F.expr("coalesce(to_date(event_ts) >= '2025-02-28', false)")
-    earlier = partly.read().where(~is_recent)
+    earlier = partly.read().where(~is_recent).toArrow()
     maintenance.refresh_means(whole)
     maintenance.refresh_means(partly, since=date(2025, 2, 28))
     means = ["device_id", "event_ts", "day_avg_temp", "day_avg_humid", "rolling_7d_temp", "rolling_7d_humid"]
     assert_same_rows(*[table.read().where(is_recent).select(*means).toArrow() for table in (partly, whole)])
-    assert_same_rows(partly.read().where(~is_recent).toArrow(), earlier.toArrow())
+    assert_same_rows(partly.read().where(~is_recent).toArrow(), earlier)
 
 
 def test_the_daily_summary_recomputes_only_touched_dates(spark, warehouse):
@@ -265,15 +358,22 @@ def test_the_daily_summary_recomputes_only_touched_dates(spark, warehouse):
     assert bag(summary.read(), "max_temp") == bag([(1.0,), (2.0,), (3.0,)])
 
 
+def test_the_daily_summary_forgets_a_misfiled_row_that_was_removed(spark, warehouse):
+    table, summary = warehouse.telemetry, warehouse.table("daily_summary")
+    loading.upsert(table, batch(spark, ("a", at(1), "soil", 1.0)).withColumn("event_date", F.lit(None)))
+    assert maintenance.update_daily_summary(table, summary) == ["2025-03-01"]
+    table.overwrite(batch(spark))
+    assert maintenance.update_daily_summary(table, summary) == ["2025-03-01"] and summary.read().isEmpty()
+
+
 def test_loads_are_logged_and_missing_input_changes_nothing(spark, warehouse):
     assert stages.load(warehouse, NOW) is None and not warehouse.telemetry.exists()
     rows = batch(spark, ("a", at(1), "soil", 1.0)).withColumn("batch_hour", F.col("event_ts"))
     commits = [stages.load(warehouse, now, rows) for now in (at(2), at(3))]
     logged = bag(warehouse.load_log.read(), "operation", "committed_at")
     assert logged == bag([("create", at(2)), ("append", at(2)), ("overwrite", at(3))])
-    assert warehouse.telemetry.unused_folders({commits[0].load_id}) == []
-    (replaced,) = warehouse.telemetry.unused_folders()
-    assert commits[0].load_id in replaced
+    assert bag([(commit.load_id,) for commit in commits]) < bag(warehouse.load_log.read(), "load_id")
+    assert warehouse.telemetry.read().columns == TELEMETRY_TABLE.names
 
 
 def test_expiry_always_retains_the_newest_commits(spark, warehouse):
