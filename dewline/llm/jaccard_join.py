@@ -1,79 +1,66 @@
-"""An exact Jaccard self-join of word shingles through a token-group matrix (Li, Yu and Koudas, 2021).
+"""An exact Jaccard self-join of documents on their word shingles, through :mod:`dewline.llm.token_groups`.
 
-1. Shingles are counted over the corpus. Those of a single document can be in no intersection and are only tallied,
-   and documents with the same set become one class.
-2. Similar classes are put into groups of bounded size. A group's row of the matrix is the union of their shingles.
-3. A class is held against the groups that share one of its rarest shingles, as any group with a partner must. Its
-   overlap with a group's union bounds its overlap with every member.
-4. Only groups whose bound reaches the threshold are opened and compared exactly.
-
-An opened group returns link counts and a spanning forest, never its pairs. Exact copies cost the same however many
-there are. A family of m different near copies opens about (m / 512)² / 2 groups, since each link is to be counted.
+Shingles are first counted over the corpus. Those of a single document can be in no intersection, so only their number
+matters. A document with too many of them has no partner and goes no further. Documents that agree in that number and in
+all other shingles link with the same documents and go on as one class. That takes care of exact copies, and of pages
+that differ only in a serial number, however many there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dewline.llm.arrays import owners_of, starts_of, sums
+from dewline.llm.arrays import starts_of, sums
 from dewline.llm.blocks import BLOCK_WORDS, AnsweredBlock, count_keys, map_answered, word_blocks
 from dewline.llm.tables import document_key, settle, unwrap, wrapped
+from dewline.llm.token_groups import GROUP_SIZE, all_links, connecting_links
 from dewline.llm.words import Words, scramble, shingles
 from dewline.operators.components import connected_components
 from dewline.scratch import lookup_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-GROUP_SIZE = 512
 
-# A group has room for ``group_size`` classes of so many shingles, and for fewer longer ones.
-_MEMBER_SHINGLES = 512
 _PROFILE = pa.schema(
     {"anchor": pa.int64(), "probes": pa.int32(), "probe_spread": pa.int64(), "shared": pa.list_(pa.int64())}
 )
 
 
-class _Members(NamedTuple):
-    """Classes of one group: the number, set size and documents of each, and their shared shingles end to end."""
-
-    nodes: np.ndarray
-    sizes: np.ndarray
-    copies: np.ndarray
-    owners: np.ndarray
-    shingles: np.ndarray
-
-
 def similar_documents(
     docs: DataFrame,
     min_percent: int = MIN_PERCENT,
     shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = False,
     group_size: int = GROUP_SIZE,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """The ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of each row.
+    """The ``doc_id``, ``n_shingles`` and ``component_id`` of each row, and with ``count_links`` its ``n_links``.
 
     A text's set is its distinct runs of ``shingle_words`` words, split at ASCII white space and with A to Z in lower
     case. A shorter text is one shingle. Two rows link if their intersection is ``min_percent`` of their union or more,
-    and ``component_id`` is the least id that links lead to. Shingles are told apart by 64-bit hashes.
+    and ``component_id`` is the least id that links lead to. Shingles are told apart by 64-bit hashes. Components are
+    exact either way, but counting has to compare documents that are known to be connected, which is quadratic in a
+    large family of different near copies.
 
     A null or wordless text links with nothing. Every row is a document of its own, so a repeated row links with its
     twin, and rows that only share an id do not. A component of nothing but null ids has a null id.
     """
-    matches = _match(docs, min_percent, shingle_words, group_size, block_words)
-    return matches.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links")
+    link = partial(all_links if count_links else connecting_links, group_size=group_size)
+    matches = _match(docs, min_percent, shingle_words, link, block_words)
+    found = matches.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Of each component of :func:`similar_documents`, one row with the least id. A null id counts as the greatest."""
-    linked = _match(docs, min_percent, shingle_words, GROUP_SIZE, BLOCK_WORDS).where(F.col("n_links") > 0)
+    linked = _match(docs, min_percent, shingle_words, connecting_links, BLOCK_WORDS).where(F.col("n_links") > 0)
     verdicts = linked.groupBy("key", (F.col("key") == F.col("keeper")).alias("kept")).count()
     contested = lookup_table(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     rows = docs.select(wrapped(), document_key())
@@ -84,7 +71,9 @@ def drop_near_duplicates(
     return unwrap(kept)
 
 
-def _match(docs: DataFrame, percent: int, width: int, group_size: int, block_words: int) -> DataFrame:
+def _match(
+    docs: DataFrame, percent: int, width: int, link: Callable[[DataFrame, int], DataFrame], block_words: int
+) -> DataFrame:
     """Each row's ``key``, ``n_shingles`` and ``n_links``, and the key of its component's ``keeper``."""
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("min_percent must lie between 1 and 100, and shingle_words be at least 1")
@@ -99,11 +88,10 @@ def _match(docs: DataFrame, percent: int, width: int, group_size: int, block_wor
             F.first("shared", ignorenulls=True).alias("shared"),
         )
     )
-    # A class whose rarest shingles occur in its own copies alone has no other partner.
-    groups = _groups(classes.where(F.col("probe_spread") > F.col("copies")), group_size)
-    compare = partial(_open_groups, percent=percent)
-    links = settle(_qualifying(groups, percent).mapInArrow(compare, "node long, root long, links long"))
-    rows = sets.select("key", "size", "fingerprint").join(lookup_table(_components(classes, links)), "fingerprint", "left")
+    # A class whose rarest shingles occur in its own documents alone has no other partner.
+    links = link(classes.where(F.col("probe_spread") > F.col("copies")), percent)
+    linked = lookup_table(_components(classes, links, percent))
+    rows = sets.select("key", "fingerprint", "size").join(linked, ["fingerprint", "size"], "left")
     keeper, n_links = F.coalesce("keeper", "key"), F.coalesce("n_links", F.lit(0))
     return rows.select("key", "size", keeper, n_links).toDF("key", "n_shingles", "keeper", "n_links")
 
@@ -136,22 +124,26 @@ def _shingle_sets(words: Words, width: int) -> Words:
 
 
 def _profile_block(block: AnsweredBlock, percent: int, width: int) -> pa.Table:
-    """Size and 128-bit fingerprint of every set, and a profile of those that share enough to have a partner."""
+    """The size of every set, and a profile of those that share enough to have a partner.
+
+    Their 128-bit fingerprint leaves out the shingles that they have alone. The others keep them and so stay apart.
+    """
     hashes, sizes = _shingle_sets(block.words, width)
     spreads = block.look_up(hashes)
-    fingerprints = [pair.tobytes() for pair in np.column_stack([sums(hashes, sizes), sums(scramble(hashes), sizes)])]
     probes = sums((spreads > 1).astype(np.int64), sizes) - (sizes * percent + 99) // 100 + 1
+    telling = hashes * ((spreads > 1) | np.repeat(probes <= 0, sizes))
+    fingerprints = [pair.tobytes() for pair in np.column_stack([sums(telling, sizes), sums(scramble(telling), sizes)])]
     profiles, known, starts = [{}] * len(sizes), {}, starts_of(sizes)
     for row in np.flatnonzero((sizes > 0) & (probes > 0)):
-        own = slice(starts[row], starts[row] + sizes[row])
-        profiles[row] = known.get(fingerprints[row]) or _profile(hashes[own].view(np.int64), spreads[own], probes[row])
-        known[fingerprints[row]] = profiles[row] | {"shared": None}
+        own, name = slice(starts[row], starts[row] + sizes[row]), (fingerprints[row], sizes[row])
+        profiles[row] = known.get(name) or _profile(hashes[own].view(np.int64), spreads[own], probes[row])
+        known[name] = profiles[row] | {"shared": None}
     table = pa.Table.from_pylist(profiles, _PROFILE).append_column("size", [sizes])
     return table.append_column("fingerprint", [fingerprints]).append_column("key", block.labels)
 
 
 def _profile(hashes: np.ndarray, spreads: np.ndarray, probes: int) -> dict:
-    """A set's ``shared`` shingles from the rarest on. Two linked sets meet within their first ``probes`` of them.
+    """A set as the token-group matrix takes it.
 
     Its ``anchor`` is the least shingle of those with about its median spread. Near copies mostly agree on it, as
     neither their rare edits nor the boilerplate that they share with strangers can be chosen.
@@ -163,93 +155,14 @@ def _profile(hashes: np.ndarray, spreads: np.ndarray, probes: int) -> dict:
     return {"anchor": anchor, "probes": probes, "probe_spread": spreads[probes - 1], "shared": hashes}
 
 
-def _groups(classes: DataFrame, group_size: int) -> DataFrame:
-    """The token-group matrix: a row per group with its ``union``, its members' ``probes`` and the ``members``."""
-    load = F.sum(F.greatest("size", F.lit(_MEMBER_SHINGLES))) / (group_size * _MEMBER_SHINGLES)
-    crowded = lookup_table(classes.groupBy("anchor").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1))
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("fingerprint"), "parts")).alias("group")
-    members = F.collect_list(F.struct("node", "size", "copies", "probes", "shared")).alias("members")
-    groups = classes.join(crowded, "anchor", "left").groupBy(group).agg(members, F.min("size").alias("least_size"))
-    probes = F.transform("members", lambda member: F.slice(member["shared"], 1, member["probes"]))
-    unions = {"union": F.col("members.shared"), "probes": probes}
-    return settle(groups.withColumns({name: F.array_distinct(F.flatten(sets)) for name, sets in unions.items()}))
-
-
-def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
-    """The ``members`` of each group to open, with the ``queries`` to open it for. Null stands for its own members."""
-    cells = groups.select(F.explode("probes").alias("shingle"), "group")
-    meetings = cells.toDF("shingle", "home").join(cells, "shingle").where(F.col("home") < F.col("group"))
-    visits = meetings.select("home", "group").distinct()
-    visits = visits.join(groups.select(F.col("group").alias("home"), F.col("members").alias("queries")), "home")
-    visits = visits.join(groups.select("group", "union", "least_size"), "group")
-
-    def may_link(query: Column) -> Column:
-        overlap = F.size(F.array_intersect("union", query["shared"])).cast("long")
-        return 100 * overlap >= percent * (query["size"] + F.greatest("least_size", overlap) - overlap)
-
-    # Exploding a list of none or one is a filter that computes the bounds once.
-    qualified = F.filter(F.array(F.filter("queries", may_link)), lambda queries: F.size(queries) > 0)
-    visits = visits.select("group", F.explode(qualified).alias("queries")).join(groups.select("group", "members"), "group")
-    at_home = groups.where(F.size("members") > 1).select("members")
-    return visits.select("members", "queries").unionByName(at_home, allowMissingColumns=True)
-
-
-def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for members, queries in zip(batch["members"], batch["queries"], strict=True):
-            hosts = _members(members.values)
-            visitors = _members(queries.values) if queries.is_valid else hosts
-            linked = _linked(visitors, hosts, percent)
-            visitor_roots, host_roots = _roots(linked, visitors.nodes, hosts.nodes)
-            linked &= visitors.nodes[:, None] != hosts.nodes
-            found.append(np.stack([hosts.nodes, host_roots, visitors.copies @ linked]))
-            if queries.is_valid:
-                found.append(np.stack([visitors.nodes, visitor_roots, linked @ hosts.copies]))
-        rows = np.concatenate(found, axis=1)
-        yield pa.record_batch(list(rows[:, rows[2] > 0]), ["node", "root", "links"])
-
-
-def _members(classes: pa.StructArray) -> _Members:
-    nodes, sizes, copies = (classes.field(name).to_numpy() for name in ("node", "size", "copies"))
-    shared = classes.field("shared")
-    return _Members(nodes, sizes, copies, owners_of(np.diff(shared.offsets.to_numpy())), shared.flatten().to_numpy())
-
-
-def _linked(visitors: _Members, hosts: _Members, percent: int) -> np.ndarray:
-    """Which visitor links with which host, from bitmaps over the hosts' shingles."""
-    columns = np.unique(hosts.shingles, return_counts=True)[0]
-
-    def bitmaps(side: _Members) -> np.ndarray:
-        places = np.minimum(np.searchsorted(columns, side.shingles), len(columns) - 1)
-        present = columns[places] == side.shingles
-        places, bits = places[present], np.zeros((len(side.nodes), len(columns) // 64 + 1), np.uint64)
-        np.add.at(bits.ravel(), side.owners[present] * bits.shape[1] + places // 64, 1 << (places % 64).view(np.uint64))
-        return bits
-
-    host_bits = bitmaps(hosts)
-    visitor_bits = host_bits if visitors is hosts else bitmaps(visitors)
-    common = np.stack([np.bitwise_count(host_bits & bits).sum(axis=1, dtype=np.int64) for bits in visitor_bits])
-    return 100 * common >= percent * (visitors.sizes[:, None] + hosts.sizes - common)
-
-
-def _roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least node that each row and each column of ``linked`` is connected to."""
-    while True:
-        columns = np.minimum(columns, np.where(linked, rows[:, None], columns).min(axis=0))
-        reached = np.minimum(rows, np.where(linked, columns, rows[:, None]).min(axis=1))
-        if np.array_equal(reached, rows):
-            return rows, columns
-        rows = reached
-
-
-def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``keeper`` and ``n_links`` for the ``fingerprint`` of each class that has any link."""
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = classes.drop("shared").join(degrees, "node", "left")
+def _components(classes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The ``keeper`` and ``n_links`` for the ``fingerprint`` and ``size`` of each class that has any link."""
+    common = F.size("shared").cast("long")
+    inner_links = F.when(100 * common >= percent * (2 * F.col("size") - common), F.col("copies") - 1).otherwise(0)
+    nodes = classes.select("node", "fingerprint", "size", "first", inner_links.alias("inner_links"))
+    nodes = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     nodes = nodes.join(connected_components(links.select("node", "root")), "node", "left")
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    nodes = nodes.select("fingerprint", "first", F.coalesce("component", "node").alias("component"), n_links)
-    nodes = settle(nodes.where(F.col("n_links") > 0))
+    totals = {"n_links": F.col("inner_links") + F.coalesce("links", F.lit(0)), "component": F.coalesce("component", "node")}
+    nodes = settle(nodes.withColumns(totals).where(F.col("n_links") > 0))
     keepers = nodes.groupBy("component").agg(F.min("first")["key"].alias("keeper"))
-    return nodes.join(lookup_table(keepers), "component").select("fingerprint", "keeper", "n_links")
+    return nodes.join(lookup_table(keepers), "component").select("fingerprint", "size", "keeper", "n_links")

@@ -29,7 +29,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component and number of links, where documents link at 80% of their five-word shingles."""
+    """Every document's component, where documents link at 80% of their five-word shingles."""
     return similar_documents(read_corpus(spark, data_dir))
 
 

@@ -23,9 +23,7 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
-FROM sizes JOIN reachable USING (doc_id) GROUP BY sizes.doc_id, n_shingles
+SELECT doc_id, n_shingles, min(reached) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 """
 
 NEAREST_EMBEDDINGS = """

@@ -4,9 +4,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.llm import jaccard_join
+from dewline.llm import token_groups
 from dewline.llm.jaccard_join import drop_near_duplicates, similar_documents
-from tests.helpers import bag
+from tests.helpers import bag, stages_run
 from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns, words
 
 
@@ -49,8 +49,9 @@ def families() -> list[tuple]:
 @pytest.mark.parametrize(("percent", "width", "group_size"), [(80, 5, 512), (80, 5, 3), (50, 2, 8), (100, 1, 2)])
 def test_links_and_components_equal_brute_force_however_groups_are_cut(spark, percent, width, group_size):
     rows = families()
-    found = similar_documents(documents(spark, rows), percent, width, group_size, block_words=1000)
-    assert bag(found) == bag(brute_force(rows, percent, width))
+    docs, expected = documents(spark, rows), brute_force(rows, percent, width)
+    assert bag(similar_documents(docs, percent, width, True, group_size, block_words=1000)) == bag(expected)
+    assert bag(similar_documents(docs, percent, width, False, group_size)) == bag([row[:3] for row in expected])
 
 
 def test_odd_rows_and_the_very_threshold(spark):
@@ -58,27 +59,44 @@ def test_odd_rows_and_the_very_threshold(spark):
         *odd_rows(),
         *[(1, "a b c d e f g h"), (2, "A b c d e f g h i"), (3, "a b c d e f g"), (None, "a  b c\td e f g h\n")],
         *[(4, "x y"), (5, "X Y"), (6, "x y z"), (7, "É"), (8, "é"), (9, "la " * 5), (10, "la " * 50)],
+        *[(20 + n, f"p q r s t u v w {ending}") for n, ending in enumerate(["one", "two", "three", ""])],
+        *[(30 + n, f"k l m n o p q r {ending}") for n, ending in enumerate(["one", "two", "three"])],
     ]
     expected = brute_force(rows)
     assert {(2, 5, 1, 2), (3, 3, 3, 0), (5, 1, 4, 1), (8, 1, 8, 0), (10, 1, 9, 1), (-1, 0, -1, 0)} < set(expected)
-    assert bag(similar_documents(with_clashing_columns(documents(spark, rows)))) == bag(expected)
+    assert {(21, 5, 20, 1), (23, 4, 20, 3), (31, 5, 31, 0)} < set(expected)
+    assert bag(similar_documents(with_clashing_columns(documents(spark, rows)), count_links=True)) == bag(expected)
 
 
 def test_a_group_whose_union_is_too_far_away_is_not_opened(spark, monkeypatch):
     """The two pairs meet in their rarest shingles, but share far too little besides."""
-    rng, opened, qualifying = random.Random(4), [], jaccard_join._qualifying
+    rng, opened, qualifying = random.Random(4), [], token_groups._qualifying
     bodies, rare = [prose(rng, 200, 10**9) for _ in range(2)], prose(rng, 8, 10**9)
     texts = [f"{body} {ending}" for body in bodies for ending in (rare, "x", "y")]
-    monkeypatch.setattr(jaccard_join, "_qualifying", lambda *given: opened.append(qualifying(*given)) or opened[0])
+    monkeypatch.setattr(token_groups, "_qualifying", lambda *given: opened.append(qualifying(*given)) or opened[0])
     assert bag(similar_documents(documents(spark, list(enumerate(texts)))), "component_id") == {(0,): 3, (3,): 3}
-    assert bag(opened[0].select(F.size("members"), "queries")) == {(3, None): 2}
+    assert bag(opened[0].select(F.size("members"), "queries")) == {(2, None): 2}
 
 
-def test_floods_of_exact_and_near_copies_are_never_paired(spark):
+def test_floods_of_exact_and_numbered_copies_are_never_paired(spark):
     text = prose(random.Random(5), 60, 10**9)
-    ending = F.when(F.col("id") < 1500, F.col("id").cast("string"))
+    ending = F.when(F.col("id") < 30_000, F.col("id").cast("string"))
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit(text), ending).alias("text"))
-    assert bag(similar_documents(docs).groupBy("component_id", "n_links").count()) == bag([(0, 59_999, 60_000)])
+    found = similar_documents(docs, count_links=True)
+    assert bag(found.groupBy("component_id", "n_links").count()) == bag([(0, 59_999, 60_000)])
+
+
+def test_the_work_for_a_family_of_different_near_copies_grows_in_proportion(spark):
+    rng, work = random.Random(7), []
+    text = prose(rng, 300, 10**9).split()
+    for size in (1000, 4000):
+        places = [set(rng.sample(range(300), 2)) for _ in range(size)]
+        texts = [" ".join("the" if n in own else word for n, word in enumerate(text)) for own in places]
+        with stages_run(spark) as ran:
+            found = similar_documents(documents(spark, list(enumerate(texts))), group_size=32)
+            assert bag(found, "component_id") == {(0,): size}
+        work.append(sum(stage.written for stage in ran))
+    assert work[1] < 6 * work[0]
 
 
 def test_one_row_of_each_component_stays(spark):
