@@ -162,7 +162,7 @@ def _components(classes: DataFrame, links: DataFrame, percent: int) -> DataFrame
     nodes = classes.select("node", "fingerprint", "size", "first", inner_links.alias("inner_links"))
     nodes = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     nodes = nodes.join(connected_components(links.select("node", "root")), "node", "left")
-    totals = {"n_links": F.col("inner_links") + F.coalesce("links", F.lit(0)), "component": F.coalesce("component", "node")}
+    totals = {"n_links": F.col("inner_links") + F.zeroifnull("links"), "component": F.coalesce("component", "node")}
     nodes = settle(nodes.withColumns(totals).where(F.col("n_links") > 0))
     keepers = nodes.groupBy("component").agg(F.min("first")["key"].alias("keeper"))
     return nodes.join(lookup_table(keepers), "component").select("fingerprint", "size", "keeper", "n_links")

@@ -179,7 +179,8 @@ class _Identifier:
             found = self._index.get_indexer(features)
             found, words = found[found >= 0], words[found >= 0]
             known = np.bincount(words, minlength=len(unscored))
-            entries, words = ranges(self._starts[found], profiles.counts[found]), np.repeat(words, profiles.counts[found])
+            entries = ranges(self._starts[found], profiles.counts[found])
+            words = np.repeat(words, profiles.counts[found])
             cells = profiles.knows[entries].astype(np.int64) * len(vocabulary) + unscored[words]
             np.add.at(gains.ravel(), cells, profiles.gains[entries] / known[words])
             unscored = unscored[known == 0]

@@ -65,7 +65,7 @@ SENTENCES = {
     "confidential": "proprietary and confidential|unauthori[sz]ed copying of this",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice (?:[a-z ]{0,40} )?shall be included in all",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "isc_notice": "provided that the above copyright notice and this permission notice appear in all copies",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",

@@ -35,7 +35,7 @@ _LISTS = "query_block long, place long, query_id long, lane long, ids array<long
 
 
 class _Block(NamedTuple):
-    """Vectors of one dimension. Each is its ``scale`` times its ``code``, plus a residue of length ``error`` at most."""
+    """Vectors of one dimension. Each is its scale times its code, plus a residue no longer than its error."""
 
     ids: np.ndarray
     originals: np.ndarray
@@ -100,7 +100,8 @@ def _pack(batches: Iterator[pa.RecordBatch], block_values: int) -> Iterator[pa.R
         rows = table.filter(pc.equal(dimensions, dimension))
         ids, vectors = rows["vec_id"].to_numpy(), pc.list_flatten(rows["embedding"]).to_numpy().reshape(-1, dimension)
         for part in cut(np.full(len(ids), dimension), 2 * block_values):
-            fields = {name: [values.tobytes()] for name, values in _quantise(ids[part], vectors[part])._asdict().items()}
+            block = _quantise(ids[part], vectors[part])
+            fields = {name: [values.tobytes()] for name, values in block._asdict().items()}
             yield pa.record_batch({"dimension": pa.array([dimension], pa.int32()), **fields})
 
 

@@ -78,7 +78,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spelled = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spelled, ",")
 
     matched = F.transform("secrets", lambda secret, place: span(secret, place, secret["kind"]))
     return scan_secrets(read_corpus(spark, data_dir), repository="doc_id", owner="source").select(

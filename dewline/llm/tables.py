@@ -51,7 +51,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` and free the shuffle files that made them now, instead of at some later garbage collection."""
+    """Materialize ``rows`` and free the shuffle files that made them now, not at some later garbage collection."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

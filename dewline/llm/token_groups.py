@@ -123,15 +123,16 @@ def _qualifying(groups: DataFrame, visits: DataFrame, percent: int) -> DataFrame
     """The ``members`` of each group to open, with the ``queries`` to open it for. Null stands for its own members."""
 
     def may_link(query: Column) -> Column:
-        overlap = F.size(F.array_intersect("union", query["shared"])).cast("long")
-        return let(overlap, lambda most: 100 * most >= percent * (query["size"] + F.greatest("least_size", most) - most))
+        overlap, size = F.size(F.array_intersect("union", query["shared"])).cast("long"), query["size"]
+        return let(overlap, lambda most: 100 * most >= percent * (size + F.greatest("least_size", most) - most))
 
     hosts = groups.select("group", "union", "members", F.array_min("members.size").alias("least_size"))
     visits = visits.join(groups.select("group", "members").toDF("home", "queries"), "home").join(hosts, "group")
     # Exploding a list of none or one is a filter that computes the bounds once.
     qualified = F.filter(F.array(F.filter("queries", may_link)), lambda queries: F.size(queries) > 0)
     at_home = groups.where(F.col("island").isNull() & (F.size("members") > 1)).select("members")
-    return visits.select("members", F.explode(qualified).alias("queries")).unionByName(at_home, allowMissingColumns=True)
+    visited = visits.select("members", F.explode(qualified).alias("queries"))
+    return visited.unionByName(at_home, allowMissingColumns=True)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

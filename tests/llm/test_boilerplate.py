@@ -29,7 +29,8 @@ def test_removal_equals_brute_force_with_odd_rows(spark):
     rng = random.Random(14)
 
     def line() -> str:
-        return rng.choice(["", " ", "\t"]) + rng.choice(["", f"line {int(300 ** rng.random())}"]) + rng.choice(["", "\r"])
+        content = rng.choice(["", f"line {int(300 ** rng.random())}"])
+        return rng.choice(["", " ", "\t"]) + content + rng.choice(["", "\r"])
 
     sources = [None, "", *map(str, range(12))]
     rows = [(n, "\n".join(line() for _ in range(rng.randrange(12))), "en", rng.choice(sources)) for n in range(300)]
@@ -50,7 +51,8 @@ def test_a_coarse_sketch_decides_far_from_the_threshold_and_counting_near_it(spa
 
 def test_one_site_that_repeats_itself_condemns_nothing_and_emptied_documents_go(spark):
     rows = [(n, "own footer\nshared", "en", "big") for n in range(500)]
-    rows += [(500, " \nshared", "en", "b"), (501, "shared\nnews", "en", None), (502, "", "en", "b"), (503, None, "en", "b")]
+    rows += [(500, " \nshared", "en", "b"), (501, "shared\nnews", "en", None)]
+    rows += [(502, "", "en", "b"), (503, None, "en", "b")]
     kept = drop_boilerplate(documents(spark, rows), min_sites=3)
     assert kept.columns == ["doc_id", "text", "lang", "source"]
     assert bag(kept, "text") == {("own footer",): 500, ("news",): 1, ("",): 1, (None,): 1}

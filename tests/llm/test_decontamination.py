@@ -49,7 +49,8 @@ def test_block_max_wand_finds_exactly_what_scoring_everything_finds(block_entrie
 def test_items_are_found_at_every_offset_and_clean_texts_left_alone(spark, index_bytes):
     rng = random.Random(18)
     items = [(number, prose(rng, rng.choice([12, 30, 48, 49, 200]))) for number in range(30)]
-    rows = [(n, f"{prose(rng, n)}\n{items[n % 30][1].upper().replace(' ', ', ')}. {prose(rng, n % 7)}") for n in range(150)]
+    quotes = [text.upper().replace(" ", ", ") for _, text in items]
+    rows = [(n, f"{prose(rng, n)}\n{quotes[n % 30]}. {prose(rng, n % 7)}") for n in range(150)]
     rows += [(n, prose(rng, 400)) for n in range(200, 300)]
     rows += [(300 + n, " ".join(sorted(text.split()))) for n, text in items]
     rows += [(400, f"{items[3][1]} {prose(rng, 100_000)} {items[1][1]} {items[3][1]}")]
@@ -76,7 +77,8 @@ def test_both_question_and_answer_are_verified(spark):
 
 def test_odd_documents_and_items(spark):
     twice, nameless = "this very row comes twice in the table", "a row without any id at all"
-    items = frame(spark, ITEM, [(1, twice), (1, twice), (2, twice), (None, nameless), (3, None), (4, "?"), (5, "short")])
+    unfindable = [(3, None), (4, "?"), (5, "short")]
+    items = frame(spark, ITEM, [(1, twice), (1, twice), (2, twice), (None, nameless), *unfindable])
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = find_leaks(docs, with_clashing_columns(items))
     assert found.count() == len(odd_rows()) and leaked_items(found) == {-4: [1, 2], None: [None]}

@@ -27,6 +27,7 @@ ADVERTISING = "3. All advertising materials mentioning features or use of this s
 ENDORSEMENT = "4. Neither name may be used to endorse or promote products derived from this software."
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".'
 ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted"
+ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies."
 GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
@@ -44,7 +45,7 @@ NOTICES = [
     (f"{GRANT} {SOURCE} {BINARY} {ADVERTISING} {ENDORSEMENT} {AS_IS}", ["BSD-4-Clause"], "permissive"),
     (f"{GRANT} {BINARY} {SOURCE} {AS_IS}", [], "unknown"),
     (f"{GRANT} {SOURCE} {BINARY} Redistribution for money is forbidden. {AS_IS}", [], "unknown"),
-    (f"{ISC}, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"], "permissive"),
+    (f"{ISC}, {ISC_CONDITION}", ["ISC"], "permissive"),
     (f'{ISC}. THE SOFTWARE IS PROVIDED "AS IS".', ["0BSD"], "permissive"),
     (commented(GNU.format("", 3), "//"), ["GPL-3.0-or-later"], "copyleft"),
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "copyleft"),

@@ -11,11 +11,11 @@ from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, with_
 
 def reshared(sizes: dict, weights: dict, budget: float, max_epochs: int) -> dict:
     """Targets by capping and sharing out again until none is too large."""
-    full: dict = {}
+    caps, full = {source: max_epochs * size for source, size in sizes.items()}, {}
     while open_weight := sum(weights[source] for source in sizes if source not in full):
         left = budget * sum(sizes.values()) - sum(full.values())
         targets = {source: left * weights[source] / open_weight for source in sizes if source not in full}
-        over = {source: max_epochs * sizes[source] for source in targets if targets[source] > max_epochs * sizes[source]}
+        over = {source: caps[source] for source in targets if targets[source] > caps[source]}
         if not over:
             return full | targets
         full |= over
@@ -43,7 +43,8 @@ def test_targets_equal_resharing_and_thresholds_equal_sorting(rows, sizes, budge
     in_order = sorted(totals, key=lambda source: (source is None, source))
     targets = reshared(totals, {source: (5, 2, 1)[n % 3] for n, source in enumerate(in_order)}, budget, max_epochs)
 
-    mixed = count_copies(sizes, plan_mix(sizes, cycled_weights(sizes), budget, max_epochs)).orderBy("position").collect()
+    plan = plan_mix(sizes, cycled_weights(sizes), budget, max_epochs)
+    mixed = count_copies(sizes, plan).orderBy("position").collect()
     assert bag([(row.doc_id, row.size) for row in mixed]) == bag([(row[0], len(words(row[1]))) for row in rows])
     for source, target in targets.items():
         own = [row for row in mixed if row.source == source]
@@ -76,7 +77,7 @@ def test_the_mix_holds_the_counted_copies_whatever_the_partitioning(spark, rows,
 
 
 def test_a_crowded_boundary_bucket_is_refined_to_the_word(spark):
-    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), F.lit("s").alias("source"))
+    docs = spark.range(300_000).select("id", F.lit("w"), F.lit("s")).toDF("doc_id", "text", "source")
     sizes = measure(docs)
     assert take_mix(docs, plan_mix(sizes, cycled_weights(sizes), budget=0.41234)).count() == 123_702
 

@@ -67,4 +67,5 @@ def test_vectors_too_long_for_float32_sums(spark):
 
 def test_no_queries_or_no_corpus(spark):
     nothing, something = frame(spark, VECTOR, []), frame(spark, VECTOR, [(1, [1.0])])
-    assert nearest_neighbours(nothing, something, 3).collect() == nearest_neighbours(something, nothing, 3).collect() == []
+    assert nearest_neighbours(nothing, something, 3).collect() == []
+    assert nearest_neighbours(something, nothing, 3).collect() == []

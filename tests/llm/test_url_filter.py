@@ -33,7 +33,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("file:///etc", "", "/etc", None, "allow"),
         *[(url, "", "", None, "allow") for url in ("shop.test/en/", "", None, None)],
     ]
-    blocklist = pages(spark, "https://listed.test/page", *["https://www.listed.example/page/"] * 2, None, "", "file:///etc")
+    listed = ["https://listed.test/page", *["https://www.listed.example/page/"] * 2]
+    blocklist = pages(spark, *listed, None, "", "file:///etc")
     docs = with_clashing_columns(pages(spark, *(case[0] for case in cases))).withColumn("host", F.lit(1))
     judged = judge_urls(docs.union(docs), blocklist, RULES)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == bag(cases * 2) and keeps_clashing_columns(judged)
