@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import owners_of
-from dewline.llm.tables import let, settle
+from dewline.llm.tables import settle
 from dewline.operators.components import connected_components
 from dewline.operators.groups import join_summary
 from dewline.scratch import lookup_table
@@ -115,63 +115,68 @@ def _all_visits(groups: DataFrame) -> DataFrame:
 
 
 def _open(groups: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    compare = partial(_compare, percent=percent)
-    return settle(_qualifying(groups, visits, percent).mapInArrow(compare, "node long, root long, links long"))
-
-
-def _qualifying(groups: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    """The ``members`` of each group to open, with the ``queries`` to open it for. Null stands for its own members."""
-
-    def may_link(query: Column) -> Column:
-        overlap, size = F.size(F.array_intersect("union", query["shared"])).cast("long"), query["size"]
-        return let(overlap, lambda most: 100 * most >= percent * (size + F.greatest("least_size", most) - most))
-
-    hosts = groups.select("group", "union", "members", F.array_min("members.size").alias("least_size"))
-    visits = visits.join(groups.select("group", "members").toDF("home", "queries"), "home").join(hosts, "group")
-    # Exploding a list of none or one is a filter that computes the bounds once.
-    qualified = F.filter(F.array(F.filter("queries", may_link)), lambda queries: F.size(queries) > 0)
-    at_home = groups.where(F.col("island").isNull() & (F.size("members") > 1)).select("members")
-    visited = visits.select("members", F.explode(qualified).alias("queries"))
-    return visited.unionByName(at_home, allowMissingColumns=True)
+    """The links that ``visits`` find, and those within each group that is not part of an island."""
+    hosts = groups.select("group", "island", "union", "members", F.array_min("members.size").alias("least_size"))
+    arrivals = visits.join(groups.select("group", "members").toDF("home", "queries"), "home").join(hosts, "group")
+    at_home = hosts.where(F.col("island").isNull() & (F.size("members") > 1))
+    meetings = arrivals.drop("home").unionByName(at_home, allowMissingColumns=True)
+    return settle(meetings.mapInArrow(partial(_compare, percent=percent), "node long, root long, links long"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for members, queries in zip(batch["members"], batch["queries"], strict=True):
-            hosts = _members(members.values)
-            visitors = _members(queries.values) if queries.is_valid else hosts
-            linked = _linked(visitors, hosts, percent)
-            visitor_roots, host_roots = _roots(linked, visitors.nodes, hosts.nodes)
-            linked &= visitors.nodes[:, None] != hosts.nodes
-            found.append(np.stack([hosts.nodes, host_roots, visitors.copies @ linked]))
-            if queries.is_valid:
-                found.append(np.stack([visitors.nodes, visitor_roots, linked @ hosts.copies]))
+        found = [np.empty((3, 0), np.int64)]
+        for meeting in batch.to_struct_array():
+            is_visit = meeting["queries"].is_valid
+            queries = meeting["queries" if is_visit else "members"].values
+            union = np.sort(meeting["union"].values.to_numpy())
+            queries, tokens = _qualifying(queries, union, meeting["least_size"].as_py(), percent)
+            if len(queries):
+                of_hosts, of_visitors = _links(_members(queries), _members(meeting["members"].values), tokens, percent)
+                found += [of_hosts, of_visitors] if is_visit else [of_hosts]
         rows = np.concatenate(found, axis=1)
         yield pa.record_batch(list(rows[:, rows[2] > 0]), ["node", "root", "links"])
 
 
+def _qualifying(queries: pa.Array, union: np.ndarray, least_size: int, percent: int) -> tuple[pa.Array, np.ndarray]:
+    """The ``queries`` whose overlap with a group's sorted ``union`` allows a link, and the tokens of that overlap."""
+    asking = _members(queries)
+    owners, places = _find(asking, union)
+    overlaps = np.bincount(owners, minlength=len(queries))
+    qualifies = 100 * overlaps >= percent * (asking.sizes + np.maximum(least_size, overlaps) - overlaps)
+    return queries.filter(qualifies), union[np.bincount(places[qualifies[owners]], minlength=len(union)) > 0]
+
+
+def _links(visitors: _Members, hosts: _Members, tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes, roots and link counts of the hosts and of the visitors, from exact overlaps of bitmaps."""
+    host_bits = _bitmaps(hosts, tokens)
+    overlaps = [np.bitwise_count(host_bits & bits).sum(axis=1, dtype=np.int64) for bits in _bitmaps(visitors, tokens)]
+    common = np.stack(overlaps)
+    linked = 100 * common >= percent * (visitors.sizes[:, None] + hosts.sizes - common)
+    visitor_roots, host_roots = _roots(linked, visitors.nodes, hosts.nodes)
+    linked &= visitors.nodes[:, None] != hosts.nodes
+    of_hosts = np.stack([hosts.nodes, host_roots, visitors.copies @ linked])
+    return of_hosts, np.stack([visitors.nodes, visitor_roots, linked @ hosts.copies])
+
+
 def _members(sets: pa.StructArray) -> _Members:
     nodes, sizes, copies = (sets.field(name).to_numpy() for name in ("node", "size", "copies"))
     shared = sets.field("shared")
     return _Members(nodes, sizes, copies, owners_of(np.diff(shared.offsets.to_numpy())), shared.flatten().to_numpy())
 
 
-def _linked(visitors: _Members, hosts: _Members, percent: int) -> np.ndarray:
-    """Which visitor links with which host, from bitmaps over the hosts' tokens."""
-    columns = np.unique(hosts.tokens, return_counts=True)[0]
+def _find(sets: _Members, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which set has which of the sorted ``tokens``."""
+    places = np.minimum(np.searchsorted(tokens, sets.tokens), len(tokens) - 1)
+    present = tokens[places] == sets.tokens
+    return sets.owners[present], places[present]
 
-    def bitmaps(side: _Members) -> np.ndarray:
-        places = np.minimum(np.searchsorted(columns, side.tokens), len(columns) - 1)
-        present = columns[places] == side.tokens
-        places, bits = places[present], np.zeros((len(side.nodes), len(columns) // 64 + 1), np.uint64)
-        np.add.at(bits.ravel(), side.owners[present] * bits.shape[1] + places // 64, 1 << (places % 64).view(np.uint64))
-        return bits
 
-    host_bits = bitmaps(hosts)
-    visitor_bits = host_bits if visitors is hosts else bitmaps(visitors)
-    common = np.stack([np.bitwise_count(host_bits & bits).sum(axis=1, dtype=np.int64) for bits in visitor_bits])
-    return 100 * common >= percent * (visitors.sizes[:, None] + hosts.sizes - common)
+def _bitmaps(sets: _Members, tokens: np.ndarray) -> np.ndarray:
+    owners, places = _find(sets, tokens)
+    bits = np.zeros((len(sets.nodes), len(tokens) // 64 + 1), np.uint64)
+    np.add.at(bits.ravel(), owners * bits.shape[1] + places // 64, 1 << (places % 64).view(np.uint64))
+    return bits
 
 
 def _roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

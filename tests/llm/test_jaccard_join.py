@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,14 +70,13 @@ def test_odd_rows_and_the_very_threshold(spark):
     assert bag(similar_documents(with_clashing_columns(documents(spark, rows)), count_links=True)) == bag(expected)
 
 
-def test_a_group_whose_union_is_too_far_away_is_not_opened(spark, monkeypatch):
-    """The two pairs meet in their rarest shingles, but share far too little besides."""
-    rng, opened, qualifying = random.Random(4), [], token_groups._qualifying
-    bodies, rare = [prose(rng, 200, 10**9) for _ in range(2)], prose(rng, 8, 10**9)
-    texts = [f"{body} {ending}" for body in bodies for ending in (rare, "x", "y")]
-    monkeypatch.setattr(token_groups, "_qualifying", lambda *given: opened.append(qualifying(*given)) or opened[0])
-    assert bag(similar_documents(documents(spark, list(enumerate(texts)))), "component_id") == {(0,): 3, (3,): 3}
-    assert bag(opened[0].select(F.size("members"), "queries")) == {(2, None): 2}
+def test_a_group_is_opened_only_for_queries_whose_bound_reaches_the_threshold():
+    def qualifying(least_size: int) -> list[int]:
+        return token_groups._qualifying(queries, np.arange(20), least_size, 80)[0].field("node").to_pylist()
+
+    # Query n has ten tokens, of which n lie in the group's union.
+    queries = pa.array([{"node": n, "size": 10, "copies": 1, "shared": list(range(n - 10, n))} for n in range(11)])
+    assert [qualifying(least_size) for least_size in (5, 10, 12, 13)] == [[8, 9, 10], [9, 10], [10], []]
 
 
 def test_floods_of_exact_and_numbered_copies_are_never_paired(spark):
