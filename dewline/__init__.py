@@ -1,3 +1,3 @@
-"""Batch and streaming Spark jobs for temperature and humidity telemetry."""
+"""Batch and streaming Spark jobs for temperature and humidity telemetry, and for training corpora."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -48,7 +48,7 @@ _NORMAL_P90 = 1.2816
 
 
 def device_day_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
-    """One row per device and date, from its first raw reading to its last, with its ``device_type`` and ``SYMPTOMS``."""
+    """One row per device and date, from its first reading to its last, with its ``device_type`` and ``SYMPTOMS``."""
     days = _with_silent_days(materialize(_device_days(_device_hours(readings, config))))
     device = Window.partitionBy("device_id")
     own = days.withColumns(

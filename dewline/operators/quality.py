@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from dewline.concurrency import together
 from dewline.functions.columns import column
 from dewline.functions.numbers import as_number, is_floating, nan_to_null
 from dewline.functions.readings import has_key, is_cold, is_dry, is_hot
@@ -42,8 +43,8 @@ class Check:
 class Findings:
     """What validating some batches has shown. The calendar bounds its size.
 
-    An issue is its ``batch_hour``, type, column, count and description. ``tallies`` has the rows and flagged rows of each
-    batch that has any, and ``event_hours`` the numbers of the clock hours that their times fall in.
+    An issue is its ``batch_hour``, type, column, count and description. ``tallies`` has the rows and flagged rows of
+    each batch that has any, and ``event_hours`` the numbers of the clock hours that their times fall in.
     """
 
     issues: list[tuple[datetime, str, str, int, str]]
@@ -135,14 +136,10 @@ def find_issues(batches: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequenc
 
 def inspect_batches(batches: DataFrame, rules: Rules = DEFAULT_RULES) -> Findings:
     """The issues of :func:`find_issues`. Its pass over the keys also yields all that load and report need to know."""
-    issues = [tuple(row) for row in run_checks(batches, _row_checks(batches, rules)).collect()]
-    flagged = F.count_if("anomaly_flag" if "anomaly_flag" in batches.columns else F.lit(False)).alias("flagged")
-    keys = batches.groupBy("batch_hour", *KEY).agg(F.count("*").alias("copies"), flagged)
-    totals = (
-        keys.withColumn("hour", hour_number(F.col("event_ts").try_cast("timestamp_ntz")))
-        .groupingSets([["batch_hour"], ["hour"]], "batch_hour", "hour")
-        .agg(F.sum("copies"), F.sum("flagged"), F.sum(F.col("copies") - 1))
-        .collect()
+    issues, totals = together(
+        batches.sparkSession,
+        lambda: [tuple(row) for row in run_checks(batches, _row_checks(batches, rules)).collect()],
+        lambda: _key_totals(batches).collect(),
     )
     tallies = {batch: (rows, anomalies) for batch, _, rows, anomalies, _ in totals if batch}
     repeats = [(batch, surplus) for batch, *_, surplus in totals if batch and surplus]
@@ -206,6 +203,18 @@ def _row_checks(batches: DataFrame, rules: Rules) -> list[Check]:
     return null_checks(schema) + calibration_checks(schema) + outlier_checks(schema, rules) + type_checks(schema)
 
 
+def _key_totals(batches: DataFrame) -> DataFrame:
+    """The rows, flagged rows and surplus rows on the key, once per batch and once per clock ``hour`` of the times."""
+    flagged = F.count_if("anomaly_flag" if "anomaly_flag" in batches.columns else F.lit(False)).alias("flagged")
+    return (
+        batches.groupBy("batch_hour", *KEY)
+        .agg(F.count("*").alias("copies"), flagged)
+        .withColumn("hour", hour_number(F.col("event_ts").try_cast("timestamp_ntz")))
+        .groupingSets([["batch_hour"], ["hour"]], "batch_hour", "hour")
+        .agg(F.sum("copies"), F.sum("flagged"), F.sum(F.col("copies") - 1))
+    )
+
+
 def _if_any(count: Column) -> Column:
     return F.when(count > 0, count)
 

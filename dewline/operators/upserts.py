@@ -27,7 +27,7 @@ def find_contests(
 
     Of a key's incoming rows only those of the greatest ``rank`` survive. They replace its ``stored`` rows, unless
     ``stored_rank`` is greater still. Most keys are new and come once, so the result is small. The incoming keys are
-    shuffled once. Spark broadcasts them while their size allows, and then no stored row is shuffled but those that match.
+    shuffled once. Spark broadcasts them while their size allows, and then shuffles only the stored rows that match.
     """
     best, worst = F.col("_winning_rank"), F.col("_worst_rank")
     claims = incoming.where(has_key()).groupBy(*KEY)

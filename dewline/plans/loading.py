@@ -87,7 +87,8 @@ def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None
     """
     source = materialize(_in_table_types(table, source, now))
     matches = lookup_table(merge_matches(rows_in_hours(table, event_hours(source)), source))
-    matched = table.files_holding(matches.where(F.col("_offers") == 1).select(F.explode("_files")), "col")
+    updated = matches.where(F.col("_offers") == 1)
+    matched = table.files_holding(updated.select(F.explode("_files").alias("_file")), "_file")
     set_aside(rejected_rows(source, matches), table, rejects, now)
     stored = table.read(matched, origin=True)
     state = table.commit(strict_merge(stored, conform(source, stored.schema), matches), matched, now=now)

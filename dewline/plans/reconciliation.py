@@ -47,6 +47,6 @@ def reconcile(readings: DataFrame, stored: DataFrame, ledger: DataFrame, replay_
 
     lost = hours.where(F.col("status") == "lost").select("batch_hour")
     suspects, lost_keys = (side.join(lost, "batch_hour", "left_semi") for side in (parsed, keys.where(missing)))
-    to_replay = join_summary(suspects, lost_keys, ["batch_hour", *KEY], "left_semi").withColumn("event_ts", F.col("_text"))
-    to_replay.select(*map(column, readings.columns)).write.parquet(replay_path)
+    to_replay = join_summary(suspects, lost_keys, ["batch_hour", *KEY], "left_semi")
+    to_replay.withColumn("event_ts", F.col("_text")).select(*map(column, readings.columns)).write.parquet(replay_path)
     return hours

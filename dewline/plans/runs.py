@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from dewline.functions.times import as_utc, start_of_hour, utc_now
 from dewline.operators.monitoring import with_file_path
-from dewline.operators.transform import transform_readings
 from dewline.plans import stages
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import INGEST, LOAD, REPORT, RUN_HISTORY, STAGE_TRIES, STAGES, TRANSFORM, VALIDATE
@@ -147,8 +146,8 @@ def dry_run(
 ) -> DataFrame:
     """Transform and validate all files of a range, processed or not, and return their issues. Nothing is loaded."""
     hours = landing.landed_hours(start_of_hour(first_hour), start_of_hour(last_hour))
-    batches = stages.transform_hours(warehouse, landing.read_hours(hours), landing.read_config(), hours, now, rules)
-    stages.validate(warehouse, batches, hours, now, rules)
+    opened = stages.open_input(landing.read_hours(hours), landing.read_config, rules)
+    stages.validate(warehouse, stages.transform_hours(warehouse, opened, hours, now, rules), hours, now, rules)
     return warehouse.issues.read(hours)
 
 
@@ -168,10 +167,9 @@ def load_hours(
     """
     run = Run(sorted(hours), as_utc(now))
     with run.timing(INGEST):
-        readings = landing.read_hours(run.hours)
-        sample, config = stages.screen(warehouse, readings, landing.read_config(), run.hours, run.now, rules)
+        opened = stages.open_input(landing.read_hours(run.hours), landing.read_config, rules)
     with run.timing(TRANSFORM):
-        batches = warehouse.write_transformed(transform_readings(readings, config, run.now, rules, sample=sample))
+        batches = stages.transform_hours(warehouse, opened, run.hours, run.now, rules)
     with run.timing(VALIDATE):
         findings = stages.validate(warehouse, batches, run.hours, run.now, rules)
     issues = Counter(issue[0] for issue in findings.issues)

@@ -3,13 +3,14 @@
 :mod:`dewline.plans.runs` chains them into one job, and :mod:`dewline.plans.tasks` into a scheduler's five tasks.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.concurrency import together
 from dewline.functions.paths import hour_of_path, hourly_file
 from dewline.functions.times import as_utc, time_literal
 from dewline.operators.event_times import invalid_times
@@ -27,6 +28,14 @@ from dewline.sources.table import Layout, State
 from dewline.sources.warehouse import Warehouse
 
 
+class Input(NamedTuple):
+    """What the transform reads: the raw ``readings``, the few that were ``sifted`` out, and the parsed ``config``."""
+
+    readings: DataFrame
+    sifted: DataFrame
+    config: DataFrame
+
+
 def pending_hours(warehouse: Warehouse, hours: Collection[datetime]) -> list[datetime]:
     """Those of ``hours`` whose file is not in the ledger."""
     return sorted(set(hours) - set(processed_hours(warehouse, min(hours), max(hours)))) if hours else []
@@ -74,35 +83,40 @@ def ingest(
 
 def transform(warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Transform the interim copies that :func:`ingest` left, into files ordered by batch, device and time."""
-    readings, config = warehouse.read_interim_readings(), warehouse.read_interim_config()
-    transform_hours(warehouse, readings, config, batch_hours(readings), now, rules, keep_sorted=True)
+    readings = warehouse.read_interim_readings()
+    hours, opened = together(
+        warehouse.spark,
+        lambda: batch_hours(readings),
+        lambda: open_input(readings, warehouse.read_interim_config, rules),
+    )
+    transform_hours(warehouse, opened, hours, now, rules, keep_sorted=True)
+
+
+def open_input(readings: DataFrame, read_config: Callable[[], DataFrame], rules: Rules) -> Input:
+    """The one pass over the input that precedes the transform."""
+    steps = (lambda: materialize(sift(readings, rules))), (lambda: materialize(read_config()))
+    return Input(readings, *together(readings.sparkSession, *steps))
 
 
 def transform_hours(
     warehouse: Warehouse,
-    readings: DataFrame,
-    config: DataFrame,
+    opened: Input,
     hours: Collection[datetime],
     now: datetime,
     rules: Rules = DEFAULT_RULES,
     keep_sorted: bool = False,
 ) -> DataFrame:
-    """Overwrite the transformed output with the ``readings`` of ``hours``, and return it."""
-    sample, config = screen(warehouse, readings, config, hours, now, rules)
-    transformed = transform_readings(readings, config, now, rules, keep_sorted=keep_sorted, sample=sample)
-    return warehouse.write_transformed(transformed)
-
-
-def screen(
-    warehouse: Warehouse, readings: DataFrame, config: DataFrame, hours: Collection[datetime], now: datetime, rules: Rules
-) -> tuple[DataFrame, DataFrame]:
-    """The one pass over the input that precedes the transform. Returns a sample to plan it by, and the parsed config.
+    """Overwrite the transformed output with the readings of ``hours``, and return it.
 
     Rows with invalid times go to the quarantine, where they replace those of any earlier try at the same hours.
     """
-    sample = materialize(sift(readings, rules))
-    _quarantine(warehouse, invalid_times(sample), hours, now)
-    return sample, materialize(config)
+    readings, sifted, config = opened
+
+    def write() -> DataFrame:
+        rows = transform_readings(readings, config, now, rules, keep_sorted=keep_sorted, sample=sifted)
+        return warehouse.write_transformed(rows)
+
+    return together(warehouse.spark, write, lambda: _quarantine(warehouse, invalid_times(sifted), hours, now))[0]
 
 
 def validate(
@@ -143,7 +157,8 @@ def update_load_log(warehouse: Warehouse) -> None:
     last = warehouse.telemetry.state()
     if last.version > warehouse.load_log.state().progress.get("logged_version", 0):
         entry = (last.load_id, last.operation, datetime.fromisoformat(last.committed_at))
-        warehouse.load_log.commit(local_frame(warehouse.spark, [entry], LOAD_LOG), progress={"logged_version": last.version})
+        progress = {"logged_version": last.version}
+        warehouse.load_log.commit(local_frame(warehouse.spark, [entry], LOAD_LOG), progress=progress)
 
 
 def count_results(warehouse: Warehouse, batches: DataFrame, hours: Collection[datetime]) -> DataFrame:

@@ -16,27 +16,23 @@ from dewline.sources.warehouse import Warehouse
 
 def hourly_run(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The telemetry table after the scheduled run of the earliest hour that is not in the ledger."""
-    landing = workspace.landing_with_config(spark, data_dir)
-    warehouse = workspace.restored_warehouse(spark, data_dir)
-    for hour in workspace.land_next_hour(landing, data_dir):
+    landing, warehouse, hours = workspace.restored_site(workspace.next_hour(spark, data_dir), data_dir)
+    for hour in hours:
         runs.run_hour(landing, warehouse, hour, now or utc_now())
     return warehouse.telemetry.read().select(*TELEMETRY_TABLE.names)
 
 
 def catchup_backfill(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The telemetry table after one job has caught up on every hour that is not in the ledger."""
-    landing = workspace.landing_with_config(spark, data_dir)
-    warehouse = workspace.restored_warehouse(spark, data_dir)
-    if hours := workspace.land_readings(landing, read_table(spark, data_dir, "telemetry_raw")):
+    landing, warehouse, hours = workspace.restored_site(read_table(spark, data_dir, "telemetry_raw"), data_dir)
+    if hours:
         runs.catch_up(landing, warehouse, hours[0], hours[-1], now or utc_now())
     return warehouse.telemetry.read().select(*TELEMETRY_TABLE.names)
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what each hour leaves behind when a catch-up stops right after a load and is run twice more."""
-    landing = workspace.landing_with_config(spark, data_dir)
-    warehouse = workspace.restored_warehouse(spark, data_dir)
-    hours = workspace.land_readings(landing, read_table(spark, data_dir, "telemetry_raw"))
+    landing, warehouse, hours = workspace.restored_site(read_table(spark, data_dir, "telemetry_raw"), data_dir)
     if pending := stages.pending_hours(warehouse, hours):
         runs.load_hours(landing, warehouse, workspace.halves(pending)[0], utc_now())
         for _ in range(2):

@@ -14,7 +14,7 @@ from dewline.functions.times import time_literal, utc_now
 from dewline.operators.evolution import conform, to_storage_types, widen
 from dewline.plans.loading import create_telemetry_table
 from dewline.queries import workspace
-from dewline.schemas import CALIBRATED, KEY, MEASURES, READING, TELEMETRY_TABLE
+from dewline.schemas import CALIBRATED, KEY, MEASURES, READING, ROW_IDS, TELEMETRY_TABLE
 from dewline.sources.archive import read_table
 from dewline.sources.landing import LandingZone
 from dewline.sources.replay import replay_config, replay_readings
@@ -30,7 +30,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, now: datetime | None
 
 
 def ingest_mixed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The telemetry table that streaming builds when each hour has a file from the gateways and one from the loggers."""
+    """The telemetry table that streaming builds when an hour has both a gateway file and a logger file."""
     landing, warehouse = workspace.landing_with_config(spark, data_dir), workspace.empty_warehouse(spark)
     loggers, hours = read_table(spark, data_dir, "logger_readings"), set()
     for feed, rows in {"gateways": read_table(spark, data_dir, "telemetry_raw"), "loggers": loggers}.items():
@@ -44,7 +44,7 @@ def ingest_mixed_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     # A feed without any file has added no columns.
     table, logged = warehouse.telemetry.read(), to_storage_types(loggers).schema
     table = conform(table, widen(widen(table.schema, READING), logged))
-    shown = ["reading_id", "row_id", "line_id", "batch_hour", *READING.names, "device_type", *CALIBRATED, "anomaly_flag"]
+    shown = [*ROW_IDS, "line_id", "batch_hour", *READING.names, "device_type", *CALIBRATED, "anomaly_flag"]
     return table.select(*shown, *[name for name in logged.names if name not in shown])
 
 
@@ -131,7 +131,8 @@ def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_telemetry")
     first, last = stored.agg(F.min("ingestion_ts"), F.max("ingestion_ts")).first()
     is_early = F.col("ingestion_ts") <= time_literal(first + (last - first) / 2 if first else utc_now())
-    telemetry, weeks, options = workspace.empty_table(spark), workspace.empty_table(spark), workspace.stream_options(spark)
+    telemetry, weeks = workspace.empty_table(spark), workspace.empty_table(spark)
+    options = workspace.stream_options(spark)
     create_telemetry_table(telemetry)
     for load in (is_early, ~is_early):
         telemetry.commit(stored.where(load))

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.concurrency import together
 from dewline.functions.paths import CONFIG_FILE, CONFIG_FOLDER
 from dewline.operators.calibration import newest_snapshot
 from dewline.operators.monitoring import unprocessed, with_file_path
@@ -42,11 +43,15 @@ def empty_landing(spark: SparkSession) -> LandingZone:
 def landing_with_config(spark: SparkSession, data_dir: str) -> LandingZone:
     """A landing zone that holds every archived config snapshot."""
     landing = empty_landing(spark)
-    snapshots = replay_config(read_table(spark, data_dir, "device_config"), landing)
+    land_config(landing, data_dir)
+    return landing
+
+
+def land_config(landing: LandingZone, data_dir: str) -> None:
+    snapshots = replay_config(read_table(landing.spark, data_dir, "device_config"), landing)
     if not snapshots.waiting:
         land_config_without_lines(landing)
     snapshots.land()
-    return landing
 
 
 def land_config_without_lines(landing: LandingZone) -> str:
@@ -65,11 +70,23 @@ def land_readings(landing: LandingZone, readings: DataFrame) -> list[datetime]:
     return hours
 
 
-def land_next_hour(landing: LandingZone, data_dir: str) -> list[datetime]:
-    """Land the earliest archived hour that the archived ledger does not have, and return it, if there is one."""
-    due = unprocessed_files(landing.spark, data_dir).orderBy("batch_hour").limit(1)
-    readings = read_table(landing.spark, data_dir, "telemetry_raw")
-    return land_readings(landing, readings.join(due, "batch_hour", "left_semi"))
+def next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of the earliest archived hour that the archived ledger does not have."""
+    due = unprocessed_files(spark, data_dir).orderBy("batch_hour").limit(1)
+    return read_table(spark, data_dir, "telemetry_raw").join(due, "batch_hour", "left_semi")
+
+
+def restored_site(readings: DataFrame, data_dir: str) -> tuple[LandingZone, Warehouse, list[datetime]]:
+    """A landing zone with ``readings`` and the config, a warehouse with the table and the ledger, and the hours."""
+    spark = readings.sparkSession
+    landing = empty_landing(spark)
+    warehouse, hours, _ = together(
+        spark,
+        lambda: restored_warehouse(spark, data_dir),
+        lambda: land_readings(landing, readings),
+        lambda: land_config(landing, data_dir),
+    )
+    return landing, warehouse, hours
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -22,7 +22,7 @@ def read_config(spark: SparkSession, path: str) -> DataFrame:
     """Read a config file, or a folder of its parts, binding columns by header name.
 
     Absent columns and values that do not parse are null, and unknown columns are kept as text. Unless the file has a
-    ``line_id`` column, its lines are numbered from 1 without the headers, through the parts in the order of their names.
+    ``line_id`` column, its lines are numbered from 1 without the headers, through the parts in order of name.
     """
     path = literal_glob(path)
     lines = spark.read.options(**_READ_OPTIONS, multiLine=_has_quoted_line_breaks(spark, path)).csv(path)

@@ -18,13 +18,15 @@ ORIGIN_TYPE = schema_of(file=TEXT, bytes=BIGINT, row=BIGINT, load=INT)
 
 def with_origin(parquet_rows: DataFrame) -> DataFrame:
     """Add a struct with each row's ``file``, its ``bytes``, the ``row`` number in it and the ``load`` that names it."""
+    # A cast that fails is slow even if it may, so only names that start with a digit are tried.
+    numbered = F.when(F.col("_metadata.file_name") < ":", F.col("_metadata.file_name"))
     return parquet_rows.withColumn(
         ORIGIN,
         F.struct(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("bytes"),
             F.col("_metadata.row_index").alias("row"),
-            F.nullif(F.substring_index("_metadata.file_name", "-", 1), F.lit("part")).try_cast("int").alias("load"),
+            F.substring_index(numbered, "-", 1).try_cast("int").alias("load"),
         ),
     )
 

@@ -27,7 +27,7 @@ from dewline.functions.paths import (
 from dewline.operators.evolution import conform, to_storage_types, union_of_feeds, widen
 from dewline.schemas import BIGINT, LISTING, MEASURES, RAW_READINGS, READING, ROW_IDS, TEXT, schema_of
 from dewline.sources.config_csv import read_config
-from dewline.sources.frames import local_frame
+from dewline.sources.frames import hours_frame, local_frame
 
 _DATE_FOLDER = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _READING_DATES = f"{READINGS_FOLDER}/{_DATE_FOLDER}"
@@ -66,7 +66,7 @@ class LandingZone:
     def read_files(self, hours: Collection[datetime]) -> DataFrame:
         """The files of ``hours`` with just the columns that they have, in storage types."""
         feeds = [to_storage_types(rows) for rows, _ in self._feeds(hours)]
-        return reduce(union_of_feeds, feeds) if feeds else local_frame(self.spark, [], RAW_READINGS).select("batch_hour")
+        return reduce(union_of_feeds, feeds) if feeds else hours_frame(self.spark, [])
 
     def stream_arrivals(self, max_hours: int | None = None) -> DataFrame:
         """A file stream that sees one file per hour, past and future: the hourly file, or the marker of its parts.

@@ -121,8 +121,9 @@ class Table:
     def create(self, schema: StructType, layout: Layout = FLAT, now: datetime | None = None) -> None:
         """Declare the table, unless that has been done. Parquet files that already lie in that layout are its rows."""
         if not self.exists():
+            state = replace(_next(State(), "create", now), schema=schema.toNullable(), layout=layout)
             with self._swap.staging() as staging:
-                self._publish(replace(_next(State(), "create", now), schema=schema.toNullable(), layout=layout), staging)
+                self._publish(state, staging)
 
     def read(self, names: Iterable[str] | None = None, origin: bool = False) -> DataFrame:
         """All rows, or those in the named files and folders. ``origin`` adds where each row comes from."""

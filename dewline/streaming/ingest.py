@@ -40,7 +40,8 @@ def process_files(
         if skipped := sorted(set(batch.hours) - set(pending)):
             log.warning("skipping the files of %d hours that are in the ledger, up to %s", len(skipped), skipped[-1])
         if pending:
-            runs.finish(warehouse, runs.load_hours(landing, warehouse, pending, clock(), rules, keep_later_batches=True))
+            run = runs.load_hours(landing, warehouse, pending, clock(), rules, keep_later_batches=True)
+            runs.finish(warehouse, run)
 
     return follow_hours(landing, options, apply)
 

@@ -50,7 +50,8 @@ def raise_alerts(
     """Append an alert for every hot, cold or dry reading, by the config that is the latest when the stream starts."""
     alerts.create(ALERTS)
     config = lookup_table(last_lines(landing.read_config()))
-    labels = {name: is_true(test(rules)) for name, test in {"is_hot": is_hot, "is_cold": is_cold, "is_dry": is_dry}.items()}
+    tests = {"is_hot": is_hot, "is_cold": is_cold, "is_dry": is_dry}
+    labels = {name: is_true(test(rules)) for name, test in tests.items()}
 
     def apply(rows: DataFrame, batch: MicroBatch) -> None:
         anomalies = with_parsed_time(calibrate(join_config(rows, config)).where(is_anomalous(rules)))

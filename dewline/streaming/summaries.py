@@ -90,7 +90,8 @@ def track_sessions(
 
     def apply(rows: DataFrame, batch: MicroBatch) -> None:
         # Readings within one gap length always belong together, which leaves a few spans per device and day.
-        spans = keyed_readings(rows).groupBy("device_id", F.floor(hour_number("event_ts") / max_gap_hours).alias("slot"))
+        slot = F.floor(hour_number("event_ts") / max_gap_hours).alias("slot")
+        spans = keyed_readings(rows).groupBy("device_id", slot)
         bounds = F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end")
         fresh = materialize(spans.agg(*bounds, F.count("*").alias("readings")).drop("slot"))
         reach = fresh.select("device_id", F.col("session_start") - gap, F.col("session_end") + gap)

@@ -127,7 +127,7 @@ def _add_totals(batch: MicroBatch, table: Table, totals: DataFrame) -> None:
 
 
 def _files_to_fold(files: Mapping[str, int]) -> list[str]:
-    """A load that outweighs all smaller ones of its date is left out, so a row is only rewritten as its load doubles."""
+    """A load that outweighs all smaller ones of its date is left out, so rewriting a row doubles its load."""
     sizes, due = defaultdict(Counter), set()
     for name, size in files.items():
         sizes[date_of(name)][load_of(name)] += size

@@ -130,7 +130,8 @@ def test_a_stream_opens_nothing_but_hourly_files(spark, landing, tmp_path):
 def test_a_long_stream_names_every_hour_once(landing, tmp_path):
     for hour in range(23):
         land_hour(landing, at(1, hour), [])
-    assert sorted(streamed_hours(landing, tmp_path / "checkpoint", max_files=1)) == [[at(1, hour)] for hour in range(23)]
+    batches = streamed_hours(landing, tmp_path / "checkpoint", max_files=1)
+    assert sorted(batches) == [[at(1, hour)] for hour in range(23)]
 
 
 def test_a_folder_neither_overwrites_nor_reaches_outside_itself(spark, tmp_path):

@@ -93,9 +93,12 @@ def test_partitioned_table_write_keeps_every_row(spark, odd_dir):
     assert_same_rows(contents, run_sql(tables_sql.PARTITION_CONTENTS, odd_dir).select(contents.column_names))
 
 
-def test_compact_partitions_leaves_the_same_rows_in_one_file(spark, odd_dir):
-    partitions = tables.compact_partitions(spark, odd_dir).toArrow()
-    assert max(partitions["files_before"].to_pylist()) == 4
+@pytest.mark.parametrize(("data", "files_before"), [("small_dir", 4), ("odd_dir", 8)])
+def test_compact_partitions_leaves_the_same_rows_in_one_file(request, spark, data, files_before):
+    """In the odd data, each of the four loads adds a second file for its misfiled rows."""
+    data_dir = request.getfixturevalue(data)
+    partitions = tables.compact_partitions(spark, data_dir).toArrow()
+    assert max(partitions["files_before"].to_pylist()) == files_before
     assert set(partitions["files_after"].to_pylist()) == {1}
     contents = partitions.drop_columns(["files_before", "files_after"])
-    assert_same_rows(contents, run_sql(tables_sql.PARTITION_CONTENTS, odd_dir).select(contents.column_names))
+    assert_same_rows(contents, run_sql(tables_sql.PARTITION_CONTENTS, data_dir).select(contents.column_names))

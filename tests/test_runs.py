@@ -97,9 +97,9 @@ def test_files_of_other_makes_are_reported_and_loaded_in_storage_types(configure
     land_hour(configured, at(1, 1), [("a", at(1, 1), 1.0, 50.0)], battery=pa.array([80], pa.int8()))
     process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
     land_hour(configured, at(1, 2), [("a", at(1, 2), 2.0, 50.0)], "gateways", battery=[2**40])
-    logged = {"device_id": ["b", "b"], "event_ts": [at(1, 2), at(1, 3)], "temperature": ["ERR", " 3."], "humidity": [9, 9]}
-    firmware = {"firmware": [{"major": 1}, None]}
-    pq.write_table(pa.table(logged | firmware), configured.folder.path(f"{hourly_file(at(1, 2))}/loggers.parquet"))
+    logged = {"device_id": ["b", "b"], "event_ts": [at(1, 2), at(1, 3)], "temperature": ["ERR", " 3."]}
+    logged |= {"humidity": [9, 9], "firmware": [{"major": 1}, None]}
+    pq.write_table(pa.table(logged), configured.folder.path(f"{hourly_file(at(1, 2))}/loggers.parquet"))
     configured.mark_complete(hourly_file(at(1, 2)))
     process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
 
@@ -111,7 +111,8 @@ def test_files_of_other_makes_are_reported_and_loaded_in_storage_types(configure
 
 def test_parts_that_land_across_triggers_give_the_same_table_as_single_files(configured, warehouse, tmp_path):
     def trigger():
-        process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"), max_files=2)).awaitTermination()
+        options = StreamOptions(str(tmp_path / "checkpoint"), max_files=2)
+        process_files(configured, warehouse, options).awaitTermination()
 
     for number in range(3):
         for hour, readings in FILES.items():

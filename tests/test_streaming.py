@@ -72,7 +72,8 @@ def test_a_repeated_micro_batch_is_not_counted_twice(landing, new_table, options
 
 
 @pytest.mark.parametrize(
-    ("job", "most_written"), [(totals.track_hourly_means, 3), (summaries.track_sessions, 3), (readings.deduplicate, 2.1)]
+    ("job", "most_written"),
+    [(totals.track_hourly_means, 3), (summaries.track_sessions, 3), (readings.deduplicate, 2.1)],
 )
 def test_file_by_file_a_stream_writes_a_small_multiple_of_what_changes(
     spark, landing, new_table, tmp_path, monkeypatch, job, most_written

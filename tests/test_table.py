@@ -57,7 +57,8 @@ def test_any_parquet_reader_sees_the_right_rows_after_upserts_merges_and_compact
     def assert_plain(expected: list[tuple]):
         plain = spark.newSession().read.parquet(table.path)
         assert bag(plain, *SHOWN) == bag(expected) and set(plain.columns) == set(TELEMETRY_TABLE.names)
-        assert bag(duckdb.sql(f"SELECT {', '.join(SHOWN)} FROM '{table.path}/**/*.parquet'").fetchall()) == bag(expected)
+        elsewhere = duckdb.sql(f"SELECT {', '.join(SHOWN)} FROM '{table.path}/**/*.parquet'")
+        assert bag(elsewhere.fetchall()) == bag(expected)
 
     types = ["soil", "Soil", " soil ", "météo", "m%C3%A9t%C3%A9o", "a/b=c", "[*]{?}:", "x" * 200, "😀"]
     rows = [(f"d{number}", at(1), kind, 1.0) for number, kind in enumerate(types)]
@@ -77,11 +78,12 @@ def test_any_parquet_reader_sees_the_right_rows_after_upserts_merges_and_compact
 
 
 def test_a_table_outlives_the_application_that_wrote_it(spark, small_dir, tmp_path):
-    command = ["query", "load_upsert", "--data", small_dir, "--keep", str(tmp_path), "--output", str(tmp_path / "result")]
-    subprocess.run([sys.executable, "-m", "dewline", *command], check=True, cwd=Path(__file__).parents[1], timeout=600)
+    command = [sys.executable, "-m", "dewline", "query", "load_upsert", "--data", small_dir]
+    command += ["--keep", str(tmp_path), "--output", str(tmp_path / "result")]
+    subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=600)
     (kept,) = tmp_path.glob("warehouse-*/tables/telemetry")
     reopened = Table(spark, str(kept)).read()
-    assert reopened.columns[15:] == ["temperature", "humidity", "sensor_type", "cal_scale", "cal_offset", "calibration_date"]
+    assert reopened.columns[15:] == "temperature humidity sensor_type cal_scale cal_offset calibration_date".split()
     assert_same_rows(reopened.toArrow(), spark.read.parquet(str(tmp_path / "result")).toArrow())
 
 
@@ -160,7 +162,8 @@ def test_a_load_does_not_even_open_other_days(spark, table):
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small batch", "batch too large to broadcast"])
 def test_the_rows_shuffled_for_one_hour_do_not_grow_with_the_other_hours(spark, warehouse, configure, broadcast_limit):
     def hours(first: int, last: int):
-        return batch(spark, *[(str(n), at(1, hour), "soil", 1.0) for hour in range(first, last + 1) for n in range(100)])
+        times = [at(1, hour) for hour in range(first, last + 1)]
+        return batch(spark, *[(str(device), time, "soil", 1.0) for time in times for device in range(100)])
 
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     shuffled = []
