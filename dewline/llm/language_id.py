@@ -5,7 +5,7 @@ n-grams: the longest first, and shorter ones only if none of those is known. A t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,14 +83,17 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return unwrap(guessed, lang_pred=F.col("guess.lang"), lang_score=F.col("guess.score"))
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that :func:`identify_languages` gives a language with a score above ``min_score``.
+def keep_identified(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
+) -> DataFrame:
+    """The rows that :func:`identify_languages` gives a score above ``min_score`` in one of ``languages``, or in any.
 
     Profiles without any language have no grounds to reject a text, unless it has no letter.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(_guess(profiles)["score"] > min_score)
+    guess, wanted = _guess(profiles), profiles.languages if languages is None else languages
+    return docs.where((guess["score"] > min_score) & guess["lang"].isin(*wanted))
 
 
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:

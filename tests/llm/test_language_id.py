@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dewline.llm import language_id
 from dewline.llm.language_id import fit_profiles, identify_languages, keep_identified
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, with_clashing_columns
 
 # The syllables of three made-up languages. The first two use the same letters.
@@ -58,6 +58,13 @@ def test_foreign_scripts_and_texts_without_letters_are_rejected(spark, profiles)
     assert bag(kept, "doc_id") == bag([(1,), (5,)]) and keeps_clashing_columns(kept)
 
 
+def test_keeping_chosen_languages_identifies_each_text_once(spark, profiles):
+    rng = random.Random(14)
+    docs = documents(spark, [(number, speak(rng, lang, 9)) for number, lang in enumerate(SYLLABLES)])
+    kept = keep_identified(docs, profiles, languages=["aa", "cc"])
+    assert bag(kept, "doc_id") == bag([(0,), (2,)]) and plan_of(kept).count("guess(") == 1
+
+
 def test_the_whole_text_decides(spark, profiles):
     rng = random.Random(13)
     assert guesses(spark, profiles, f"{speak(rng, 'aa', 20_000)} {speak(rng, 'cc', 40_000)}")[0][0] == "cc"
