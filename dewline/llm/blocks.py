@@ -31,7 +31,7 @@ BLOCK_WORDS = 1 << 19
 _SHARD_BLOCKS = 2
 _HEADER = "<IB"
 _BLOCKS = "part long, n_texts long, n_words long, lengths binary, vocabulary binary, words binary"
-_REQUESTS = "shard long, block long, part long, keys binary, counts binary"
+_REQUESTS = "shard int, block long, part long, keys binary, counts binary"
 
 
 class Shard:
@@ -101,7 +101,10 @@ def count_keys(
         return pa.table({"block": requests["block"], "shard": requests["shard"], **answer(Shard(requests))})
 
     requests = blocks.drop("labels").mapInArrow(partial(_requests, keys_of=keys_of, shards=shards), _REQUESTS)
-    return settle(requests.groupBy("shard").applyInArrow(reply, f"block long, shard long, {columns}"))
+    # Hashing would give some tasks no shard and others five.
+    tasks = max(shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_shard = requests.repartitionById(tasks, "shard").groupBy("shard")
+    return settle(by_shard.applyInArrow(reply, f"block long, shard int, {columns}"))
 
 
 def map_answered(
@@ -168,7 +171,7 @@ def _requests(
             if len(owners):
                 yield pa.record_batch(
                     {
-                        "shard": owners.view(np.int64),
+                        "shard": owners.astype(np.int32),
                         "block": pa.repeat(batch["block"][row], len(owners)),
                         "part": pa.repeat(batch["part"][row], len(owners)),
                         "keys": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, starts[1:])],

@@ -42,12 +42,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python 4 MB at a time from now on, unless the session names a size of its own.
+    """Send Python 1 MB at a time from now on, unless the session names a size of its own.
 
     Texts fill Spark's default of 64 MB, and both sides hold several copies of a batch outside the executor's heap.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "1m")
 
 
 def settle(rows: DataFrame) -> DataFrame:

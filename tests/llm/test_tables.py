@@ -11,7 +11,7 @@ def test_a_batch_size_that_the_session_names_is_respected(spark):
     configured.conf.set(BATCH_BYTES, "32m")
     for session in (plain, configured):
         use_small_batches(session)
-    assert (plain.conf.get(BATCH_BYTES), configured.conf.get(BATCH_BYTES)) == ("4m", "32m")
+    assert (plain.conf.get(BATCH_BYTES), configured.conf.get(BATCH_BYTES)) == ("1m", "32m")
 
 
 def test_a_settled_table_needs_no_shuffle_files_and_leaves_the_session_as_it_was(spark):
