@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
+        self._system = spark._jvm.System
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(self.root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,6 +22,10 @@ class Folder:
         """The full path of ``name``, for a Spark reader or writer."""
         return f"{self.root}/{name}" if name else self.root
 
+    def takes_unicode_names(self) -> bool:
+        """False on a local disk under a locale that is not UTF-8, where Java garbles all but ASCII names."""
+        return self._fs.getUri().getScheme() != "file" or self._system.getProperty("sun.jnu.encoding") == "UTF-8"
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 

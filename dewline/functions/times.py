@@ -35,11 +35,6 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
-def utc_time(instant: ColumnOrName) -> Column:
-    """What a UTC clock showed at ``instant``, a timestamp with a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
-
-
 def parse_time(text: ColumnOrName) -> Column:
     """The time in ``yyyy-MM-dd HH:mm:ss`` text, or null if the text is anything else.
 

@@ -14,7 +14,6 @@ from pyspark.sql.types import DataType
 
 from dewline.functions.times import hour_number, hour_start, time_literal
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
-from dewline.operators.groups import join_summary
 from dewline.operators.upserts import (
     find_contests,
     merge_actions,

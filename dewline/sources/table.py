@@ -223,19 +223,15 @@ class Table:
 
     def _stage(self, rows: DataFrame, state: State, folder: str, file_bytes: int | None) -> tuple[dict[str, str], int]:
         """Write ``rows`` aside. Returns the name in the table of each staged file, and the flags of all their lanes."""
-        layout, group = state.layout, state.layout.group_column
+        layout = state.layout
         keeps_loads, version = ORIGIN in rows.columns and not file_bytes, F.lit(state.version)
-        rows = rows.withColumn(_LANE, _lane(F.coalesce(f"{ORIGIN}.load", version) if keeps_loads else version, layout))
-        if state.has_unnamed:
-            rows = rows.withColumn(layout.unnamed_column, F.when(~_names_folder(F.col(group)), F.col(group)))
-        if group:
-            rows = rows.withColumn(group, F.when(_names_folder(F.col(group)), F.col(group)))
+        rows = self._in_lanes(rows, F.coalesce(f"{ORIGIN}.load", version) if keeps_loads else version, state)
         if file_bytes:
             rows = one_task_per_file(rows, layout.folders, file_bytes, _LANE)
         elif layout.folders:
             rows = rows.drop(ORIGIN).hint("rebalance", _LANE, *layout.folders)
         path, levels = self._swap.work.path(folder), [_LANE, *layout.folders]
-        if not (keeps_loads or layout.time_column or group):
+        if not (keeps_loads or layout.time_column or layout.group_column):
             # Given a constant partition column, Spark would replace the sort below by one on the folders alone.
             rows, path, levels = rows.drop(_LANE), f"{path}/{_LANE}={state.version * _LANES_PER_LOAD}", layout.folders
         rows = rows.drop(ORIGIN)
@@ -252,6 +248,21 @@ class Table:
             all_flags |= flags
         return arriving, all_flags
 
+    def _in_lanes(self, rows: DataFrame, load: Column, state: State) -> DataFrame:
+        """``rows`` with their lane, and with the group that their folder is to have."""
+        layout, columns = state.layout, {_LANE: load * _LANES_PER_LOAD}
+        if layout.time_column:
+            day = F.to_date(layout.time_column)
+            columns[_LANE] += (day.isNotNull() & ~day.eqNullSafe(F.col(layout.date_column))).cast("int") * _MISFILED
+        if layout.group_column:
+            group = F.col(layout.group_column)
+            unnamed = is_true(~_names_folder(group, self._folder.takes_unicode_names()))
+            columns[_LANE] += unnamed.cast("int") * _UNNAMED
+            columns[layout.group_column] = F.when(~unnamed, group)
+            if state.has_unnamed:
+                columns[layout.unnamed_column] = F.when(unnamed, group)
+        return rows.withColumns(columns)
+
     def _stage_changes(self, rows: DataFrame, replacing: Collection[str], state: State, staging: str) -> dict[str, str]:
         changes = rows.select(*state.followed, F.lit(1).cast("long").alias(COPIES))
         if replacing:
@@ -297,18 +308,9 @@ def _next(state: State, operation: str, now: datetime | None) -> State:
     return replace(state, version=version, load_id=load_id, operation=operation, committed_at=time)
 
 
-def _lane(load: Column, layout: Layout) -> Column:
-    lane = load * _LANES_PER_LOAD
-    if layout.time_column:
-        day = F.to_date(layout.time_column)
-        lane += (day.isNotNull() & ~day.eqNullSafe(F.col(layout.date_column))).cast("int") * _MISFILED
-    if layout.group_column:
-        lane += is_true(~_names_folder(F.col(layout.group_column))).cast("int") * _UNNAMED
-    return lane
-
-
-def _names_folder(text: Column) -> Column:
+def _names_folder(text: Column, beyond_ascii: bool) -> Column:
     """Whether Spark can name a folder so that it reads ``text`` back. Escaping triples a byte, and 255 are allowed."""
     escaped_bytes = F.octet_length(text) + 2 * F.regexp_count(text, F.lit(r"[\p{Punct}\p{Cntrl}]"))
     fits = (F.octet_length(text) <= 70) | (escaped_bytes <= 210)
-    return fits & ~text.isin("", _NULL_FOLDER) & ~text.contains("\0")
+    spellable = F.lit(beyond_ascii) | (F.octet_length(text) == F.length(text))
+    return fits & spellable & ~text.isin("", _NULL_FOLDER) & ~text.contains("\0")
