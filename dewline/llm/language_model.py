@@ -34,7 +34,7 @@ _BUCKETS = 65
 # Held-out tokens are counted by bucket and by how much likelier the higher order makes them, in steps of 2%.
 _STEPS_PER_BIT = 32
 _LEAST_RATIO = 2.0**-64
-_EM_ROUNDS = 1000
+_EM_ITERATIONS = 1000
 _EM_TOLERANCE = 1e-7
 _REPLIES = "reply binary, retained binary, distinct_keys long"
 _SCORES = "trained boolean, n_tokens long, n_known long, base_score double, score double"
@@ -186,7 +186,7 @@ def _maximise_likelihood(buckets: np.ndarray, ratios: np.ndarray, tokens: np.nda
     order = np.lexsort((ratios, buckets))
     buckets, ratios, tokens = buckets[order], ratios[order], tokens[order]
     seen, weights = np.bincount(buckets, tokens, _BUCKETS), np.full(_BUCKETS, 0.5)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_ITERATIONS):
         higher = weights[buckets] * ratios
         explained = np.bincount(buckets, tokens * higher / (higher + 1 - weights[buckets]), _BUCKETS)
         weights, previous = (explained + 1) / (seen + 2), weights

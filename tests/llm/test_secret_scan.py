@@ -42,7 +42,8 @@ def secrets_of(spark, rows: list[tuple], **options):
 def test_base_spans_equal_plain_matching_in_code_points(spark, tmp_path):
     rng = random.Random(15)
     pieces = ["Token", "API_KEY", "apikey", "paſſword", "to\u212aen", "secret", "=", " : ", "'", '"', " ", "\n"]
-    pieces += ["AKIA", "Z9" * 4, "Z9" * 8, "0af" * 4, "123" * 8, "abcde", "x.y-z/1", "token=token = ", "=", "=", "😀", "é"]
+    pieces += ["AKIA", "Z9" * 4, "Z9" * 8, "0af" * 4, "123" * 8, "abcde", "x.y-z/1", "token=token = ", "=", "="]
+    pieces += ["😀", "é"]
     rows = [(n, "".join(rng.choices(pieces, k=rng.randrange(40)))) for n in range(600)] + odd_rows()
     rows += [(600, "x " * 200_000 + "passwd=" + "a" * 100_000)] * 2
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
