@@ -27,18 +27,21 @@ def find_contests(
 
     Of a key's incoming rows only those of the greatest ``rank`` survive. They replace its ``stored`` rows, unless
     ``stored_rank`` is greater still. Most keys are new and come once, so the result is small. The incoming keys are
-    shuffled once. Spark broadcasts them while their size allows, and then shuffles only the stored rows that match.
+    scanned once. Spark broadcasts them while their size allows, and then shuffles only the stored rows that match.
     """
     best, worst = F.col("_winning_rank"), F.col("_worst_rank")
     claims = incoming.where(has_key()).groupBy(*KEY)
     claims = claims.agg(F.max(rank).alias("_winning_rank"), F.min(rank).alias("_worst_rank"))
     contests = claims.where(worst < best).withColumn("_replaces_stored", F.lit(False))
     if stored is not None:
-        # A plain equi-join would copy the filters of the stored side to the claims, which are then shuffled again.
-        met = join_summary(stored.select(*KEY, "_file", stored_rank.alias("_stored_rank")), claims, KEY, "inner")
+        # Joined column by column, the claims would inherit the filters of the stored side and be scanned again, and a
+        # hot stored key could not be split.
+        key = F.struct(*KEY).alias("_key")
+        held = stored.select(key, *KEY, "_file", stored_rank.alias("_stored_rank"))
+        met = held.join(claims.select(key, best, worst), "_key")
         replaces, winner = ~is_true(F.col("_stored_rank") > best), F.greatest("_stored_rank", best)
         met = met.withColumns({"_replaces_stored": replaces, "_winning_rank": winner}).drop("_stored_rank")
-        contests = met.distinct().unionByName(contests, allowMissingColumns=True)
+        contests = met.distinct().drop("_key").unionByName(contests, allowMissingColumns=True)
     return contests
 
 

@@ -10,6 +10,7 @@ from dewline import scratch
 from dewline.filesystem import Folder
 from dewline.operators.calibration import join_config
 from dewline.operators.groups import join_summary
+from dewline.operators.upserts import find_contests
 from dewline.queries import analytics, monitoring, quality, transforms
 from dewline.queries.catalog import all_queries
 from tests.helpers import plan_of
@@ -109,6 +110,12 @@ def test_spark_splits_a_hot_device_in_the_config_join_also_before_grouping_by_it
     assert was_split(join_config(skewed, config).groupBy("device_id").agg(F.max(F.xxhash64("id", "line_id"))))
 
 
+def test_spark_splits_a_hot_stored_key_in_a_load_under_the_usual_settings(skewed, configure):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+    stored = skewed.withColumns({"event_ts": F.col("device_id"), "_file": F.spark_partition_id()})
+    assert was_split(find_contests(stored, F.lit(0), stored, F.col("id")))
+
+
 def test_a_lookup_table_is_broadcast_only_within_its_size_limit(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(1000)
