@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dewline import scratch
 from tests.helpers import bag, frame
 from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
 
@@ -37,6 +38,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir):
     assert len(found) == pytest.approx(1.5 * len(clean), abs=6)
 
 
+def test_the_mix_is_the_same_when_findings_are_too_large_to_broadcast(spark, medium_dir, configure, monkeypatch):
+    broadcast = bag(corpus_pipeline.run(spark, medium_dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
+    assert bag(corpus_pipeline.run(spark, medium_dir)) == broadcast
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, data_dir, name, stage):
     docs = with_clashing_columns(with_length(documents(spark, odd_rows())))
