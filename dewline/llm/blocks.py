@@ -5,6 +5,10 @@ texts are stored in blocks of half a million words. A block sends each of its di
 to the shard that owns that range of hashes, and the shard answers with totals in the same order. Both travel as one
 packed array per block and shard, at about six bytes per n-gram. Nothing is pruned, and the number of shards grows with
 the corpus so that each stays the same size.
+
+Were every block to ask every shard, requests would grow with the square of the corpus and shrink to single n-grams, and
+the shard of a common word would hear from all blocks. So beyond :data:`FAN_OUT` shards a block asks *relays*, each for
+a span of shards. A relay merges what its senders ask, asks on as if it were a block, and hands the replies back.
 """
 
 import math
@@ -23,22 +27,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from dewline.llm.tables import settle, use_small_batches
-from dewline.llm.words import Words, split_words, text_slices
+from dewline.llm.words import Words, scramble, split_words, text_slices
 from dewline.scratch import materialize
 
 BLOCK_WORDS = 1 << 19
+# The most requests that a block or relay makes. One layer of relays serves the square of this many shards.
+FAN_OUT = 1 << 13
 
 _SHARD_BLOCKS = 2
 _HEADER = "<IB"
 _BLOCKS = "part long, n_texts long, n_words long, lengths binary, vocabulary binary, words binary"
 _REQUESTS = "shard int, block long, part long, keys binary, counts binary"
+_RELAYS = f"{_REQUESTS}, senders array<long>, slots array<binary>"
+
+# The distinct keys of the sender in some row of a batch, in ascending order, and the count of each.
+_CountedKeys = Callable[[pa.RecordBatch, int], tuple[np.ndarray, np.ndarray]]
 
 
 class Shard:
     """The requests that all blocks make for one range of keys."""
 
     def __init__(self, requests: pa.Table):
-        asked = [np.cumsum(_unpack(gaps)) for gaps in requests["keys"].to_pylist()]
+        asked = [_unpack_ascending(keys) for keys in requests["keys"].to_pylist()]
         self._sizes, self._parts = np.array([len(keys) for keys in asked]), requests["part"].to_numpy()
         self._counts = np.concatenate([_unpack(counts) for counts in requests["counts"].to_pylist()])
         self.keys, self._slots = np.unique(np.concatenate(asked), return_inverse=True)
@@ -48,11 +58,14 @@ class Shard:
         counted = np.repeat(np.isin(self._parts, parts), self._sizes)
         return np.bincount(self._slots, self._counts * counted).astype(np.int64)
 
+    def slots(self) -> list[np.ndarray]:
+        """For each request, the places of its own keys among :attr:`keys`."""
+        return np.split(self._slots, np.cumsum(self._sizes)[:-1])
+
     def replies(self, totals: np.ndarray, parts: Collection[int] = (0,)) -> pa.Array:
         """For each request from a block of ``parts``, the ``totals`` of its own keys. The others get null."""
-        slots = np.split(self._slots, np.cumsum(self._sizes)[:-1])
-        packed = [_pack(totals[own]) if part in parts else None for own, part in zip(slots, self._parts, strict=True)]
-        return pa.array(packed, pa.binary())
+        requests = zip(self.slots(), self._parts, strict=True)
+        return pa.array([_pack(totals[own]) if part in parts else None for own, part in requests], pa.binary())
 
 
 class AnsweredBlock(NamedTuple):
@@ -93,18 +106,30 @@ def count_keys(
 ) -> DataFrame:
     """Send the ``n_keys`` hashes that ``keys_of`` finds in all blocks to their shards, and store the replies.
 
-    ``answer`` gives the ``columns`` of one reply for each request to a shard.
+    ``answer`` gives the ``columns`` of one reply for each request to a shard. A binary column comes from
+    :meth:`Shard.replies`. Any other is a tally, of which only the sum over all replies has a meaning.
     """
     shards = max(1, math.ceil(n_keys / (_SHARD_BLOCKS * block_words)))
+    tasks = max(shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = f"block long, shard int, {columns}"
+
+    def block_keys(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(keys_of(_words(batch, row)), return_counts=True)
 
     def reply(requests: pa.Table) -> pa.Table:
         return pa.table({"block": requests["block"], "shard": requests["shard"], **answer(Shard(requests))})
 
-    requests = blocks.drop("labels").mapInArrow(partial(_requests, keys_of=keys_of, shards=shards), _REQUESTS)
-    # Hashing would give some tasks no shard and others five.
-    tasks = max(shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    by_shard = requests.repartitionById(tasks, "shard").groupBy("shard")
-    return settle(by_shard.applyInArrow(reply, f"block long, shard int, {columns}"))
+    def ask(senders: DataFrame, counted: _CountedKeys, span: int, *narrower: int) -> DataFrame:
+        requests = senders.mapInArrow(partial(_requests, counted=counted, shards=shards, span=span), _REQUESTS)
+        # Hashing would give some tasks no shard and others five.
+        requests = requests.repartitionById(tasks, "shard")
+        if not narrower:
+            return settle(requests.groupBy("shard").applyInArrow(reply, schema))
+        relays = settle(requests.groupBy("shard", "part").applyInArrow(_relay, _RELAYS))
+        replies = ask(relays.drop("senders", "slots"), _relay_keys, *narrower).groupBy("block")
+        return settle(relays.drop("keys", "counts").groupBy("block").cogroup(replies).applyInArrow(_hand_back, schema))
+
+    return ask(blocks.drop("labels"), block_keys, *_spans(shards))
 
 
 def map_answered(
@@ -161,25 +186,78 @@ def _words(blocks: pa.RecordBatch | pa.Table, row: int) -> Words:
     return Words(vocabulary[numbers.view(np.int64)], lengths.view(np.int64))
 
 
+def _spans(shards: int) -> list[int]:
+    """For each of the fewest hops that reach all ``shards``, how many of them a receiver stands for."""
+    hops = max(1, math.ceil(math.log2(shards) / math.log2(FAN_OUT)))
+    fan_out = math.ceil(shards ** (1 / hops))
+    return [fan_out**later for later in reversed(range(hops))]
+
+
 def _requests(
-    batches: Iterator[pa.RecordBatch], keys_of: Callable[[Words], np.ndarray], shards: int
+    batches: Iterator[pa.RecordBatch], counted: _CountedKeys, shards: int, span: int
 ) -> Iterator[pa.RecordBatch]:
+    """One request per sender and ``span`` of shards. A span has as many receivers as shards, and a sender uses one."""
     for batch in batches:
-        for row in range(len(batch)):
-            keys, counts = np.unique(keys_of(_words(batch, row)), return_counts=True)
-            owners, starts = np.unique((keys >> 32) * shards >> 32, return_index=True)
-            if len(owners):
+        lanes = scramble(batch["block"].to_numpy().view(np.uint64) + span) % span
+        for row, lane in enumerate(lanes):
+            keys, counts = counted(batch, row)
+            spans, starts = np.unique(((keys >> 32) * shards >> 32) // span, return_index=True)
+            if len(spans):
                 yield pa.record_batch(
                     {
-                        "shard": owners.astype(np.int32),
-                        "block": pa.repeat(batch["block"][row], len(owners)),
-                        "part": pa.repeat(batch["part"][row], len(owners)),
-                        "keys": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, starts[1:])],
+                        "shard": (spans * span + lane).astype(np.int32),
+                        "block": pa.repeat(batch["block"][row], len(spans)),
+                        "part": pa.repeat(batch["part"][row], len(spans)),
+                        "keys": [_pack_ascending(own) for own in np.split(keys, starts[1:])],
                         "counts": [_pack(own) for own in np.split(counts, starts[1:])],
                     }
                 )
 
 
+def _relay(requests: pa.Table) -> pa.Table:
+    """The ``requests`` of one part to one receiver as a single one, and where in it each sender's keys lie."""
+    merged, shard, part = Shard(requests), requests["shard"][0].as_py(), requests["part"][0].as_py()
+    return pa.table(
+        {
+            "shard": requests["shard"][:1],
+            "block": [part << 32 | shard],
+            "part": [part],
+            "keys": [_pack_ascending(merged.keys)],
+            "counts": [_pack(merged.totals([part]))],
+            "senders": [requests["block"].to_pylist()],
+            "slots": [[_pack_ascending(own) for own in merged.slots()]],
+        }
+    )
+
+
+def _relay_keys(relays: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    return _unpack_ascending(relays["keys"][row].as_py()), _unpack(relays["counts"][row].as_py())
+
+
+def _hand_back(relay: pa.Table, replies: pa.Table) -> pa.Table:
+    """Deal the ``replies`` to a relay out to its senders. Tallies go to the first of them."""
+    slots = [_unpack_ascending(own) for own in relay["slots"][0].as_py()]
+    dealt = {"block": relay["senders"][0].values, "shard": pa.repeat(relay["shard"][0], len(slots))}
+    replies = replies.sort_by("shard").drop_columns(list(dealt))
+    for name, said in zip(replies.column_names, replies.columns, strict=True):
+        if pa.types.is_integer(said.type):
+            dealt[name] = pa.array([pc.sum(said).as_py(), *[0] * (len(slots) - 1)], said.type)
+        elif said.null_count:
+            dealt[name] = pa.nulls(len(slots), said.type)
+        else:
+            values = np.concatenate([_unpack(packed) for packed in said.to_pylist()])
+            dealt[name] = pa.array([_pack(values[own]) for own in slots], said.type)
+    return pa.table(dealt)
+
+
+def _pack_ascending(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed))
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers with their bytes grouped by significance, so that small ones cost little."""
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
