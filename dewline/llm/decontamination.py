@@ -1,7 +1,7 @@
 """Finding benchmark items in training texts: BM25 retrieval for every passage, then a check of the word order.
 
-The index travels to the corpus, which is never shuffled for the search. Passages overlap by half and items are indexed
-in pieces of half a passage at most, so wherever an item is quoted, each of its pieces lies whole in some passage.
+The index travels to the corpus, and each text is judged where it is read. Passages overlap by half and items are
+indexed in pieces of half a passage at most, so wherever an item is quoted, each piece lies whole in some passage.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from dewline.functions.columns import ColumnOrName, column
 from dewline.llm.arrays import owners_of, ranges, starts_of
 from dewline.llm.bm25 import BlockMaxIndex
-from dewline.llm.tables import document_key, unwrap, use_small_batches, with_findings
+from dewline.llm.tables import document_key, unwrap, use_small_batches, with_findings, wrapped
 from dewline.llm.words import Words, fold, shingles, split_words, text_slices
 from dewline.scratch import materialize
 
@@ -62,9 +62,7 @@ def find_leaks(
     ``score`` and first ``word`` of the passage that shows it best. Every row comes back, repeated ones too. Null texts
     are empty, an item that is listed twice is found once, and an input column ``leaks`` is replaced.
     """
-    found = _findings(docs, items, question, answer, rules)
-    no_leaks = F.array().cast(found.schema["leaks"].dataType)
-    return unwrap(with_findings(docs, found), leaks=F.coalesce("leaks", no_leaks))
+    return unwrap(_searched(docs, items, question, answer, rules), leaks=F.col("leaks"))
 
 
 def drop_contaminated(
@@ -75,31 +73,34 @@ def drop_contaminated(
     rules: LeakRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds nothing."""
-    found = _findings(docs, items, question, answer, rules).select("key", F.lit(True).alias("contaminated"))
-    return unwrap(with_findings(docs, found).where(F.col("contaminated").isNull()))
+    return unwrap(_searched(docs, items, question, answer, rules).where(F.size("leaks") == 0))
 
 
-def _findings(
+def _searched(
     docs: DataFrame, items: DataFrame, question: ColumnOrName, answer: ColumnOrName | None, rules: LeakRules
 ) -> DataFrame:
-    """The ``leaks`` for the ``key`` of each document that has any."""
+    """Each document as ``row``, beside its ``leaks``. Only what passes before the last have found needs a join."""
     parts = _valid(question).alias("question"), _valid(F.lit("") if answer is None else answer).alias("answer")
     items = materialize(items.select("item_id", *parts).distinct())
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     passes = math.ceil(size / rules.index_bytes)
 
     use_small_batches(docs.sparkSession)
-    texts = docs.select(document_key(), _valid("text").alias("text"))
     measures = StructType.fromDDL("question_overlap double, answer_overlap double, score double, word long")
-    leaks = ArrayType(StructType([items.schema["item_id"], *measures]))
-    schema = StructType([texts.schema["key"]]).add("leaks", leaks).toNullable()
-    found = []
-    for number in range(passes):
+    leaks = ArrayType(StructType([items.schema["item_id"], *measures])).toNullable()
+
+    def search(number: int, text: ColumnOrName) -> Column:
         share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == number).toArrow()
-        search = partial(_search, benchmark=_Benchmark(share, rules), leaks=to_arrow_type(leaks))
-        found.append(materialize(texts.mapInArrow(search, schema)))
-    each = reduce(DataFrame.union, found).select("key", F.explode("leaks").alias("leak"))
-    return each.groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+        return _leaks_in(_valid(text), _Benchmark(share, rules), leaks)
+
+    rows, earlier = docs.select(wrapped()), F.array().cast(leaks)
+    if passes > 1:
+        found = (docs.select(document_key(), F.explode(search(n, "text")).alias("leak")) for n in range(passes - 1))
+        findings = reduce(DataFrame.union, map(materialize, found)).groupBy("key")
+        rows = with_findings(docs, findings.agg(F.collect_set("leak").alias("earlier")))
+        earlier = F.coalesce("earlier", earlier)
+    last = search(passes - 1, F.col("row.text"))
+    return rows.select("row", F.sort_array(F.array_union(earlier, last)).alias("leaks"))
 
 
 def _valid(text: ColumnOrName) -> Column:
@@ -128,21 +129,26 @@ class _Benchmark:
         entries = Words(self._hashes[ranges(self._edges[2 * self._owners] + offsets, widths)], widths)
         self._index = BlockMaxIndex(entries) if len(widths) else None
 
-    def leaks(self, texts: pa.Array, dictionary: pd.Index) -> dict[int, list[tuple]]:
-        """The verified leaks by the number of their text."""
+    def leaks(self, texts: pa.Array, dictionary: pd.Index) -> list[list[tuple]]:
+        """The verified leaks of each text."""
         words = _words(texts)
         starts = starts_of(words.counts)
-        best: dict[int, dict[int, tuple]] = {}
+        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for score, text, word, item in sorted(self._retrieve(words, dictionary), key=lambda hit: -round(hit[0], 9)):
-            if item not in best.get(text, ()):
+            if item not in best[text]:
                 overlaps = self._verify(item, words.hashes[starts[text] : starts[text] + words.counts[text]], word)
                 if overlaps:
-                    best.setdefault(text, {})[item] = (self._ids[item], *overlaps, score, word)
-        return {text: list(found.values()) for text, found in best.items()}
+                    best[text][item] = (self._ids[item], *overlaps, score, word)
+        return [list(found.values()) for found in best]
+
+    @property
+    def searchable(self) -> bool:
+        """Whether any item is long enough to be found."""
+        return self._index is not None
 
-    def dictionary(self) -> pd.Index | None:
-        """A hash table from words to their term numbers, or none if no item can be found."""
-        return self._index and pd.Index(self._index.terms)
+    def dictionary(self) -> pd.Index:
+        """A hash table from words to their term numbers."""
+        return pd.Index(self._index.terms)
 
     def _retrieve(self, words: Words, dictionary: pd.Index) -> Iterator[tuple[float, int, int, int]]:
         """Query every passage. A hit is its score, the text, the passage's first word, and the item."""
@@ -174,9 +180,13 @@ def _overlap(part: np.ndarray, text: np.ndarray, run_words: int) -> float | None
     return np.count_nonzero(np.convolve(np.isin(runs[:own], runs[own:]), np.ones(width))) / len(part)
 
 
-def _search(batches: Iterator[pa.RecordBatch], benchmark: _Benchmark, leaks: pa.DataType) -> Iterator[pa.RecordBatch]:
-    if (dictionary := benchmark.dictionary()) is None:
-        return
-    for rows in (batch[piece] for batch in batches for piece in text_slices(batch["text"])):
-        if found := benchmark.leaks(rows["text"], dictionary):
-            yield pa.record_batch({"key": rows["key"].take(list(found)), "leaks": pa.array(found.values(), leaks)})
+def _leaks_in(text: Column, benchmark: _Benchmark, leaks: ArrayType) -> Column:
+    arrow_type = to_arrow_type(leaks)
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        dictionary = benchmark.dictionary()
+        for texts in batches:
+            found = [own for piece in text_slices(texts) for own in benchmark.leaks(texts[piece], dictionary)]
+            yield pa.array(found, arrow_type)
+
+    return F.arrow_udf(search, leaks)(text) if benchmark.searchable else F.array().cast(leaks)

@@ -8,7 +8,7 @@ import pytest
 from dewline.llm.bm25 import K1, B, BlockMaxIndex
 from dewline.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from dewline.llm.words import Words
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 from tests.llm.corpora import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
 
 ITEM = "item_id long, text string"
@@ -91,3 +91,9 @@ def test_no_documents_or_no_items(spark):
     text = "one two three four five six"
     assert find_leaks(documents(spark, []), frame(spark, ITEM, [(1, text)])).collect() == []
     assert drop_contaminated(documents(spark, [(1, text)]), frame(spark, ITEM, [])).count() == 1
+
+
+def test_documents_are_judged_where_they_are_read(spark):
+    text = "one two three four five six"
+    plan = plan_of(drop_contaminated(documents(spark, [(1, text)]), frame(spark, ITEM, [(1, text)])))
+    assert "Exchange" not in plan and "Join" not in plan and plan.count(") ArrowEvalPython") == 1
