@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from dewline.filesystem import Folder
 
 _REDO = "redo.json"
+_MAX_MOVERS = 32
+_FILES_PER_MOVER = 8
 
 
 class Swap:
@@ -43,13 +46,27 @@ class Swap:
         if not self.work.exists(_REDO):
             return
         redo = json.loads(self.work.read_text(_REDO))
-        for number, name in enumerate(redo["leaving"]):
-            _move_once(self.data, name, self.work, f"{redo['aside']}/{number}-{name.rpartition('/')[2]}")
-        for staged, name in redo["arriving"].items():
-            _move_once(self.work, staged, self.data, name)
+        aside = {name: f"{redo['aside']}/{n}-{name.rpartition('/')[2]}" for n, name in enumerate(redo["leaving"])}
+        _move_all(self.data, aside, self.work)
+        _move_all(self.work, redo["arriving"], self.data)
         _move_once(self.work, _REDO, self.work, f"{redo['aside']}/{_REDO}")
 
 
+def _move_all(source: Folder, new_names: Mapping[str, str], target: Folder) -> None:
+    """Many files move side by side, because on an object store every move is a copy that has to be waited for."""
+
+    def move(name: str) -> None:
+        _move_once(source, name, target, new_names[name])
+
+    movers = min(len(new_names) // _FILES_PER_MOVER, _MAX_MOVERS)
+    if movers > 1:
+        with ThreadPoolExecutor(movers) as pool:
+            list(pool.map(move, new_names))
+    else:
+        for name in new_names:
+            move(name)
+
+
 def _move_once(source: Folder, name: str, target: Folder, new_name: str) -> None:
     try:
         source.move(name, new_name, target)
