@@ -1,6 +1,6 @@
 """Joining readings to their device's config, and applying its coefficients."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import finite, nan_to_null
@@ -22,8 +22,8 @@ def last_lines(config: DataFrame) -> DataFrame:
     return last_per_key(config.where(F.col("device_id").isNotNull()), keys, ["line_id"])
 
 
-def join_config(readings: DataFrame, config: DataFrame) -> DataFrame:
-    """Left-join every config line of the reading's device.
+def join_config(readings: DataFrame, config: DataFrame, where: Column | None = None) -> DataFrame:
+    """Left-join every config line of the reading's device, with ``where`` as a further condition.
 
     Unknown devices stay, with null config; a device on two lines gets two rows. The config grows with the fleet,
     so it carries no broadcast hint: Spark broadcasts it while it is small and splits hot devices once it is not.
@@ -34,7 +34,7 @@ def join_config(readings: DataFrame, config: DataFrame) -> DataFrame:
     if readings.schema["device_id"].dataType != config.schema["device_id"].dataType:
         as_text = F.col("device_id").cast("string")
         readings, config = readings.withColumn("device_id", as_text), config.withColumn("device_id", as_text)
-    return join_summary(readings, config.where(F.col("device_id").isNotNull()), ["device_id"])
+    return join_summary(readings, config.where(F.col("device_id").isNotNull()), ["device_id"], where=where)
 
 
 def calibrate(joined: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import is_true
 from dewline.functions.readings import has_key
-from dewline.functions.times import hour_key, parse_time
+from dewline.functions.times import hour_key, hours, parse_time
 
 
 def with_parsed_time(readings: DataFrame) -> DataFrame:
@@ -32,6 +33,13 @@ def has_invalid_time() -> Column:
     return F.col("event_ts").isNotNull() & parse_time(_text()).isNull()
 
 
+def untimely_readings(readings: DataFrame, also: Column | None = None) -> DataFrame:
+    """The rows, unchanged, whose ``event_ts`` is invalid or outside their ``batch_hour``, or that meet ``also``."""
+    time, start = F.col("_time"), F.col("batch_hour")
+    untimely = F.col("event_ts").isNotNull() & ~is_true((time >= start) & (time < start + hours(1)))
+    return _parse_once(readings).where(untimely if also is None else untimely | also).drop("_time")
+
+
 def add_date_and_hour(readings: DataFrame) -> DataFrame:
     """Add the calendar date and the hour of day, 0 to 23, of the parsed ``event_ts``."""
     return readings.withColumns({"event_date": F.to_date("event_ts"), "event_hour": F.hour("event_ts")})

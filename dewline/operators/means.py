@@ -26,15 +26,18 @@ def add_means(
     rolling_rows: int | None = 7,
     keep_sorted: bool = False,
     sample: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add means of both calibrated measures per device, within each value of the ``scope`` columns.
 
     There is one pair of means per entry of ``periods``, and ``rolling_7d_*`` over the last ``rolling_rows`` rows
     in ``order``. Null and NaN are skipped, in rolling means also infinities, though such a row still takes a place.
     Rows without a device, or without a period, get null. All means share one shuffle; ``identity``,
-    ``keep_sorted`` and ``sample`` are those of :class:`~dewline.operators.sequences.Sequences`.
+    ``keep_sorted``, ``sample`` and ``tasks`` are those of :class:`~dewline.operators.sequences.Sequences`.
     """
-    devices = Sequences(readings, [*scope, "device_id"], order, identity, (rolling_rows or 1) - 1, sample)
+    # A sort is fastest if its first column tells most rows apart.
+    keys = ["device_id", *scope] if tasks else [*scope, "device_id"]
+    devices = Sequences(readings, keys, order, identity, (rolling_rows or 1) - 1, sample, tasks)
 
     def compute(rows: DataFrame, partition: list[str], in_order: WindowSpec) -> DataFrame:
         means = {

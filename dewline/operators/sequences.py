@@ -30,6 +30,7 @@ MAX_SLICES = 50_000
 _SLICES_PER_PARTITION = 2
 _SAMPLES_PER_SLICE = 128
 
+TASK = "_task"
 _SLICE = "_slice"
 _CUTS = "_cuts"
 _BORROWED = "_borrowed"
@@ -45,6 +46,7 @@ class Sequences:
     hashing them, so a plain id column lets Spark sample at the scan, below any parsing or joining. ``reach`` is
     the number of earlier rows that :meth:`look_back` must see. Building the object runs a small sampling job, which
     reads ``sample`` instead of the rows if that is given. It must hold at least those of :func:`is_sampled`.
+    Give ``tasks`` if the rows lie in that many partitions by ``TASK``, each group in one. Only cutting then moves them.
     """
 
     def __init__(
@@ -55,8 +57,10 @@ class Sequences:
         identity: Sequence[str] | None = None,
         reach: int = 0,
         sample: DataFrame | None = None,
+        tasks: int | None = None,
     ):
         self.rows = rows
+        self._tasks = tasks
         self._sampled = rows if sample is None else sample
         self.keys = list(keys)
         self.order = list(order)
@@ -177,7 +181,7 @@ class Sequences:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.is_cut else self.keys
+        return [*self.keys, *([_SLICE] if self.is_cut else []), *([TASK] if self._tasks else [])]
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Partition by all of the window's columns.
@@ -185,6 +189,10 @@ class Sequences:
         Spark would be content with an earlier partitioning by some of them, as a join on the device leaves. That
         would put all groups of a busy device back into one task.
         """
+        if self._tasks and self.is_cut:
+            return rows.withColumn(TASK, (F.col(TASK) + F.col(_SLICE)) % self._tasks).repartitionById(self._tasks, TASK)
+        if self._tasks:
+            return rows
         return rows.repartition(*self._partition) if len(self._partition) > 1 else rows
 
     def _window(self, reverse: bool = False) -> WindowSpec:
@@ -251,7 +259,12 @@ class Sequences:
 
 def is_sampled(spark: SparkSession, identity: Sequence[str], reach: int) -> Column:
     """Whether :class:`Sequences` may look at a row to plan its cuts. A job can set these aside in an earlier pass."""
-    return _is_drawn(identity, _rows_per_sample(_least_slice_rows(spark), reach))
+    return _is_drawn(identity, sampling_interval(spark, reach))
+
+
+def sampling_interval(spark: SparkSession, reach: int) -> int:
+    """How many rows each row of :func:`is_sampled` stands for."""
+    return _rows_per_sample(_least_slice_rows(spark), reach)
 
 
 def _is_drawn(identity: Sequence[str], one_in: int) -> Column:

@@ -3,34 +3,40 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from dewline.functions.columns import column
 from dewline.functions.numbers import is_floating, nan_to_null
 from dewline.functions.times import time_literal
 from dewline.operators.calibration import calibrate, flag_anomalies, join_config
-from dewline.operators.event_times import add_date_and_hour, has_invalid_time, without_invalid_times
+from dewline.operators.day_tasks import DayTasks
+from dewline.operators.event_times import add_date_and_hour, untimely_readings, without_invalid_times
 from dewline.operators.means import add_means
-from dewline.operators.sequences import is_sampled
+from dewline.operators.sequences import TASK, is_sampled, sampling_interval
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import ROW_IDS, TRANSFORMED
 
 
-def enrich(readings: DataFrame, config: DataFrame) -> DataFrame:
+def enrich(readings: DataFrame, config: DataFrame, tasks: DayTasks | None = None) -> DataFrame:
     """The row-by-row part of the transform: parsed times, the device's config and calibrated values.
 
     Rows with invalid times are left out, and NaN becomes null in every column.
     """
-    joined = join_config(without_invalid_times(readings), config)
+    joined = (tasks.join_config if tasks else join_config)(without_invalid_times(readings), config)
     floating = [field for field in joined.schema if is_floating(field.dataType)]
     cleaned = joined.withColumns({field.name: nan_to_null(field.name).cast(field.dataType) for field in floating})
     return add_date_and_hour(calibrate(cleaned))
 
 
 def sift(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The few readings that are needed before the transform: those to quarantine, and the ``sample`` to plan it by."""
-    identity = ["batch_hour", *_row_ids(readings)]
-    return readings.where(is_sampled(readings.sparkSession, identity, rules.rolling_rows - 1) | has_invalid_time())
+    """The readings that are needed before the transform: the invalid, late or early, and a ``sample`` to plan by."""
+    return untimely_readings(readings, also=_in_sample(readings, rules))
+
+
+def plan_tasks(sifted: DataFrame, rules: Rules = DEFAULT_RULES) -> DayTasks:
+    """Tasks by day for the readings that :func:`sift` took ``sifted`` from."""
+    one_in = sampling_interval(sifted.sparkSession, rules.rolling_rows - 1)
+    return DayTasks(sifted.where(_in_sample(sifted, rules)), one_in)
 
 
 def transform_readings(
@@ -41,6 +47,7 @@ def transform_readings(
     scope: Sequence[str] = ("batch_hour",),
     keep_sorted: bool = False,
     sample: DataFrame | None = None,
+    tasks: DayTasks | None = None,
 ) -> DataFrame:
     """Enrich ``readings``, add their hourly, daily and rolling means, flag anomalies and stamp them with ``now``.
 
@@ -48,20 +55,26 @@ def transform_readings(
     transformed together give the rows that they would give one by one; an empty scope pools the whole input.
     ``keep_sorted`` orders the result by scope, device and time. Extra input columns follow the usual ones.
     Readings taken at the same time keep the order of their file, and then that of the config lines they matched.
+    With ``tasks``, which need the default scope, only the raw columns are shuffled, and rows come out grouped by day.
     """
     with_means = add_means(
-        enrich(readings, config),
+        enrich(readings, config, tasks),
         order=["event_ts", *_row_ids(readings), "line_id"],
         identity=[*scope, *_row_ids(readings)],
         scope=scope,
         rolling_rows=rules.rolling_rows,
         keep_sorted=keep_sorted,
         sample=None if sample is None else enrich(sample, config),
-    )
+        tasks=tasks.count if tasks else None,
+    ).drop(TASK)
     result = flag_anomalies(with_means, rules).withColumn("ingestion_ts", time_literal(now))
     usual = [name for name in ("reading_id", "line_id", "batch_hour", *TRANSFORMED.names) if name in result.columns]
     return result.select(*usual, *[column(name) for name in result.columns if name not in usual])
 
 
+def _in_sample(readings: DataFrame, rules: Rules) -> Column:
+    return is_sampled(readings.sparkSession, ["batch_hour", *_row_ids(readings)], rules.rolling_rows - 1)
+
+
 def _row_ids(readings: DataFrame) -> list[str]:
     return [name for name in ROW_IDS if name in readings.columns]

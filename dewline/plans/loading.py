@@ -5,6 +5,7 @@ the files in which a key matches. A batch of new keys is therefore a plain appen
 """
 
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import DataType
 
 from dewline.functions.times import hour_number, hour_start, time_literal
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
+from dewline.operators.groups import join_summary
+from dewline.operators.key_filter import MAY_MATCH, mark_possible_matches
 from dewline.operators.upserts import (
     find_contests,
     merge_actions,
@@ -26,8 +29,8 @@ from dewline.operators.upserts import (
 from dewline.schemas import KEY, TELEMETRY_TABLE, schema_of
 from dewline.scratch import lookup_table, materialize
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
-from dewline.sources.frames import event_hours
-from dewline.sources.table import Layout, State, Table, load_of
+from dewline.sources.frames import distinct_dates, event_hours
+from dewline.sources.table import Draft, Layout, State, Table, date_of, load_of
 
 TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
 
@@ -56,6 +59,18 @@ def upsert(table: Table, batch: DataFrame, now: datetime | None = None) -> State
     return _upsert_ranked(table, _in_table_types(table, batch, now), F.lit(0), F.lit(None), now=now)
 
 
+def drafting_batches(
+    table: Table, batches: DataFrame, untimely: DataFrame, now: datetime | None = None
+) -> AbstractContextManager[Draft]:
+    """Write ``batches``, which come grouped by day, in files that :func:`upsert_batches` mostly need only move.
+
+    ``untimely`` must have the key of each row whose time is outside its ``batch_hour``. Two batches can share no other
+    key, so only rows with such keys are left unsettled.
+    """
+    marked = mark_possible_matches(batches, untimely)
+    return table.drafting(_in_table_types(table, marked, now), TELEMETRY_LAYOUT, MAY_MATCH)
+
+
 def upsert_batches(
     table: Table,
     batches: DataFrame,
@@ -65,18 +80,20 @@ def upsert_batches(
     keep_later_batches: bool = False,
     hours: Collection[int] | None = None,
     progress: Mapping[str, Any] | None = None,
+    draft: Draft | None = None,
 ) -> State:
     """Leave the table as an :func:`upsert` of each ``batch_hour`` in turn would, in a single commit.
 
     The table gains that column only with ``store_hour``. If it has it, ``keep_later_batches`` spares the keys that are
     stored from a later hour, so that the order in which files reach the table does not matter. A caller that knows the
-    :func:`~dewline.sources.frames.event_hours` of the batches saves a pass by giving them as ``hours``.
+    :func:`~dewline.sources.frames.event_hours` of the batches saves a pass by giving them as ``hours``. One that
+    has their ``draft`` from :func:`drafting_batches`, which always stores the hour, saves writing them again.
     """
     batches, hour = _in_table_types(table, batches, now), F.col("batch_hour")
     has_hour = "batch_hour" in table.state().schema.names
     stored_hour = hour if keep_later_batches and has_hour else F.lit(None)
-    unstored = [] if store_hour or has_hour else ["batch_hour"]
-    return _upsert_ranked(table, batches, hour, stored_hour, hours, unstored, now=now, progress=progress)
+    unstored = [] if store_hour or has_hour or draft else ["batch_hour"]
+    return _upsert_ranked(table, batches, hour, stored_hour, hours, unstored, draft, now=now, progress=progress)
 
 
 def merge(table: Table, source: DataFrame, rejects: Table, now: datetime | None = None) -> DataFrame:
@@ -125,16 +142,33 @@ def _upsert_ranked(
     stored_rank: Column,
     hours: Collection[int] | None = None,
     unstored: Collection[str] = (),
+    draft: Draft | None = None,
     **options: Any,
 ) -> State:
     stored = rows_in_hours(table, event_hours(incoming) if hours is None else hours)
+    exposed = _exposed_files(table, draft) if draft else []
+    if draft:
+        incoming = draft.read([*draft.loose, *exposed])
     # With the contests at hand, whole rows are shuffled only once, on their way to the files.
     contests = lookup_table(find_contests(incoming, rank, stored, stored_rank))
     matched = table.files_holding(contests.where("_replaces_stored"), "_file")
+    if draft:
+        outranked = contests.where(F.col("_file").isNotNull() & ~F.col("_replaces_stored"))
+        if exposed and not outranked.isEmpty():
+            draft = draft.loosen(join_summary(draft.read(exposed, origin=True), outranked, KEY, "left_semi"))
+        incoming = draft.read(draft.loose)
     rows = winning_rows(incoming, rank, contests).drop(*unstored)
     if matched:
         rows = insert_by_name(remaining_rows(table.read(matched, origin=True), contests), rows)
-    return table.commit(rows, matched, **options)
+    return table.commit(rows, matched, draft=draft, **options)
+
+
+def _exposed_files(table: Table, draft: Draft) -> list[str]:
+    """The ready files of the days on which the table has times too. No key in any other can meet a rival."""
+    days = set(map(date_of, table.files(set(map(date_of, draft.ready.values())) - {None})))
+    if misfiled := table.misfiled_files():
+        days |= distinct_dates(table.read(misfiled), F.col("event_ts"))
+    return [name for name, target in draft.ready.items() if date_of(target) in days]
 
 
 def _in_table_types(table: Table, incoming: DataFrame, now: datetime | None) -> DataFrame:

@@ -8,7 +8,7 @@ first completes the bookkeeping of the last one, so no hour is lost, loaded twic
 import logging
 from collections import Counter
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
@@ -162,19 +162,21 @@ def load_hours(
 ) -> Run:
     """Take ``hours`` through to the load; :func:`finish` does the rest.
 
-    Ingest and transform each scan the raw files once. Validation and load each pass twice over the transformed rows,
-    once over their keys and once over all columns.
+    Ingest and transform each scan the raw files once. Validation passes twice over the transformed rows, once over
+    their keys and once over all columns. The load moves their files into the table, and rewrites only the rows that may
+    have a rival for their key.
     """
     run = Run(sorted(hours), as_utc(now))
     with run.timing(INGEST):
         opened = stages.open_input(landing.read_hours(run.hours), landing.read_config, rules)
-    with run.timing(TRANSFORM):
-        batches = stages.transform_hours(warehouse, opened, run.hours, run.now, rules)
-    with run.timing(VALIDATE):
-        findings = stages.validate(warehouse, batches, run.hours, run.now, rules)
-    issues = Counter(issue[0] for issue in findings.issues)
-    run.counts = [(*findings.tallies.get(hour, (0, 0)), issues[hour]) for hour in run.hours]
-    commit(warehouse, run, batches, keep_later_batches=keep_later_batches, hours=findings.event_hours)
+    with ExitStack() as until_loaded:
+        with run.timing(TRANSFORM):
+            batches, draft = stages.transform_for_load(warehouse, opened, run.hours, run.now, rules, until_loaded)
+        with run.timing(VALIDATE):
+            findings = stages.validate(warehouse, batches, run.hours, run.now, rules)
+        issues = Counter(issue[0] for issue in findings.issues)
+        run.counts = [(*findings.tallies.get(hour, (0, 0)), issues[hour]) for hour in run.hours]
+        commit(warehouse, run, batches, keep_later_batches=keep_later_batches, hours=findings.event_hours, draft=draft)
     return run
 
 

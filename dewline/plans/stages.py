@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Callable, Collection
+from contextlib import ExitStack
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -11,20 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.concurrency import together
+from dewline.functions.columns import column
 from dewline.functions.paths import hour_of_path, hourly_file
 from dewline.functions.times import as_utc, time_literal
-from dewline.operators.event_times import invalid_times
+from dewline.operators.event_times import invalid_times, keyed_readings, untimely_readings
 from dewline.operators.evolution import insert_by_name
 from dewline.operators.monitoring import history_rows, run_counts, with_file_path
 from dewline.operators.quality import Findings, inspect_batches
-from dewline.operators.transform import sift, transform_readings
-from dewline.plans.loading import create_telemetry_table, upsert_batches
+from dewline.operators.transform import plan_tasks, sift, transform_readings
+from dewline.plans.loading import create_telemetry_table, drafting_batches, upsert_batches
 from dewline.rules import DEFAULT_RULES, Rules
 from dewline.schemas import ISSUES, LEDGER, LOAD_LOG, TIME, schema_of
 from dewline.scratch import materialize
 from dewline.sources.frames import batch_hours, hours_frame, local_frame
 from dewline.sources.landing import LandingZone
-from dewline.sources.table import Layout, State
+from dewline.sources.table import Draft, Layout, State
 from dewline.sources.warehouse import Warehouse
 
 
@@ -119,6 +121,26 @@ def transform_hours(
     return together(warehouse.spark, write, lambda: _quarantine(warehouse, invalid_times(sifted), hours, now))[0]
 
 
+def transform_for_load(
+    warehouse: Warehouse,
+    opened: Input,
+    hours: Collection[datetime],
+    now: datetime,
+    rules: Rules,
+    until_loaded: ExitStack,
+) -> tuple[DataFrame, Draft]:
+    """Like :func:`transform_hours`, but into a draft of the table's files, which lasts as long as ``until_loaded``."""
+    readings, sifted, config = opened
+
+    def write() -> tuple[DataFrame, Draft]:
+        rows = transform_readings(readings, config, now, rules, sample=sifted, tasks=plan_tasks(sifted, rules))
+        untimely = keyed_readings(untimely_readings(sifted))
+        draft = until_loaded.enter_context(drafting_batches(warehouse.telemetry, rows, untimely, now))
+        return draft.read().select(*[column(name).alias(name) for name in rows.columns]), draft
+
+    return together(warehouse.spark, write, lambda: _quarantine(warehouse, invalid_times(sifted), hours, now))[0]
+
+
 def validate(
     warehouse: Warehouse,
     batches: DataFrame,

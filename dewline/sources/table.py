@@ -11,7 +11,8 @@ restart, and neither a list of files nor any history.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dewline.filesystem import literal_glob
+from dewline.filesystem import Folder, literal_glob
 from dewline.functions.columns import column, is_true
 from dewline.functions.times import as_utc, utc_now
-from dewline.operators.evolution import conform, widen
+from dewline.operators.evolution import conform, insert_by_name, widen
 from dewline.schemas import TEXT, schema_of
 from dewline.sources.file_sizing import ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
 from dewline.sources.frames import local_frame
@@ -90,6 +91,31 @@ class State:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Files that are written for the next commit of a table, named relative to ``folder``.
+
+    Those that are ``ready`` can enter the table as they are, under the names given. The ``loose`` ones cannot.
+    """
+
+    spark: SparkSession
+    state: State
+    folder: Folder
+    ready: Mapping[str, str]
+    loose: Sequence[str]
+
+    def read(self, names: Iterable[str] | None = None, origin: bool = False) -> DataFrame:
+        """All rows, or those in the named files."""
+        rows, layout = _read(self.spark, self.folder, self.state, names, origin), self.state.layout
+        return rows.withColumn(layout.date_column, F.coalesce(layout.date_column, F.to_date(layout.time_column)))
+
+    def loosen(self, rows: DataFrame) -> "Draft":
+        """This draft once the files that ``rows``, read with their origin, come from are no longer ready."""
+        names = set(_files_holding(rows, f"{ORIGIN}.file", len(self.state.layout.folders) + 2))
+        ready = {name: target for name, target in self.ready.items() if name not in names}
+        return replace(self, ready=ready, loose=sorted({*self.loose, *names}))
+
+
 class Table:
     """The table at ``path``. Unless :meth:`create` has declared it, its first commit makes it a flat table.
 
@@ -130,15 +156,7 @@ class Table:
         state = self.state()
         if not state.version:
             raise FileNotFoundError(f"no table at {self.path}")
-        paths = [literal_glob(self._folder.path(name)) for name in ([""] if names is None else names)]
-        if not paths:
-            return local_frame(self.spark, [], schema_of(state.schema, **({ORIGIN: ORIGIN_TYPE} if origin else {})))
-        group, unnamed = state.layout.group_column, state.layout.unnamed_column
-        schema = schema_of(state.schema, **({unnamed: TEXT} if state.has_unnamed else {}))
-        rows = with_origin(self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths))
-        if state.has_unnamed:
-            rows = rows.withColumn(group, F.coalesce(group, unnamed))
-        return rows.select(*map(column, state.schema.names), *([ORIGIN] if origin else []))
+        return _read(self.spark, self._folder, state, names, origin)
 
     def files(self, dates: Collection[str | None] | None = None, pattern: str = "[!_.]*") -> dict[str, int]:
         """The bytes in each data file of ``dates``, or of the whole table. No other date is listed."""
@@ -165,8 +183,32 @@ class Table:
 
     def files_holding(self, rows: DataFrame, uri: str = f"{ORIGIN}.file") -> list[str]:
         """The files that ``rows``, read with their origin, come from."""
-        depth = len(self.layout.folders) + 1
-        return sorted(unquote("/".join(row[0].split("/")[-depth:])) for row in rows.select(uri).distinct().collect())
+        return _files_holding(rows, uri, len(self.layout.folders) + 1)
+
+    @contextmanager
+    def drafting(self, rows: DataFrame, layout: Layout, unsettled: str) -> Iterator[Draft]:
+        """Write ``rows``, each dated by its time, for a :meth:`commit` within the block to take over.
+
+        They are not shuffled, so each task should hold few dates. Rows of which the column ``unsettled`` is true go to
+        loose files, as do all rows if the table does not have the folders of ``layout``.
+        """
+        before = self.state()
+        schema = widen(before.schema, rows.drop(unsettled).schema)
+        state = replace(before, version=before.version + 1, schema=schema, layout=layout)
+        # Without a date, unsettled rows get a lane of their own, and few files however many days they come from.
+        rows = rows.withColumn(layout.date_column, F.when(~F.col(unsettled), F.col(layout.date_column)))
+        rows = conform(rows, schema)
+        with self._swap.staging() as staging:
+            folder = f"{staging}/draft"
+            staged, flags = self._stage(rows, state, folder, shuffle=False)
+            if flags & _UNNAMED and not state.has_unnamed:
+                state, folder = replace(state, has_unnamed=True), f"{folder}-widened"
+                staged, _ = self._stage(rows, state, folder, shuffle=False)
+            files = {name.removeprefix(f"{folder}/"): target for name, target in staged.items()}
+            fits = layout.folders == before.layout.folders
+            ready = {name: target for name, target in files.items() if fits and "-misfiled-" not in target}
+            place = Folder(self.spark, self._swap.work.path(folder))
+            yield Draft(self.spark, state, place, ready, sorted(files.keys() - ready.keys()))
 
     def commit(
         self,
@@ -177,6 +219,7 @@ class Table:
         now: datetime | None = None,
         progress: Mapping[str, Any] | None = None,
         target_file_bytes: int | None = None,
+        draft: Draft | None = None,
     ) -> State:
         """Add ``rows`` and take out the ``replacing`` files, either both or neither.
 
@@ -184,23 +227,31 @@ class Table:
         their origin stay apart by the load that first brought them, so that correcting an hourly load keeps costing
         that hour and not the whole day. With ``target_file_bytes``, which needs that origin, they are merged into files
         of that size instead. The ``operation`` ``replace`` promises that the table says the same as before.
+        The ready files of a ``draft`` are added along with the rows.
         """
         before = self.state()
         state = _next(before, operation or ("overwrite" if replacing else "append"), now)
         schema = widen(before.schema, rows.drop(ORIGIN).schema)
         state = replace(state, schema=schema, progress={**before.progress, **(progress or {})})
         rows = conform(rows, widen(schema, rows.schema))
+        if draft:
+            has_unnamed = draft.state.has_unnamed if draft.ready else state.has_unnamed
+            state = replace(state, version=draft.state.version, has_unnamed=has_unnamed)
         with self._swap.staging() as staging:
             arriving, flags = self._stage(rows, state, f"{staging}/rows", target_file_bytes)
             if flags & _UNNAMED and not state.has_unnamed:
                 state = replace(state, has_unnamed=True)
                 arriving, _ = self._stage(rows, state, f"{staging}/widened", target_file_bytes)
+            if draft:
+                within = draft.folder.root.removeprefix(f"{self._swap.work.root}/")
+                arriving |= {f"{within}/{name}": target for name, target in draft.ready.items()}
             dates = set() if state.operation == "replace" else set(map(date_of, [*arriving.values(), *replacing]))
             misfiled = {*state.misfiled, *(date_of(name) for name in arriving.values() if "-misfiled-" in name)}
             changed = {**state.changed, **dict.fromkeys(dates - {None}, state.version)}
             state = replace(state, changed=changed, misfiled=sorted(misfiled, key=str))
             if state.followed and state.operation != "replace":
-                arriving |= self._stage_changes(rows, replacing, state, staging)
+                added = insert_by_name(rows, draft.read(draft.ready)) if draft else rows
+                arriving |= self._stage_changes(added, replacing, state, staging)
             return self._publish(state, staging, replacing, arriving)
 
     def overwrite(self, rows: DataFrame, **options: Any) -> State:
@@ -221,14 +272,16 @@ class Table:
             with self._swap.staging() as staging:
                 self._publish(state, staging, (), self._stage_changes(self.read(), (), state, staging))
 
-    def _stage(self, rows: DataFrame, state: State, folder: str, file_bytes: int | None) -> tuple[dict[str, str], int]:
+    def _stage(
+        self, rows: DataFrame, state: State, folder: str, file_bytes: int | None = None, shuffle: bool = True
+    ) -> tuple[dict[str, str], int]:
         """Write ``rows`` aside. Returns the name in the table of each staged file, and the flags of all their lanes."""
         layout = state.layout
         keeps_loads, version = ORIGIN in rows.columns and not file_bytes, F.lit(state.version)
         rows = self._in_lanes(rows, F.coalesce(f"{ORIGIN}.load", version) if keeps_loads else version, state)
         if file_bytes:
             rows = one_task_per_file(rows, layout.folders, file_bytes, _LANE)
-        elif layout.folders:
+        elif layout.folders and shuffle:
             rows = rows.drop(ORIGIN).hint("rebalance", _LANE, *layout.folders)
         path, levels = self._swap.work.path(folder), [_LANE, *layout.folders]
         if not (keeps_loads or layout.time_column or layout.group_column):
@@ -301,6 +354,22 @@ def load_of(name: str) -> str:
     return name.rpartition("/")[2].partition("-")[0]
 
 
+def _read(spark: SparkSession, folder: Folder, state: State, names: Iterable[str] | None, origin: bool) -> DataFrame:
+    paths = [literal_glob(folder.path(name)) for name in ([""] if names is None else names)]
+    if not paths:
+        return local_frame(spark, [], schema_of(state.schema, **({ORIGIN: ORIGIN_TYPE} if origin else {})))
+    group, unnamed = state.layout.group_column, state.layout.unnamed_column
+    schema = schema_of(state.schema, **({unnamed: TEXT} if state.has_unnamed else {}))
+    rows = with_origin(spark.read.schema(schema).option("basePath", folder.root).parquet(*paths))
+    if state.has_unnamed:
+        rows = rows.withColumn(group, F.coalesce(group, unnamed))
+    return rows.select(*map(column, state.schema.names), *([ORIGIN] if origin else []))
+
+
+def _files_holding(rows: DataFrame, uri: str, depth: int) -> list[str]:
+    return sorted(unquote("/".join(row[0].split("/")[-depth:])) for row in rows.select(uri).distinct().collect())
+
+
 def _next(state: State, operation: str, now: datetime | None) -> State:
     """Load ids sort like versions, which orders commits that share a clock time."""
     version, time = state.version + 1, as_utc(now or utc_now()).isoformat()
