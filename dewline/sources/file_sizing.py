@@ -12,6 +12,10 @@ from dewline.sources.frames import local_frame
 
 DEFAULT_TARGET_FILE_BYTES = 512 * 1024 * 1024
 
+# Writer options under which ids and times are stored as differences, and pages are compressed harder than by default.
+# With small dictionaries, the writer soon gives up on columns whose values hardly repeat.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.dictionary.page.size": 128 * 1024}
+
 ORIGIN = "_origin"
 ORIGIN_TYPE = schema_of(file=TEXT, bytes=BIGINT, row=BIGINT, load=INT)
 

@@ -8,14 +8,20 @@ from datetime import date, datetime
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from dewline.functions.paths import COMPLETE, config_file, hourly_file
 from dewline.functions.times import hour_key
 from dewline.sources.config_csv import config_writer
 from dewline.sources.landing import LandingZone
+from dewline.task_sizes import small_tasks
 
 When = TypeVar("When", date, datetime)
 
+# Up to this many rows, a shuffle is a small price for having each hour in a single file.
+CHEAP_SHUFFLE_ROWS = 1_000_000
+_PARTS_PER_HOUR = 4
+
 
 class Replay(Generic[When]):
     """Files that one Spark job has written aside by their column ``due``, and that are moved into the landing zone."""
@@ -66,9 +72,12 @@ class Replay(Generic[When]):
 
 
 def replay_readings(readings: DataFrame, landing: LandingZone) -> Replay[datetime]:
-    """Prepare one hourly file per ``batch_hour`` of ``readings``."""
-    by_hour = readings.withColumn("due", hour_key("batch_hour", "T")).hint("rebalance", "due")
-    return Replay(landing, by_hour.write.format("parquet"), datetime.fromisoformat, hourly_file)
+    """Prepare one hourly file per ``batch_hour`` of ``readings``. Many that lie in hour order are not shuffled."""
+    by_hour = readings.withColumn("due", hour_key("batch_hour", "T"))
+    with small_tasks(readings.sparkSession):
+        if _is_worth_shuffling(readings):
+            by_hour = by_hour.hint("rebalance", "due")
+        return Replay(landing, by_hour.write.format("parquet"), datetime.fromisoformat, hourly_file)
 
 
 def replay_config(snapshots: DataFrame, landing: LandingZone) -> Replay[date]:
@@ -76,3 +85,13 @@ def replay_config(snapshots: DataFrame, landing: LandingZone) -> Replay[date]:
     by_date = snapshots.withColumnRenamed("snapshot_date", "due").hint("rebalance", "due")
     writer = config_writer(by_date.sortWithinPartitions("due", "line_id"))
     return Replay(landing, writer, date.fromisoformat, config_file)
+
+
+def _is_worth_shuffling(readings: DataFrame) -> bool:
+    """Whether ``readings`` are few, or the tasks that read them would leave each hour in many parts."""
+    parts = readings.select(F.spark_partition_id().alias("task"), "batch_hour").groupBy("task", "batch_hour").count()
+    hours = parts.groupBy("batch_hour").agg(F.sum("count"), F.count("*"), F.max("task")).collect()
+    if sum(rows for _, rows, _, _ in hours) <= CHEAP_SHUFFLE_ROWS:
+        return True
+    task_borders = max(last_task for *_, last_task in hours)
+    return sum(count for _, _, count, _ in hours) > _PARTS_PER_HOUR * len(hours) + task_borders

@@ -27,7 +27,7 @@ from dewline.functions.columns import column, is_true
 from dewline.functions.times import as_utc, utc_now
 from dewline.operators.evolution import conform, insert_by_name, widen
 from dewline.schemas import TEXT, schema_of
-from dewline.sources.file_sizing import ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
+from dewline.sources.file_sizing import DENSE_PARQUET, ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
 from dewline.sources.frames import local_frame
 from dewline.sources.swap import Swap
 
@@ -277,6 +277,8 @@ class Table:
     ) -> tuple[dict[str, str], int]:
         """Write ``rows`` aside. Returns the name in the table of each staged file, and the flags of all their lanes."""
         layout = state.layout
+        # Files are sized by the bytes that their rows take now, which holds only while they are compressed alike.
+        dense = not file_bytes or any(name.endswith(".zstd.parquet") for name in rows.inputFiles())
         keeps_loads, version = ORIGIN in rows.columns and not file_bytes, F.lit(state.version)
         rows = self._in_lanes(rows, F.coalesce(f"{ORIGIN}.load", version) if keeps_loads else version, state)
         if file_bytes:
@@ -290,7 +292,7 @@ class Table:
         rows = rows.drop(ORIGIN)
         if order := [*levels, *layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*levels).parquet(path)
+        rows.write.options(**DENSE_PARQUET if dense else {}).partitionBy(*levels).parquet(path)
 
         arriving, all_flags = {}, 0
         for staged in self._swap.work.glob(f"{folder}/{_LANE}=*/{'*/' * len(layout.folders)}part-*"):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from dewline.operators import day_tasks, key_filter
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.operators.transform import transform_readings
-from dewline.plans import loading, runs
+from dewline.plans import loading, maintenance, runs
+from dewline.sources.replay import replay_readings
 from dewline.sources.table import COPIES
 from tests.comparison import assert_same_rows
 from tests.helpers import NOW, at, bag, frame, land_config, land_hour, stages_run
@@ -72,3 +73,27 @@ def test_early_late_and_misfiled_rivals_are_all_settled(spark, configured, wareh
     assert table.read().where("NOT event_date <=> to_date(event_ts)").isEmpty()
     changes = [pq.ParquetFile(file).read() for file in Path(table.changes_path).glob("*.changes")]
     assert sum(sum(change[COPIES].to_pylist()) for change in changes) == len(last)
+
+
+def codecs_under(path: str) -> set[str]:
+    files = [file for file in Path(path).rglob("*.parquet") if file.is_file()]
+    return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+
+def test_table_files_are_dense_and_stay_so_when_compacted(configured, warehouse):
+    land_hour(configured, at(2), [*fleet(at(2)), ("0", at(1), 5.0, 50.0)])
+    runs.catch_up(configured, warehouse, at(2), at(2), NOW)
+    assert codecs_under(warehouse.telemetry.path) == {"ZSTD"}
+    maintenance.compact(warehouse.telemetry, ["2025-03-02"])
+    assert codecs_under(warehouse.telemetry.path) == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("hour", "shuffles"), [("id DIV 1000", 0), ("id % 2", 1)], ids=["in order", "mixed up"])
+def test_a_large_archive_is_shuffled_only_if_its_hours_are_mixed_up(spark, landing, monkeypatch, hour, shuffles):
+    monkeypatch.setattr("dewline.sources.replay.CHEAP_SHUFFLE_ROWS", 100)
+    batch_hour = F.expr(f"make_timestamp_ntz(2025, 3, 9, int({hour}) + 1, 0, 0)")
+    readings = spark.range(DEVICES, numPartitions=15).withColumn("batch_hour", batch_hour)
+    with stages_run(spark) as ran:
+        replay_readings(readings, landing).land()
+    assert fleets_moved(ran) == (shuffles, 1)
+    assert bag(landing.read_files([at(9, 1), at(9, 2)])) == bag(readings)
