@@ -4,6 +4,7 @@ The other keys go into a Bloom filter, whose size has a fixed limit however many
 The more there are, the more it also lets through, so an exact join has to follow.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,3 +32,9 @@ def mark_possible_matches(rows: DataFrame, others: DataFrame) -> DataFrame:
         .withColumn(MAY_MATCH, has_key() & is_true(F.col("_bits").bitwiseAND(bits) == bits))
         .drop("_word", "_bits")
     )
+
+
+def on_possible_matches(rows: DataFrame, others: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to the rows that may share a key with ``others``. The rest stay, and pass by its shuffles."""
+    marked, may_match = mark_possible_matches(rows, others), F.col(MAY_MATCH)
+    return marked.where(~may_match).drop(MAY_MATCH).unionByName(step(marked.where(may_match).drop(MAY_MATCH)))

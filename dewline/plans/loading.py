@@ -4,7 +4,7 @@ A load opens only the files of its batch's days, takes from them only the keys i
 the files in which a key matches. A batch of new keys is therefore a plain append, whatever the size of the table.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from typing import Any
@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from dewline.functions.times import hour_number, hour_start, time_literal
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
 from dewline.operators.groups import join_summary
-from dewline.operators.key_filter import MAY_MATCH, mark_possible_matches
+from dewline.operators.key_filter import MAY_MATCH, mark_possible_matches, on_possible_matches
 from dewline.operators.upserts import (
     find_contests,
     merge_actions,
@@ -27,7 +27,7 @@ from dewline.operators.upserts import (
     winning_rows,
 )
 from dewline.schemas import KEY, TELEMETRY_TABLE, schema_of
-from dewline.scratch import lookup_table, materialize
+from dewline.scratch import lookup_table, materialize, measured_table
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
 from dewline.sources.frames import distinct_dates, event_hours
 from dewline.sources.table import Draft, Layout, State, Table, date_of, load_of
@@ -150,16 +150,23 @@ def _upsert_ranked(
     if draft:
         incoming = draft.read([*draft.loose, *exposed])
     # With the contests at hand, whole rows are shuffled only once, on their way to the files.
-    contests = lookup_table(find_contests(incoming, rank, stored, stored_rank))
-    matched = table.files_holding(contests.where("_replaces_stored"), "_file")
+    contested, are_few = measured_table(find_contests(incoming, rank, stored, stored_rank))
+    contests = contested.hint("broadcast" if are_few else "merge")
+
+    def settle(rows: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return survivors(rows) if are_few else on_possible_matches(rows, contested, survivors)
+
+    matched = table.files_holding(contested.where("_replaces_stored"), "_file")
     if draft:
-        outranked = contests.where(F.col("_file").isNotNull() & ~F.col("_replaces_stored"))
-        if exposed and not outranked.isEmpty():
+        stored_wins = F.col("_file").isNotNull() & ~F.col("_replaces_stored")
+        if exposed and not contested.where(stored_wins).isEmpty():
+            outranked = contests.where(stored_wins)
             draft = draft.loosen(join_summary(draft.read(exposed, origin=True), outranked, KEY, "left_semi"))
         incoming = draft.read(draft.loose)
-    rows = winning_rows(incoming, rank, contests).drop(*unstored)
+    rows = settle(incoming, lambda rivals: winning_rows(rivals, rank, contests)).drop(*unstored)
     if matched:
-        rows = insert_by_name(remaining_rows(table.read(matched, origin=True), contests), rows)
+        remaining = settle(table.read(matched, origin=True), lambda rivals: remaining_rows(rivals, contests))
+        rows = insert_by_name(remaining, rows)
     return table.commit(rows, matched, draft=draft, **options)
 
 

@@ -40,8 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join. It is broadcast if its measured size allows, and shuffled if not."""
+    table, is_small = measured_table(rows)
+    return F.broadcast(table) if is_small else table
+
+
+def measured_table(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize ``rows``, and tell whether they are few enough to broadcast."""
     table, folder = _write_table(rows)
-    return F.broadcast(table) if folder.size() <= BROADCAST_LIMIT_BYTES else table
+    return table, is_small_size(folder.size())
+
+
+def is_small_size(parquet_bytes: int) -> bool:
+    return parquet_bytes <= BROADCAST_LIMIT_BYTES
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dewline import scratch
 from dewline.operators import day_tasks, key_filter
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.operators.transform import transform_readings
@@ -97,3 +98,18 @@ def test_a_large_archive_is_shuffled_only_if_its_hours_are_mixed_up(spark, landi
         replay_readings(readings, landing).land()
     assert fleets_moved(ran) == (shuffles, 1)
     assert bag(landing.read_files([at(9, 1), at(9, 2)])) == bag(readings)
+
+
+def stored_fleet(spark, devices: int = DEVICES):
+    readings = frame(spark, "device_id string, event_ts timestamp_ntz", [row[:2] for row in fleet(at(1))[:devices]])
+    return readings.withColumn("event_date", F.to_date("event_ts"))
+
+
+def test_rows_without_a_rival_pass_by_a_join_that_is_too_large_to_broadcast(spark, table, configure, monkeypatch):
+    loading.upsert(table, stored_fleet(spark))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
+    with stages_run(spark) as ran:
+        loading.upsert(table, stored_fleet(spark, 3).withColumn("resent", F.lit(True)))
+    assert fleets_moved(ran)[0] < 3
+    assert bag(table.read(), "resent") == {(None,): DEVICES - 3, (True,): 3}
