@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from dewline.functions.paths import COMPLETE, config_file, hourly_file
-from dewline.functions.times import hour_key
+from dewline.functions.times import hour_number, hour_start
 from dewline.sources.config_csv import config_writer
+from dewline.sources.file_sizing import DENSE_PARQUET
 from dewline.sources.landing import LandingZone
 from dewline.task_sizes import small_tasks
 
@@ -73,11 +74,12 @@ class Replay(Generic[When]):
 
 def replay_readings(readings: DataFrame, landing: LandingZone) -> Replay[datetime]:
     """Prepare one hourly file per ``batch_hour`` of ``readings``. Many that lie in hour order are not shuffled."""
-    by_hour = readings.withColumn("due", hour_key("batch_hour", "T"))
+    by_hour = readings.withColumn("due", hour_number("batch_hour"))
     with small_tasks(readings.sparkSession):
         if _is_worth_shuffling(readings):
             by_hour = by_hour.hint("rebalance", "due")
-        return Replay(landing, by_hour.write.format("parquet"), datetime.fromisoformat, hourly_file)
+        writer = by_hour.write.format("parquet").options(**DENSE_PARQUET)
+        return Replay(landing, writer, lambda number: hour_start(int(number)), hourly_file)
 
 
 def replay_config(snapshots: DataFrame, landing: LandingZone) -> Replay[date]:

@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline import scratch
+from dewline.functions.paths import hourly_file
 from dewline.operators import day_tasks, key_filter
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.operators.transform import transform_readings
 from dewline.plans import loading, maintenance, runs
+from dewline.schemas import RAW_READINGS
+from dewline.sources.frames import local_frame
 from dewline.sources.replay import replay_readings
 from dewline.sources.table import COPIES
+from dewline.streaming.ingest import process_files
+from dewline.streaming.runner import StreamOptions
 from tests.comparison import assert_same_rows
 from tests.helpers import NOW, at, bag, frame, land_config, land_hour, stages_run
 
@@ -113,3 +118,15 @@ def test_rows_without_a_rival_pass_by_a_join_that_is_too_large_to_broadcast(spar
         loading.upsert(table, stored_fleet(spark, 3).withColumn("resent", F.lit(True)))
     assert fleets_moved(ran)[0] < 3
     assert bag(table.read(), "resent") == {(None,): DEVICES - 3, (True,): 3}
+
+
+def test_uploads_in_parts_land_dense_and_are_written_once(spark, configured, warehouse, tmp_path):
+    hour = at(9, 2)
+    readings = [(number, hour, str(number), str(hour), 1.0, 50.0, "multi") for number in range(DEVICES)]
+    for number, part in enumerate([readings[:10], readings[10:]]):
+        replay_readings(local_frame(spark, part, RAW_READINGS), configured).land_parts(f"part-{number}")
+    configured.mark_complete(hourly_file(hour))
+    with stages_run(spark) as ran:
+        process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert codecs_under(configured.folder.root) == {"ZSTD"}
+    assert fleets_moved(ran) == (2, 1) and warehouse.telemetry.read().count() == DEVICES
