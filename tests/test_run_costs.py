@@ -130,3 +130,13 @@ def test_uploads_in_parts_land_dense_and_are_written_once(spark, configured, war
         process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
     assert codecs_under(configured.folder.root) == {"ZSTD"}
     assert fleets_moved(ran) == (2, 1) and warehouse.telemetry.read().count() == DEVICES
+
+
+def test_feeds_of_different_makes_share_one_shuffle_and_one_write(spark, configured, warehouse, tmp_path):
+    land_hour(configured, at(1), fleet(at(1)), "gateways")
+    land_hour(configured, at(1), fleet(at(1, 0, 30)), "loggers", battery=[80] * DEVICES)
+    configured.mark_complete(hourly_file(at(1)))
+    with stages_run(spark) as ran:
+        process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert fleets_moved(ran) == (4, 2)
+    assert bag(warehouse.telemetry.read(), "battery") == {(None,): DEVICES, (80,): DEVICES}
