@@ -38,3 +38,8 @@ def on_possible_matches(rows: DataFrame, others: DataFrame, step: Callable[[Data
     """Apply ``step`` to the rows that may share a key with ``others``. The rest stay, and pass by its shuffles."""
     marked, may_match = mark_possible_matches(rows, others), F.col(MAY_MATCH)
     return marked.where(~may_match).drop(MAY_MATCH).unionByName(step(marked.where(may_match).drop(MAY_MATCH)))
+
+
+def possible_matches(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """All rows that share a full key with ``others``, and few more."""
+    return mark_possible_matches(rows, others).where(MAY_MATCH).drop(MAY_MATCH)

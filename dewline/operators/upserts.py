@@ -27,7 +27,7 @@ def find_contests(
 
     Of a key's incoming rows only those of the greatest ``rank`` survive. They replace its ``stored`` rows, unless
     ``stored_rank`` is greater still. Most keys are new and come once, so the result is small. The incoming keys are
-    scanned once. Spark broadcasts them while their size allows, and then shuffles only the stored rows that match.
+    scanned once and never broadcast: Spark would judge them by their Parquet bytes, a sliver of their size in memory.
     """
     best, worst = F.col("_winning_rank"), F.col("_worst_rank")
     claims = incoming.where(has_key()).groupBy(*KEY)
@@ -38,7 +38,7 @@ def find_contests(
         # hot stored key could not be split.
         key = F.struct(*KEY).alias("_key")
         held = stored.select(key, *KEY, "_file", stored_rank.alias("_stored_rank"))
-        met = held.join(claims.select(key, best, worst), "_key")
+        met = held.join(claims.select(key, best, worst).hint("merge"), "_key")
         replaces, winner = ~is_true(F.col("_stored_rank") > best), F.greatest("_stored_rank", best)
         met = met.withColumns({"_replaces_stored": replaces, "_winning_rank": winner}).drop("_stored_rank")
         contests = met.distinct().drop("_key").unionByName(contests, allowMissingColumns=True)

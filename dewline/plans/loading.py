@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from dewline.functions.times import hour_number, hour_start, time_literal
 from dewline.operators.evolution import conform, insert_by_name, to_storage_types, widen
 from dewline.operators.groups import join_summary
-from dewline.operators.key_filter import MAY_MATCH, mark_possible_matches, on_possible_matches
+from dewline.operators.key_filter import MAY_MATCH, mark_possible_matches, on_possible_matches, possible_matches
 from dewline.operators.upserts import (
     find_contests,
     merge_actions,
@@ -27,7 +27,7 @@ from dewline.operators.upserts import (
     winning_rows,
 )
 from dewline.schemas import KEY, TELEMETRY_TABLE, schema_of
-from dewline.scratch import lookup_table, materialize, measured_table
+from dewline.scratch import is_small_size, lookup_table, materialize, measured_table
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
 from dewline.sources.frames import distinct_dates, event_hours
 from dewline.sources.table import Draft, Layout, State, Table, date_of, load_of
@@ -145,10 +145,18 @@ def _upsert_ranked(
     draft: Draft | None = None,
     **options: Any,
 ) -> State:
-    stored = rows_in_hours(table, event_hours(incoming) if hours is None else hours)
+    hours = event_hours(incoming) if hours is None else hours
+    stored, days = rows_in_hours(table, hours), {hour_start(hour).date().isoformat() for hour in hours}
+    much_is_stored = not is_small_size(sum(table.files({*days, *table.state().misfiled}).values()))
     exposed = _exposed_files(table, draft) if draft else []
     if draft:
-        incoming = draft.read([*draft.loose, *exposed])
+        timely = draft.read(exposed)
+        if exposed and much_is_stored:
+            same_days = table.files_with_times_on({date_of(draft.ready[name]) for name in exposed})
+            timely = possible_matches(timely, table.read(same_days))
+        incoming = draft.read(draft.loose).unionByName(timely)
+    if much_is_stored:
+        stored = possible_matches(stored, incoming)
     # With the contests at hand, whole rows are shuffled only once, on their way to the files.
     contested, are_few = measured_table(find_contests(incoming, rank, stored, stored_rank))
     contests = contested.hint("broadcast" if are_few else "merge")

@@ -11,6 +11,7 @@ from dewline.functions.paths import hourly_file
 from dewline.operators import day_tasks, key_filter
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.operators.transform import transform_readings
+from dewline.operators.upserts import find_contests
 from dewline.plans import loading, maintenance, runs
 from dewline.schemas import RAW_READINGS
 from dewline.sources.frames import local_frame
@@ -19,7 +20,7 @@ from dewline.sources.table import COPIES
 from dewline.streaming.ingest import process_files
 from dewline.streaming.runner import StreamOptions
 from tests.comparison import assert_same_rows
-from tests.helpers import NOW, at, bag, frame, land_config, land_hour, stages_run
+from tests.helpers import NOW, at, bag, frame, land_config, land_hour, plan_of, stages_run
 
 DEVICES = 2000
 
@@ -140,3 +141,19 @@ def test_feeds_of_different_makes_share_one_shuffle_and_one_write(spark, configu
         process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
     assert fleets_moved(ran) == (4, 2)
     assert bag(warehouse.telemetry.read(), "battery") == {(None,): DEVICES, (80,): DEVICES}
+
+
+def test_incoming_keys_are_not_broadcast_however_small_their_files(spark, table):
+    loading.upsert(table, stored_fleet(spark))
+    stored = table.read().withColumn("_file", F.lit("only"))
+    contests = find_contests(table.read(), F.lit(0), stored, F.lit(None))
+    assert len(contests.collect()) == DEVICES and "Broadcast" not in plan_of(contests)
+
+
+def test_stored_keys_that_cannot_match_are_not_shuffled(spark, table, configure, monkeypatch):
+    loading.upsert(table, stored_fleet(spark))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
+    with stages_run(spark) as ran:
+        loading.upsert(table, stored_fleet(spark, 1).withColumn("device_id", F.lit("new")))
+    assert fleets_moved(ran) == (0, 0) and table.read().count() == DEVICES + 1
