@@ -31,6 +31,7 @@ from dewline.scratch import is_small_size, lookup_table, materialize, measured_t
 from dewline.sources.file_sizing import DEFAULT_TARGET_FILE_BYTES, ORIGIN, with_origin
 from dewline.sources.frames import distinct_dates, event_hours
 from dewline.sources.table import Draft, Layout, State, Table, date_of, load_of
+from dewline.task_sizes import small_tasks
 
 TELEMETRY_LAYOUT = Layout("event_date", "device_type", "event_ts", KEY)
 
@@ -158,7 +159,8 @@ def _upsert_ranked(
     if much_is_stored:
         stored = possible_matches(stored, incoming)
     # With the contests at hand, whole rows are shuffled only once, on their way to the files.
-    contested, are_few = measured_table(find_contests(incoming, rank, stored, stored_rank))
+    with small_tasks(table.spark):
+        contested, are_few = measured_table(find_contests(incoming, rank, stored, stored_rank))
     contests = contested.hint("broadcast" if are_few else "merge")
 
     def settle(rows: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> DataFrame:

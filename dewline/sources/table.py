@@ -30,6 +30,7 @@ from dewline.schemas import TEXT, schema_of
 from dewline.sources.file_sizing import DENSE_PARQUET, ORIGIN, ORIGIN_TYPE, one_task_per_file, with_origin
 from dewline.sources.frames import local_frame
 from dewline.sources.swap import Swap
+from dewline.task_sizes import small_tasks
 
 # In the changes that a table publishes, by how many the rows with these values have grown or shrunk.
 COPIES = "copies"
@@ -292,7 +293,8 @@ class Table:
         rows = rows.drop(ORIGIN)
         if order := [*levels, *layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.options(**DENSE_PARQUET if dense else {}).partitionBy(*levels).parquet(path)
+        with small_tasks(rows.sparkSession):
+            rows.write.options(**DENSE_PARQUET if dense else {}).partitionBy(*levels).parquet(path)
 
         arriving, all_flags = {}, 0
         for staged in self._swap.work.glob(f"{folder}/{_LANE}=*/{'*/' * len(layout.folders)}part-*"):

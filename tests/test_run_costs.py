@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dewline import scratch
+from dewline import scratch, task_sizes
 from dewline.functions.paths import hourly_file
 from dewline.operators import day_tasks, key_filter
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
@@ -157,3 +157,12 @@ def test_stored_keys_that_cannot_match_are_not_shuffled(spark, table, configure,
     with stages_run(spark) as ran:
         loading.upsert(table, stored_fleet(spark, 1).withColumn("device_id", F.lit("new")))
     assert fleets_moved(ran) == (0, 0) and table.read().count() == DEVICES + 1
+
+
+@pytest.mark.parametrize("own_size", [None, "1GB"])
+def test_a_large_folder_is_sorted_by_several_tasks_in_any_session(spark, table, configure, monkeypatch, own_size):
+    configure({task_sizes.TASK_BYTES_SETTING: own_size} if own_size else {})
+    monkeypatch.setattr(task_sizes, "MAX_TASK_BYTES", 20_000)
+    loading.upsert(table, spark.range(20_000, numPartitions=4).withColumnRenamed("id", "device_id"))
+    assert len(table.files()) == 4 and table.read().count() == 20_000
+    assert spark.conf.get(task_sizes.TASK_BYTES_SETTING, None) == own_size
