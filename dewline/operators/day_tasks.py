@@ -5,13 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import column
 from dewline.operators.calibration import join_config
 from dewline.operators.sequences import TASK
-from dewline.schemas import DATE, INT, schema_of
+from dewline.schemas import DATE, INT, TEXT, TRANSFORMED, schema_of
 from dewline.sources.frames import local_frame
 
 MAX_TASK_ROWS = 500_000
 _MIN_TASK_ROWS = 50_000
+# About what a transformed reading without further columns takes in a sort.
+_PLAIN_ROW_BYTES = 224
 # A device that would fill this share of a task in a day is dealt out hour by hour.
 _BUSY_SHARE = 1 / 8
 
@@ -20,10 +23,11 @@ class DayTasks:
     """Gives each day of batches as many tasks as its readings call for. Quiet days in a row share one.
 
     Each row of ``sample`` stands for ``one_in`` readings. It only sizes the tasks; results do not depend on it.
+    Wide readings count for more than plain ones, so that further columns do not make a task's sorts spill.
     """
 
     def __init__(self, sample: DataFrame, one_in: int):
-        spark, size = sample.sparkSession, (F.count("*") * one_in).alias("size")
+        spark, size = sample.sparkSession, F.ceil(F.sum(_weight(sample)) * one_in).alias("size")
         days = sorted(sample.groupBy(_day()).agg(size).collect())
         per_core = sum(rows for _, rows in days) // spark.sparkContext.defaultParallelism
         task_rows = min(max(per_core, _MIN_TASK_ROWS), MAX_TASK_ROWS)
@@ -65,6 +69,13 @@ class DayTasks:
         return copies.drop("_first", "_tasks").repartitionById(self.count, "_line_task")
 
 
+def _weight(readings: DataFrame) -> Column:
+    """How many plain readings a row weighs once it is transformed. In a sort, even a null takes eight bytes."""
+    slots = F.lit(8 * len({*readings.columns, *TRANSFORMED.names}))
+    texts = F.concat_ws("", *[column(field.name) for field in readings.schema if field.dataType == TEXT])
+    return F.greatest((slots + F.octet_length(texts)) / _PLAIN_ROW_BYTES, F.lit(1))
+
+
 def _day() -> Column:
     return F.to_date("batch_hour")
 

@@ -61,15 +61,15 @@ def upsert(table: Table, batch: DataFrame, now: datetime | None = None) -> State
 
 
 def drafting_batches(
-    table: Table, batches: DataFrame, untimely: DataFrame, now: datetime | None = None
+    table: Table, batches: DataFrame, untimely: DataFrame, config: DataFrame, now: datetime | None = None
 ) -> AbstractContextManager[Draft]:
     """Write ``batches``, which come grouped by day, in files that :func:`upsert_batches` mostly need only move.
 
     ``untimely`` must have the key of each row whose time is outside its ``batch_hour``. Two batches can share no other
-    key, so only rows with such keys are left unsettled.
+    key, so only rows with such keys are left unsettled. ``config`` has the device types to expect.
     """
     marked = mark_possible_matches(batches, untimely)
-    return table.drafting(_in_table_types(table, marked, now), TELEMETRY_LAYOUT, MAY_MATCH)
+    return table.drafting(_in_table_types(table, marked, now), TELEMETRY_LAYOUT, MAY_MATCH, config)
 
 
 def upsert_batches(

@@ -135,7 +135,7 @@ def transform_for_load(
     def write() -> tuple[DataFrame, Draft]:
         rows = transform_readings(readings, config, now, rules, sample=sifted, tasks=plan_tasks(sifted, rules))
         untimely = keyed_readings(untimely_readings(sifted))
-        draft = until_loaded.enter_context(drafting_batches(warehouse.telemetry, rows, untimely, now))
+        draft = until_loaded.enter_context(drafting_batches(warehouse.telemetry, rows, untimely, config, now))
         return draft.read().select(*[column(name).alias(name) for name in rows.columns]), draft
 
     return together(warehouse.spark, write, lambda: _quarantine(warehouse, invalid_times(sifted), hours, now))[0]

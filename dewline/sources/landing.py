@@ -169,7 +169,9 @@ def _as_readings(rows: DataFrame, names: list[str]) -> DataFrame:
     parts = sorted({name.rpartition("/")[2] for name in names})
     if len(parts) > 1:
         ranks = local_frame(rows.sparkSession, enumerate(parts), schema_of(_rank=BIGINT, _part=TEXT))
-        rows = rows.withColumns({"_part": F.col("_metadata.file_name"), "_row": position}).join(ranks, "_part", "left")
+        rows = rows.withColumns({"_part": F.col("_metadata.file_name"), "_row": position})
+        # All hours may use the same few names, so a shuffled join would sort a whole feed in as few tasks.
+        rows = rows.join(F.broadcast(ranks), "_part", "left")
         position = F.shiftleft(F.coalesce("_rank", F.lit(0)), 40) + F.col("_row")
     own_id = F.coalesce(*(name for name in ROW_IDS if name in rows.columns), F.lit(None))
     given = F.col("reading_id") if "reading_id" in rows.columns else None

@@ -187,15 +187,17 @@ class Table:
         return _files_holding(rows, uri, len(self.layout.folders) + 1)
 
     @contextmanager
-    def drafting(self, rows: DataFrame, layout: Layout, unsettled: str) -> Iterator[Draft]:
+    def drafting(self, rows: DataFrame, layout: Layout, unsettled: str, groups: DataFrame) -> Iterator[Draft]:
         """Write ``rows``, each dated by its time, for a :meth:`commit` within the block to take over.
 
         They are not shuffled, so each task should hold few dates. Rows of which the column ``unsettled`` is true go to
-        loose files, as do all rows if the table does not have the folders of ``layout``.
+        loose files, as do all rows if the table does not have the folders of ``layout``. ``groups`` has the values to
+        expect in its group column. An unexpected one that no folder can be named for costs a second write of all rows.
         """
         before = self.state()
         schema = widen(before.schema, rows.drop(unsettled).schema)
-        state = replace(before, version=before.version + 1, schema=schema, layout=layout)
+        has_unnamed = before.has_unnamed or not groups.where(self._is_unnamed(F.col(layout.group_column))).isEmpty()
+        state = replace(before, version=before.version + 1, schema=schema, layout=layout, has_unnamed=has_unnamed)
         # Without a date, unsettled rows get a lane of their own, and few files however many days they come from.
         rows = rows.withColumn(layout.date_column, F.when(~F.col(unsettled), F.col(layout.date_column)))
         rows = conform(rows, schema)
@@ -313,13 +315,16 @@ class Table:
             columns[_LANE] += (day.isNotNull() & ~day.eqNullSafe(F.col(layout.date_column))).cast("int") * _MISFILED
         if layout.group_column:
             group = F.col(layout.group_column)
-            unnamed = is_true(~_names_folder(group, self._folder.takes_unicode_names()))
+            unnamed = self._is_unnamed(group)
             columns[_LANE] += unnamed.cast("int") * _UNNAMED
             columns[layout.group_column] = F.when(~unnamed, group)
             if state.has_unnamed:
                 columns[layout.unnamed_column] = F.when(unnamed, group)
         return rows.withColumns(columns)
 
+    def _is_unnamed(self, group: Column) -> Column:
+        return is_true(~_names_folder(group, self._folder.takes_unicode_names()))
+
     def _stage_changes(self, rows: DataFrame, replacing: Collection[str], state: State, staging: str) -> dict[str, str]:
         changes = rows.select(*state.followed, F.lit(1).cast("long").alias(COPIES))
         if replacing:

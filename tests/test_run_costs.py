@@ -143,6 +143,46 @@ def test_feeds_of_different_makes_share_one_shuffle_and_one_write(spark, configu
     assert bag(warehouse.telemetry.read(), "battery") == {(None,): DEVICES, (80,): DEVICES}
 
 
+@pytest.mark.parametrize(
+    "further",
+    [{f"probe.{number}": [number] * 100 for number in range(60)}, {"fault_log": ["x" * 1000] * 100}],
+    ids=["many columns", "long text"],
+)
+def test_a_wide_feed_is_sorted_in_more_tasks_and_changes_no_row(configured, monkeypatch, further):
+    monkeypatch.setattr(day_tasks, "MAX_TASK_ROWS", 200)
+    land_hour(configured, at(1), fleet(at(1))[:200])
+    land_hour(configured, at(2), fleet(at(2))[:100], "gateways")
+    land_hour(configured, at(2), fleet(at(2))[100:200], "loggers", **further)
+    configured.mark_complete(hourly_file(at(2)))
+    plain, mixed, config = configured.read_hours([at(1)]), configured.read_hours([at(2)]), configured.read_config()
+    tasks = day_tasks.DayTasks(mixed, 1)
+    assert (day_tasks.DayTasks(plain, 1).count, tasks.count) == (1, 4)
+    assert bag(transform_readings(mixed, config, NOW, tasks=tasks)) == bag(transform_readings(mixed, config, NOW))
+
+
+def test_rows_in_parts_are_numbered_without_a_shuffle_in_any_session(spark, configured, warehouse, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    land_hour(configured, at(1), fleet(at(1))[:10], "gateways-0")
+    land_hour(configured, at(1), fleet(at(1))[10:], "gateways-1")
+    configured.mark_complete(hourly_file(at(1)))
+    with stages_run(spark) as ran:
+        process_files(configured, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert fleets_moved(ran) == (2, 1)
+    numbers = [*range(10), *range(2**40, 2**40 + DEVICES - 10)]
+    expected = [(str(device), number) for device, number in enumerate(numbers)]
+    assert bag(warehouse.telemetry.read(), "device_id", "reading_id") == bag(expected)
+
+
+def test_a_device_type_that_names_no_folder_costs_no_second_transform(spark, landing, warehouse, tmp_path):
+    too_long = "x" * 300
+    land_config(landing, "0,soil,2,1,2025-03-01", f"1,{too_long},1,0,2025-03-01")
+    land_hour(landing, at(1), fleet(at(1)))
+    with stages_run(spark) as ran:
+        process_files(landing, warehouse, StreamOptions(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert fleets_moved(ran) == (2, 1)
+    assert bag(warehouse.telemetry.read(), "device_type") == {("soil",): 1, (too_long,): 1, (None,): DEVICES - 2}
+
+
 def test_incoming_keys_are_not_broadcast_however_small_their_files(spark, table):
     loading.upsert(table, stored_fleet(spark))
     stored = table.read().withColumn("_file", F.lit("only"))
